@@ -46,12 +46,11 @@ def load(spark: SparkSession, input_path: str, partitions: int = 8) -> Loaded:
 
 def discover_schema(spark: SparkSession, input_path: str) -> Loaded:
     """Find the fields and types that log files really hold, to expose drift from the declared schema."""
-    observation = Observation()
-    objects = parse_objects(read_lines(spark, input_path)).observe(observation, F.count("*").alias("records"))
-    fields = materialize(discovered_fields(objects))
-    declared = dict(fields.where("declared").select("field", "data_type").collect())
-    logger.info("Read %d records; the declared fields were found as %s", observation.get["records"], declared)
-    return Loaded(fields, observation.get["records"])
+    lines = read_lines(spark, input_path)
+    loaded = Loaded(materialize(discovered_fields(parse_objects(lines))), lines.count())
+    declared = dict(loaded.rows.where("declared").select("field", "data_type").collect())
+    logger.info("Read %d records; the declared fields were found as %s", loaded.records, declared)
+    return loaded
 
 
 def clean(

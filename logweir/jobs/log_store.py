@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.clock import HOUR, hour_start, slot, utc_date
-from logweir.operators.deliveries import latest_versions, merge_versions
+from logweir.operators.deliveries import apply_versions, winning_versions
 from logweir.operators.joins import broadcast_if_small
 from logweir.operators.metrics import add_up, tally
 from logweir.schema import SLICE
-from logweir.session import local_rows
+from logweir.session import local_rows, materialize_measured
 from logweir.sources.versioned import VersionedTable, dates_of
 
 ROWS_PER_FILE = 500_000
 
 
 def load(store: VersionedTable, collected: DataFrame) -> None:
-    """Make ``collected`` the store's content."""
-    store.commit(_as_stored(collected))
+    """Make ``collected`` the store's content. A collector writes in order of arrival, so nothing is shuffled."""
+    store.commit(_as_stored(collected), rebalance=False)
 
 
 def load_hourly(store: VersionedTable, collected: DataFrame) -> None:
@@ -37,12 +37,15 @@ def load_hourly(store: VersionedTable, collected: DataFrame) -> None:
 def upsert(store: VersionedTable, delivery: DataFrame) -> None:
     """Insert a delivery's new records and replace amended ones. Merging it again changes nothing.
 
-    Only the dates on which the delivery arrived, and those that hold one of its ids, are rewritten.
+    Only the dates that gain or lose a record are rewritten.
     """
-    holding_its_ids = store.read().join(delivery.select("log_id"), "log_id", "left_semi")
-    touched = dates_of(holding_its_ids.select("date").union(_dated(delivery).select("date")))
-    store.commit(_dated(merge_versions(store.read(touched), latest_versions(delivery))), dates=touched)
-    store.prune()
+    winners, found = materialize_measured(
+        winning_versions(delivery, store.read()),
+        dates=F.array_union(F.collect_set(utc_date("received_at")), F.collect_set(utc_date("replaces"))),
+    )
+    if touched := found["dates"]:
+        store.commit(_dated(apply_versions(store.read(touched), winners)), dates=touched, rebalance=False)
+        store.prune()
 
 
 def compact(store: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.operators.joins import broadcast_if_small
 from logweir.schema import COLLECTED_SCHEMA, LOG_FIELDS
 
 
@@ -27,24 +28,31 @@ def new_logs(delivery: DataFrame, history: DataFrame) -> DataFrame:
     return latest_versions(delivery).join(history.select("log_id"), "log_id", "left_anti")
 
 
-def merge_versions(stored: DataFrame, latest: DataFrame) -> DataFrame:
-    """Per ``log_id`` of either side, the whole version received last; the stored one on a tie.
+def winning_versions(delivery: DataFrame, stored: DataFrame) -> DataFrame:
+    """The delivered versions that are new or were received after the stored one, whose time is ``replaces``."""
+    known = stored.select("log_id", F.col("received_at").alias("replaces"))
+    matched = latest_versions(delivery).join(known, "log_id", "left")
+    return matched.where(F.col("replaces").isNull() | (F.col("received_at") > F.col("replaces")))
+
+
+def apply_versions(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The stored records with :func:`winning_versions` put in, whole, nulls included.
 
     ``outcome`` tells what the last delivery that replaced a record did to its log fields: ``inserted``,
-    ``updated`` or ``unchanged``.
+    ``updated`` or ``unchanged``. While the amendments are few, the stored records are not shuffled.
     """
     payload = COLLECTED_SCHEMA.names[1:]
-    old, new = F.col("old"), F.col("new")
-    replaces = old.isNull() | (new["received_at"] > old["received_at"])
-    same_fields = new.dropFields("received_at") == old.dropFields("received_at")
-    effect = F.when(old.isNull(), "inserted").when(same_fields, "unchanged").otherwise("updated")
+    is_new = F.col("replaces").isNull()
+    inserted = winners.where(is_new).select("log_id", *payload, F.lit("inserted").alias("outcome"))
+    amendments = winners.where(~is_new).select("log_id", *(F.col(name).alias(f"new_{name}") for name in payload))
+    amended = F.col("new_received_at").isNotNull()
+    same_fields = F.struct(*LOG_FIELDS) == F.struct(*(F.col(f"new_{name}").alias(name) for name in LOG_FIELDS))
     return (
-        stored.select("log_id", F.struct(*payload).alias("old"), "outcome")
-        .join(latest.select("log_id", F.struct(*payload).alias("new")), "log_id", "full")
+        stored.join(broadcast_if_small(amendments), "log_id", "left")
         .select(
             "log_id",
-            F.when(replaces, new).otherwise(old).alias("winner"),
-            F.when(replaces, effect).otherwise(F.col("outcome")).alias("outcome"),
+            *(F.when(amended, F.col(f"new_{name}")).otherwise(F.col(name)).alias(name) for name in payload),
+            F.when(~amended, F.col("outcome")).when(same_fields, "unchanged").otherwise("updated").alias("outcome"),
         )
-        .select("log_id", "winner.*", "outcome")
+        .unionByName(inserted)
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.numbers import hash_bucket
 from logweir.operators.joins import as_lookup, join_groups
 from logweir.operators.quantiles import medians, nearest_rank, order_statistics
 from logweir.operators.ranking import top_per_group
@@ -15,6 +16,8 @@ BUCKET_BOUNDS_MS = (10, 25, 50, 100, 250, 500, 1000, 2000, 5000)
 # The median absolute deviation of a normal distribution, in standard deviations.
 _NORMAL_MAD = 0.6745
 
+_TRIAL_ONE_IN = 64
+
 
 def percentiles(
     measured: DataFrame, percents: Sequence[int] = (50, 95, 99), keys: Sequence[str] = SLICE
@@ -59,6 +62,14 @@ def robust_outliers(measured: DataFrame, threshold: float = 3.5, keys: Sequence[
 
 
 def slowest(clean: DataFrame, top: int = 100, keys: Sequence[str] = ("env",)) -> DataFrame:
-    """Each group's slowest requests, with their ``position``. Of equally slow ones the earlier comes first."""
+    """Each group's slowest requests, with their ``position``. Of equally slow ones the earlier comes first.
+
+    A request faster than ``top`` others cannot be listed. So a trial on a few of the logs sets a bar, and of
+    all the logs only those that reach it are sorted.
+    """
     order = [F.desc("responseTime"), F.asc("timestamp"), F.asc("log_id")]
-    return top_per_group(clean.where(F.col("responseTime").isNotNull()), keys, order, top)
+    timed = clean.where(F.col("responseTime").isNotNull())
+    trial = top_per_group(timed.where(hash_bucket(_TRIAL_ONE_IN, "log_id") == 0), keys, order, top)
+    bars = trial.where(F.col("position") == top).select(*keys, F.col("responseTime").alias("bar"))
+    reaches_bar = F.col("bar").isNull() | (F.col("responseTime") >= F.col("bar"))
+    return top_per_group(join_groups(timed, as_lookup(bars), keys, "left").where(reaches_bar).drop("bar"), keys, order, top)

@@ -65,13 +65,13 @@ class ChunkedSeries:
         return self.rows.repartitionById(self.chunks, CHUNK) if self.chunks > 1 else self.rows
 
     def join_carried(self, rows: DataFrame, summaries: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
-        """Give ``rows`` the ``carried`` window columns of their chunk's summary; null in a first chunk."""
+        """Give ``rows`` the ``carried`` window columns of their chunk's summary; null in an uncut series."""
         continued = (
-            summaries.withColumns({**carried, "_part": F.row_number().over(self.across_chunks)})
-            .where(F.col("_part") > 1)
+            summaries.withColumns({**carried, "_parts": F.count("*").over(Window.partitionBy(*self.keys))})
+            .where(F.col("_parts") > 1)
             .select(*self.keys, CHUNK, *carried)
         )
-        # Each cut runs through one series at most, so fewer than MAX_CHUNKS rows are left.
+        # Each cut runs through one series at most, so fewer than 2 * MAX_CHUNKS rows are left.
         return join_groups(rows, F.broadcast(continued), [*self.keys, CHUNK], "left")
 
     def running(

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from logweir.session import staging_folder
 from logweir.sources import filesystem
 
+# A row group is the least that a task can read, so small ones let even a small batch use every core.
+_ROW_GROUP_BYTES = 4 * 2**20
+
 
 def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3) -> None:
     """Feed ``rows`` to a job in ``batches`` equal stretches of ``arrival``, a number that rises with time.
@@ -24,7 +27,8 @@ def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStre
             rows.write.parquet(f"{folder}/waiting/stretch=0")
         else:
             stretch = F.floor((arrival.cast("double") - first) / float(last - first + 1) * batches)
-            rows.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(f"{folder}/waiting")
+            writer = rows.withColumn("stretch", stretch).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.partitionBy("stretch").parquet(f"{folder}/waiting")
         waiting = filesystem.matching_names(spark, f"{folder}/waiting/stretch=*")
         for number in sorted(int(name.removeprefix("stretch=")) for name in waiting):
             filesystem.move(spark, f"{folder}/waiting/stretch={number}", f"{folder}/arrived/{number}")
