@@ -13,58 +13,70 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _ISO_8601 = r"\A(?!0000)\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d++)?+(?:Z|[+-]\d\d:\d\d)?+\z"
-_UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
 
 
-def parse_timestamp(text: Column) -> Column:
-    """The instant that ISO 8601 text names, or null. Text without an offset is UTC.
+def parse_timestamp(column: str) -> Column:
+    """The instant that a column of ISO 8601 text names, or null. Text without an offset is UTC.
 
     The pattern rejects forms that Spark's cast would accept, such as a bare date or a zone name; the cast
     rejects days and times that do not exist.
     """
-    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
     # In a UTC session the optimizer folds this choice away.
-    unambiguous = F.current_timezone().isin(*_UTC_NAMES) | has_offset
-    zoned = F.when(unambiguous, text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(_ISO_8601), zoned.try_cast("timestamp"))
+    instant = F.expr(f"""
+        try_cast(
+            CASE WHEN current_timezone() IN ('UTC', 'Etc/UTC', 'GMT', 'Z', '+00:00')
+                OR endswith({column}, 'Z') OR substring({column}, -6, 1) IN ('+', '-')
+            THEN {column} ELSE concat({column}, 'Z') END
+        AS TIMESTAMP_LTZ)""")
+    return F.when(F.rlike(column, F.lit(_ISO_8601)), instant)
 
 
-def shifted(instant: Column | str, duration: Column | int) -> Column:
+def shifted(instant: Column | str, duration: int) -> Column:
     """The instant ``duration`` later."""
     return F.timestamp_micros(F.unix_micros(instant) + duration)
 
 
-def slot(instant: Column | str, length: int) -> Column:
-    """The number of the period of the given length that holds the instant; negative before 1970."""
-    micros = F.unix_micros(instant)
-    return F.call_function("div", micros - F.pmod(micros, F.lit(length)), F.lit(length))
+def elapsed(start: Column | str, end: Column | str) -> Column:
+    """The duration from one instant to another; negative if the end comes first."""
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def slot_start(number: Column, length: int) -> Column:
-    """The first instant of a slot."""
-    return F.timestamp_micros(number * length)
+def slot(column: str, length: int, shift: int = 0) -> Column:
+    """The number of the period of that length which holds the instant, moved by ``shift``; negative before 1970."""
+    return F.expr(_slot(column, length, shift))
 
 
-def date_text(day: Column) -> Column:
+def slot_start(column: str, length: int) -> Column:
+    """The first instant of the slot whose number the column holds."""
+    return F.expr(f"timestamp_micros({column} * {length}L)")
+
+
+def date_text(column: str) -> Column:
     """A day's slot number as ``yyyy-MM-dd``."""
-    return F.date_from_unix_date(day.cast("int")).cast("string")
+    return F.expr(f"string(date_from_unix_date(int({column})))")
 
 
-def hour_start(instant: Column | str) -> Column:
+def hour_start(column: str) -> Column:
     """The start of the instant's UTC clock hour."""
-    return slot_start(slot(instant, HOUR), HOUR)
+    return slot_start(_slot(column, HOUR), HOUR)
 
 
-def utc_date(instant: Column | str) -> Column:
+def utc_date(column: str) -> Column:
     """The instant's UTC date as ``yyyy-MM-dd``."""
-    return date_text(slot(instant, DAY))
+    return date_text(_slot(column, DAY))
 
 
-def utc_hour(instant: Column | str) -> Column:
+def utc_hour(column: str) -> Column:
     """The instant's UTC hour, from 0 to 23."""
-    return F.pmod(slot(instant, HOUR), F.lit(24)).cast("int")
+    return F.expr(f"int(pmod({_slot(column, HOUR)}, 24))")
 
 
-def date_and_hour(instant: Column | str) -> list[Column]:
+def date_and_hour(column: str) -> list[Column]:
     """The ``date`` and ``hour`` columns that clean records and hourly reports carry."""
-    return [utc_date(instant).alias("date"), utc_hour(instant).alias("hour")]
+    return [utc_date(column).alias("date"), utc_hour(column).alias("hour")]
+
+
+def _slot(column: str, length: int, shift: int = 0) -> str:
+    """SQL for a slot number. ``div`` rounds towards zero, so the remainder is taken off first."""
+    micros = f"unix_micros({column}) + {shift}" if shift else f"unix_micros({column})"
+    return f"(({micros} - pmod({micros}, {length})) div {length})"

@@ -10,7 +10,7 @@ from logweir.schema import ALLOWED_ENVS, UNKNOWN_ENV
 
 def is_error() -> Column:
     """Whether a log is an error. Only the exact level counts: not the status code, not a missing level."""
-    return F.col("level").eqNullSafe("ERROR")
+    return F.expr("level <=> 'ERROR'")
 
 
 def log_counts() -> list[Column]:

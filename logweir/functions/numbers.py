@@ -1,19 +1,24 @@
-"""Arithmetic helpers: ratios, hashes, logarithmic bins and mergeable moments."""
+"""Arithmetic helpers: ratios, log odds, hashes and logarithmic bins."""
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SUREST = 1 - 1e-9
 
 
+def as_flag(condition: Column) -> Column:
+    """1 where the condition holds; 0 where it fails or is null."""
+    return F.when(condition, 1).otherwise(0)
+
+
 def percentage(part: str, whole: str) -> Column:
     """``part`` as a percentage of ``whole``; null if the whole is zero."""
-    return F.try_divide(F.col(part) * 100.0, F.col(whole))
+    return F.try_divide(F.col(part) * 100.0, whole)
 
 
 def logit(chance: Column) -> Column:
     """The log odds of a probability; finite even for 0 and 1."""
-    bounded = F.when(chance > _SUREST, _SUREST).when(chance < 1 - _SUREST, 1 - _SUREST).otherwise(chance)
+    bounded = F.least(F.greatest(chance, F.lit(1 - _SUREST)), F.lit(_SUREST))
     return F.log(bounded / (1 - bounded))
 
 
@@ -29,48 +34,9 @@ def hash_bucket(buckets: int, *columns: Column | str) -> Column:
 
 def fingerprint(*columns: Column) -> Column:
     """A 64-bit hash that, unlike a plain one, also depends on which of the columns are null."""
-    return F.xxhash64(*columns, *(column.isNull() for column in columns))
+    return F.xxhash64(*columns, *(F.isnull(column) for column in columns))
 
 
 def log_bin(value: Column, resolution: int) -> Column:
     """A bin number that never falls as the value rises; ``resolution`` bins span a factor of e."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * resolution)
-
-
-def moments(value: Column | str, window: WindowSpec | None = None) -> Column:
-    """Aggregate values into ``(n, mean, squares, low, high)``, over a group or over a window frame.
-
-    ``squares`` is the sum of squared deviations from the mean. Unlike a sum of plain squares it keeps its
-    precision when the spread is small next to the mean.
-    """
-    aggregates = [F.count(value), F.avg(value), F.var_pop(value), F.min(value), F.max(value)]
-    n, mean, variance, low, high = (part if window is None else part.over(window) for part in aggregates)
-    return _moments(n, F.when(low == high, low).otherwise(mean), variance * n, low, high)
-
-
-def merged_moments(parts: Column) -> Column:
-    """The moments of the union of disjoint sets, from an array of theirs; null if all the sets are empty."""
-
-    def merge(left: Column, right: Column) -> Column:
-        n = left["n"] + right["n"]
-        gap = right["mean"] - left["mean"]
-        weight = right["n"] / n
-        return _moments(
-            n,
-            left["mean"] + gap * weight,
-            left["squares"] + right["squares"] + gap * gap * weight * left["n"],
-            F.least(left["low"], right["low"]),
-            F.greatest(left["high"], right["high"]),
-        )
-
-    nothing = F.lit(None).cast("struct<n:bigint,mean:double,squares:double,low:double,high:double>")
-    filled = F.filter(parts, lambda part: part["n"] > 0)
-    return F.aggregate(
-        filled, nothing, lambda total, part: F.when(total.isNull(), part).otherwise(merge(total, part))
-    )
-
-
-def _moments(n: Column, mean: Column, squares: Column, low: Column, high: Column) -> Column:
-    return F.struct(
-        n.alias("n"), mean.alias("mean"), squares.alias("squares"), low.alias("low"), high.alias("high")
-    )

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _RUN_WITH_DIGIT = "(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
+_REQUEST_LINE = r"\A(GET|HEAD|POST|PUT|PATCH|DELETE|OPTIONS) (/[^ \t\r\n?]*+)"
+_ID_SEGMENT = r"(?<=/)(?!v[0-9]++(?:/|\z))[^/0-9]*+[0-9][^/]*+"
 
 
 def mask_numbers(text: Column, mask: str = "#") -> Column:
@@ -18,6 +20,22 @@ def message_template(message: Column) -> Column:
     return mask_numbers(F.substring_index(message, "\n", 1))
 
 
+def trace_frames(message: Column) -> Column:
+    """The distinct lines below a message's headline, in order, without indentation and with numbers masked."""
+    trace = F.get(F.split(message, "\n", 2), 1)
+    return F.array_distinct(F.regexp_extract_all(mask_numbers(trace), F.lit(r"[^ \t\r\n][^\r\n]*+"), 0))
+
+
 def contains_phrase(text: Column, phrase: str) -> Column:
     """Whether the phrase occurs anywhere in the text, ignoring the case of ASCII letters only."""
     return text.rlike(f"(?i){re.escape(phrase)}")
+
+
+def http_method(message: Column) -> Column:
+    """The method of a message that starts like ``GET /v2/orders/17``; empty for any other message."""
+    return F.regexp_extract(message, _REQUEST_LINE, 1)
+
+
+def http_route(message: Column) -> Column:
+    """The path of such a message, with ``{id}`` for each segment that holds a digit and is no API version."""
+    return F.regexp_replace(F.regexp_extract(message, _REQUEST_LINE, 2), _ID_SEGMENT, "{id}")

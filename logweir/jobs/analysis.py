@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logweir.operators.anomalies import DEFAULT_RULE, RollingRule, is_anomaly, score_logs
 from logweir.operators.metrics import service_metrics, worst_first
 from logweir.schema import SLICE, log_fields
-from logweir.session import staging_folder
+from logweir.session import staged
 from logweir.sources.json_lines import read_logs
 from logweir.sources.parquet import write_parquet
 
@@ -44,8 +44,8 @@ def detect_anomalies(
     """
     fields = dict.fromkeys([*_SCORED_FIELDS, time_col, metric_col])
     tie_breakers = [name for name in fields if name not in (*SLICE, time_col)]
-    with staging_folder(spark, "records") as staging:
-        records = write_parquet(read_logs(spark, input_path, log_fields(*fields)), staging)
+    # Scoring samples its input before it shuffles it. Staged, the JSON is parsed only once.
+    with staged(read_logs(spark, input_path, log_fields(*fields))) as records:
         scored = score_stored(records, tie_breakers, time_col, metric_col, rule)
         enriched = write_parquet(scored, f"{output_path}/enriched")
     return Detected(enriched, write_parquet(enriched.where(is_anomaly()), f"{output_path}/anomalies"))

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.jobs.analysis import score_stored
@@ -12,6 +12,7 @@ from logweir.operators.anomalies import DEFAULT_RULE, RollingRule, is_anomaly, i
 from logweir.operators.cleaning import clean_logs
 from logweir.operators.metrics import metric_columns, tally
 from logweir.schema import ALLOWED_ENVS, SLICE
+from logweir.session import observed
 from logweir.sources.json_lines import read_logs
 from logweir.sources.parquet import write_parquet, write_partitioned
 
@@ -40,10 +41,9 @@ def run_chain(
     Every stage reads what the one before it stored and replaces its own output whole. So the JSON is parsed
     once, and running again after a stop at any point gives the same outputs, with no row twice.
     """
-    read, kept = Observation(), Observation()
-    count = F.count("*").alias("records")
-    records = read_logs(spark, input_path).observe(read, count)
-    clean = write_parquet(clean_logs(records, allowed_envs).observe(kept, count), f"{output_path}/clean")
+    records, read = observed(read_logs(spark, input_path), records=F.count("*"))
+    cleaned, kept = observed(clean_logs(records, allowed_envs), records=F.count("*"))
+    clean = write_parquet(cleaned, f"{output_path}/clean")
     enriched = write_parquet(score_stored(clean, ["responseTime"], rule=rule), f"{output_path}/enriched")
 
     flagged = {"anomalies": is_anomaly(), "spikes": is_spike()}

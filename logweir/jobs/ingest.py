@@ -4,19 +4,20 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators.cleaning import REJECTION_REASONS, clean_logs, rejection_reason
-from logweir.operators.layout import cached
 from logweir.operators.quality import discovered_fields
 from logweir.schema import ALLOWED_ENVS, LOG_FIELDS
-from logweir.session import materialize
+from logweir.session import materialize, observed, settings
 from logweir.sources.json_lines import parse_lines, parse_objects, read_lines, read_logs
-from logweir.sources.parquet import write_parquet
+from logweir.sources.parquet import read_partitioned, write_folders, write_parquet
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Loaded:
@@ -35,7 +36,7 @@ class Screened:
     counts: dict[str, int]
 
 
-def load(spark: SparkSession, input_path: str, partitions: int = 8) -> Loaded:
+def load(spark: SparkSession, input_path: str, partitions: int = DEFAULT_PARTITIONS) -> Loaded:
     """Read log files with the declared schema and spread the records evenly over ``partitions``."""
     lines = read_lines(spark, input_path)
     # Every line gives one record, so counting them takes no parsing.
@@ -47,7 +48,8 @@ def load(spark: SparkSession, input_path: str, partitions: int = 8) -> Loaded:
 def discover_schema(spark: SparkSession, input_path: str) -> Loaded:
     """Find the fields and types that log files really hold, to expose drift from the declared schema."""
     lines = read_lines(spark, input_path)
-    loaded = Loaded(materialize(discovered_fields(parse_objects(lines))), lines.count())
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": True}):
+        loaded = Loaded(materialize(discovered_fields(parse_objects(lines))), lines.count())
     declared = dict(loaded.rows.where("declared").select("field", "data_type").collect())
     logger.info("Read %d records; the declared fields were found as %s", loaded.records, declared)
     return loaded
@@ -64,29 +66,34 @@ def clean(
     if output_path is None:
         loaded = Loaded(records, records.count())
     else:
-        observation = Observation()
-        stored = write_parquet(records.observe(observation, F.count("*").alias("records")), output_path)
-        loaded = Loaded(stored, observation.get["records"])
+        counted, observation = observed(records, records=F.count("*"))
+        loaded = Loaded(write_parquet(counted, output_path), observation.get["records"])
     logger.info("Kept %d clean records", loaded.records)
     return loaded
 
 
-def quarantine(lines: DataFrame, accepted_path: str, rejected_path: str) -> Screened:
-    """Store the records that cleaning would keep, and apart from them each other line with its ``reason``.
+def quarantine(lines: DataFrame, output_path: str) -> Screened:
+    """Sort lines into the folders ``verdict=accepted`` and ``verdict=quarantined`` of ``output_path``.
 
-    Columns beside ``line_text``, such as a line's id and file, go to both outputs. Lines are parsed once.
+    The first gets the records that cleaning would keep, the second every other line with its ``reason``.
+    Columns beside ``line_text``, such as a line's id and file, go to both. One pass parses, counts and writes.
     """
-    reason = F.col("reason")
+    reason, accepted = F.col("reason"), F.isnull("reason")
     origin = [name for name in lines.columns if name != "line_text"]
-    judged = (
+    judged, counts = observed(
         parse_lines(lines)
         .withColumn("reason", rejection_reason())
-        .select(*origin, F.when(reason.isNotNull(), F.col("line_text")).alias("line_text"), reason, *LOG_FIELDS)
+        .withColumn("line_text", F.when(~accepted, F.col("line_text")))
+        .withColumn("verdict", F.when(accepted, "accepted").otherwise("quarantined"))
+        .drop("is_object"),
+        accepted=F.count_if(accepted),
+        **{name: F.count_if(reason == name) for name in REJECTION_REASONS},
+    )
+    write_folders(judged, output_path, ["verdict"], rebalance=False)
+    logger.info("Screened lines: %s", counts.get)
+    stored = read_partitioned(lines.sparkSession, output_path, ["verdict"], judged.schema)
+    return Screened(
+        accepted=stored.where(F.col("verdict") == "accepted").select(*origin, *LOG_FIELDS),
+        rejected=stored.where(F.col("verdict") == "quarantined").select(*lines.columns, reason),
+        counts=counts.get,
     )
-    with cached(judged):
-        accepted = write_parquet(judged.where(reason.isNull()).select(*origin, *LOG_FIELDS), accepted_path)
-        rejected = write_parquet(judged.where(reason.isNotNull()).select(*lines.columns, reason), rejected_path)
-        found = dict(judged.groupBy(F.coalesce(reason, F.lit("accepted"))).count().collect())
-    counts = {outcome: found.get(outcome, 0) for outcome in ("accepted", *REJECTION_REASONS)}
-    logger.info("Screened lines: %s", counts)
-    return Screened(accepted, rejected, counts)

@@ -1,84 +1,100 @@
 """Upkeep of the store of collected logs, which has one folder per UTC date of arrival.
 
-Every change is a single commit of a :class:`~logweir.sources.versioned.VersionedTable`, so a stop at any
-moment leaves either the old or the new state.
+Every change is a commit of a :class:`~logweir.sources.versioned.VersionedTable`, so a stop at any moment
+leaves either the old or the new state.
 """
 
+import logging
 import math
+from collections.abc import Mapping
 from datetime import date, timedelta
-from itertools import accumulate
+from functools import reduce
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.clock import HOUR, hour_start, slot, utc_date
+from logweir.functions.clock import hour_start, utc_date, utc_hour
 from logweir.operators.deliveries import apply_versions, winning_versions
-from logweir.operators.joins import broadcast_if_small
 from logweir.operators.metrics import add_up, tally
-from logweir.schema import SLICE
-from logweir.session import local_rows, materialize_measured
-from logweir.sources.versioned import VersionedTable, dates_of
+from logweir.schema import COLLECTED_SCHEMA, SLICE
+from logweir.session import local_rows, observed, settings, staged
+from logweir.sources.versioned import VersionedTable
 
-ROWS_PER_FILE = 500_000
+logger = logging.getLogger(__name__)
 
+MAX_ROWS_PER_FILE = 1_000_000
 
-def load(store: VersionedTable, collected: DataFrame) -> None:
-    """Make ``collected`` the store's content. A collector writes in order of arrival, so nothing is shuffled."""
-    store.commit(_as_stored(collected), rebalance=False)
+_DATES_PER_COMMIT = 31
 
 
-def load_hourly(store: VersionedTable, collected: DataFrame) -> None:
-    """Like :func:`load`, but with files of their own for each hour of arrival, as hourly loads leave them."""
-    rows = _as_stored(collected).withColumn("hour", slot("received_at", HOUR))
-    files = _files_needed(_rows_by(rows, "hour"), ROWS_PER_FILE)
-    store.commit(_one_task_per_file(rows, "hour", files).drop("hour"), rebalance=False)
+class DateFiles(NamedTuple):
+    """How one date is stored."""
 
+    rows: int
+    files: int
+    most_rows_in_a_file: int
 
-def upsert(store: VersionedTable, delivery: DataFrame) -> None:
-    """Insert a delivery's new records and replace amended ones. Merging it again changes nothing.
 
-    Only the dates that gain or lose a record are rewritten.
+def load(store: VersionedTable, collected: DataFrame, *, hourly: bool = False) -> None:
+    """Make ``collected`` the store's content; with ``hourly``, in separate files for each hour of arrival.
+
+    A collector writes in order of arrival, so a task meets few dates and nothing needs to be shuffled.
     """
-    winners, found = materialize_measured(
-        winning_versions(delivery, store.read()),
-        dates=F.array_union(F.collect_set(utc_date("received_at")), F.collect_set(utc_date("replaces"))),
-    )
-    if touched := found["dates"]:
-        store.commit(_dated(apply_versions(store.read(touched), winners)), dates=touched, rebalance=False)
-        store.prune()
+    rows = _dated(collected.withColumn("outcome", F.lit("unchanged")))
+    store.commit(rows, rebalance=False, subfolders={"hour": utc_hour("received_at")} if hourly else None)
 
 
-def compact(store: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite each date into one file for every ``rows_per_file`` rows, rounded up, unless it has that many.
+def upsert(store: VersionedTable, delivery: DataFrame) -> list[str]:
+    """Insert a delivery's new records and replace amended ones. Merging it again changes nothing.
 
-    The new files take over only if every date has kept its number of rows. Returns each date's
-    ``files_before`` and ``files_after``.
+    Only the dates that gain or lose a record are rewritten; they are returned. A missing store starts empty.
     """
-    rows_before, files_before = _rows_by(store.read(), "date"), store.file_counts()
-    needed = _files_needed(rows_before, rows_per_file)
-    files = {day: count for day, count in needed.items() if count != files_before[day]}
-
-    def check(written: DataFrame) -> None:
-        expected, found = {day: rows_before[day] for day in files}, _rows_by(written, "date")
-        if found != expected:
-            raise RuntimeError(f"Compaction changed the row counts from {expected} to {found}.")
-
-    if files:
-        store.commit(_one_task_per_file(store.read(files), "date", files), dates=files, check=check, rebalance=False)
-        store.prune()
-    counts = [(day, files_before[day], after) for day, after in store.file_counts().items()]
+    if not store.exists():
+        load(store, delivery.select(*COLLECTED_SCHEMA.names).limit(0))
+    dates = F.array_union(F.collect_set(utc_date("received_at")), F.collect_set(utc_date("replaces")))
+    winners, found = observed(winning_versions(delivery, store.read()), dates=dates)
+    with staged(winners) as changes:
+        touched = sorted(found.get["dates"])
+        if touched:
+            store.commit(_dated(apply_versions(store.read(touched), changes)), dates=touched, rebalance=False)
+            store.prune()
+    logger.info("Merged a delivery into %d dates", len(touched))
+    return touched
+
+
+def compact(store: VersionedTable, max_rows: int = MAX_ROWS_PER_FILE) -> DataFrame:
+    """Rewrite the dates whose files are on average less than half full, or have over ``max_rows`` rows.
+
+    Returns each date's ``files_before`` and ``files_after``.
+    """
+    before = _date_files(store.read())
+    untidy = [
+        (day, stored)
+        for day, stored in sorted(before.items())
+        if stored.files > math.ceil(2 * stored.rows / max_rows) or stored.most_rows_in_a_file > max_rows
+    ]
+    after = dict(before)
+    for dates in batched(untidy, _DATES_PER_COMMIT):
+        after |= _rewrite(store, dict(dates), max_rows)
+    store.prune()
+    logger.info("Compacted %d of %d dates", len(untidy), len(before))
+    counts = [(day, before[day].files, after[day].files) for day in before]
     return local_rows(store.spark, counts, "date string, files_before bigint, files_after bigint")
 
 
-def apply_retention(store: VersionedTable, summaries: VersionedTable, kept_days: int = 2) -> None:
+def apply_retention(store: VersionedTable, summaries: VersionedTable, kept_days: int = 2) -> list[str]:
     """Replace the logs that arrived before the last ``kept_days`` dates by a tally per slice and hour.
 
     The tallies are committed first, marked with the state of the store that they were taken from, and the
     logs leave afterwards. After a stop in between, the next run sees the mark and only drops the logs. Kept
-    dates are not rewritten.
+    dates are not rewritten. Returns the dates that expired.
     """
-    dates = store.dates()
-    expired = [day for day in dates if date.fromisoformat(day) + timedelta(kept_days) <= date.fromisoformat(dates[-1])]
+    if kept_days < 1:
+        raise ValueError("Retention must keep at least the latest date.")
+    dates = [date.fromisoformat(day) for day in store.dates()]
+    expired = [day.isoformat() for day in dates if day + timedelta(kept_days) <= dates[-1]]
     sources = {day: f"retention/{store.folder_of(day)}" for day in expired}
     pending = [day for day in expired if not summaries.has_applied(sources[day])]
     if pending or not summaries.exists():
@@ -89,6 +105,8 @@ def apply_retention(store: VersionedTable, summaries: VersionedTable, kept_days:
     if expired:
         store.drop(expired)
         store.prune()
+    logger.info("Replaced %d dates by hourly tallies", len(expired))
+    return expired
 
 
 def retained_metrics(store: VersionedTable, summaries: VersionedTable) -> DataFrame:
@@ -112,22 +130,33 @@ def _dated(collected: DataFrame) -> DataFrame:
     return collected.withColumn("date", utc_date("received_at"))
 
 
-def _as_stored(collected: DataFrame) -> DataFrame:
-    return _dated(collected.withColumn("outcome", F.lit("unchanged")))
-
+def _date_files(stored: DataFrame) -> dict[str, DateFiles]:
+    """The rows and files of each date. The result grows with the calendar, not with the rows."""
+    per_file = stored.groupBy("date", "_metadata.file_path").count()
+    per_date = per_file.groupBy("date").agg(F.sum("count"), F.count("*"), F.max("count"))
+    return {day: DateFiles(*figures) for day, *figures in per_date.collect()}
 
-def _rows_by(rows: DataFrame, period: str) -> dict:
-    return dict(rows.groupBy(period).count().collect())
 
+def _rewrite(store: VersionedTable, before: Mapping[str, DateFiles], max_rows: int) -> dict[str, DateFiles]:
+    """Merge the files of some dates without a shuffle. The new ones take over only if no row count changed.
 
-def _files_needed(rows_by_period: dict, rows_per_file: int) -> dict:
-    return {period: math.ceil(rows / rows_per_file) for period, rows in rows_by_period.items()}
+    A date gets one task for every ``max_rows`` rows. Each task fills all of its files but the last, so the
+    files are on average at least half full, however unevenly the tasks share the rows.
+    """
+    after: dict[str, DateFiles] = {}
 
+    def check(written: DataFrame) -> None:
+        after.update(_date_files(written))
+        expected, found = ({day: stored.rows for day, stored in side.items()} for side in (before, after))
+        if found != expected:
+            raise RuntimeError(f"Compaction changed the row counts from {expected} to {found}.")
 
-def _one_task_per_file(rows: DataFrame, period: str, files: dict) -> DataFrame:
-    """Give each date or hour as many tasks as it is to have files, and deal its rows out to them by id."""
-    tasks = zip(files, files.values(), accumulate(files.values()), strict=True)
-    ddl = f"{period} {rows.schema[period].dataType.simpleString()}, _files int, _last_task int"
-    task = F.col("_last_task") - F.pmod(F.xxhash64("log_id"), "_files").cast("int")
-    dealt = rows.join(broadcast_if_small(local_rows(rows.sparkSession, tasks, ddl)), period)
-    return dealt.repartitionById(max(sum(files.values()), 1), task).select(*rows.columns)
+    merged = (store.read([day]).coalesce(math.ceil(stored.rows / max_rows)) for day, stored in before.items())
+    layout = {
+        "spark.sql.files.maxRecordsPerFile": max_rows,
+        # Spark would otherwise run a union of one-task inputs as a single task.
+        "spark.sql.unionOutputPartitioning": False,
+    }
+    with settings(store.spark, layout):
+        store.commit(reduce(DataFrame.unionByName, merged), dates=before.keys(), check=check, rebalance=False)
+    return after

@@ -71,6 +71,6 @@ def _daily_summary(logs: DataFrame, *, rewritten: bool) -> DataFrame:
     return (
         logs.groupBy("day", "service")
         .agg(*log_counts(), F.count_distinct("host").alias("hosts"))
-        .withColumns({"rewritten": F.lit(rewritten), "date": date_text(F.col("day"))})
+        .withColumns({"rewritten": F.lit(rewritten), "date": date_text("day")})
         .drop("day")
     )

@@ -16,7 +16,7 @@ from logweir.schema import LOG_FIELDS
 from logweir.session import local_rows
 from logweir.sources import filesystem
 from logweir.sources.json_lines import list_log_files, parse_lines, read_named_lines
-from logweir.sources.parquet import write_parquet
+from logweir.sources.parquet import read_parquet, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +55,10 @@ class ResumableIngest:
         finished = [f"{self.ledger_path}/run={number}" for number in range(self._finished_runs())]
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(*finished)
 
+    def records(self) -> DataFrame:
+        """The clean records of the finished runs, each with its ``file_name``."""
+        return read_parquet(self.spark, self.store_path).where(F.col("run") < self._finished_runs()).drop("run")
+
     def next_run(self) -> Run:
         """The run that is due. Only file names, which any listing holds already, leave the cluster."""
         files, number = list_log_files(self.spark, self.input_path), self._finished_runs()
@@ -84,8 +88,8 @@ class ResumableIngest:
                 F.max("timestamp").alias("last_time"),
             )
         )
-        folder = f"{self.ledger_path}/run={run.number}"
-        ledger.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+        writer = ledger.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.ledger_path}/run={run.number}")
 
     def _finished_runs(self) -> int:
         begun = len(filesystem.matching_names(self.spark, f"{self.ledger_path}/run=*"))

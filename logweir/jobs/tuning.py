@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.jobs.ingest import DEFAULT_PARTITIONS
 from logweir.operators.layout import cached
 from logweir.operators.salting import salted_totals
 from logweir.operators.status import label_status
@@ -35,11 +36,13 @@ def run_tuning(
     spark: SparkSession,
     input_path: str,
     lookup: DataFrame | None = None,
-    partitions: int = 8,
+    partitions: int = DEFAULT_PARTITIONS,
     salt_buckets: int = 8,
     level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+    *,
+    broadcast: bool = True,
 ) -> TuningReport:
-    """Show what a partition count, a storage level and a number of salts cost on a cluster's own logs.
+    """Show what a partition count, a storage level, a kind of join and a number of salts cost on real logs.
 
     The records are parsed once and held at ``level`` until the end. They are spread over ``partitions`` and
     narrowed to half as many; if either changes their number, the job fails.
@@ -56,13 +59,15 @@ def run_tuning(
         with timed("read"):
             records = logs.count()
         spread = logs.repartition(partitions)
-        for step, layout in {"held": logs, "spread": spread, "narrowed": spread.coalesce(max(1, partitions // 2))}.items():
+        layouts = {"held": logs, "spread": spread, "narrowed": spread.coalesce(max(1, partitions // 2))}
+        for step, layout in layouts.items():
             with timed(step):
                 counted = layout.count()
             if counted != records:
                 raise RuntimeError(f"{records} records were read, but the {step} layout has {counted}.")
         with timed("labelled and counted"):
             counts = [F.count("*").alias("logs"), F.count("statusLabel").alias("labelled_logs")]
-            services = materialize(salted_totals(label_status(logs, lookup, "left"), ["service"], counts, salt_buckets))
+            labelled = label_status(logs, lookup, "left", broadcast=broadcast)
+            services = materialize(salted_totals(labelled, ["service"], counts, salt_buckets))
     logger.info("Tuning steps on %d records took %s", records, seconds)
     return TuningReport(services, records, seconds)

@@ -5,19 +5,22 @@ factor is fitted to what the earlier ones leave unexplained, and each effect is
 imaginary rows that agree with the prediction so far. A rare or unseen host therefore falls back on its
 service, and an unseen service on the intercept.
 
-The logs are scanned once. Effects stay in tables, so a factor may have any number of levels.
+Effects stay in tables, so a factor may have any number of levels.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
-from logweir.operators.joins import broadcast_if_small, join_groups
-from logweir.session import materialize
-from logweir.sources.parquet import write_parquet
+from logweir.operators.joins import as_lookup, broadcast_if_small, join_groups, size_in_bytes
+from logweir.session import materialize_measured
+from logweir.sources.parquet import read_parquet, write_parquet
+
+Factor = tuple[str, ...]
+
+_INTERCEPT = "intercept"
 
 
 def _unchanged(value: Column) -> Column:
@@ -26,48 +29,62 @@ def _unchanged(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """``factors`` are tuples of columns. Effects add up on the scale that ``link`` maps a mean label to."""
+    """Factors are tuples of columns. Effects add up on the scale that ``link`` maps a mean label to.
 
-    factors: Sequence[tuple[str, ...]]
+    The ``coarse`` factors have few combinations of levels, so one scan of the logs serves them all. The
+    ``fine`` one, whose levels may grow with the data, takes a second scan.
+    """
+
+    coarse: Sequence[Factor]
+    fine: Factor
     prior_rows: float
     link: Callable[[Column], Column] = _unchanged
     inverse_link: Callable[[Column], Column] = _unchanged
 
     def fit(self, rows: DataFrame, label: Column, path: str) -> None:
-        """Learn from the rows whose ``label`` is not null, and store one table per factor under ``path``."""
-        columns = dict.fromkeys(column for factor in self.factors for column in factor)
-        cells = materialize(
-            rows.where(label.isNotNull())
-            .groupBy(*columns)
-            .agg(F.count("*").alias("_rows"), F.sum(label).alias("_total"), F.lit(0.0).alias("_score"))
-        )
-        count, total = F.sum("_rows"), F.sum("_total")
-        predicted = F.sum(self.inverse_link(F.col("_score")) * F.col("_rows")) / count
-        for factor in self._terms():
-            prior_rows = self.prior_rows if factor else 1.0
-            observed = (total + prior_rows * predicted) / (count + prior_rows)
-            effects = cells.groupBy(*factor).agg((self.link(observed) - self.link(predicted)).alias("effect"))
-            cells = _add_effects(cells, write_parquet(effects, _table_path(path, factor)), factor)
+        """Learn from the rows whose ``label`` is not null, and store a table of all effects at ``path``."""
+        examples = rows.withColumns({"_rows": F.lit(1), "_total": label}).where(F.isnotnull("_total"))
+        sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("_rows", "_total")}
+        columns = dict.fromkeys(column for factor in self.coarse for column in factor)
+        cells = examples.groupBy(*columns).agg(*(total.alias(name) for name, total in sums.items()))
+        cells, found = materialize_measured(cells, **sums)
+
+        intercept = self.link((found["_total"] + self.inverse_link(F.lit(0.0))) / (found["_rows"] + 1))
+        effects: dict[Factor, DataFrame] = {}
+        for factor in self.coarse:
+            effects[factor] = as_lookup(self._fit_factor(_with_score(cells, intercept, effects), factor))
+        effects[self.fine] = self._fit_factor(_with_score(examples, intercept, effects), self.fine)
+
+        model = rows.sparkSession.sql("SELECT :name AS factor", {"name": _INTERCEPT}).withColumn("effect", intercept)
+        for factor, table in effects.items():
+            model = model.unionByName(table.withColumn("factor", F.lit(",".join(factor))), allowMissingColumns=True)
+        write_parquet(model, path)
 
     def predict(self, rows: DataFrame, path: str, name: str) -> DataFrame:
-        """Add the mean label that the model stored under ``path`` expects, as column ``name``; never null."""
-        scored = rows.withColumn("_score", F.lit(0.0))
-        for factor in self._terms():
-            schema = StructType([*rows.select(*factor).schema, StructField("effect", DoubleType())])
-            effects = rows.sparkSession.read.schema(schema).parquet(_table_path(path, factor))
-            scored = _add_effects(scored, effects, factor)
+        """Add the mean label that the model stored at ``path`` expects, as column ``name``; never null."""
+        model = read_parquet(rows.sparkSession, path)
+        size, intercept = model.agg(
+            size_in_bytes(model), F.max(F.when(F.col("factor") == _INTERCEPT, F.col("effect")))
+        ).first()
+        effects = {
+            factor: broadcast_if_small(model.where(F.col("factor") == ",".join(factor)).select(*factor, "effect"), size)
+            for factor in (*self.coarse, self.fine)
+        }
+        scored = _with_score(rows, F.lit(intercept), effects)
         return scored.withColumn(name, self.inverse_link(F.col("_score"))).drop("_score")
 
-    def _terms(self) -> list[tuple[str, ...]]:
-        return [(), *self.factors]
-
-
-def _table_path(path: str, factor: tuple[str, ...]) -> str:
-    return f"{path}/{'-'.join(factor) or 'intercept'}"
+    def _fit_factor(self, scored: DataFrame, factor: Factor) -> DataFrame:
+        """The ``effect`` of each level that moves its predicted mean to its shrunk observed mean."""
+        count = F.sum("_rows")
+        predicted = F.sum(self.inverse_link(F.col("_score")) * F.col("_rows")) / count
+        observed = (F.sum("_total") + self.prior_rows * predicted) / (count + self.prior_rows)
+        return scored.groupBy(*factor).agg((self.link(observed) - self.link(predicted)).alias("effect"))
 
 
-def _add_effects(rows: DataFrame, effects: DataFrame, factor: tuple[str, ...]) -> DataFrame:
-    if factor:
-        rows = join_groups(rows, broadcast_if_small(effects), factor, "left")
-    effect = F.col("effect") if factor else effects.scalar()
-    return rows.withColumn("_score", F.col("_score") + F.coalesce(effect, F.lit(0.0))).drop("effect")
+def _with_score(rows: DataFrame, intercept: Column, effects: Mapping[Factor, DataFrame]) -> DataFrame:
+    """Add ``_score``: the intercept plus the row's effect in each table; an unseen level has none."""
+    scored = rows.withColumn("_score", intercept)
+    total = F.col("_score") + F.coalesce("effect", F.lit(0.0))
+    for factor, table in effects.items():
+        scored = join_groups(scored, table, factor, "left").withColumn("_score", total).drop("effect")
+    return scored

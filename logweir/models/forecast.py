@@ -50,13 +50,13 @@ def forecast_traffic(clean: DataFrame, history: History) -> DataFrame:
         _hourly_counts(clean)
         .groupBy("service")
         .applyInPandas(forecast, "service string, hour bigint, forecast_logs double")
-        .select("service", slot_start(F.col("hour"), HOUR).alias("hour_start"), "forecast_logs")
+        .select("service", slot_start("hour", HOUR).alias("hour_start"), "forecast_logs")
     )
 
 
 def with_actuals(forecast: DataFrame, clean: DataFrame) -> DataFrame:
     """Set the number of logs that came, ``actual_logs``, beside each forecast."""
-    actuals = _hourly_counts(clean).withColumn("hour_start", slot_start(F.col("hour"), HOUR))
+    actuals = _hourly_counts(clean).withColumn("hour_start", slot_start("hour", HOUR))
     return forecast.join(actuals, ["service", "hour_start"], "left").select(
         "service", "hour_start", F.coalesce("count", F.lit(0)).alias("actual_logs"), "forecast_logs"
     )
@@ -67,6 +67,7 @@ def _hourly_counts(clean: DataFrame) -> DataFrame:
 
 
 def _next_day(past: np.ndarray, days: np.ndarray) -> np.ndarray:
+    """The 24 counts to expect after ``days``, from a matrix with a row of 24 counts for each of them."""
     alike = _is_weekend(days) == _is_weekend(days[-1] + 1)
     if alike.any() and not alike.all():
         totals = past.sum(axis=1) + _PRIOR_DAILY_LOGS
@@ -79,6 +80,7 @@ def _next_day(past: np.ndarray, days: np.ndarray) -> np.ndarray:
 
 
 def _typical_day(past: np.ndarray, reach: int) -> np.ndarray:
+    """For each hour, the median of all days' counts up to ``reach`` hours before or after it."""
     return np.median(np.vstack([np.roll(past, shift, axis=1) for shift in range(-reach, reach + 1)]), axis=0)
 
 

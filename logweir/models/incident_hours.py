@@ -45,6 +45,7 @@ def _fit(cases: DataFrame) -> Column:
 
 
 def _hourly_features(clean: DataFrame, training: Column) -> DataFrame:
+    """A case for each service and hour, with ``signs``: its excesses per log, alone and with its neighbours."""
     service = Window.partitionBy("service")
     around = service.orderBy("hour").rangeBetween(-1, 1)
     measures = {"errors": "logs", "faults": "logs", "log_rt": "timed"}
@@ -67,7 +68,7 @@ def _hourly_features(clean: DataFrame, training: Column) -> DataFrame:
             F.sum(F.log("responseTime")).alias("log_rt"),
             F.count_if(F.col("responseTime") > 0).alias("timed"),
         )
-        .withColumn("hour_start", slot_start(F.col("hour"), HOUR))
+        .withColumn("hour_start", slot_start("hour", HOUR))
         .withColumns({f"excess_{total}": excess(total, count) for total, count in measures.items()})
         .select("service", "hour_start", "logs", "errors", F.array(*signs).alias("signs"))
     )

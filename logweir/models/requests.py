@@ -7,13 +7,14 @@ from logweir.functions.numbers import log_bin, logistic, logit
 from logweir.models.effects import EffectsModel
 
 ERROR_RISK = EffectsModel(
-    factors=[("statusCode",), ("service", "env", "latency_band"), ("host",)],
+    coarse=[("statusCode",), ("service", "env", "latency_band")],
+    fine=("host",),
     prior_rows=20,
     link=logit,
     inverse_link=logistic,
 )
 
-LOG_LATENCY = EffectsModel(factors=[("service",), ("env", "level", "statusCode"), ("host",)], prior_rows=20)
+LOG_LATENCY = EffectsModel(coarse=[("service",), ("env", "level", "statusCode")], fine=("host",), prior_rows=20)
 
 
 def train_error_risk(logs: DataFrame, model_path: str) -> None:

@@ -9,9 +9,10 @@ fail first.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.clock import MINUTE, SECOND, shifted, slot
+from logweir.functions.clock import MINUTE, SECOND, elapsed, shifted, slot
 from logweir.functions.fields import is_error, log_counts
 from logweir.operators.incidents import before_end, with_incidents
+from logweir.operators.joins import as_lookup
 from logweir.operators.sessions import spans, with_session_start
 from logweir.session import materialize, materialize_measured
 
@@ -32,12 +33,13 @@ def rank_root_causes(clean: DataFrame, incidents: DataFrame, spread: int = 30 *
     services = chains.groupBy("service").agg(
         F.count("*").alias("faults"),
         F.count_if(F.col("blamed").isNull()).alias("failed_first"),
-        F.avg((F.unix_micros("onset") - F.unix_micros("fault")) / SECOND).alias("mean_delay_seconds"),
+        F.avg(elapsed("fault", "onset") / SECOND).alias("mean_delay_seconds"),
     )
     # There is one row per service from here on, and a ranking has to see them all.
     everyone = Window.partitionBy(F.lit(0))
     position = F.row_number().over(everyone.orderBy(F.round("blame", 9).desc(), "service"))
-    return services.join(_settled_blame(chains), "service", "left").fillna(0, ["blame"]).select(
+    blamed = services.join(_settled_blame(chains), "service", "left").fillna(0, ["blame"])
+    return blamed.select(
         position.alias("position"),
         "service",
         (F.col("blame") / F.sum("blame").over(everyone)).alias("blame_share"),
@@ -54,9 +56,9 @@ def failure_onsets(
     which on the logs are most in favour of a failing over a usual service, by their log-likelihood ratio. A
     ticket for which that ratio stays below ``min_evidence`` is a false alarm.
     """
-    searched = incidents.where(before_end(F.col("started_at"))).withColumns(
-        {"started_at": shifted("started_at", -slack), "ended_at": F.least("ended_at", shifted("started_at", 2 * slack))}
-    )
+    earliest, latest = shifted("started_at", -slack), F.least("ended_at", shifted("started_at", 2 * slack))
+    plausible = incidents.where(before_end(F.col("started_at")))
+    searched = plausible.withColumns({"started_at": earliest, "ended_at": latest})
     usual = clean.groupBy("service").agg(((F.count_if(is_error()) + 1) / (F.count("*") + 2)).alias("usual"))
     failing = F.col("usual") + _FAILING_STEP * (1 - F.col("usual"))
     healthy = F.col("logs") - F.col("errors")
@@ -97,7 +99,7 @@ def _settled_blame(chains: DataFrame) -> DataFrame:
     faults in which it was first. Every chain has a first service, so the moving blame dies away.
     """
     resting = F.col("resting")
-    moves = materialize(
+    moves = as_lookup(
         chains.groupBy("service", "blamed")
         .count()
         .select(

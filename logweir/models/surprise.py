@@ -21,7 +21,7 @@ def score_surprise(logs: DataFrame) -> DataFrame:
 
     A missing or unreadable field is a value like any other, so every log gets a score.
     """
-    described = logs.withColumn("_instant", evaluated_once(parse_timestamp(F.col("timestamp"))))
+    described = logs.withColumn("_instant", evaluated_once(parse_timestamp("timestamp")))
     traits = _traits()
     surprises = as_lookup(_surprises(described.select(F.inline(F.array(*traits.values())))))
     for name, trait in traits.items():
@@ -55,6 +55,6 @@ def _traits() -> dict[str, Column]:
 
 def _surprises(observations: DataFrame) -> DataFrame:
     """Each ``outcome``'s surprise less the entropy of its context. The context's size cancels out."""
-    counts = materialize(observations.groupBy("outcome").agg(F.min("context").alias("context"), F.count("*").alias("n")))
+    counts = materialize(observations.groupBy("context", "outcome").agg(F.count("*").alias("n")))
     typical = counts.groupBy("context").agg((F.sum(F.col("n") * F.log2("n")) / F.sum("n")).alias("typical"))
     return counts.join(typical, "context").select("outcome", (F.col("typical") - F.log2("n")).alias("bits"))

@@ -49,11 +49,8 @@ def _message_templates(shapes: DataFrame, min_variants: int) -> DataFrame:
 
 def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
     """The ``template`` of each distinct line ``text``."""
-    tokenised = materialize(
-        lines.select(
-            "text", _identity("text").alias("line"), F.regexp_extract_all("text", F.lit(_WORD_OR_GAP), 0).alias("tokens")
-        )
-    )
+    words_and_gaps = F.regexp_extract_all("text", F.lit(_WORD_OR_GAP), 0)
+    tokenised = materialize(lines.withColumns({"line": _identity("text"), "tokens": words_and_gaps}))
     # A line's hash is the XOR of its tokens' hashes, so that taking one token out again is a single step.
     token_hashes = F.transform("tokens", lambda token, place: F.xxhash64(token, place))
     whole = F.aggregate(token_hashes, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
@@ -88,4 +85,5 @@ def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
 
 
 def _identity(text: str) -> Column:
+    """Sixteen bytes that stand for a text of any length."""
     return F.unhex(F.md5(text))

@@ -7,15 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logweir.functions.clock import MINUTE, date_and_hour, hour_start, shifted, slot
-from logweir.functions.fields import is_error, log_counts
-from logweir.functions.numbers import percentage
-from logweir.operators.joins import join_groups
-from logweir.operators.ranking import top_per_group
-from logweir.operators.series import split_series, with_neighbours
-from logweir.operators.sessions import with_session_start
+from logweir.functions.clock import hour_start
+from logweir.functions.fields import log_counts
+from logweir.functions.numbers import as_flag, percentage
+from logweir.operators.series import with_neighbours
 from logweir.schema import SLICE
-from logweir.session import materialize
 
 
 @dataclass(frozen=True)
@@ -32,12 +28,12 @@ class RollingRule:
     spike_rise: float = 0.5
 
     def __post_init__(self):
+        if self.preceding < 1:
+            raise ValueError("A baseline needs at least one preceding row.")
         # A value is part of its own baseline, which puts a ceiling on its z-score.
         ceiling = self.preceding / math.sqrt(self.preceding + 1)
         if not 0 < self.threshold < ceiling:
-            raise ValueError(
-                f"With {self.preceding} preceding rows the threshold must lie between 0 and {ceiling:.3f}."
-            )
+            raise ValueError(f"With {self.preceding} preceding rows the threshold must be between 0 and {ceiling:.3f}.")
 
     def baseline(self, metric: str, series: WindowSpec) -> dict[str, Column]:
         """The window columns ``mean_rt``, ``std_rt`` and ``prev_rt``."""
@@ -48,18 +44,19 @@ class RollingRule:
             "prev_rt": F.lag(metric).over(series),
         }
 
-    def verdicts(self, metric: str) -> list[Column]:
+    def verdicts(self, metric: str) -> list[Column | str]:
         """The baseline columns, with the ``z_score``, ``delta`` and the two flags that follow from them."""
-        z_score = F.try_divide(F.col(metric) - F.col("mean_rt"), "std_rt")
-        delta = F.try_divide(F.col(metric) - F.col("prev_rt"), "prev_rt")
+        value = F.col(metric)
+        z_score = F.try_divide(value - F.col("mean_rt"), "std_rt")
+        delta = F.try_divide(value - F.col("prev_rt"), "prev_rt")
         return [
-            F.col("mean_rt"),
-            F.col("std_rt"),
+            "mean_rt",
+            "std_rt",
             z_score.alias("z_score"),
-            _flag(F.abs(z_score) > self.threshold).alias("is_anomaly"),
-            F.col("prev_rt"),
+            as_flag(F.abs(z_score) > self.threshold).alias("is_anomaly"),
+            "prev_rt",
             delta.alias("delta"),
-            _flag(delta > self.spike_rise).alias("is_spike"),
+            as_flag(delta > self.spike_rise).alias("is_spike"),
         ]
 
 
@@ -99,27 +96,6 @@ def is_spike() -> Column:
     return F.col("is_spike") == 1
 
 
-def flag_counts() -> list[Column]:
-    """The aggregates ``logs``, ``anomalies`` and ``spikes`` over scored logs."""
-    return [
-        F.count("*").alias("logs"),
-        F.count_if(is_anomaly()).alias("anomalies"),
-        F.count_if(is_spike()).alias("spikes"),
-    ]
-
-
-def flags_per_hour(scored: DataFrame) -> DataFrame:
-    """How many logs, anomalies and spikes each slice has in each UTC hour."""
-    hourly = scored.groupBy(*SLICE, hour_start("timestamp").alias("hour_start")).agg(*flag_counts())
-    return hourly.select(*SLICE, *date_and_hour("hour_start"), "logs", "anomalies", "spikes")
-
-
-def strongest_anomalies(scored: DataFrame, top: int = 10) -> DataFrame:
-    """Each service's anomalies with the largest z-scores. Scores equal to six decimals go by ``log_id``."""
-    order = [F.round(F.abs("z_score"), 6).desc(), F.asc("log_id")]
-    return top_per_group(scored.where(is_anomaly()), ["service"], order, top)
-
-
 def error_rate_anomalies(clean: DataFrame, rule: RollingRule = DEFAULT_RULE) -> DataFrame:
     """The hours in which a slice's error rate is an anomaly among its recent hours with logs."""
     hourly = (
@@ -136,73 +112,3 @@ def error_rate_anomalies(clean: DataFrame, rule: RollingRule = DEFAULT_RULE) ->
         .where(is_anomaly())
         .select(*described, F.col("mean_rt").alias("mean_pct"), F.col("std_rt").alias("std_pct"), "z_score")
     )
-
-
-def episodes(anomalies: DataFrame, gap: int = 10 * MINUTE) -> DataFrame:
-    """Merge a slice's anomalies that are at most ``gap`` apart, so that one disturbance is one row."""
-    span = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
-    by_host = materialize(
-        anomalies.groupBy(*SLICE, slot("timestamp", gap).alias("slot"), "host").agg(
-            F.min("timestamp").alias("started_at"),
-            F.max("timestamp").alias("ended_at"),
-            F.count("*").alias("anomalies"),
-            F.max("responseTime").alias("max_rt"),
-        )
-    )
-    slots = with_session_start(by_host.groupBy(*SLICE, "slot").agg(*span), SLICE, gap)
-    return (
-        join_groups(by_host, slots.select(*SLICE, "slot", "session_start"), [*SLICE, "slot"])
-        .groupBy(*SLICE, "session_start")
-        .agg(
-            *span,
-            F.sum("anomalies").alias("anomalies"),
-            F.count_distinct("host").alias("hosts"),
-            F.max("max_rt").alias("max_rt"),
-        )
-        .drop("session_start")
-    )
-
-
-def error_context(anomalies: DataFrame, clean: DataFrame, lookback: int = 5 * MINUTE) -> DataFrame:
-    """For each anomaly, its slice's errors within ``lookback`` before it, and the last one however old.
-
-    Nothing is joined by range. Each anomaly drops two probes into the ordered errors, at the two ends of
-    its lookback; the running count of errors differs between them by the number wanted.
-    """
-    probes = materialize(anomalies.select(*SLICE, "timestamp", "log_id")).select(
-        *SLICE,
-        "log_id",
-        F.posexplode(F.array(shifted("timestamp", -lookback), "timestamp")).alias("kind", "timestamp"),
-    )
-    # Probes sort before the errors of the same instant, and so do not see them.
-    opening, closing, error = 0, 1, 2
-    errors = clean.where(is_error()).select(*SLICE, "log_id", "timestamp", "message", F.lit(error).alias("kind"))
-    kind = F.col("kind")
-    events = split_series(
-        probes.unionByName(errors, allowMissingColumns=True), SLICE, ["timestamp", "kind", "log_id"]
-    ).running(
-        sums={"seen": (kind == error).cast("long")},
-        maxima={"last": F.when(kind == error, F.struct("timestamp", "log_id", "message"))},
-    )
-    return (
-        events.where(kind != error)
-        .groupBy("log_id", *SLICE)
-        .agg(
-            F.max("timestamp").alias("timestamp"),
-            F.sum(F.when(kind == opening, -F.col("seen")).otherwise(F.col("seen"))).alias("recent_errors"),
-            F.max(F.when(kind == closing, F.col("last"))).alias("last"),
-        )
-        .select(
-            "log_id",
-            *SLICE,
-            "timestamp",
-            "recent_errors",
-            F.col("last.log_id").alias("last_error_id"),
-            F.col("last.timestamp").alias("last_error_at"),
-            F.col("last.message").alias("last_error_message"),
-        )
-    )
-
-
-def _flag(condition: Column) -> Column:
-    return F.coalesce(condition.cast("int"), F.lit(0))

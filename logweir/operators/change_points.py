@@ -36,8 +36,8 @@ def steady_periods(clean: DataFrame, min_hours: int = 6, min_reduction: float =
         .applyInPandas(segment, "service string, first bigint, last bigint, hours bigint, mean double")
         .select(
             "service",
-            slot_start(F.col("first"), HOUR).alias("first_hour"),
-            slot_start(F.col("last"), HOUR).alias("last_hour"),
+            slot_start("first", HOUR).alias("first_hour"),
+            slot_start("last", HOUR).alias("last_hour"),
             "hours",
             F.exp("mean").alias("typical_rt"),
         )
@@ -45,6 +45,7 @@ def steady_periods(clean: DataFrame, min_hours: int = 6, min_reduction: float =
 
 
 def _segments(points: np.ndarray, min_size: int, min_reduction: float) -> Iterator[tuple[int, int]]:
+    """The start and stop index of each segment that is not worth cutting again."""
     pending = [(0, len(points))]
     while pending:
         start, stop = pending.pop()

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.clock import date_and_hour, parse_timestamp
+from logweir.functions.clock import parse_timestamp, utc_date, utc_hour
 from logweir.functions.fields import evaluated_once, normalise_env
 from logweir.schema import ALLOWED_ENVS
 
@@ -21,12 +21,12 @@ def clean_logs(
     ``allowed_envs`` become ``unknown``. A missing response time or status code becomes 0; since zeros pull
     means and percentiles down, ``fill_missing=False`` leaves them null.
     """
+    date, hour = utc_date("timestamp"), utc_hour("timestamp")
     clean = (
-        logs.where(F.col("service").isNotNull())
-        .withColumn("env", normalise_env(F.col("env"), allowed_envs))
-        .withColumn("timestamp", evaluated_once(parse_timestamp(F.col("timestamp"))))
-        .where(F.col("timestamp").isNotNull())
-        .select("*", *date_and_hour("timestamp"))
+        logs.where(F.isnotnull("service"))
+        .withColumn("timestamp", evaluated_once(parse_timestamp("timestamp")))
+        .where(F.isnotnull("timestamp"))
+        .withColumns({"env": normalise_env(F.col("env"), allowed_envs), "date": date, "hour": hour})
     )
     numbers = [name for name in ("responseTime", "statusCode") if name in logs.columns]
     return clean.fillna(0, numbers) if fill_missing else clean
@@ -34,12 +34,11 @@ def clean_logs(
 
 def measured_logs(logs: DataFrame, allowed_envs: Sequence[str] = ALLOWED_ENVS) -> DataFrame:
     """The records that have a service and a response time, for statistics in which time plays no part."""
-    measured = logs.where(F.col("service").isNotNull() & F.col("responseTime").isNotNull())
+    measured = logs.where(F.isnotnull("service") & F.isnotnull("responseTime"))
     return measured.withColumn("env", normalise_env(F.col("env"), allowed_envs))
 
 
 def rejection_reason() -> Column:
     """The first reason for which :func:`clean_logs` would drop a parsed line; null if it would keep it."""
-    timestamp = F.col("timestamp")
-    faults = (~F.col("is_object"), timestamp.isNull(), parse_timestamp(timestamp).isNull(), F.col("service").isNull())
+    faults = (~F.col("is_object"), F.isnull("timestamp"), F.isnull(parse_timestamp("timestamp")), F.isnull("service"))
     return F.coalesce(*(F.when(fault, reason) for fault, reason in zip(faults, REJECTION_REASONS, strict=True)))

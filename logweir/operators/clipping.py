@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logweir.functions.numbers import moments
+from logweir.functions.moments import moments
 from logweir.operators.joins import broadcast_if_small, join_groups, size_in_bytes
 from logweir.schema import SLICE
 from logweir.session import materialize_measured
@@ -24,6 +24,8 @@ from logweir.session import materialize_measured
 _FIRST_RESOLUTION = 256
 _TAIL_RESOLUTION = 2**17
 
+# A group's state before the first scan. It keeps the values from lowest to highest, and those within radius of
+# centre are expected to stay for good.
 _START = {
     "measured": 0,
     "rounds": 0,
@@ -57,8 +59,8 @@ def sigma_clip(measured: DataFrame, sigmas: float = 3.0, keys: Sequence[str] = S
         progress = (
             rows.where(value.between(F.col("lowest"), F.col("highest")))
             .groupBy(*keys, *_START, F.floor(remoteness * resolution))
-            .agg(moments(value).alias("cell"))
-            .select(*keys, *_START, "cell.*")
+            .agg(moments("responseTime").alias("cell"), F.min(value).alias("low"), F.max(value).alias("high"))
+            .select(*keys, *_START, "cell.*", "low", "high")
             .groupBy(*keys)
             .applyInPandas(advance, schema)
         )
@@ -112,6 +114,7 @@ def _expected_survivors(cells: np.ndarray, sigmas: float) -> tuple[float, float]
 
 
 def _statistics(cells: np.ndarray) -> tuple[int, float, float]:
+    """The count, mean and sample standard deviation of the values in the cells."""
     n = cells["n"].sum()
     mean = cells["mean"][0] if len(cells) == 1 else np.average(cells["mean"], weights=cells["n"])
     squares = (cells["squares"] + cells["n"] * (cells["mean"] - mean) ** 2).sum()

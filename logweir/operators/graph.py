@@ -13,9 +13,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     label among its neighbours and the node that its own label names, and hands what it hears from its
     neighbours on to that node. These shortcuts make the passes grow with the logarithm of a chain's length.
     """
-    one_way = links.toDF("node", "neighbour")
-    both_ways = F.array(F.struct("node", "neighbour"), F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour")))
-    edges = materialize(one_way.select(F.inline(both_ways)))
+    edges = materialize(_both_ways(links))
     nearby = edges.groupBy("node").agg(F.count("*").alias("degree"), F.min("neighbour").alias("smallest"))
     labels = materialize(
         nodes.join(nearby, "node", "left").select(
@@ -23,18 +21,26 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         )
     )
     while True:
-        sources = labels.select(F.col("node").alias("neighbour"), F.col("component").alias("offer"))
-        shortcuts = labels.select("node", F.col("component").alias("neighbour"))
-        heard = edges.unionByName(shortcuts).join(sources, "neighbour").groupBy("node").agg(F.min("offer").alias("offer"))
-        offers = (
-            heard.join(labels, "node")
-            .select(F.explode(F.array("node", "component")).alias("node"), "offer")
-            .groupBy("node")
-            .agg(F.min("offer").alias("offer"))
+        offered, found = materialize_measured(
+            labels.join(_best_offers(labels, edges), "node"), changed=F.count_if(F.col("offer") < F.col("component"))
         )
-        labels, found = materialize_measured(
-            labels.join(offers, "node"), changed=F.count_if(F.col("offer") < F.col("component"))
-        )
-        labels = labels.select("node", "degree", F.col("offer").alias("component"))
+        labels = offered.select("node", "degree", F.col("offer").alias("component"))
         if not found["changed"]:
             return labels
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Each link as two edges from a ``node`` to its ``neighbour``."""
+    one, other = links.columns
+    edges = (F.struct(F.col(a).alias("node"), F.col(b).alias("neighbour")) for a, b in ((one, other), (other, one)))
+    return links.select(F.inline(F.array(*edges)))
+
+
+def _best_offers(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """The smallest label that each node hears of, itself or through a node that carries its name."""
+    smallest = F.min("offer").alias("offer")
+    shortcuts = labels.select("node", F.col("component").alias("neighbour"))
+    sources = labels.select(F.col("node").alias("neighbour"), F.col("component").alias("offer"))
+    heard = edges.unionByName(shortcuts).join(sources, "neighbour").groupBy("node").agg(smallest)
+    passed_on = heard.join(labels, "node").select(F.explode(F.array("node", "component")).alias("node"), "offer")
+    return passed_on.groupBy("node").agg(smallest)

@@ -5,10 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.functions.clock import SECOND, elapsed
 from logweir.functions.fields import is_error, log_counts
+from logweir.operators.anomalies import is_anomaly
 from logweir.operators.joins import broadcast_if_small
+from logweir.operators.ranking import top_per_group
+from logweir.session import materialize
 
 SWEPT_THRESHOLDS = (2.0, 2.5, 3.0, 3.5, 4.0)
+ERROR_TRAITS = ("env", "host", "statusCode")
 
 
 def with_incidents(clean: DataFrame, incidents: DataFrame, how: str = "inner") -> DataFrame:
@@ -46,6 +51,51 @@ def incident_impact(clean: DataFrame, incidents: DataFrame) -> DataFrame:
     return every_incident.fillna(0, ["logs", "errors", "error_hosts"])
 
 
+def detection_delays(scored: DataFrame, incidents: DataFrame) -> DataFrame:
+    """For every incident, the anomalies that it covers and how long after its reported start the first one came."""
+    detections = (
+        with_incidents(scored.where(is_anomaly()), incidents)
+        .groupBy("incident_id")
+        .agg(F.count("*").alias("anomalies"), F.min("timestamp").alias("first_anomaly_at"))
+    )
+    return (
+        incidents.select("incident_id", "service", "started_at")
+        .join(detections, "incident_id", "left")
+        .fillna(0, ["anomalies"])
+        .withColumn("delay_seconds", elapsed("started_at", "first_anomaly_at") / SECOND)
+    )
+
+
+def telling_traits(
+    clean: DataFrame, incidents: DataFrame, traits: Sequence[str] = ERROR_TRAITS, top: int = 3, min_errors: int = 3
+) -> DataFrame:
+    """For each incident, the values of ``traits`` that most set its errors apart from all of the service's.
+
+    A value is ranked by its ``share`` of the incident's errors less its ``usual_share``. It needs ``min_errors``
+    errors in the incident.
+    """
+    errors = clean.where(is_error())
+
+    def shares(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+        values = [F.col(trait).cast("string").alias(trait) for trait in traits]
+        cells = rows.unpivot(groups, values, "trait", "value")
+        counts = materialize(cells.groupBy(*groups, "trait", "value").count())
+        totals = counts.groupBy(*groups, "trait").agg(F.sum("count").alias("total"))
+        return counts.join(totals, [*groups, "trait"]).withColumn("share", F.col("count") / F.col("total"))
+
+    usual = shares(errors, ["service"]).select("service", "trait", "value", F.col("share").alias("usual_share"))
+    excess = F.col("share") - F.col("usual_share")
+    compared = (
+        shares(with_incidents(errors, incidents), ["incident_id", "service"])
+        .join(usual, ["service", "trait", "value"])
+        .where((F.col("count") >= min_errors) & (excess > 0))
+    )
+    ranked = top_per_group(compared, ["incident_id"], [excess.desc(), F.asc("trait"), F.asc("value")], top)
+    return ranked.select(
+        "incident_id", "position", "service", "trait", "value", F.col("count").alias("errors"), "share", "usual_share"
+    )
+
+
 def threshold_sweep(
     scored: DataFrame, incidents: DataFrame, thresholds: Sequence[float] = SWEPT_THRESHOLDS
 ) -> DataFrame:

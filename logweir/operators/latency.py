@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.functions.clock import DAY, date_text, slot
+from logweir.functions.fields import is_error
 from logweir.functions.numbers import hash_bucket
 from logweir.operators.joins import as_lookup, join_groups
 from logweir.operators.quantiles import medians, nearest_rank, order_statistics
@@ -45,6 +47,52 @@ def histogram(measured: DataFrame, bounds: Sequence[int] = BUCKET_BOUNDS_MS) ->
     )
 
 
+def distribution_drift(before: DataFrame, after: DataFrame, bounds: Sequence[int] = BUCKET_BOUNDS_MS) -> DataFrame:
+    """How far the :func:`histogram` of each service that is in both sets of logs has moved.
+
+    ``psi`` is the population stability index: below 0.1 is usually read as stable, above 0.25 as changed. Half a
+    log is added to each bucket, so that an empty one does not make it infinite. ``max_gap`` is the largest
+    difference between the two cumulative shares.
+    """
+
+    def shares(measured: DataFrame, side: str) -> DataFrame:
+        total = F.sum("logs").over(Window.partitionBy("service"))
+        share = (F.col("logs") + 0.5) / (total + 0.5 * (len(bounds) + 1))
+        figures = F.struct(total.alias("logs"), share.alias("share"), "cumulative_share")
+        return histogram(measured, bounds).select("service", "bucket", figures.alias(side))
+
+    old, new = F.col("before"), F.col("after")
+    return (
+        shares(before, "before")
+        .join(shares(after, "after"), ["service", "bucket"])
+        .groupBy("service", old["logs"].alias("logs_before"), new["logs"].alias("logs_after"))
+        .agg(
+            F.sum((new["share"] - old["share"]) * F.log(new["share"] / old["share"])).alias("psi"),
+            F.max(F.abs(new["cumulative_share"] - old["cumulative_share"])).alias("max_gap"),
+        )
+    )
+
+
+def apdex(clean: DataFrame, target_ms: float = 500.0) -> DataFrame:
+    """The Application Performance Index of each slice and UTC date: 1 if all users are satisfied, 0 if none is.
+
+    A request satisfies if it is answered within the target, and is tolerated, counting half, within four times
+    the target. An error does neither. Requests without a response time are left out.
+    """
+    answered_in = F.when(~is_error(), F.col("responseTime"))
+    return (
+        clean.where(F.isnotnull("responseTime"))
+        .groupBy(*SLICE, slot("timestamp", DAY).alias("date"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(answered_in <= target_ms).alias("satisfied"),
+            F.count_if((answered_in > target_ms) & (answered_in <= 4 * target_ms)).alias("tolerated"),
+        )
+        .withColumn("date", date_text("date"))
+        .withColumn("apdex", (F.col("satisfied") + F.col("tolerated") / 2) / F.col("requests"))
+    )
+
+
 def robust_outliers(measured: DataFrame, threshold: float = 3.5, keys: Sequence[str] = SLICE) -> DataFrame:
     """The logs whose modified z-score (Iglewicz and Hoaglin, 1993) exceeds the threshold.
 
@@ -72,4 +120,5 @@ def slowest(clean: DataFrame, top: int = 100, keys: Sequence[str] = ("env",)) ->
     trial = top_per_group(timed.where(hash_bucket(_TRIAL_ONE_IN, "log_id") == 0), keys, order, top)
     bars = trial.where(F.col("position") == top).select(*keys, F.col("responseTime").alias("bar"))
     reaches_bar = F.col("bar").isNull() | (F.col("responseTime") >= F.col("bar"))
-    return top_per_group(join_groups(timed, as_lookup(bars), keys, "left").where(reaches_bar).drop("bar"), keys, order, top)
+    contenders = join_groups(timed, as_lookup(bars), keys, "left").where(reaches_bar).drop("bar")
+    return top_per_group(contenders, keys, order, top)

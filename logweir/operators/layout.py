@@ -1,18 +1,38 @@
 """How rows are divided among partitions, and holding them for repeated use."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.operators.salting import with_salt
+
 
 def partition_profile(rows: DataFrame) -> DataFrame:
     """The number of ``rows`` in each ``partition`` that has any: uneven numbers mean uneven tasks."""
     return rows.groupBy(F.spark_partition_id().alias("partition")).agg(F.count("*").alias("rows"))
 
 
+def predicted_balance(
+    rows: DataFrame, key: str, partitions: int = 8, salts: int = 8, salt_source: Sequence[str] | None = None
+) -> DataFrame:
+    """The ``rows`` and ``share`` that each partition would get in a shuffle by ``key``, plain and salted.
+
+    The partitions are worked out with the hash that ``repartition`` uses, so no row has to move to find out.
+    """
+    layouts = {"plain": F.hash(key), "salted": F.hash(key, "salt")}
+    places = [F.pmod(code, F.lit(partitions)).alias(layout) for layout, code in layouts.items()]
+    return (
+        with_salt(rows, salts, salt_source)
+        .unpivot([], places, "layout", "partition")
+        .groupBy("layout", "partition")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("layout")))
+    )
+
+
 @contextmanager
 def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> Iterator[DataFrame]:
     """Hold ``rows`` at a storage level inside the ``with`` block, and free them afterwards.

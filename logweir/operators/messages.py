@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.fields import is_error, log_counts
-from logweir.functions.text import contains_phrase, message_template
+from logweir.functions.fields import evaluated_once, is_error, log_counts
+from logweir.functions.numbers import percentage
+from logweir.functions.text import contains_phrase, http_method, http_route, message_template, trace_frames
 from logweir.operators.series import with_neighbours
 
 
@@ -47,6 +48,34 @@ def new_error_templates(history: DataFrame, delivery: DataFrame) -> DataFrame:
     return delivered.join(errors(history).select(*kind).distinct(), kind, "left_anti")
 
 
+def endpoint_metrics(logs: DataFrame) -> DataFrame:
+    """Volume, errors and response time per service, HTTP method and route, for messages that name a request."""
+    message = F.col("message")
+    return (
+        logs.where(F.isnotnull("service") & message.contains(" /"))
+        .withColumn("method", evaluated_once(http_method(message)))
+        .where(F.col("method") != "")
+        .groupBy("service", "method", http_route(message).alias("route"))
+        .agg(*log_counts(), F.avg("responseTime").alias("mean_rt"), F.max("responseTime").alias("max_rt"))
+        .withColumn("error_pct", percentage("errors", "logs"))
+    )
+
+
+def trace_hotspots(logs: DataFrame) -> DataFrame:
+    """Per service and trace frame: the errors whose trace has it, those in which it is on top, and their hosts."""
+    message = F.col("message")
+    return (
+        logs.where(is_error() & F.isnotnull("service") & message.contains("\n"))
+        .select("service", "host", F.posexplode(trace_frames(message)).alias("depth", "frame"))
+        .groupBy("service", "frame")
+        .agg(
+            F.count("*").alias("errors"),
+            F.count_if(F.col("depth") == 0).alias("on_top"),
+            F.count_distinct("host").alias("hosts"),
+        )
+    )
+
+
 def search_with_context(clean: DataFrame, phrase: str, lines: int = 2) -> DataFrame:
     """Each log that contains ``phrase``, and the ``lines`` logs before and after it on its service and host.
 
@@ -66,7 +95,8 @@ def search_with_context(clean: DataFrame, phrase: str, lines: int = 2) -> DataFr
         after=lines,
     )
     return (
-        surrounded.select(*clean.columns, F.posexplode("hits").alias("index", "hit_log_id"))
+        surrounded.where(F.isnotnull(F.array_max("hits")))
+        .select(*clean.columns, F.posexplode("hits").alias("index", "hit_log_id"))
         .where(F.col("hit_log_id").isNotNull())
         .select("hit_log_id", (F.col("index") - lines).alias("distance"), *clean.columns)
     )

@@ -122,8 +122,9 @@ def worst_services(clean: DataFrame, top: int = 5, min_logs: int = 10) -> DataFr
 
 
 def _daily(clean: DataFrame) -> DataFrame:
+    """Logs, errors, error percentage and mean response time per slice and UTC day."""
     return (
         clean.groupBy(*SLICE, slot("timestamp", DAY).alias("day"))
         .agg(*log_counts(), F.avg("responseTime").alias("mean_rt"))
-        .withColumns({"date": date_text(F.col("day")), "error_pct": percentage("errors", "logs")})
+        .withColumns({"date": date_text("day"), "error_pct": percentage("errors", "logs")})
     )

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType
 from logweir.functions.clock import parse_timestamp
 from logweir.functions.fields import normalise_env
 from logweir.schema import ALLOWED_ENVS, EXPECTED_ENVS, EXPECTED_LEVELS, LOG_FIELDS, LOG_SCHEMA
+from logweir.session import materialize
 
 
 def field_profile(logs: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def field_profile(logs: DataFrame) -> DataFrame:
     """
     field, text, number, count = F.col("field"), F.col("text"), F.col("number"), F.col("count")
     outside_domain = {
-        "timestamp": text.isNotNull() & parse_timestamp(text).isNull(),
+        "timestamp": text.isNotNull() & parse_timestamp("text").isNull(),
         "level": ~text.isin(*EXPECTED_LEVELS),
         "env": ~text.isin(*EXPECTED_ENVS),
         "responseTime": number < 0,
@@ -58,6 +59,17 @@ def env_audit(logs: DataFrame, allowed_envs: Sequence[str] = ALLOWED_ENVS) -> Da
     )
 
 
+def volume_by_level(logs: DataFrame) -> DataFrame:
+    """The logs and bytes of message text that each service writes at each level, and its share of all bytes."""
+    size = F.coalesce(F.octet_length("message"), F.lit(0))
+    volumes = materialize(
+        logs.groupBy("service", "level").agg(
+            F.count("*").alias("logs"), F.sum(size).alias("message_bytes"), F.max(size).alias("largest_bytes")
+        )
+    )
+    return volumes.withColumn("share", F.try_divide("message_bytes", volumes.agg(F.sum("message_bytes")).scalar()))
+
+
 def discovered_fields(objects: DataFrame) -> DataFrame:
     """Every field name in the ``fields`` of parsed JSON objects, with the type that fits all its values.
 
@@ -97,6 +109,7 @@ def discovered_fields(objects: DataFrame) -> DataFrame:
 
 
 def _as_cell(name: str) -> Column:
+    """A log field as a struct of one shape for all fields: its place, and its value as text or as a number."""
     is_text = LOG_SCHEMA[name].dataType == StringType()
     text, number = (F.col(name), F.lit(None)) if is_text else (F.lit(None), F.col(name))
     return F.struct(

@@ -34,7 +34,8 @@ def order_statistics(
     values = rows.select(*keys, value.alias("value")).where(F.col("value").isNotNull())
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     target = [*keys, "measured", "name"]
-    wanted = (F.struct(F.lit(name).alias("name"), rank(F.col("measured")).alias("rank")) for name, rank in ranks.items())
+    measured = F.col("measured")
+    wanted = (F.struct(F.lit(name).alias("name"), rank(measured).alias("rank")) for name, rank in ranks.items())
     bins = (
         _histogram(values, keys, log_bin(value, _FIRST_RESOLUTION))
         .withColumn("measured", F.sum("size").over(Window.partitionBy(*keys)))
@@ -67,6 +68,7 @@ def medians(rows: DataFrame, keys: Sequence[str], value: Column, name: str) -> D
 
 
 def _histogram(values: DataFrame, groups: Sequence[str], bin_number: Column) -> DataFrame:
+    """Each bin's ``size``, and the ``low`` and ``high`` values that it really holds."""
     return values.groupBy(*groups, bin_number.alias("bin")).agg(
         F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )

@@ -1,4 +1,4 @@
-"""Where and how errors pile up: against a budget, in streaks, in bursts and on single hosts."""
+"""Where and how errors pile up: against a budget, in bursts and on single hosts."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from logweir.functions.clock import HOUR, MINUTE, slot, slot_start
 from logweir.functions.fields import is_error, log_counts
 from logweir.operators.metrics import add_up, tally
-from logweir.operators.series import split_series
 from logweir.operators.sessions import spans, with_session_start
-from logweir.schema import SLICE
 
 BURST_GAP = 5 * MINUTE
 
@@ -28,7 +26,7 @@ def error_budget_burn(clean: DataFrame, budget: float = 0.05) -> DataFrame:
         .agg(*log_counts())
         .select(
             "service",
-            slot_start(F.col("hour"), HOUR).alias("hour_start"),
+            slot_start("hour", HOUR).alias("hour_start"),
             "logs",
             "errors",
             (F.col("errors") / F.col("logs") / budget).alias("burn_1h"),
@@ -38,39 +36,6 @@ def error_budget_burn(clean: DataFrame, budget: float = 0.05) -> DataFrame:
     )
 
 
-def error_streaks(clean: DataFrame, min_errors: int = 3) -> DataFrame:
-    """Each slice's unbroken runs of at least ``min_errors`` errors, and the time of the log that ended each.
-
-    A streak and the log that ends it share the number of healthy logs before them, which groups them even
-    if the streak runs through many chunks.
-    """
-    failed = F.col("failed")
-    healthy = (~failed).cast("long")
-    logs = clean.select(*SLICE, "timestamp", "log_id", is_error().alias("failed"))
-    series = split_series(logs, SLICE, ["timestamp", "log_id"])
-    return (
-        series.running(sums={"healthy_so_far": healthy})
-        .withColumn("may_end_streak", F.lag("failed", default=True).over(series.window))
-        .where(failed | F.col("may_end_streak"))
-        .groupBy(*SLICE, F.col("healthy_so_far") - healthy)
-        .agg(
-            F.min(F.struct("timestamp", "log_id")).alias("first"),
-            F.max(F.when(failed, F.col("timestamp"))).alias("ended_at"),
-            F.count_if(failed).alias("errors"),
-            F.max(F.when(~failed, F.col("timestamp"))).alias("recovered_at"),
-        )
-        .where(F.col("errors") >= min_errors)
-        .select(
-            F.col("first.log_id").alias("first_log_id"),
-            *SLICE,
-            F.col("first.timestamp").alias("started_at"),
-            "ended_at",
-            "errors",
-            "recovered_at",
-        )
-    )
-
-
 def error_spans(clean: DataFrame, gap: int = BURST_GAP) -> DataFrame:
     """Each host's errors, reduced to spans that :func:`merge_bursts` joins up."""
     errors = clean.where(is_error() & F.col("host").isNotNull())

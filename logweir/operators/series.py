@@ -1,45 +1,24 @@
 """Window functions over series that are too long for one task.
 
-``Window.partitionBy("service", "env")`` sends all of a busy service's logs to one task. Cutting by the clock
-does not help when one hour, one stuck timestamp or one resent record holds much of the data. So the rows
-are cut by their whole sort key into *chunks* of about equal size, at points taken from a sample, and each
-chunk is one task. Results are exactly those of the plain window:
-
-* Bounded frames (:func:`with_neighbours`) get a copy of the rows next to a cut. The sample is a subset of
-  the rows, so the stretch from 20 samples before a cut up to the cut holds at least 20 rows. That needs no
-  ranks and no second shuffle.
+``Window.partitionBy("service", "env")`` sends all of a busy service's logs to one task. Here the rows are cut
+into even chunks (see :mod:`logweir.operators.chunking`), each chunk is one task, and the results are exactly
+those of the plain window:
+
+* Bounded frames (:func:`with_neighbours`) get a copy of the rows next to a cut.
 * Unbounded frames (:meth:`ChunkedSeries.running`) get the totals of the earlier chunks.
 
-The input is read more than once, so it must be repeatable. The last order column picks the sample and
-should identify a row within its series; if it does not, results stay right but chunks may be uneven.
+The rows are shuffled once. They are sampled first, so the input must give the same rows on every read.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, TimestampType
 
-from logweir.functions.numbers import hash_bucket
+from logweir.operators.chunking import CHUNK, HOME_CHUNK, find_cuts
 from logweir.operators.joins import join_groups
 
-CHUNK = "_chunk"
-
-# Session setting that fixes the rows per chunk. Without it the size follows from the input and the cluster.
-CHUNK_ROWS_SETTING = "spark.logweir.chunkRows"
-
-# However large the input, cuts and carried totals never outnumber the chunks, so they can be broadcast.
-MAX_CHUNKS = 16_384
-
-_UNCUT_ROWS = 250_000
-_MIN_CHUNK_ROWS = 30_000
-_TARGET_CHUNK_ROWS = 1_000_000
-_SAMPLES_PER_CHUNK = 512
-_MAX_SAMPLES = 2**21
-_COUNTING_STRIDE = 64
-
 
 @dataclass(frozen=True)
 class ChunkedSeries:
@@ -65,42 +44,44 @@ class ChunkedSeries:
         return self.rows.repartitionById(self.chunks, CHUNK) if self.chunks > 1 else self.rows
 
     def join_carried(self, rows: DataFrame, summaries: DataFrame, carried: Mapping[str, Column]) -> DataFrame:
-        """Give ``rows`` the ``carried`` window columns of their chunk's summary; null in an uncut series."""
+        """Give ``rows`` the ``carried`` window columns of their chunk's summary; null in an uncut series.
+
+        Carried values must be of fixed width: numbers, instants or structs of those.
+        """
         continued = (
             summaries.withColumns({**carried, "_parts": F.count("*").over(Window.partitionBy(*self.keys))})
             .where(F.col("_parts") > 1)
             .select(*self.keys, CHUNK, *carried)
         )
-        # Each cut runs through one series at most, so fewer than 2 * MAX_CHUNKS rows are left.
+        # Each cut runs through one series at most, so fewer than 2 * MAX_CHUNKS rows are left to broadcast.
         return join_groups(rows, F.broadcast(continued), [*self.keys, CHUNK], "left")
 
-    def running(
-        self, sums: Mapping[str, Column], maxima: Mapping[str, Column] | None = None
-    ) -> DataFrame:
+    def running(self, sums: Mapping[str, Column], maxima: Mapping[str, Column] | None = None) -> DataFrame:
         """Add sums and maxima over each row and all earlier rows of its series."""
-        totals = {name: (F.sum, value) for name, value in sums.items()}
-        totals |= {name: (F.max, value) for name, value in (maxima or {}).items()}
+        totals = {name: F.sum(value) for name, value in sums.items()}
+        totals |= {name: F.max(value) for name, value in (maxima or {}).items()}
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = self.shuffled().withColumns(
-            {name: total(value).over(so_far) for name, (total, value) in totals.items()}
-        )
+        within_chunk = self.shuffled().withColumns({name: total.over(so_far) for name, total in totals.items()})
         if self.chunks == 1:
-            return local
-        summaries = self.rows.groupBy(*self.keys, CHUNK).agg(
-            *(total(value).alias(name) for name, (total, value) in totals.items())
-        )
-        earlier = self.across_chunks.rowsBetween(Window.unboundedPreceding, -1)
-        carried = {f"_earlier_{name}": total(name).over(earlier) for name, (total, _) in totals.items()}
-        combined = {
-            name: (_sum_of_known if name in sums else F.greatest)(name, f"_earlier_{name}") for name in totals
-        }
-        return self.join_carried(local, summaries, carried).withColumns(combined).drop(*carried)
+            return within_chunk
+
+        summaries = self.rows.groupBy(*self.keys, CHUNK).agg(*(total.alias(name) for name, total in totals.items()))
+        earlier_chunks = self.across_chunks.rowsBetween(Window.unboundedPreceding, -1)
+        carried, combined = {}, {}
+        for name in totals:
+            accumulate, combine = (F.sum, _sum_of_known) if name in sums else (F.max, F.greatest)
+            carried[f"_earlier_{name}"] = accumulate(name).over(earlier_chunks)
+            combined[name] = combine(name, f"_earlier_{name}")
+        return self.join_carried(within_chunk, summaries, carried).withColumns(combined).drop(*carried)
 
 
 def split_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> ChunkedSeries:
-    """Cut the series of each value of ``keys``, ascending by ``order`` with nulls first, into chunks."""
-    cuts = _find_cuts(rows, [*keys, *order], before=0, after=0)
-    return ChunkedSeries(cuts.number(rows, CHUNK), keys, order, cuts.chunks)
+    """Cut the series of each value of ``keys``, ascending by ``order`` with nulls first, into chunks.
+
+    The last column of ``order`` should identify a row.
+    """
+    cuts = find_cuts(rows, [*keys, *order])
+    return ChunkedSeries(cuts.assign(rows), keys, order, cuts.chunks)
 
 
 def with_neighbours(
@@ -113,97 +94,14 @@ def with_neighbours(
     after: int = 0,
 ) -> DataFrame:
     """Add the window ``columns``, which may look up to ``before`` rows back and ``after`` rows ahead."""
-    cuts = _find_cuts(rows, [*keys, *order], before, after)
+    cuts = find_cuts(rows, [*keys, *order], before, after)
     if cuts.chunks == 1:
         return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
-    home = F.col("_home")
-    first = home - _as_bit(cuts.point < cuts.element(cuts.lead_outs, home - 1)) if after else home
-    last = home + _as_bit(cuts.point >= cuts.element(cuts.lead_ins, home)) if before else home
-    copies = cuts.number(rows, "_home").withColumn(CHUNK, F.explode(F.sequence(first, last)))
-    series = ChunkedSeries(copies, keys, order, cuts.chunks)
-    return series.shuffled().withColumns(columns(series.window)).where(home == F.col(CHUNK)).drop("_home", CHUNK)
-
-
-@dataclass(frozen=True)
-class _Cuts:
-    """Where the chunks after the first start, and how far the overlap reaches on each side, as JSON keys."""
-
-    point: Column
-    point_type: DataType
-    starts: Sequence[str] = ()
-    lead_ins: Sequence[str] = ()
-    lead_outs: Sequence[str] = ()
-
-    @property
-    def chunks(self) -> int:
-        return len(self.starts) + 1
-
-    def element(self, points: Sequence[str], index: Column) -> Column:
-        return F.get(F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(self.point_type)), index)
-
-    def number(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add each row's chunk by binary search: each projection settles one bit of the number."""
-        rows = rows.withColumn(name, F.lit(0))
-        for bit in reversed(range(len(self.starts).bit_length())):
-            middle = self.element(self.starts[2**bit - 1 :: 2 ** (bit + 1)], F.col(name))
-            rows = rows.withColumn(name, F.col(name) * 2 + _as_bit(self.point >= middle))
-        return rows
-
-
-def _find_cuts(rows: DataFrame, columns: Sequence[str], before: int, after: int) -> _Cuts:
-    types = rows.select(*columns).schema
-    point = F.struct(
-        *(
-            F.unix_micros(field.name).alias(field.name) if field.dataType == TimestampType() else field.name
-            for field in types
-        )
-    )
-    point_type = rows.select(point).schema[0].dataType
-    sampling = _sampling(rows, columns[-1])
-    if sampling is None:
-        return _Cuts(point, point_type)
-    stride, spacing = sampling[0], max(sampling[1], before, after)
-    # The limit bounds the sample and no more: should it ever bite, the last chunk is longer than the others.
-    ranked = (
-        rows.where(hash_bucket(stride, columns[-1]) == 0)
-        .select(point.alias("point"))
-        .distinct()
-        .orderBy("point")
-        .limit(spacing * MAX_CHUNKS)
-        .withColumn("rank", F.monotonically_increasing_id())
-    )
-    needed = ranked.where((F.col("rank") % spacing).isin(0, -before % spacing, after % spacing))
-    points = dict(needed.select("rank", F.to_json("point")).collect())
-    ranks = range(spacing, max(points, default=0) - after + 1, spacing)
-    return _Cuts(
-        point,
-        point_type,
-        starts=[points[rank] for rank in ranks],
-        lead_ins=[points[rank - before] for rank in ranks],
-        lead_outs=[points[rank + after] for rank in ranks],
-    )
-
-
-def _sampling(rows: DataFrame, row_id: str) -> tuple[int, int] | None:
-    """Rows per sample and samples per chunk, or nothing if the input is too small to need cutting."""
-    spark = rows.sparkSession
-    samples = _SAMPLES_PER_CHUNK
-    if configured := spark.conf.get(CHUNK_ROWS_SETTING, None):
-        chunk_rows = int(configured)
-    else:
-        total = rows.where(hash_bucket(_COUNTING_STRIDE, row_id) == 0).count() * _COUNTING_STRIDE
-        if total <= _UNCUT_ROWS:
-            return None
-        filling_the_cores = min(2 * spark.sparkContext.defaultParallelism, total // _MIN_CHUNK_ROWS)
-        chunks = min(max(filling_the_cores, total // _TARGET_CHUNK_ROWS), MAX_CHUNKS * 9 // 10)
-        chunk_rows, samples = total // chunks, min(samples, _MAX_SAMPLES // chunks)
-    stride = math.ceil(chunk_rows / samples)
-    return stride, math.ceil(chunk_rows / stride)
-
-
-def _as_bit(condition: Column) -> Column:
-    return F.when(condition, 1).otherwise(0)
+    series = ChunkedSeries(cuts.assign_overlapping(rows), keys, order, cuts.chunks)
+    windowed = series.shuffled().withColumns(columns(series.window))
+    return windowed.where(F.col(HOME_CHUNK) == F.col(CHUNK)).drop(HOME_CHUNK, CHUNK)
 
 
 def _sum_of_known(left: str, right: str) -> Column:
+    """The sum of two columns that, like the aggregate, skips nulls."""
     return F.coalesce(F.col(left) + F.col(right), left, right)

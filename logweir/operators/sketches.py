@@ -3,38 +3,42 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.clock import DAY, date_text, slot
 from logweir.functions.fields import is_error
 from logweir.functions.numbers import hash_bucket
 
+# Session setting for jobs that build sketches. By default a task with over 128 groups sorts its whole input.
+SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 2048}
+
+# A KLL sketch of this size takes about 100 KB and misses a rank by less than 0.07% in 99 cases of 100.
+_KLL_SIZE = 4096
 # A HyperLogLog sketch with 2**14 registers takes 16 KB and has a standard error of 0.8%.
 _HLL_BITS = 14
 _TRACKED_PER_REPORTED = 20
 _SKETCH_MERGERS = 256
 
 
-def estimated_percentiles(
-    clean: DataFrame, percents: Sequence[int] = (50, 95, 99), rank_error: float = 0.0005
-) -> DataFrame:
-    """Percentiles per service and date, and per service (null date), within ``rank_error`` of the true rank."""
-    quantiles = F.percentile_approx("responseTime", [p / 100 for p in percents], math.ceil(1 / rank_error))
+def latency_sketches(clean: DataFrame) -> DataFrame:
+    """Per service and date, the number of response times and a mergeable ``sketch`` of their distribution."""
     return (
-        clean.where(F.col("responseTime").isNotNull())
-        .withColumn("day", slot("timestamp", DAY))
-        .groupingSets([["service", "day"], ["service"]], "service", "day")
-        .agg(F.count("*").alias("measured"), quantiles.alias("quantiles"))
-        .select(
-            "service",
-            date_text(F.col("day")).alias("date"),
-            "measured",
-            *(F.col("quantiles")[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
-        )
+        clean.where(F.isnotnull("responseTime"))
+        .groupBy("service", slot("timestamp", DAY).alias("day"), _merger())
+        .agg(F.count("*").alias("measured"), F.kll_sketch_agg_double("responseTime", _KLL_SIZE).alias("sketch"))
+        .groupBy("service", date_text("day").alias("date"))
+        .agg(*_merged_latencies())
     )
 
 
+def estimated_percentiles(sketches: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+    """Percentiles per service and date, and per service (null date), from :func:`latency_sketches` alone."""
+    merged = sketches.groupingSets([["service", "date"], ["service"]], "service", "date").agg(*_merged_latencies())
+    quantiles = {f"p{p}": F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100)) for p in percents}
+    return merged.withColumns(quantiles).drop("sketch")
+
+
 def host_sketches(clean: DataFrame) -> DataFrame:
     """Per service and date, the number of logs with a host and a mergeable ``sketch`` of those hosts."""
     return (
@@ -42,7 +46,7 @@ def host_sketches(clean: DataFrame) -> DataFrame:
         .groupBy("service", slot("timestamp", DAY).alias("day"))
         # The sketch skips empty text, which is a host like any other, so it is fed hashes.
         .agg(F.count("*").alias("logs"), F.hll_sketch_agg(F.xxhash64("host"), _HLL_BITS).alias("sketch"))
-        .select("service", date_text(F.col("day")).alias("date"), "logs", "sketch")
+        .select("service", date_text("day").alias("date"), "logs", "sketch")
     )
 
 
@@ -64,14 +68,14 @@ def frequent_messages(logs: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Every message that makes up ``min_share`` of all messages, and none below half of that, in one pass.
 
     Each task keeps a frequent-items sketch of fixed size, whose counts are off by less than a tenth of
-    ``min_share``. The sketches are merged in two levels, so that no task receives one from every other.
+    ``min_share``.
     """
     reported = math.ceil(2 / min_share)
     tracked = F.lit(reported * _TRACKED_PER_REPORTED)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
         logs.where(F.col("message").isNotNull())
-        .groupBy(F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy(_merger())
         .agg(
             F.count("*").alias("logs"),
             F.call_function("approx_top_k_accumulate", F.col("message"), tracked).alias("sketch"),
@@ -91,3 +95,12 @@ def error_keeping_sample(logs: DataFrame, one_in: int = 10, seed: int = 1) -> Da
     """
     drawn = hash_bucket(one_in, "log_id", F.lit(seed)) == 0
     return logs.where(is_error() | drawn).withColumn("weight", F.when(is_error(), 1).otherwise(one_in))
+
+
+def _merger() -> Column:
+    """A grouping key for a first level of merging, so that no task receives a large sketch from every other."""
+    return (F.spark_partition_id() % _SKETCH_MERGERS).alias("_merger")
+
+
+def _merged_latencies() -> list[Column]:
+    return [F.sum("measured").alias("measured"), F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch")]

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from logweir.operators.series import CHUNK, ChunkedSeries, split_series
+from logweir.operators.chunking import CHUNK
+from logweir.operators.series import ChunkedSeries, split_series
 from logweir.schema import SLICE
 
 

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.fields import log_counts
-from logweir.operators.anomalies import flag_counts, is_anomaly, is_spike
 from logweir.operators.joins import broadcast_if_small
-from logweir.operators.metrics import add_up
 from logweir.schema import SLICE, STATUS_LABELS
 from logweir.session import local_rows
 
@@ -37,11 +35,3 @@ def status_breakdown(clean: DataFrame, lookup: DataFrame) -> DataFrame:
     share = F.col("logs") / F.sum("logs").over(Window.partitionBy(*SLICE))
     labelled = label_status(counts, lookup, "left", broadcast=False)
     return labelled.select(*SLICE, "statusCode", "statusLabel", "logs", "errors", share.alias("share"))
-
-
-def flags_by_label(scored: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Each service's anomalies, spikes and logs that are both, by status label."""
-    both = F.count_if(is_anomaly() & is_spike()).alias("both_flags")
-    counts = scored.groupBy("service", "statusCode").agg(*flag_counts(), both)
-    labelled = label_status(counts, lookup, "left", broadcast=False)
-    return add_up(labelled.drop("statusCode"), ["service", "statusLabel"])

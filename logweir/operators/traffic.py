@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.functions.clock import HOUR, MINUTE, SECOND, date_and_hour, hour_start, slot, slot_start
+from logweir.functions.clock import HOUR, MINUTE, SECOND, date_and_hour, elapsed, hour_start, slot, slot_start
 from logweir.functions.fields import log_counts
-from logweir.operators.series import CHUNK, split_series
+from logweir.operators.chunking import CHUNK
+from logweir.operators.series import split_series
 from logweir.operators.sessions import spans
 from logweir.schema import SLICE
 
@@ -26,7 +27,8 @@ def hourly_throughput(clean: DataFrame) -> DataFrame:
         "mean_rt": F.try_divide(F.sum("total_rt"), F.sum("measured")),
     }
     return (
-        per_second.groupBy(*SLICE, hour_start(slot_start(F.col("second"), SECOND)).alias("hour_start"))
+        per_second.withColumn("second", slot_start("second", SECOND))
+        .groupBy(*SLICE, hour_start("second").alias("hour_start"))
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .select(*SLICE, *date_and_hour("hour_start"), *figures)
     )
@@ -84,13 +86,13 @@ def drops_and_surges(clean: DataFrame, factor: int = 3) -> DataFrame:
         .agg(days_back[0].alias("logs"), F.sort_array(F.array(*days_back[1:]))[1].alias("usual_logs"))
         .withColumns({"observed": F.max(logs).over(Window.partitionBy("hour")) > 0, "kind": kind})
         .where(F.col("observed") & (usual > 0) & F.col("kind").isNotNull())
-        .select("service", slot_start(F.col("hour"), HOUR).alias("hour_start"), logs, usual, "kind")
+        .select("service", slot_start("hour", HOUR).alias("hour_start"), logs, usual, "kind")
     )
 
 
 def silent_periods(clean: DataFrame, longer_than: int = 30 * MINUTE) -> DataFrame:
     """The pauses between a service's consecutive logs that exceed ``longer_than``."""
-    pause = F.unix_micros("next_seen") - F.unix_micros("last_seen")
+    pause = elapsed("last_seen", "next_seen")
     return (
         spans(clean, ["service"], longer_than)
         .select(

@@ -1,10 +1,13 @@
-"""Anomalies against all of the previous hours, for series whose last 20 rows span only moments.
+"""Anomalies against all of the previous day, for series whose last 20 rows span only moments.
 
-A time-range frame would put a whole series in one task and add up a day of rows for each row. Instead a
-baseline is assembled from parts: the whole clock hours inside it (its *core*), the end of the hour in which
-it opens and the start of the hour in which it closes. The core alone proves most logs normal; only the
-remaining suspects need the two partial hours. Parts are merged and never subtracted, so an outlier that has
-left the baseline leaves no rounding error behind.
+A time-range frame would put a whole series in one task and add up a day of rows for each row. Instead:
+
+1. Hourly summaries prove nearly all logs normal. Only the remaining *suspects* need an exact baseline.
+2. A baseline is the end of one calendar day and the start of the next. Each suspect drops a *probe* into the
+   ordered logs at either end of its baseline, and running summaries tell each probe what lies on its side.
+
+Summaries are merged and never subtracted, so an outlier that has left a baseline leaves no rounding error
+behind. For a baseline of another length, "day" stands for a period of that length.
 """
 
 from collections.abc import Sequence
@@ -13,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.clock import HOUR, shifted, slot
-from logweir.functions.numbers import merged_moments, moments
+from logweir.functions.moments import merged_moments, moments
+from logweir.operators.chunking import CHUNK
 from logweir.operators.joins import as_lookup, join_groups
-from logweir.operators.series import CHUNK, split_series
+from logweir.operators.series import ChunkedSeries, split_series
 from logweir.schema import SLICE
 from logweir.session import materialize
 
@@ -31,85 +35,90 @@ def trailing_anomalies(
 
     A baseline needs at least ``min_logs`` logs, not all equal.
     """
-    logs = clean.where(F.col("responseTime").isNotNull()).select("log_id", *keys, "timestamp", "responseTime")
-    suspects = materialize(_suspects(logs, keys, hours, threshold))
-    ends = _partial_hours(logs, suspects, keys, hours)
-    baseline = F.col("baseline")
-    std = F.sqrt(F.try_divide(baseline["squares"], baseline["n"] - 1))
+    if hours < 2:
+        raise ValueError("A trailing baseline must cover at least two hours.")
+    logs = clean.where(F.isnotnull("responseTime")).select("log_id", *keys, "timestamp", "responseTime")
+    events = _logs_and_probes(logs, keys, hours, threshold).withColumn("day", slot("at", hours * HOUR))
+    probes = _measured_probes(split_series(events, [*keys, "day"], ["at", "kind", "log_id"]))
     return (
-        suspects.join(ends, "log_id")
-        .withColumn("baseline", merged_moments(F.array_append("ends", F.col("core"))))
+        probes.groupBy("log_id", *keys, "responseTime")
+        .agg(F.max("at").alias("timestamp"), F.flatten(F.collect_list("parts")).alias("parts"))
+        .select(*logs.columns, F.inline(F.array(merged_moments("parts"))))
         .select(
             *logs.columns,
-            baseline["n"].alias("baseline_logs"),
-            baseline["mean"].alias("mean_rt"),
-            F.when(baseline["low"] < baseline["high"], std).alias("std_rt"),
+            F.col("n").alias("baseline_logs"),
+            F.col("mean").alias("mean_rt"),
+            F.sqrt(F.try_divide("squares", F.col("n") - 1)).alias("std_rt"),
         )
         .withColumn("z_score", F.try_divide(F.col("responseTime") - F.col("mean_rt"), "std_rt"))
         .where((F.col("baseline_logs") >= min_logs) & (F.abs("z_score") > threshold))
     )
 
 
-def _suspects(logs: DataFrame, keys: Sequence[str], hours: int, threshold: float) -> DataFrame:
-    """The logs that their core cannot prove normal, each with the moments of that ``core``."""
-    dated = logs.withColumn("hour", slot("timestamp", HOUR))
-    by_hour = Window.partitionBy(*keys).orderBy("hour")
-    cores = (
-        dated.groupBy(*keys, "hour")
-        .agg(moments("responseTime").alias("part"))
-        .select(
-            *keys,
-            "hour",
-            merged_moments(F.collect_list("part").over(by_hour.rangeBetween(1 - hours, -1))).alias("core"),
-            F.sum("part.n").over(by_hour.rangeBetween(-hours, 0)).alias("most"),
-        )
-        .select(*keys, "hour", "most", "core.*")
-    )
+def _logs_and_probes(logs: DataFrame, keys: Sequence[str], hours: int, threshold: float) -> DataFrame:
+    """A row for every log and two more for every suspect, each with its ``kind`` and the instant it is ``at``."""
+    placed = logs.withColumn("hour", slot("timestamp", HOUR))
+    ranges = as_lookup(_normal_ranges(placed, keys, hours, threshold))
+    normal = F.abs(F.col("responseTime") - F.col("centre")) < F.col("radius")
+    kinds = F.when(normal, F.lit([_LOG])).otherwise(F.lit([_OPENING, _CLOSING, _LOG]))
+    at = F.when(F.col("kind") == _OPENING, shifted("timestamp", -hours * HOUR)).otherwise(F.col("timestamp"))
     return (
-        join_groups(dated, as_lookup(cores), [*keys, "hour"])
-        .where(~_surely_normal(threshold))
-        .select(*logs.columns, F.struct("n", "mean", "squares", "low", "high").alias("core"))
+        join_groups(placed, ranges, [*keys, "hour"])
+        .withColumn("kind", F.explode(kinds))
+        .select("log_id", *keys, "responseTime", "kind", at.alias("at"))
     )
 
 
-def _surely_normal(threshold: float) -> Column:
-    """Whether a log is normal whatever its baseline's two partial hours hold.
+def _normal_ranges(placed: DataFrame, keys: Sequence[str], hours: int, threshold: float) -> DataFrame:
+    """For each hour, the ``centre`` and ``radius`` of the values that are normal at any instant of it.
 
-    If they move the mean a distance d from the core's, the variance is at least
-    ``(squares + n * d**2) / most``. An anomaly thus lies more than ``threshold * sqrt(that) - d`` from the
-    core's mean, and the minimum of this over d is ``sqrt(squares * (threshold**2 / most - 1 / n))``.
+    Every such baseline has the same *core* of whole hours, and two partial ones. If those move the mean a
+    distance d from the core's, the variance is at least ``(squares + n * d**2) / most``, where ``most`` counts
+    the partial hours in full. An anomaly thus lies more than ``threshold * sqrt(that) - d`` from the core's
+    mean, and the minimum of this over d is ``sqrt(squares * (threshold**2 / most - 1 / n))``. Leaving the spread
+    between the hours out of ``squares`` only narrows the range.
     """
-    slack = threshold**2 / F.col("most") - 1 / F.col("n")
-    gap = F.col("responseTime") - F.col("mean")
-    return F.coalesce((slack > 0) & (gap * gap <= F.col("squares") * slack * _ROUNDING_MARGIN), F.lit(False))
-
-
-def _partial_hours(logs: DataFrame, suspects: DataFrame, keys: Sequence[str], hours: int) -> DataFrame:
-    """For each suspect, ``ends``: the moments of what its baseline takes from its first and last hour."""
-    instants = F.posexplode(F.array(shifted("timestamp", -hours * HOUR), "timestamp"))
-    probes = suspects.select("log_id", *keys, instants.alias("kind", "timestamp"))
-    events = probes.unionByName(logs.withColumn("kind", F.lit(_LOG)), allowMissingColumns=True)
-    series = split_series(
-        events.withColumn("hour", slot("timestamp", HOUR)), [*keys, "hour"], ["timestamp", "kind", "log_id"]
+    hourly = placed.groupBy(*keys, "hour").agg(moments("responseTime").alias("part")).select("*", "part.*")
+    by_hour = Window.partitionBy(*keys).orderBy("hour")
+    core = by_hour.rangeBetween(1 - hours, -1)
+    n, most = F.sum("n").over(core), F.sum("n").over(by_hour.rangeBetween(-hours, 0))
+    slack = F.greatest(threshold**2 / most - 1 / n, F.lit(0.0))
+    return hourly.select(
+        *keys,
+        "hour",
+        (F.sum(F.col("n") * F.col("mean")).over(core) / n).alias("centre"),
+        F.sqrt(F.sum("squares").over(core) * slack * _ROUNDING_MARGIN).alias("radius"),
     )
+
+
+def _measured_probes(series: ChunkedSeries) -> DataFrame:
+    """The probes, each with ``parts``: summaries of its day's logs that lie on the baseline's side of it."""
+    kind = F.col("kind")
     # Both frames grow from the start of their window; one that shrinks would be added up anew for each row.
-    backwards = series.window.orderBy(*(F.desc(name) for name in series.order))
-    passed = (Window.unboundedPreceding, -1)
-    rows = (
+    so_far = (Window.unboundedPreceding, Window.currentRow)
+    backwards = series.window.orderBy(*map(F.desc, series.order))
+    # Looking ahead, the first row of a chunk sees all of it, so it is kept as the chunk's summary.
+    measured = materialize(
         series.shuffled()
-        .withColumn("before", F.array(moments("responseTime", series.window.rowsBetween(*passed))))
-        .withColumn("after", F.array(moments("responseTime", backwards.rowsBetween(*passed))))
-        .where(F.col("kind") != _LOG)
+        .withColumn("value", F.when(kind == _LOG, F.col("responseTime")))
+        .withColumns(
+            {"before": moments("value", series.window.rowsBetween(*so_far)), "row": F.row_number().over(series.window)}
+        )
+        .withColumn("after", moments("value", backwards.rowsBetween(*so_far)))
+        .where((kind != _LOG) | (F.col("row") == 1))
     )
+    probes, before, after = measured.where(kind != _LOG), F.array("before"), F.array("after")
     if series.chunks > 1:
-        summaries = series.rows.groupBy(*series.keys, CHUNK).agg(moments("responseTime").alias("part"))
-        directions = {"earlier": series.across_chunks, "later": series.across_chunks.orderBy(F.desc(CHUNK))}
-        carried = {
-            name: merged_moments(F.collect_list("part").over(window.rowsBetween(*passed)))
-            for name, window in directions.items()
-        }
-        rows = series.join_carried(rows, summaries, carried).withColumns(
-            {"before": F.array_append("before", F.col("earlier")), "after": F.array_append("after", F.col("later"))}
-        )
-    inside = F.when(F.col("kind") == _OPENING, F.col("after")).when(F.col("kind") == _CLOSING, F.col("before"))
-    return rows.groupBy("log_id").agg(F.flatten(F.collect_list(inside)).alias("ends"))
+        probes = _with_other_chunks(series, probes, measured.where(F.col("row") == 1))
+        before, after = F.array("before", "earlier"), F.array("after", "later")
+    return probes.withColumn("parts", F.when(kind == _OPENING, after).otherwise(before))
+
+
+def _with_other_chunks(series: ChunkedSeries, probes: DataFrame, first_rows: DataFrame) -> DataFrame:
+    """Add summaries of the ``earlier`` and the ``later`` chunks of each probe's day."""
+
+    def chunks(start: int, end: int) -> Column:
+        return F.collect_list("after").over(series.across_chunks.rowsBetween(start, end))
+
+    sides = {"earlier": chunks(Window.unboundedPreceding, -1), "later": chunks(1, Window.unboundedFollowing)}
+    return series.join_carried(probes, first_rows.withColumns(sides), {name: merged_moments(name) for name in sides})

@@ -1,6 +1,9 @@
 """Ready-made queries over a log warehouse.
 
 Each takes ``(spark, data_dir)``, where ``data_dir`` holds the tables of :mod:`logweir.sources.tables`, and
-returns a DataFrame. Those that write do so in a scratch folder under ``spark.checkpoint.dir``. Beside each
+returns a DataFrame. Those that write do so in a scratch folder under ``spark.checkpoint.dir``. Beside a
 module, ``<module>_sql`` states the same results in DuckDB's SQL, for the tests to compare with.
+
+A *slice* is one service in one environment. *Clean* logs have been through
+:func:`logweir.operators.cleaning.clean_logs`; logs *as logged* have not.
 """

@@ -1,65 +1,60 @@
-"""Anomalies and spikes by the rolling rule, and the reports built on them."""
+"""Anomalies and spikes among the clean logs, and the reports built on them.
+
+Within its slice, in order of time, an *anomaly* lies more than three standard deviations from the mean of
+itself and the twenty logs before it. A *spike* took over half as long again as the log before it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.operators import anomalies, incidents, status
+from logweir.operators import anomalies, anomaly_reports
 from logweir.plans import inputs
 from logweir.schema import SLICE
 from logweir.sources.tables import read_table
 
 
+def enriched_clean_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean log with its rolling baseline and both flags, to chart response times against their band."""
+    return anomalies.score_logs(inputs.clean(spark, data_dir).select("log_id", *SLICE, "timestamp", "responseTime"))
+
+
 def clean_latency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The response-time anomalies of the clean logs, each with its host and baseline."""
-    return _anomalies(spark, data_dir).select(
-        "log_id", *SLICE, "timestamp", "host", "responseTime", "mean_rt", "std_rt", "z_score"
-    )
+    """The response-time anomalies, fast or slow, each with its host and the baseline that it departs from."""
+    found = inputs.scored(spark, data_dir).where(anomalies.is_anomaly())
+    return found.select("log_id", *SLICE, "timestamp", "host", "responseTime", "mean_rt", "std_rt", "z_score")
 
 
 def latency_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean logs that took over half as long again as the previous one of their slice."""
-    spikes = _scored(spark, data_dir).where(anomalies.is_spike())
+    """The spikes, each with the previous response time and the relative rise over it."""
+    spikes = inputs.scored(spark, data_dir).where(anomalies.is_spike())
     return spikes.select("log_id", *SLICE, "timestamp", "responseTime", "prev_rt", "delta")
 
 
 def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten strongest anomalies of each service."""
-    strongest = anomalies.strongest_anomalies(_scored(spark, data_dir))
+    """The ten strongest anomalies of each service, across environments: where to look first."""
+    strongest = anomaly_reports.strongest_anomalies(inputs.scored(spark, data_dir))
     return strongest.select("service", "position", "log_id", "env", "timestamp", "responseTime", "z_score")
 
 
 def anomalies_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logs, anomalies and spikes per slice and hour."""
-    return anomalies.flags_per_hour(_scored(spark, data_dir))
+    """Logs, anomalies and spikes per slice and UTC hour. Baselines reach back across hours and days."""
+    return anomaly_reports.flags_per_hour(inputs.scored(spark, data_dir))
 
 
 def error_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a slice's error rate was unusual."""
+    """The hours in which a slice failed unusually, by the anomaly rule applied to its hourly error rates."""
     return anomalies.error_rate_anomalies(inputs.clean(spark, data_dir))
 
 
 def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anomalies at most ten minutes apart, merged into one row for each disturbance."""
-    return anomalies.episodes(_anomalies(spark, data_dir))
+    """Anomalies at most ten minutes apart merged into episodes, so that one disturbance raises one alert."""
+    return anomaly_reports.episodes(inputs.scored(spark, data_dir))
 
 
 def anomaly_error_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each anomaly with the errors of the five minutes before it, and the last error before it."""
-    return anomalies.error_context(_anomalies(spark, data_dir), inputs.clean(spark, data_dir))
+    """Each anomaly with the number of errors in the five minutes before it, and the last error message."""
+    return anomaly_reports.error_context(inputs.scored(spark, data_dir), inputs.raw(spark, data_dir))
 
 
 def flags_by_status_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Under which statuses each service's anomalies and spikes occur, and how often they coincide."""
-    return status.flags_by_label(_scored(spark, data_dir), read_table(spark, data_dir, "status_lookup"))
-
-
-def detector_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many alerts each anomaly threshold would raise, and how many reported incidents it would catch."""
-    return incidents.threshold_sweep(_scored(spark, data_dir), read_table(spark, data_dir, "incidents"))
-
-
-def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomalies.score_logs(inputs.clean(spark, data_dir))
-
-
-def _anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored(spark, data_dir).where(anomalies.is_anomaly())
+    """Under which statuses each service's anomalies and spikes occur, and how far the two detectors agree."""
+    return anomaly_reports.flags_by_label(inputs.scored(spark, data_dir), read_table(spark, data_dir, "status_lookup"))

@@ -4,6 +4,10 @@ from logweir.plans.inputs_sql import scored, statement
 
 _FLAG_COUNTS = "count(*) AS logs, sum(is_anomaly)::BIGINT AS anomalies, sum(is_spike)::BIGINT AS spikes"
 
+ENRICHED_CLEAN_LOGS = statement("""
+    SELECT log_id, service, env, timestamp, responseTime, mean_rt, std_rt, z_score, is_anomaly, prev_rt, delta, is_spike
+    FROM judged""")
+
 CLEAN_LATENCY_ANOMALIES = statement("""
     SELECT log_id, service, env, timestamp, host, responseTime, mean_rt, std_rt, z_score
     FROM judged WHERE is_anomaly = 1""")
@@ -41,25 +45,18 @@ ANOMALY_EPISODES = statement("""
     GROUP BY service, env, episode""")
 
 ANOMALY_ERROR_CONTEXT = statement("""
+    WITH errors AS (
+        SELECT *, count(*) OVER (PARTITION BY service, env ORDER BY timestamp) AS so_far FROM clean WHERE failed
+        QUALIFY log_id = max(log_id) OVER (PARTITION BY service, env, timestamp))
     SELECT anomaly.log_id, anomaly.service, anomaly.env, anomaly.timestamp,
-        count(*) FILTER (error.timestamp >= anomaly.timestamp - INTERVAL 5 MINUTE)
-            OVER (PARTITION BY anomaly.log_id) AS recent_errors,
-        error.log_id AS last_error_id, error.timestamp AS last_error_at, error.message AS last_error_message
-    FROM (SELECT * FROM judged WHERE is_anomaly = 1) anomaly
-        LEFT JOIN (SELECT * FROM clean WHERE failed) error
-        ON error.service = anomaly.service AND error.env = anomaly.env AND error.timestamp < anomaly.timestamp
-    QUALIFY row_number() OVER (PARTITION BY anomaly.log_id ORDER BY error.timestamp DESC, error.log_id DESC) = 1""")
+        coalesce(latest.so_far, 0) - coalesce(too_old.so_far, 0) AS recent_errors,
+        latest.log_id AS last_error_id, latest.timestamp AS last_error_at, latest.message AS last_error_message
+    FROM (SELECT *, timestamp - INTERVAL 5 MINUTE AS since FROM judged WHERE is_anomaly = 1) anomaly
+        ASOF LEFT JOIN errors latest
+            ON latest.service = anomaly.service AND latest.env = anomaly.env AND anomaly.timestamp > latest.timestamp
+        ASOF LEFT JOIN errors too_old
+            ON too_old.service = anomaly.service AND too_old.env = anomaly.env AND since > too_old.timestamp""")
 
 FLAGS_BY_STATUS_LABEL = statement(f"""
     SELECT service, statusLabel, {_FLAG_COUNTS}, sum(is_anomaly * is_spike)::BIGINT AS both_flags
     FROM judged LEFT JOIN status_lookup USING (statusCode) GROUP BY service, statusLabel""")
-
-DETECTOR_THRESHOLD_SWEEP = statement("""
-    SELECT threshold, count(DISTINCT log_id) AS flagged,
-        count(DISTINCT log_id) FILTER (incident_id IS NOT NULL) AS flagged_in_incident,
-        count(DISTINCT incident_id) AS incidents_caught
-    FROM (SELECT unnest([2, 2.5, 3, 3.5, 4])::DOUBLE AS threshold)
-        LEFT JOIN judged ON abs(z_score) > threshold
-        LEFT JOIN tickets ON tickets.service = judged.service AND timestamp >= started_at
-            AND timestamp < coalesce(ended_at, 'infinity')
-    GROUP BY threshold""")

@@ -4,26 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.operators import sketches
 from logweir.plans import inputs
-from logweir.session import scratch_folder
+from logweir.session import scratch_folder, settings
 from logweir.sources.parquet import write_parquet
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail response times per service and day, and over all days."""
-    return sketches.estimated_percentiles(inputs.clean(spark, data_dir, fill_missing=False))
+    """Estimated median and tail response times per service and day, and over all days, without a sort.
+
+    Each estimate is a logged value whose rank is within 0.2% of the wanted one.
+    """
+    daily = sketches.latency_sketches(inputs.clean(spark, data_dir, fill_missing=False))
+    return sketches.estimated_percentiles(_stored(daily))
 
 
 def approx_distinct_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated hosts per service and day, per service and overall, from stored daily sketches."""
-    daily = sketches.host_sketches(inputs.clean(spark, data_dir))
-    return sketches.estimated_hosts(write_parquet(daily, scratch_folder(spark, "host-sketches")))
+    """Estimated hosts per service and day, per service and overall.
+
+    The wider rows come from the stored daily sketches, so they can still be had when the logs have expired.
+    """
+    return sketches.estimated_hosts(_stored(sketches.host_sketches(inputs.clean(spark, data_dir))))
 
 
 def approx_frequent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that make up about a hundredth of the logs or more."""
+    """The messages that flood the logs, at about 1% or more each, found without counting every distinct one."""
     return sketches.frequent_messages(inputs.raw(spark, data_dir))
 
 
 def error_keeping_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every error and a tenth of the other logs, weighted so that totals can be estimated."""
+    """Logs thinned for cheap storage: every error and a tenth of the rest, weighted to estimate totals."""
     return sketches.error_keeping_sample(inputs.raw(spark, data_dir).drop("received_at"))
+
+
+def _stored(daily: DataFrame) -> DataFrame:
+    with settings(daily.sparkSession, sketches.SKETCHES_IN_MEMORY):
+        return write_parquet(daily, scratch_folder(daily.sparkSession, "sketches"))

@@ -15,7 +15,10 @@ from logweir.sources.tables import read_table
 
 
 def export_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each slice's folders hold once the stored metrics and anomalies are exported."""
+    """What each slice's folders hold once the stored metrics and anomalies are published, as a check on them.
+
+    An empty service or environment shares its folder with a missing one, and reads back as null.
+    """
     export = scratch_folder(spark, "export")
     with staging_folder(spark, "results") as results:
         write_parquet(service_metrics(inputs.raw(spark, data_dir)), f"{results}/metrics")
@@ -25,24 +28,24 @@ def export_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_pick_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The services and environments that the exported metrics offer, in order."""
+    """The services and the environments that a dashboard can offer from the exported metrics, in order."""
     return dashboard.pick_lists(_exported_metrics(spark, data_dir))
 
 
 def dashboard_slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three headline numbers of each dashboard pick, from the exported metrics."""
+    """Logs, mean response time and error rate of each picked slice, read from its folder of the export alone."""
     return dashboard.slice_kpis(_exported_metrics(spark, data_dir), read_table(spark, data_dir, "dashboard_picks"))
 
 
 def dashboard_anomaly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The anomaly points of each dashboard pick, from the exported anomalies."""
+    """The anomaly points to plot for each picked slice, read from its folder of the export alone."""
     export = scratch_folder(spark, "export")
     write_partitioned(_raw_anomalies(spark, data_dir), f"{export}/anomalies")
     return dashboard.anomaly_trend(exported_anomalies(spark, export), read_table(spark, data_dir, "dashboard_picks"))
 
 
 def partitioned_clean_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean logs as they read back from a store with a folder per service and environment."""
+    """The clean logs as they read back from a store with a folder per slice, of which later jobs read few."""
     records = inputs.clean(spark, data_dir).drop("received_at")
     store = scratch_folder(spark, "clean")
     write_partitioned(records, store)
@@ -50,7 +53,7 @@ def partitioned_clean_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_lines_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The collected logs as the log reader replays them from a JSON Lines archive."""
+    """The collected logs as the log reader replays them from a JSON Lines archive, every value unchanged."""
     archive = scratch_folder(spark, "archive")
     write_logs(inputs.raw(spark, data_dir).select(*ARCHIVE_SCHEMA.names), archive)
     return read_logs(spark, archive, ARCHIVE_SCHEMA)

@@ -9,65 +9,82 @@ from logweir.jobs import analysis, ingest
 from logweir.jobs.end_to_end import run_chain
 from logweir.jobs.resumable_ingest import ResumableIngest
 from logweir.jobs.tuning import run_tuning
-from logweir.session import scratch_folder, staging_folder
+from logweir.session import scratch_folder, settings, staging_folder
 from logweir.sources import filesystem
-from logweir.sources.json_lines import record_lines, write_line_files
+from logweir.sources.json_lines import EVEN_PARSING, record_lines, write_line_files
 from logweir.sources.tables import read_table
 
 
 def ingest_json_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files' records with the declared schema, one for each line that is not blank."""
-    return ingest.load(spark, _lay_out(spark, data_dir, scratch_folder(spark, "files"))).rows
+    """The records of the ``*.json`` files with the declared schema, one for each line that is not blank.
+
+    Nothing is cleaned and nothing stops the job: a mistyped number is null, and a damaged line is all nulls.
+    """
+    files = _lay_out(spark, data_dir, scratch_folder(spark, "files"))
+    return ingest.load(spark, files, _partitions(spark)).rows
 
 
 def infer_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the files really hold, with their types and whether they are declared."""
+    """The fields that the files really hold, with their types and whether they are declared.
+
+    An undeclared field, or a number that has turned into text, shows that a service's logging has drifted.
+    """
     with _log_files(spark, data_dir) as files:
         return ingest.discover_schema(spark, files).rows
 
 
 def clean_logs_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files' clean records."""
+    """The files' usable records, with parsed time, date and hour, filled numbers and a normalised environment."""
     with _log_files(spark, data_dir) as files:
         return ingest.clean(spark, files, scratch_folder(spark, "clean")).rows
 
 
 def service_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics per service and environment as logged, highest error rate first."""
+    """Log count, mean response time and error rate per slice as logged, stored and listed worst first.
+
+    Damaged lines count under a null service and environment, so that the totals add up to the input.
+    """
     with _log_files(spark, data_dir) as files:
         return analysis.compute_metrics(spark, files, scratch_folder(spark, "results"))
 
 
 def anomaly_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every uncleaned record with its rolling baseline and its anomaly and spike flags."""
+    """Every record as logged, with its rolling baseline and its anomaly and spike flags.
+
+    The job stores all of these, and the anomalies once more on their own.
+    """
     with _log_files(spark, data_dir) as files:
         return analysis.detect_anomalies(spark, files, scratch_folder(spark, "results")).enriched
 
 
 def layout_join_skew_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each service's records, and those with a known status, as the tuning workflow counts them."""
+    """Each service's records, and those with a known status, as the tuning workflow counts them.
+
+    On the way the records are cached, spread, narrowed, joined and salted; none of that may change a count.
+    """
     with _log_files(spark, data_dir) as files:
-        return run_tuning(spark, files, read_table(spark, data_dir, "status_lookup")).services
+        return run_tuning(spark, files, read_table(spark, data_dir, "status_lookup"), _partitions(spark)).services
 
 
 def logs_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each slice's metrics, anomalies and spikes after the whole chain from files to exports."""
+    """Each clean slice's metrics, anomalies and spikes after the whole chain from files to exports."""
     with _log_files(spark, data_dir) as files:
         return run_chain(spark, files, scratch_folder(spark, "results")).summary
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that cleaning would lose, each with the reason."""
-    folder = scratch_folder(spark, "screened")
+    """The lines that cleaning would silently lose, each with the reason, so that its source can be fixed."""
     lines = record_lines(read_table(spark, data_dir, "log_lines"))
-    return ingest.quarantine(lines, f"{folder}/accepted", f"{folder}/quarantine").rejected
+    return ingest.quarantine(lines, scratch_folder(spark, "screened")).rejected
 
 
 def resumable_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after the files have come in two waves, and the run for the second had to be restarted."""
-    with staging_folder(spark, "files") as folder:
-        waiting, landing = _lay_out(spark, data_dir, folder), f"{folder}/landing"
-        filesystem.make_temporary_folder(spark, landing)
+    """The ledger of what each file gave, after a recovery drill for the exactly-once ingest.
+
+    The files come in two waves. The run for the second stops between the store and the ledger, the worst
+    moment, and is started again.
+    """
+    with _log_files(spark, data_dir) as waiting, staging_folder(spark, "landing") as landing:
         job = ResumableIngest(spark, landing, scratch_folder(spark, "ingest"))
 
         def deliver(wave: list[str]) -> None:
@@ -79,18 +96,24 @@ def resumable_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         deliver(names[:half])
         job.run()
         deliver(names[half:])
-        # This run stores its records but stops before it enters them in the ledger.
         job.load(job.next_run())
         job.run()
         return job.ledger()
 
 
+def _partitions(spark: SparkSession) -> int:
+    """The usual number of partitions, or one for each core of a larger cluster."""
+    return max(ingest.DEFAULT_PARTITIONS, spark.sparkContext.defaultParallelism)
+
+
 def _lay_out(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Write the table's lines out as their files below ``folder``, and return where they are."""
     write_line_files(read_table(spark, data_dir, "log_lines"), f"{folder}/logs")
     return f"{folder}/logs"
 
 
 @contextmanager
 def _log_files(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    with staging_folder(spark, "files") as folder:
+    """The folder of log files, for a job that is done with them at the end of the ``with`` block."""
+    with staging_folder(spark, "files") as folder, settings(spark, EVEN_PARSING):
         yield _lay_out(spark, data_dir, folder)

@@ -2,57 +2,50 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.operators import dependencies, incidents, reliability, traffic
+from logweir.operators import dependencies, reliability, streaks, traffic
 from logweir.plans import inputs
-from logweir.sources.tables import read_table
 
 
 def hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Throughput, errors and mean response time per slice and hour."""
+    """Mean and peak logs per second, errors and mean response time per clean slice and UTC hour."""
     return traffic.hourly_throughput(inputs.clean(spark, data_dir))
 
 
 def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most requests that each slice had in flight at once."""
+    """The most requests that each slice had in flight at once, and when, for capacity planning."""
     return traffic.peak_concurrency(inputs.clean(spark, data_dir, fill_missing=False))
 
 
 def traffic_drops_and_surges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hours in which a service's traffic collapsed or surged against the days before."""
+    """The hours in which a service had a third or three times its usual traffic, even none at all."""
     return traffic.drops_and_surges(inputs.clean(spark, data_dir))
 
 
 def silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods of over half an hour in which a production service logged nothing."""
+    """The pauses of over half an hour in a production service's logs, which no error count can reveal."""
     return traffic.silent_periods(inputs.production(spark, data_dir))
 
 
 def error_budget_burn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast each production service uses up its error budget, hour by hour."""
+    """How fast each production service uses up a budget of 5% errors, hour by hour."""
     return reliability.error_budget_burn(inputs.production(spark, data_dir))
 
 
 def error_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each slice's runs of three or more errors in a row, and when it recovered."""
-    return reliability.error_streaks(inputs.clean(spark, data_dir))
+    """Each slice's runs of three or more errors in a row, which mark an outage, and when it recovered."""
+    return streaks.error_streaks(inputs.clean(spark, data_dir))
 
 
 def host_health_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each host against the other hosts of its service."""
+    """Each host against the other hosts of its service, to single out machines that fail more or are slower."""
     return reliability.hosts_against_peers(inputs.raw(spark, data_dir))
 
 
-def incident_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the logs show of each reported incident."""
-    logs = inputs.clean(spark, data_dir, fill_missing=False)
-    return incidents.incident_impact(logs, read_table(spark, data_dir, "incidents"))
-
-
 def service_error_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which production services tend to fail in the same hours."""
+    """Which production services tend to fail in the same hours, as a hint at hidden dependencies."""
     return dependencies.error_correlations(inputs.production(spark, data_dir))
 
 
 def co_failing_service_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Production services grouped into likely failure domains."""
+    """Likely failure domains: production services that repeatedly fail together, directly or through others."""
     return dependencies.failure_domains(inputs.production(spark, data_dir))

@@ -26,17 +26,14 @@ PEAK_CONCURRENCY = statement("""
     QUALIFY row_number() OVER (PARTITION BY service, env ORDER BY peak_in_flight DESC, peak_at) = 1""")
 
 TRAFFIC_DROPS_AND_SURGES = statement("""
-    WITH grid AS (
-        SELECT service, hour_start, count(log_id) AS logs
-        FROM (SELECT DISTINCT service FROM clean) CROSS JOIN (SELECT DISTINCT hour_start FROM clean)
-            LEFT JOIN clean USING (service, hour_start)
-        GROUP BY service, hour_start),
+    WITH hourly AS (SELECT service, hour_start, count(*) AS logs FROM clean GROUP BY service, hour_start),
+    earlier AS (SELECT service, hour_start + to_hours(unnest([24, 48, 72])) AS hour_start, logs FROM hourly),
+    usual AS (
+        SELECT service, hour_start, list(logs ORDER BY logs DESC)[2] AS usual_logs
+        FROM earlier SEMI JOIN hourly USING (hour_start) GROUP BY service, hour_start),
     compared AS (
-        SELECT now.service, now.hour_start, now.logs, median(coalesce(earlier.logs, 0))::BIGINT AS usual_logs
-        FROM (SELECT *, unnest([24, 48, 72]) AS hours_back FROM grid) now
-            LEFT JOIN grid earlier
-            ON earlier.service = now.service AND earlier.hour_start = now.hour_start - to_hours(hours_back)
-        GROUP BY now.service, now.hour_start, now.logs)
+        SELECT service, hour_start, coalesce(logs, 0) AS logs, usual_logs
+        FROM usual LEFT JOIN hourly USING (service, hour_start))
     SELECT *, CASE WHEN logs >= 3 * usual_logs THEN 'surge' WHEN 3 * logs <= usual_logs THEN 'drop' END AS kind
     FROM compared WHERE usual_logs > 0 AND kind IS NOT NULL""")
 
@@ -77,15 +74,6 @@ HOST_HEALTH_VS_PEERS = f"""
         false) AS failing
     FROM compared"""
 
-INCIDENT_IMPACT = statement("""
-    SELECT incident_id, tickets.service, count(log_id) AS logs, count(*) FILTER (failed) AS errors,
-        count(DISTINCT host) FILTER (failed) AS error_hosts, avg(logged_rt) AS mean_rt,
-        min(timestamp) FILTER (failed) AS first_error_at
-    FROM tickets LEFT JOIN clean
-        ON tickets.service = clean.service AND timestamp >= started_at
-        AND timestamp < coalesce(ended_at, 'infinity')
-    GROUP BY incident_id, tickets.service""")
-
 SERVICE_ERROR_CORRELATION = statement(f"""
     WITH {_PRODUCTION_HOURS}, shares AS (SELECT service, hour_start, errors / logs AS share FROM hourly)
     SELECT a.service AS service_a, b.service AS service_b, count(*) AS shared_hours,

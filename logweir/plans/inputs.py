@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.operators.cleaning import clean_logs
+from logweir.operators.anomalies import score_logs
+from logweir.operators.cleaning import clean_logs, measured_logs
 from logweir.operators.deliveries import new_logs
 from logweir.sources.tables import read_table
 
@@ -23,6 +24,16 @@ def production(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_logs(raw(spark, data_dir).where(F.col("env") == "prod"))
 
 
+def measured(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collected logs that have a service and a response time, whatever their timestamp."""
+    return measured_logs(raw(spark, data_dir))
+
+
+def scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean logs, each judged against the twenty before it in its slice."""
+    return score_logs(clean(spark, data_dir))
+
+
 def arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the next delivery that are not among the collected logs, uncleaned."""
     return new_logs(read_table(spark, data_dir, "incoming_logs"), raw(spark, data_dir))

@@ -13,17 +13,30 @@ from logweir.schema import SLICE
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each slice's exact median, tail and largest response times."""
-    return latency.percentiles(measured_logs(inputs.raw(spark, data_dir)))
+    """Each slice's exact median, 95th and 99th percentile and largest response time, which a mean conceals."""
+    return latency.percentiles(inputs.measured(spark, data_dir))
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each service's response times in fixed buckets, with the share answered within each bound."""
-    return latency.histogram(measured_logs(inputs.raw(spark, data_dir)))
+    """Each service's response times in ten fixed buckets, with the share answered within each bound."""
+    return latency.histogram(inputs.measured(spark, data_dir))
+
+
+def latency_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each service's response times in the next delivery have moved from the collected ones.
+
+    A large move means that baselines and models learned from the collected logs no longer hold.
+    """
+    return latency.distribution_drift(inputs.measured(spark, data_dir), measured_logs(inputs.arrivals(spark, data_dir)))
+
+
+def apdex_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each slice's daily Apdex for a target of half a second: speed and errors in one figure from 0 to 1."""
+    return latency.apdex(inputs.clean(spark, data_dir, fill_missing=False))
 
 
 def slowest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred slowest requests of each environment."""
+    """The hundred slowest requests of each environment, with host, status and message, to start debugging from."""
     return latency.slowest(inputs.clean(spark, data_dir, fill_missing=False)).select(
         "env", "position", "log_id", "service", "host", "timestamp", "statusCode", "responseTime", "message"
     )
@@ -31,11 +44,14 @@ def slowest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_latency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logs far from their slice's median, by a measure of spread that heavy tails do not inflate."""
-    return latency.robust_outliers(measured_logs(inputs.raw(spark, data_dir)).select("log_id", *SLICE, "responseTime"))
+    return latency.robust_outliers(inputs.measured(spark, data_dir).select("log_id", *SLICE, "responseTime"))
 
 
 def trailing_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logs far from their slice's response times of the previous 24 hours."""
+    """The logs over three deviations from their slice's response times of the previous 24 hours.
+
+    This suits busy services, whose last twenty requests span only moments.
+    """
     return trailing_anomalies(inputs.clean(spark, data_dir))
 
 
@@ -46,10 +62,10 @@ def smoothed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sigma_clipped_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each slice's normal response time, once outliers have been removed until none is left."""
-    return sigma_clip(measured_logs(inputs.raw(spark, data_dir)))
+    """Each slice's normal response time, once values over three deviations out are removed until none is left."""
+    return sigma_clip(inputs.measured(spark, data_dir))
 
 
 def latency_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each production service's periods of steady response time."""
+    """Each production service's periods of steady response time: lasting shifts that rolling baselines absorb."""
     return steady_periods(inputs.production(spark, data_dir))

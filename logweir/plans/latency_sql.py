@@ -10,19 +10,43 @@ LATENCY_PERCENTILES = statement("""
         SELECT service, env, count(*) AS measured, list(responseTime ORDER BY responseTime) AS ascending
         FROM timed GROUP BY service, env)""")
 
-LATENCY_HISTOGRAM = statement("""
-    WITH bounds AS (
-        SELECT unnest(range(1, 11))::INT AS bucket,
-            unnest([10, 25, 50, 100, 250, 500, 1000, 2000, 5000, NULL]) AS upper_ms),
-    cumulative AS (
+_BOUNDS = "[10, 25, 50, 100, 250, 500, 1000, 2000, 5000, NULL]"
+
+LATENCY_HISTOGRAM = statement(f"""
+    WITH cumulative AS (
         SELECT service, bucket, upper_ms, count(*) AS total,
             count(*) FILTER (upper_ms IS NULL OR responseTime <= upper_ms) AS answered
-        FROM timed, bounds GROUP BY service, bucket, upper_ms)
+        FROM (SELECT *, unnest(range(1, 11))::INT AS bucket, unnest({_BOUNDS}) AS upper_ms FROM timed)
+        GROUP BY service, bucket, upper_ms)
     SELECT service, bucket, upper_ms,
         answered - lag(answered, 1, 0) OVER (PARTITION BY service ORDER BY bucket) AS logs,
         answered / total AS cumulative_share
     FROM cumulative""")
 
+LATENCY_DRIFT = statement(f"""
+    WITH cumulative AS (
+        SELECT service, is_new, bucket, count(*) AS total,
+            count(*) FILTER (upper_ms IS NULL OR responseTime <= upper_ms) AS answered
+        FROM (SELECT *, unnest(range(10)) AS bucket, unnest({_BOUNDS}) AS upper_ms FROM old_and_new)
+        WHERE responseTime IS NOT NULL GROUP BY service, is_new, bucket),
+    shares AS (
+        SELECT *, (answered - lag(answered, 1, 0) OVER (PARTITION BY service, is_new ORDER BY bucket) + 0.5)
+            / (total + 5) AS share
+        FROM cumulative)
+    SELECT service, past.total AS logs_before, fresh.total AS logs_after,
+        sum((fresh.share - past.share) * ln(fresh.share / past.share)) AS psi,
+        max(abs(fresh.answered / fresh.total - past.answered / past.total)) AS max_gap
+    FROM shares past JOIN shares fresh USING (service, bucket)
+    WHERE fresh.is_new AND NOT past.is_new GROUP BY service, past.total, fresh.total""")
+
+APDEX_BY_DAY = statement("""
+    SELECT service, env, date, count(*) AS requests, count(*) FILTER (points = 2) AS satisfied,
+        count(*) FILTER (points = 1) AS tolerated, avg(points) / 2 AS apdex
+    FROM (
+        SELECT *, CASE WHEN failed OR logged_rt > 2000 THEN 0 WHEN logged_rt > 500 THEN 1 ELSE 2 END AS points
+        FROM clean WHERE logged_rt IS NOT NULL)
+    GROUP BY service, env, date""")
+
 SLOWEST_REQUESTS = statement("""
     SELECT env, (row_number() OVER (PARTITION BY env ORDER BY responseTime DESC, timestamp, log_id))::INT
             AS position,

@@ -20,12 +20,15 @@ TRAINED_UNTIL = datetime(2024, 3, 2, tzinfo=UTC)
 
 
 def host_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hosts in four clusters, by how they fail and how fast they answer."""
+    """Hosts in four clusters by how they fail and how fast they answer: machines that need the same attention."""
     return cluster_hosts(inputs.raw(spark, data_dir))
 
 
 def error_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each new record is an error, judged without its level, beside the truth."""
+    """The chance that each newly delivered log is an error, judged without its level, beside the truth.
+
+    The model is trained on the collected logs and stored, and serves for logs whose level is missing or doubtful.
+    """
     model = scratch_folder(spark, "error-risk")
     requests.train_error_risk(inputs.raw(spark, data_dir), model)
     scored = requests.predict_error_risk(inputs.arrivals(spark, data_dir), model)
@@ -33,7 +36,10 @@ def error_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expected_latency_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The response time to expect for each new record, beside the one it had."""
+    """The response time to expect for each newly delivered log, beside the one that it had.
+
+    The model is trained on the collected logs and stored. It knows service, environment, level, status and host.
+    """
     model = scratch_folder(spark, "expected-latency")
     requests.train_expected_latency(inputs.raw(spark, data_dir), model)
     scored = requests.predict_expected_latency(inputs.arrivals(spark, data_dir), model)
@@ -53,7 +59,7 @@ def incident_hour_model(spark: SparkSession, data_dir: str, trained_until: datet
 
 
 def mined_log_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log's message with the template learned for it."""
+    """Every log's message with the template learned for it, in which variable words and traces are masked too."""
     return assign_templates(inputs.raw(spark, data_dir).select("log_id", "service", "message"))
 
 
@@ -63,5 +69,5 @@ def unsupervised_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def root_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The services most likely to have started the faults that spread."""
+    """The services most likely to have started the faults that spread, by the order in which they began to fail."""
     return rank_root_causes(inputs.clean(spark, data_dir), read_table(spark, data_dir, "incidents"))

@@ -13,10 +13,20 @@ def message_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_error_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kinds of error in the next delivery that their service has never logged before."""
+    """The kinds of error in the next delivery that their service never logged before, as after a bad release."""
     return messages.new_error_templates(inputs.raw(spark, data_dir), read_table(spark, data_dir, "incoming_logs"))
 
 
+def endpoint_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, errors and response time per HTTP route, to tell which part of a service is slow or failing."""
+    return messages.endpoint_metrics(inputs.raw(spark, data_dir))
+
+
+def trace_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The frames in each service's error traces and how often each occurs, to find the code that fails most."""
+    return messages.trace_hotspots(inputs.raw(spark, data_dir))
+
+
 def search_with_context(spark: SparkSession, data_dir: str, phrase: str = "timed out") -> DataFrame:
     """Every message that contains the phrase, with the two logs before and after it on the same host."""
     logs = inputs.clean(spark, data_dir).select("log_id", "service", "host", "timestamp", "level", "message")

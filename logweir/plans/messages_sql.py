@@ -17,6 +17,32 @@ NEW_ERROR_TEMPLATES = statement(f"""
         USING (service, template)
     GROUP BY service, template""")
 
+ENDPOINT_METRICS = rf"""
+    WITH requests AS (
+        SELECT *, regexp_split_to_array(message, '[ \t\r\n?]') AS words FROM raw_logs
+        WHERE {_DESCRIBED} AND regexp_matches(message, '^(GET|HEAD|POST|PUT|PATCH|DELETE|OPTIONS) /'))
+    SELECT service, words[1] AS method,
+        array_to_string(
+            [CASE WHEN regexp_matches(part, '\d') AND NOT regexp_full_match(part, 'v\d+') THEN '{{id}}' ELSE part END
+                FOR part IN string_split(words[2], '/')],
+            '/') AS route,
+        {LOG_COUNTS}, avg(responseTime) AS mean_rt, max(responseTime) AS max_rt, 100 * errors / logs AS error_pct
+    FROM requests GROUP BY service, method, route"""
+
+TRACE_HOTSPOTS = r"""
+    WITH traces AS (
+        SELECT *, regexp_split_to_array(
+            regexp_replace(message[strpos(message, chr(10)):], '[A-Za-z0-9]*[0-9][A-Za-z0-9]*', '#', 'g'),
+            '[\r\n][ \t]*') AS lines
+        FROM raw_logs WHERE level = 'ERROR' AND service IS NOT NULL AND contains(message, chr(10))),
+    frames AS (
+        SELECT log_id, service, host, frame, place = min(place) OVER (PARTITION BY log_id) AS is_top
+        FROM (SELECT *, unnest(lines) AS frame, generate_subscripts(lines, 1) AS place FROM traces)
+        WHERE frame <> '')
+    SELECT service, frame, count(DISTINCT log_id) AS errors, count(*) FILTER (is_top) AS on_top,
+        count(DISTINCT host) AS hosts
+    FROM frames GROUP BY service, frame"""
+
 SEARCH_WITH_CONTEXT = statement("""
     WITH placed AS (
         SELECT *, row_number() OVER (PARTITION BY service, host ORDER BY timestamp, log_id) AS place

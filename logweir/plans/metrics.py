@@ -1,8 +1,8 @@
-"""Volume, error rate and data quality of the collected logs."""
+"""Volume, response time, error rate and status codes of the services."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.operators import metrics, quality, salting, status
+from logweir.operators import layout, metrics, salting, status
 from logweir.plans import inputs
 from logweir.schema import SLICE
 from logweir.sources.tables import read_table
@@ -14,56 +14,60 @@ def clean_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logs, mean response time and error rate of each service as logged, over all environments."""
+    """Logs, mean response time and error rate of each service as logged, over all environments.
+
+    Every task adds up its own logs before the shuffle, so a dominant service needs no salting here.
+    """
     return metrics.service_metrics(inputs.raw(spark, data_dir), ["service"])
 
 
 def env_latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Environments compared by response time and error rate, weighted by traffic and by service."""
+    """Environments as logged, compared by response time and error rate.
+
+    Weighted by traffic, the figures are what users meet; as a plain mean over services, no busy one hides the rest.
+    """
     return metrics.env_summary(inputs.raw(spark, data_dir))
 
 
 def insights_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics per clean slice, with subtotals per service and a grand total."""
+    """Metrics per clean slice, with subtotals per service and a grand total that are never means of means."""
     return metrics.metrics_rollup(inputs.clean(spark, data_dir))
 
 
 def worst_services_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five services with the highest error rate for each day and environment."""
+    """The five services with the highest error rate for each day and environment.
+
+    A service needs ten logs there to compete, so that one failed request does not put it on top.
+    """
     return metrics.worst_services(inputs.clean(spark, data_dir))
 
 
 def day_over_day_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each slice's daily traffic, response time and error rate against the day before."""
+    """Each slice's daily traffic, response time and error rate against the day before, to spot regressions."""
     return metrics.day_over_day(inputs.clean(spark, data_dir))
 
 
 def prod_vs_staging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each service in staging beside the same service in production."""
+    """Each service in staging beside production, to see whether a release candidate is slower or fails more."""
     return metrics.compare_envs(inputs.raw(spark, data_dir))
 
 
 def label_status_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every log whose status code the lookup lists, with the code's label."""
+    """Every log whose status code the lookup lists, with the code's readable label."""
     logs = inputs.raw(spark, data_dir).select("log_id", *SLICE, "responseTime", "statusCode", "level", "timestamp")
     return status.label_status(logs, read_table(spark, data_dir, "status_lookup"))
 
 
 def status_label_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each slice's traffic by status code and label, unlisted codes included."""
+    """Each clean slice's traffic by status code and label. Codes that the lookup lacks stay visible."""
     return status.status_breakdown(inputs.clean(spark, data_dir), read_table(spark, data_dir, "status_lookup"))
 
 
 def salted_key_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each service's logs split over eight salts, beside its true total."""
+    """Each service's logs split evenly over eight sub-keys, beside the true total that they add up to."""
     return salting.salt_spread(inputs.raw(spark, data_dir), source=["log_id"])
 
 
-def env_allow_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which environment names cleaning keeps, which it folds into ``unknown``, and how many logs have each."""
-    return quality.env_audit(inputs.raw(spark, data_dir))
-
-
-def field_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing, empty, distinct and unexpected values of each log field."""
-    return quality.field_profile(inputs.raw(spark, data_dir))
+def partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each of eight partitions would be in a shuffle by service, to see whether salting would pay."""
+    return layout.predicted_balance(inputs.raw(spark, data_dir), "service", salt_source=["log_id"])

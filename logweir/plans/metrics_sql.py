@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of :mod:`logweir.plans.metrics`."""
 
-from logweir.plans.inputs_sql import LOG_COUNTS, METRIC_COLUMNS, instant, statement
+from logweir.plans.inputs_sql import LOG_COUNTS, METRIC_COLUMNS, statement
 
 CLEAN_SERVICE_METRICS = statement(f"SELECT service, env, {METRIC_COLUMNS} FROM clean GROUP BY service, env")
 
@@ -58,28 +58,3 @@ STATUS_LABEL_BREAKDOWN = statement(f"""
         count(*) / sum(count(*)) OVER (PARTITION BY service, env) AS share
     FROM clean LEFT JOIN status_lookup ON clean.statusCode = status_lookup.statusCode
     GROUP BY service, env, clean.statusCode, statusLabel""")
-
-ENV_ALLOW_LIST_AUDIT = """
-    SELECT env AS raw_env, CASE WHEN env IN ('prod', 'dev') THEN env ELSE 'unknown' END AS clean_env,
-        count(*) AS logs, count(DISTINCT service) AS services, count(*) / sum(count(*)) OVER () AS share
-    FROM raw_logs GROUP BY env"""
-
-_UNEXPECTED = {
-    "timestamp": f"""{instant('"timestamp"')} IS NULL""",
-    "service": "false",
-    "level": "level NOT IN ('INFO', 'WARN', 'ERROR')",
-    "message": "false",
-    "responseTime": "responseTime < 0",
-    "statusCode": "statusCode NOT BETWEEN 100 AND 599",
-    "host": "false",
-    "env": "env NOT IN ('prod', 'staging', 'dev')",
-}
-
-FIELD_QUALITY_PROFILE = " UNION ALL ".join(
-    f"""
-    SELECT '{field}' AS field, count(*) AS logs, count(*) - count({field}) AS null_values,
-        count(*) FILTER ({field}::VARCHAR = '') AS empty_values, count(DISTINCT {field}) AS distinct_values,
-        count({field}) FILTER ({unexpected}) AS unexpected_values
-    FROM raw_logs"""
-    for field, unexpected in _UNEXPECTED.items()
-)

@@ -1,14 +1,16 @@
 """The streaming jobs, each replayed over a whole table. The result is what the job has stored at the end."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from logweir.plans import inputs
 from logweir.schema import SLICE
 from logweir.session import scratch_folder
+from logweir.sources.json_lines import record_lines
 from logweir.sources.tables import read_table
 from logweir.streaming import counts, detection, ingest
 from logweir.streaming.replay import replay
@@ -17,7 +19,8 @@ from logweir.streaming.replay import replay
 def stream_ingest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean store after all log lines have been parsed and cleaned as they came."""
     folder = scratch_folder(spark, "stream")
-    replay(read_table(spark, data_dir, "log_lines"), F.col("line_id"), lambda lines: ingest.ingest_clean(lines, folder))
+    lines = record_lines(read_table(spark, data_dir, "log_lines")).drop("file_name")
+    replay(lines, F.col("line_id"), partial(ingest.ingest_clean, folder=folder))
     return ingest.read_clean(spark, folder)
 
 
@@ -33,31 +36,30 @@ def stream_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_error_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sliding ten-minute periods in which a slice's error rate was high."""
+    """Alerts for the sliding ten-minute periods in which three or more errors made up a quarter of a slice's logs."""
     logs = inputs.raw(spark, data_dir).select(*SLICE, "timestamp", "level", "received_at")
     return counts.read_alerts(spark, _replayed(logs, counts.alert_on_error_rate))
 
 
 def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logs per hour, service and status label: those that came on time and those that came late."""
-    lookup = read_table(spark, data_dir, "status_lookup")
-    folder = _replayed(inputs.raw(spark, data_dir), lambda logs, folder: counts.count_statuses(logs, lookup, folder))
-    return counts.read_status_counts(spark, folder)
+    """Logs per hour, service and status label: those on time, and those over ten minutes late."""
+    job = partial(counts.count_statuses, lookup=read_table(spark, data_dir, "status_lookup"))
+    return counts.read_status_counts(spark, _replayed(inputs.raw(spark, data_dir), job))
 
 
 def stream_rolling_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The logs flagged as anomalies or spikes when they arrived."""
+    """The logs flagged on arrival as anomalies or spikes, against the latest logs of their slice."""
     logs = inputs.raw(spark, data_dir).select("log_id", *SLICE, "timestamp", "responseTime", "received_at")
     return detection.read_flagged(spark, _replayed(logs, detection.flag_arrivals))
 
 
 def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each host's bursts of two or more errors."""
+    """Each host's bursts of two or more errors, separated by over five quiet minutes."""
     logs = inputs.raw(spark, data_dir).select(*SLICE, "timestamp", "level", "host", "received_at")
     return detection.read_bursts(spark, _replayed(logs, detection.track_bursts))
 
 
-def _replayed(logs: DataFrame, job: Callable[[DataFrame, str], DataStreamWriter]) -> str:
+def _replayed(logs: DataFrame, job: Callable[[DataFrame, str], StreamingQuery]) -> str:
     """Run a job over the logs in order of arrival, and return its folder."""
     folder = scratch_folder(logs.sparkSession, "stream")
     replay(logs, F.unix_micros("received_at"), lambda stream: job(stream, folder))

@@ -14,12 +14,15 @@ from logweir.sources.versioned import VersionedTable
 
 
 def deduplicate_resent_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first arrival of every record, and how many times it was sent."""
+    """The first arrival of every record and its number of copies, so that resends inflate no count or baseline."""
     return deduplicate(inputs.raw(spark, data_dir))
 
 
 def upsert_incoming_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log store after the next delivery is merged in, with what the merge did to each record."""
+    """The log store after the next delivery is merged in, with what the merge did to each record.
+
+    Of a record's versions the one received last stays; on a tie, the stored one.
+    """
     store = _new_table(spark, "logs")
     log_store.load(store, inputs.raw(spark, data_dir))
     log_store.upsert(store, read_table(spark, data_dir, "incoming_logs"))
@@ -27,7 +30,7 @@ def upsert_incoming_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_incoming_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics per slice from stored counts and sums, after those of the next delivery are added."""
+    """Metrics per clean slice from stored counts and sums, to which the next delivery's are simply added."""
     tallies = _new_table(spark, "tallies")
     refresh.add_to_tallies(tallies, inputs.raw(spark, data_dir), "raw_logs")
     refresh.add_to_tallies(tallies, inputs.arrivals(spark, data_dir), "incoming_logs")
@@ -36,7 +39,7 @@ def merge_incoming_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily summary after the dates that the next delivery touches are rewritten."""
+    """Each service's daily logs, errors and hosts, after only the dates with newly delivered logs are rewritten."""
     history, summary = inputs.raw(spark, data_dir), scratch_folder(spark, "daily")
     refresh.build_daily_summary(history, summary)
     refresh.backfill_daily_summary(history, inputs.arrivals(spark, data_dir), summary)
@@ -44,18 +47,22 @@ def backfill_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rescore_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The anomalies that the next delivery adds to the stored ones or takes from them."""
+    """The anomalies that the next delivery adds to the stored ones or takes from them.
+
+    A late log enters the baselines of the logs after it, and so can overturn their verdicts.
+    """
     history, anomalies = inputs.raw(spark, data_dir), _new_table(spark, "anomalies")
     refresh.build_anomalies(anomalies, history)
     return refresh.rescore_anomalies(anomalies, history, inputs.arrivals(spark, data_dir))
 
 
 def compact_log_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each date's rows, ids and files once a store of hourly files is compacted."""
+    """Each date's rows, ids and files once the many small files of hourly loads are merged into a few."""
     store = _new_table(spark, "logs")
-    log_store.load_hourly(store, inputs.raw(spark, data_dir))
+    log_store.load(store, inputs.raw(spark, data_dir), hourly=True)
     files = log_store.compact(store)
-    contents = store.read().groupBy("date").agg(
+    by_date = store.read().groupBy("date")
+    contents = by_date.agg(
         F.count("*").alias("logs"),
         F.count_distinct("log_id").alias("distinct_ids"),
         F.min("log_id").alias("min_id"),

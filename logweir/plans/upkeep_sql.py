@@ -33,15 +33,11 @@ RESCORE_AFTER_DELIVERY = statement(f"""
     FROM {scored("clean_old_and_new", "timestamp, log_id")} later LEFT JOIN judged earlier USING (log_id)
     WHERE later.is_anomaly <> coalesce(earlier.is_anomaly, 0)""")
 
-COMPACT_LOG_STORE = statement("""
-    SELECT strftime(arrival, '%Y-%m-%d') AS date, sum(n)::BIGINT AS logs, sum(ids)::BIGINT AS distinct_ids,
-        min(low) AS min_id, max(high) AS max_id,
-        sum(ceil(n / 500000))::BIGINT AS files_before, ceil(sum(n) / 500000)::BIGINT AS files_after
-    FROM (
-        SELECT date_trunc('hour', received_at) AS arrival, count(*) AS n, count(DISTINCT log_id) AS ids,
-            min(log_id) AS low, max(log_id) AS high
-        FROM collected GROUP BY 1)
-    GROUP BY 1""")
+# What compaction must preserve. The numbers of files depend on how the input was split.
+LOGS_PER_ARRIVAL_DATE = statement("""
+    SELECT strftime(received_at, '%Y-%m-%d') AS date, count(*) AS logs, count(DISTINCT log_id) AS distinct_ids,
+        min(log_id) AS min_id, max(log_id) AS max_id
+    FROM collected GROUP BY date""")
 
 RETENTION_DOWNSAMPLE = statement(f"""
     SELECT service, env, count(*) FILTER (kept) AS kept_rows,

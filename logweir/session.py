@@ -1,7 +1,6 @@
-"""What the library needs from a Spark session: a shared scratch area and scoped settings."""
+"""What the library needs from a Spark session: a shared area for intermediate data, and scoped settings."""
 
 import tempfile
-import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from logweir.sources import filesystem
+from logweir.sources.filesystem import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,23 +29,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in the shared area. It is removed when the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
+    folder.remove_at_exit()
+    return folder.path
 
 
 @contextmanager
 def staging_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A scratch folder for data that is only needed inside the ``with`` block."""
-    folder = scratch_folder(spark, purpose)
+    """A new, empty folder in the shared area, for data that is only needed inside the ``with`` block."""
+    folder = OwnFolder(spark, shared_folder(spark), purpose)
     try:
-        yield folder
+        yield folder.path
     finally:
-        filesystem.remove(spark, folder)
+        folder.remove()
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` now, and serve them from Parquet files in the shared area inside the ``with`` block."""
+    with staging_folder(rows.sparkSession, "staged") as folder:
+        rows.write.mode("append").parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, where they outlive any executor."""
+    """Compute ``rows`` now and checkpoint them in the shared area, where they outlive any executor."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
@@ -55,9 +62,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and evaluate aggregates over all the rows in the same pass."""
+    watched, observation = observed(rows, **measures)
+    return materialize(watched), observation.get
+
+
+def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds the named aggregates once an action has run on them."""
     observation = Observation()
-    observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    return materialize(observed), observation.get
+    return rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
 
 
 def local_rows(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
@@ -68,7 +80,7 @@ def local_rows(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFram
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply session settings to the actions inside the ``with`` block, then put the old ones back."""
     previous = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():

@@ -1,8 +1,28 @@
 """Folder housekeeping through Hadoop's file system API, so that any location Spark can read will do."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+class OwnFolder:
+    """A new, uniquely named folder below ``parent``. The library deletes nothing but folders made this way."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Delete the folder with all that has been put into it."""
+        self._system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder deleted when the application ends."""
+        self._system.deleteOnExit(self._location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     system, location = _locate(spark, path)
@@ -15,6 +35,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def has_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted names of the files and folders that match a glob."""
     system, location = _locate(spark, pattern)
@@ -22,11 +48,10 @@ def matching_names(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder. The target must not exist."""
+    """Rename a file or folder. The target must not exist, but its parent must."""
     system, destination = _locate(spark, target)
     if system.exists(destination):
         raise FileExistsError(target)
-    system.mkdirs(destination.getParent())
     if not system.rename(_locate(spark, source)[1], destination):
         raise OSError(f"Could not rename {source} to {target}.")
 
@@ -51,21 +76,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder, which must not exist, that is removed when the application ends."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-
-
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder. Callers pass only uniquely named folders that they made earlier in the same run."""
-    system, location = _locate(spark, path)
-    system.delete(location, True)
-
-
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """The Hadoop file system that serves a path, and the path as that system names it."""
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)

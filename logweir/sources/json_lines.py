@@ -8,7 +8,7 @@ some fields of a damaged one. Here every line that is not blank gives exactly on
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType,
+    ArrayType,
     DataType,
     IntegralType,
     MapType,
@@ -22,9 +22,14 @@ from pyspark.sql.types import (
 from logweir.functions.fields import evaluated_once
 from logweir.schema import LOG_SCHEMA
 from logweir.sources import filesystem
+from logweir.sources.listing import batched_listing
 
 LOG_FILES = "*.json"
 
+# Session setting for jobs that parse files. Spark counts opening a file as 4 MB of work, far too much for
+# JSON, and so gives the tasks with the larger files several times the lines of the others.
+EVEN_PARSING = {"spark.sql.files.openCostInBytes": "256k"}
+
 # A large log file may be stored in parts, as a folder with this prefix before the file's name.
 _PARTS_PREFIX = "file_name="
 _STRICT_JSON = {
@@ -47,7 +52,9 @@ def read_logs(spark: SparkSession, path: str, schema: StructType | None = LOG_SC
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines that are not blank, as ``line_text``, of a folder's ``*.json`` files, a file or a glob."""
-    return spark.read.text(_locations(spark, path)).select(F.col("value").alias("line_text")).where(_filled())
+    with batched_listing(spark):
+        text = spark.read.text(_locations(spark, path))
+    return text.select(F.col("value").alias("line_text")).where(_filled())
 
 
 def list_log_files(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -60,9 +67,13 @@ def list_log_files(spark: SparkSession, folder: str) -> dict[str, str]:
 
 def read_named_lines(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
     """The lines that are not blank of some of a folder's log files, as ``file_name`` and ``line_text``."""
-    text = spark.read.option("basePath", folder).text(paths)
-    name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_name")
-    return text.select(name.alias("file_name"), F.col("value").alias("line_text")).where(_filled())
+    with batched_listing(spark):
+        return _named(spark.read.option("basePath", folder).text(paths))
+
+
+def stream_named_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Like :func:`read_named_lines`, but as a stream of the ``*.json`` files that appear in the folder."""
+    return _named(spark.readStream.option("pathGlobFilter", LOG_FILES).text(folder))
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -91,15 +102,16 @@ def parse_lines(lines: DataFrame, schema: StructType = LOG_SCHEMA) -> DataFrame:
     """
     # Nearly every line decodes straight into the declared types. The others get a second reading in which
     # numeric fields accept any value, to tell a mistyped number from a damaged line.
-    untyped = StructType([_untyped(field) for field in schema])
-    typed_reading, untyped_reading = F.col("_typed"), F.col("_untyped")
-    retyped = F.struct(*(_retyped(untyped_reading["record"][field.name], field) for field in schema))
-    record = F.when(_sound(typed_reading), typed_reading["record"]).when(_sound(untyped_reading), retyped)
+    numbers = [field for field in schema if isinstance(field.dataType, NumericType)]
+    lenient = StructType([StructField(field.name, VariantType()) if field in numbers else field for field in schema])
+    repaired = _content("_second")
+    for field in numbers:
+        repaired = repaired.withField(field.name, _number(_content("_second")[field.name], field.dataType))
     return (
-        lines.withColumn("_typed", _decode(schema))
-        .withColumn("_untyped", F.when(~_sound(typed_reading), _decode(untyped)))
-        .withColumn("_record", evaluated_once(record))
-        .select(*lines.columns, "_record.*", F.col("_record").isNotNull().alias("is_object"))
+        lines.withColumn("_first", _decode(schema))
+        .withColumn("_second", F.when(F.isnull(_content("_first")), _decode(lenient)))
+        .withColumn("_record", evaluated_once(F.coalesce(_content("_first"), repaired)))
+        .select(*lines.columns, "_record.*", F.isnotnull("_record").alias("is_object"))
     )
 
 
@@ -108,40 +120,48 @@ def parse_objects(lines: DataFrame) -> DataFrame:
 
     A name that the line repeats is repeated in the map, in the order of the line.
     """
-    reading = F.col("_reading")
     return (
-        lines.withColumn("_reading", evaluated_once(_decode(MapType(StringType(), VariantType()))))
-        .where(_sound(reading))
-        .select(*lines.columns, reading["record"].alias("fields"))
+        lines.withColumn("_reading", _decode(MapType(StringType(), VariantType())))
+        .select(*lines.columns, evaluated_once(_content("_reading")).alias("fields"))
+        .where(F.isnotnull("fields"))
     )
 
 
 def _locations(spark: SparkSession, path: str) -> list[str]:
-    return list(list_log_files(spark, path).values()) if filesystem.is_folder(spark, path) else [path]
+    """What a reader is to open: the path, or a folder's log files, of which there may be none."""
+    if not filesystem.has_match(spark, path):
+        raise FileNotFoundError(f"There are no log files at {path}.")
+    if not filesystem.is_folder(spark, path):
+        return [path]
+    pattern = f"{path}/{LOG_FILES}"
+    return [pattern] if filesystem.has_match(spark, pattern) else []
+
+
+def _named(text: DataFrame) -> DataFrame:
+    name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_name")
+    return text.select(name.alias("file_name"), F.col("value").alias("line_text")).where(_filled())
 
 
 def _filled() -> Column:
+    """Whether a line has more than spaces and tabs. The first test spares nearly all lines the second."""
     line = F.col("line_text")
     return line.startswith("{") | line.rlike(r"[^ \t]")
 
 
 def _decode(record_type: DataType) -> Column:
-    """Decode the line inside an envelope, whose last field is reached only if the line ends with its value."""
-    envelope = StructType().add("record", record_type).add("ended", BooleanType()).add("fault", StringType())
-    text = F.concat(F.lit('{"record":'), F.col("line_text"), F.lit(',"ended":true}'))
+    """Decode the line inside an envelope, which stays whole only if nothing follows the line's value."""
+    envelope = StructType().add("records", ArrayType(record_type)).add("ended", "boolean").add("fault", "string")
+    text = F.concat(F.lit('{"records":['), "line_text", F.lit('],"ended":true}'))
     return F.from_json(text, envelope, _STRICT_JSON)
 
 
-def _sound(reading: Column) -> Column:
-    return reading["fault"].isNull() & reading["ended"].isNotNull() & reading["record"].isNotNull()
-
-
-def _untyped(field: StructField) -> StructField:
-    return StructField(field.name, VariantType()) if isinstance(field.dataType, NumericType) else field
+def _content(envelope: str) -> Column:
+    """The record in a column made by :func:`_decode`; null unless the envelope is whole and holds just one."""
+    whole = f"{envelope}.fault IS NULL AND {envelope}.ended AND size({envelope}.records) = 1"
+    return F.expr(f"CASE WHEN {whole} THEN get({envelope}.records, 0) END")
 
 
-def _retyped(value: Column, field: StructField) -> Column:
-    if isinstance(field.dataType, NumericType):
-        kinds = "^BIGINT" if isinstance(field.dataType, IntegralType) else "^(BIGINT|DECIMAL|DOUBLE)"
-        value = F.when(F.schema_of_variant(value).rlike(kinds), value.try_cast(field.dataType))
-    return value.alias(field.name)
+def _number(variant: Column, number_type: DataType) -> Column:
+    """A JSON value as a number of the given type; null if it is quoted, of another kind or out of range."""
+    kinds = "^BIGINT" if isinstance(number_type, IntegralType) else "^(BIGINT|DECIMAL|DOUBLE)"
+    return F.when(F.schema_of_variant(variant).rlike(kinds), variant.try_cast(number_type))

@@ -8,9 +8,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from logweir.schema import SLICE
 from logweir.session import settings
 from logweir.sources import filesystem
+from logweir.sources.listing import batched_listing
 
-# Opening a file costs more than writing a few rows to it, so even a small result is spread over the cores.
-_SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+# Session setting under which a task that meets only a few folders keeps a file open for each, and so does
+# not have to sort its rows by folder.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 10}
+
+_MIN_TASK_BYTES = 2**20
+_MAX_TASK_BYTES = 128 * 2**20
 
 
 class MissingOutputError(FileNotFoundError):
@@ -42,15 +47,14 @@ def write_folders(
     """
     arranged = rows.hint("rebalance", columns[0]) if rebalance else rows
     writer = arranged.write.mode("overwrite").partitionBy(*columns)
-    with settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+    with settings(rows.sparkSession, _even_tasks(rows) if rebalance else UNSORTED_WRITES):
         writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
 
 
 def write_partitioned(rows: DataFrame, path: str, columns: Sequence[str] = SLICE) -> None:
     """Replace an export. One without rows gets an empty file, so that any reader can find its schema."""
-    spark = rows.sparkSession
     write_folders(rows, path, columns)
-    if not filesystem.matching_names(spark, f"{path}/{columns[0]}=*"):
+    if not filesystem.has_match(rows.sparkSession, f"{path}/{columns[0]}=*"):
         rows.limit(0).write.mode("append").parquet(path)
 
 
@@ -63,12 +67,24 @@ def read_partitioned(
     just its columns, in its order.
     """
     _require(spark, path)
-    if schema is None:
-        stored = spark.read.option("recursiveFileLookup", "true").parquet(path).drop(*columns).schema
-        schema = StructType([*(StructField(name, StringType()) for name in columns), *stored])
-    elif isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    with batched_listing(spark):
+        if schema is None:
+            stored = spark.read.option("recursiveFileLookup", "true").parquet(path).drop(*columns).schema
+            schema = StructType([*(StructField(name, StringType()) for name in columns), *stored])
+        elif isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def _even_tasks(rows: DataFrame) -> dict[str, int]:
+    """Settings under which a rebalance splits a hot value, and merges rare ones, until every core has work."""
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    per_core = estimated_bytes // rows.sparkSession.sparkContext.defaultParallelism
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": min(max(per_core, _MIN_TASK_BYTES), _MAX_TASK_BYTES),
+        # Opening a file costs more than writing a few rows to it, so even a tiny result is spread out.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+    }
 
 
 def _require(spark: SparkSession, path: str) -> None:

@@ -5,18 +5,18 @@ change is written to a new folder, and takes over when a small manifest that lis
 folders is renamed into place::
 
     table/_commits/0000000002.json
-    table/version=1-5f0c.../date=2024-02-26/part-....parquet
-    table/version=2-9a41.../date=2024-02-27/part-....parquet
+    table/v1-5f0c.../day=2024-02-26/part-....parquet
+    table/v2-9a41.../day=2024-02-27/part-....parquet
 
 A table has one writer at a time.
 """
 
 import json
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.sources import filesystem
@@ -35,12 +35,12 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
-        self._written: set[str] = set()
+        self.path = path.rstrip("/")
+        self._written: list[filesystem.OwnFolder] = []
         self._manifest = {"version": 0, "schema": None, "folders": {}, "applied": {}}
-        commits = filesystem.matching_names(spark, f"{path}/_commits/*.json")
+        commits = filesystem.matching_names(spark, f"{self.path}/_commits/*.json")
         if commits:
-            self._manifest = json.loads(filesystem.read_text(spark, f"{path}/_commits/{commits[-1]}"))
+            self._manifest = json.loads(filesystem.read_text(spark, f"{self.path}/_commits/{commits[-1]}"))
 
     def exists(self) -> bool:
         """Whether anything, even a table without rows, was ever committed."""
@@ -54,10 +54,6 @@ class VersionedTable:
         """Where a date's rows are, below the table's path. The name changes whenever the rows do."""
         return self._manifest["folders"][date]
 
-    def file_counts(self) -> dict[str, int]:
-        """The number of data files of each date."""
-        return Counter(path.rsplit("/", 2)[-2].removeprefix("date=") for path in self.read().inputFiles())
-
     def has_applied(self, source: str, sequence: int = 0) -> bool:
         """Whether a commit was marked with this source, and this sequence number or a later one."""
         return self._manifest["applied"].get(source, -1) >= sequence
@@ -82,14 +78,15 @@ class VersionedTable:
         applied: Mapping[str, int] | None = None,
         check: Callable[[DataFrame], None] | None = None,
         rebalance: bool = True,
+        subfolders: Mapping[str, Column] | None = None,
     ) -> None:
         """Replace the table's content, or only that of ``dates``, with ``rows``.
 
         ``applied`` marks the commit, in the same step, with a sequence number for each source of the change.
         ``check`` sees the rows as written, and prevents the commit by raising. Without ``rebalance``, dated
-        rows are written as they are partitioned.
+        rows are written as they are partitioned. ``subfolders`` divide a date's files and add no columns.
         """
-        written = self._write(rows, rebalance)
+        written = self._write(rows, rebalance, subfolders or {})
         if dates is not None and (stray := sorted(written.keys() - dates)):
             raise ValueError(f"The rows have dates that are not being replaced: {stray}")
         if check:
@@ -105,29 +102,33 @@ class VersionedTable:
         self._publish(folders=self._folders_except(dates))
 
     def prune(self) -> None:
-        """Remove the folders that this object wrote and has since replaced. Those of other runs stay."""
-        for folder in self._written - set(self._manifest["folders"].values()):
-            filesystem.remove(self.spark, f"{self.path}/{folder}")
-            self._written.remove(folder)
+        """Remove the versions that this object wrote and that are wholly replaced. Those of other runs stay."""
+        in_use = {folder.partition("/")[0] for folder in self._manifest["folders"].values()}
+        for version in self._written:
+            if version.name not in in_use:
+                version.remove()
+        self._written = [version for version in self._written if version.name in in_use]
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer uses, for a storage lifecycle policy to remove."""
-        versions = filesystem.matching_names(self.spark, f"{self.path}/version=*")
+        versions = filesystem.matching_names(self.spark, f"{self.path}/v[0-9]*-*")
         stored = {folder for name in versions for folder in self._date_folders(name).values() or [name]}
         return sorted(f"{self.path}/{folder}" for folder in stored - set(self._manifest["folders"].values()))
 
-    def _write(self, rows: DataFrame, rebalance: bool) -> dict[str, str]:
-        name = f"version={self._manifest['version'] + 1}-{uuid.uuid4().hex}"
-        if "date" in rows.columns:
-            write_folders(rows, f"{self.path}/{name}", ["date"], rebalance=rebalance)
-            written = self._date_folders(name)
-        else:
-            rows.write.parquet(f"{self.path}/{name}")
-            written = {_UNDATED: name}
-        self._written.update(written.values())
-        return written
+    def _write(self, rows: DataFrame, rebalance: bool, subfolders: Mapping[str, Column]) -> dict[str, str]:
+        """Write a new version beside the current one, and return its folder for each date."""
+        version = filesystem.OwnFolder(self.spark, self.path, f"v{self._manifest['version'] + 1}")
+        self._written.append(version)
+        if "date" not in rows.columns:
+            rows.write.mode("append").parquet(version.path)
+            return {_UNDATED: version.name}
+        # The files keep their own copy of the date, so that folders of any depth can be read together.
+        levels = {"day": F.col("date"), **subfolders}
+        write_folders(rows.withColumns(levels), version.path, list(levels), rebalance=rebalance)
+        return self._date_folders(version.name)
 
     def _publish(self, **changes) -> None:
+        """Write the next manifest under a draft name, then rename it, so that it appears whole or not at all."""
         manifest = self._manifest | changes | {"version": self._manifest["version"] + 1}
         draft = f"{self.path}/_commits/{uuid.uuid4().hex}.draft"
         filesystem.write_text(self.spark, draft, json.dumps(manifest, sort_keys=True))
@@ -138,10 +139,10 @@ class VersionedTable:
         folders = self._manifest["folders"]
         return {date: folders[date] for date in folders.keys() - dates}
 
-    def _date_folders(self, name: str) -> dict[str, str]:
-        folders = filesystem.matching_names(self.spark, f"{self.path}/{name}/date=*")
-        return {folder.removeprefix("date="): f"{name}/{folder}" for folder in folders}
+    def _date_folders(self, version: str) -> dict[str, str]:
+        folders = filesystem.matching_names(self.spark, f"{self.path}/{version}/day=*")
+        return {folder.removeprefix("day="): f"{version}/{folder}" for folder in folders}
 
     def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         paths = sorted(f"{self.path}/{folder}" for folder in folders)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
+        return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Each function takes a streaming DataFrame and a folder, and returns a writer for the caller to trigger and
-start. The folder holds the job's checkpoint and tables; started again on it, a job resumes without losing or
-doubling a row.
+Each function takes a streaming DataFrame and a folder, starts a query and returns it. By default the query
+stops when it has caught up; with ``every``, such as ``"1 minute"``, it keeps running. The folder holds the
+job's checkpoint and tables. Started again on it, a job resumes without losing or doubling a row.
 """

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.clock import MINUTE, hour_start, shifted, utc_date
 from logweir.functions.fields import log_counts
@@ -17,12 +17,17 @@ from logweir.operators.cleaning import clean_logs
 from logweir.operators.metrics import add_up, service_metrics
 from logweir.operators.status import label_status
 from logweir.schema import SLICE
-from logweir.session import materialize_measured
-from logweir.streaming.sinks import BatchTable, append_batch, for_each_batch, read_appended
+from logweir.session import observed, settings, staged
+from logweir.streaming.sinks import BatchTable, append_batch, read_appended, start
 
 
-def track_metrics(logs: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep each slice's metrics over all clean logs so far. A batch replaces the rows of the slices it changed."""
+def track_metrics(
+    logs: DataFrame, folder: str, state_partitions: int = 4, *, every: str | None = None
+) -> StreamingQuery:
+    """Keep each slice's metrics over all clean logs so far. A batch replaces the rows of the slices it changed.
+
+    The state is one row per slice. Each of its partitions writes files in every batch, so a few are best.
+    """
     table = BatchTable(logs.sparkSession, f"{folder}/metrics")
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
@@ -34,7 +39,9 @@ def track_metrics(logs: DataFrame, folder: str) -> DataStreamWriter:
         newest = table.union(changed).groupBy(*SLICE).agg(F.max_by(figures, "totalLogs").alias("figures"))
         table.commit_batch(newest.select(*SLICE, "figures.*"), batch_id)
 
-    return for_each_batch(service_metrics(clean_logs(logs)), folder, upsert).outputMode("update")
+    writer = service_metrics(clean_logs(logs)).writeStream.outputMode("update").foreachBatch(upsert)
+    with settings(logs.sparkSession, {"spark.sql.shuffle.partitions": state_partitions}):
+        return start(writer, folder, every)
 
 
 def read_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,10 +56,13 @@ def alert_on_error_rate(
     step: str = "5 minutes",
     min_errors: int = 3,
     min_share: float = 0.25,
-) -> DataStreamWriter:
-    """Keep an alert for each sliding period in which a slice has ``min_errors`` that are ``min_share`` of its logs.
+    *,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Keep an alert for each sliding period in which a slice's error rate is high.
 
-    A late row can raise an alert or withdraw it.
+    That takes at least ``min_errors`` errors that make up ``min_share`` of the logs. A late row can raise an
+    alert or withdraw it.
     """
     counts, alerts = (BatchTable(logs.sparkSession, f"{folder}/{name}") for name in ("periods", "alerts"))
     keys = [*SLICE, "period_start", "period_end", "date"]
@@ -62,14 +72,16 @@ def alert_on_error_rate(
         periods = (
             batch.groupBy(*SLICE, F.window("timestamp", period, step))
             .agg(*log_counts())
-            .withColumns({"period_start": F.col("window.start"), "period_end": F.col("window.end"), "date": utc_date("window.start")})
+            .withColumns({"period_start": F.col("window.start"), "period_end": F.col("window.end")})
+            .withColumn("date", utc_date("period_start"))
             .select(*keys, "logs", "errors")
         )
         dates = _accumulate(counts, periods, keys, batch_id)
         current = counts.read(dates).where(alarming).withColumn("error_pct", percentage("errors", "logs"))
         alerts.commit_batch(current, batch_id, dates)
 
-    return for_each_batch(clean_logs(logs).select(*SLICE, "timestamp", "level"), folder, process)
+    needed = clean_logs(logs).select(*SLICE, "timestamp", "level")
+    return start(needed.writeStream.foreachBatch(process), folder, every)
 
 
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +89,14 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return BatchTable(spark, f"{folder}/alerts").read().drop("date")
 
 
-def count_statuses(logs: DataFrame, lookup: DataFrame, folder: str, patience: int = 10 * MINUTE) -> DataStreamWriter:
+def count_statuses(
+    logs: DataFrame,
+    folder: str,
+    lookup: DataFrame | None = None,
+    patience: int = 10 * MINUTE,
+    *,
+    every: str | None = None,
+) -> StreamingQuery:
     """Count clean logs per hour, service and status label: those on time, and those over ``patience`` late.
 
     The late logs are also kept in full in a side table.
@@ -94,7 +113,7 @@ def count_statuses(logs: DataFrame, lookup: DataFrame, folder: str, patience: in
         labelled = label_status(by_code, lookup, "left", broadcast=False).withColumn("date", utc_date("hour_start"))
         _accumulate(counts, labelled.drop("statusCode"), ["hour_start", "service", "statusLabel", "date"], batch_id)
 
-    return for_each_batch(logs, folder, process)
+    return start(logs.writeStream.foreachBatch(process), folder, every)
 
 
 def read_status_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,6 +128,8 @@ def read_late_logs(spark: SparkSession, folder: str) -> DataFrame:
 
 def _accumulate(table: BatchTable, counts: DataFrame, keys: Sequence[str], batch_id: int) -> list[str]:
     """Add a batch's counts to the stored ones, and return the dates on which they fall."""
-    counts, found = materialize_measured(counts, dates=F.collect_set("date"))
-    table.commit_batch(add_up(table.union(counts, found["dates"]), keys), batch_id, found["dates"])
-    return found["dates"]
+    counts, found = observed(counts, dates=F.collect_set("date"))
+    with staged(counts) as additions:
+        dates = found.get["dates"]
+        table.commit_batch(add_up(table.union(additions, dates), keys), batch_id, dates)
+    return dates

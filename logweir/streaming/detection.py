@@ -6,22 +6,25 @@ state in a table instead, and put it through the batch operators together with e
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
-from logweir.functions.clock import DAY, shifted, slot, utc_date
+from logweir.functions.clock import DAY, slot, utc_date
 from logweir.operators.anomalies import DEFAULT_RULE, RollingRule, is_anomaly, is_spike
 from logweir.operators.cleaning import clean_logs
+from logweir.operators.layout import cached
 from logweir.operators.reliability import BURST_GAP, error_spans, merge_bursts
 from logweir.operators.series import with_neighbours
 from logweir.schema import SLICE
-from logweir.session import materialize, materialize_measured
+from logweir.session import observed, staged
 from logweir.sources.versioned import dates_of
-from logweir.streaming.sinks import BatchTable, append_batch, for_each_batch, read_appended
+from logweir.streaming.sinks import BatchTable, append_batch, read_appended, start
 
 _REPORTED = ("log_id", *SLICE, "timestamp", "responseTime")
 
 
-def flag_arrivals(logs: DataFrame, folder: str, rule: RollingRule = DEFAULT_RULE) -> DataStreamWriter:
+def flag_arrivals(
+    logs: DataFrame, folder: str, rule: RollingRule = DEFAULT_RULE, *, every: str | None = None
+) -> StreamingQuery:
     """Append each clean log that is an anomaly or a spike against the logs that arrived just before it.
 
     Batches must come in order of arrival. A verdict is never revised.
@@ -44,12 +47,13 @@ def flag_arrivals(logs: DataFrame, folder: str, rule: RollingRule = DEFAULT_RULE
             before=rule.preceding,
             after=rule.preceding,
         ).select(*rows.columns, "is_recent", *rule.verdicts("responseTime"))
-        kept = materialize(scored.where(flagged | F.col("is_recent")).drop("mean_rt", "std_rt", "prev_rt"))
-        verdicts = kept.where(flagged).select(*_REPORTED, "z_score", "delta", "is_anomaly", "is_spike")
-        append_batch(verdicts, f"{folder}/flagged", batch_id)
-        recent.commit_batch(kept.where("is_recent").select(*batch.columns, F.lit(False).alias("is_new")), batch_id)
+        with cached(scored.where(flagged | F.col("is_recent")).drop("mean_rt", "std_rt", "prev_rt")) as kept:
+            verdicts = kept.where(flagged).select(*_REPORTED, "z_score", "delta", "is_anomaly", "is_spike")
+            append_batch(verdicts, f"{folder}/flagged", batch_id)
+            carried = kept.where("is_recent").select(*batch.columns, F.lit(False).alias("is_new"))
+            recent.commit_batch(carried.hint("rebalance"), batch_id)
 
-    return for_each_batch(logs.select(*_REPORTED, "received_at"), folder, process)
+    return start(logs.select(*_REPORTED, "received_at").writeStream.foreachBatch(process), folder, every)
 
 
 def read_flagged(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +61,7 @@ def read_flagged(spark: SparkSession, folder: str) -> DataFrame:
     return read_appended(spark, f"{folder}/flagged")
 
 
-def track_bursts(logs: DataFrame, folder: str, gap: int = BURST_GAP) -> DataStreamWriter:
+def track_bursts(logs: DataFrame, folder: str, gap: int = BURST_GAP, *, every: str | None = None) -> StreamingQuery:
     """Keep each host's errors grouped into bursts with pauses of at most ``gap``.
 
     A late error can extend a burst or unite two, so single errors are stored too. Bursts are filed under the
@@ -66,20 +70,21 @@ def track_bursts(logs: DataFrame, folder: str, gap: int = BURST_GAP) -> DataStre
     table = BatchTable(logs.sparkSession, f"{folder}/bursts")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        spans, found = materialize_measured(
+        spans, found = observed(
             error_spans(batch, gap).withColumn("date", utc_date("started_at")),
             dates=F.collect_set("date"),
             reached_days=F.array_distinct(F.flatten(F.collect_set(_days_spanned(gap)))),
         )
-        dates = set(found["dates"])
-        if table.exists():
-            reached = F.lit(found["reached_days"]).cast("array<bigint>")
-            dates.update(dates_of(table.read().where(F.arrays_overlap(_days_spanned(0), reached))))
-        bursts = merge_bursts(table.union(spans, dates), gap).withColumn("date", utc_date("started_at"))
-        table.commit_batch(bursts, batch_id, sorted(dates))
+        with staged(spans) as additions:
+            dates = set(found.get["dates"])
+            if table.exists():
+                reached = F.lit(found.get["reached_days"]).cast("array<bigint>")
+                dates.update(dates_of(table.read().where(F.arrays_overlap(_days_spanned(0), reached))))
+            bursts = merge_bursts(table.union(additions, dates), gap).withColumn("date", utc_date("started_at"))
+            table.commit_batch(bursts, batch_id, sorted(dates))
 
-    errors = clean_logs(logs.where(F.col("level") == "ERROR"))
-    return for_each_batch(errors.select("service", "host", "timestamp", "level"), folder, process)
+    errors = clean_logs(logs.where(F.col("level") == "ERROR")).select("service", "host", "timestamp", "level")
+    return start(errors.writeStream.foreachBatch(process), folder, every)
 
 
 def read_bursts(spark: SparkSession, folder: str, min_errors: int = 2) -> DataFrame:
@@ -88,4 +93,5 @@ def read_bursts(spark: SparkSession, folder: str, min_errors: int = 2) -> DataFr
 
 
 def _days_spanned(margin: int) -> Column:
-    return F.sequence(slot(shifted("started_at", -margin), DAY), slot(shifted("ended_at", margin), DAY))
+    """The slot numbers of the days that a burst touches when it is widened by ``margin`` at both ends."""
+    return F.sequence(slot("started_at", DAY, -margin), slot("ended_at", DAY, margin))

@@ -2,24 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.clock import HOUR, shifted
 from logweir.operators.cleaning import clean_logs
 from logweir.schema import COLLECTED_SCHEMA, LOG_FIELDS
 from logweir.session import settings
-from logweir.sources.json_lines import parse_lines, record_lines
+from logweir.sources.json_lines import parse_lines
 from logweir.sources.parquet import read_parquet
-from logweir.streaming.sinks import BatchTable, append_batch, for_each_batch, read_appended
+from logweir.streaming.sinks import BatchTable, append_batch, read_appended, start
 
 # Tasks merge their own copies of a record before the shuffle, so a flood of one record is a row per task.
 _MERGE_COPIES_LOCALLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
-def ingest_clean(lines: DataFrame, folder: str) -> DataStreamWriter:
-    """Parse and clean lines of ``line_id``, ``file_name`` and ``line_text``, and append them to the store."""
-    records = clean_logs(parse_lines(record_lines(lines)).select("line_id", *LOG_FIELDS))
-    return records.writeStream.format("parquet").options(path=f"{folder}/clean", checkpointLocation=f"{folder}/checkpoint")
+def ingest_clean(lines: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
+    """Parse and clean ``line_text``, and append the records to the store. Other columns of a line are kept."""
+    records = clean_logs(parse_lines(lines).drop("line_text", "is_object"))
+    return start(records.writeStream.format("parquet").option("path", f"{folder}/clean"), folder, every)
 
 
 def read_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +27,7 @@ def read_clean(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, f"{folder}/clean")
 
 
-def suppress_resends(logs: DataFrame, folder: str, memory: int = HOUR) -> DataStreamWriter:
+def suppress_resends(logs: DataFrame, folder: str, memory: int = HOUR, *, every: str | None = None) -> StreamingQuery:
     """Pass on each record unless a copy, passed or not, arrived at most ``memory`` before it.
 
     Batches must come in order of arrival. Spark's ``dropDuplicatesWithinWatermark`` does not fit: it keeps any
@@ -41,8 +41,9 @@ def suppress_resends(logs: DataFrame, folder: str, memory: int = HOUR) -> DataSt
             return
         # A carried arrival has no id. It opens its session, and so suppresses the rest of it.
         arrivals = recent.union(batch)
+        run_of_copies = F.session_window("received_at", f"{memory} microseconds")
         passing = (
-            arrivals.groupBy(F.xxhash64(*LOG_FIELDS), *LOG_FIELDS, F.session_window("received_at", f"{memory} microseconds"))
+            arrivals.groupBy(F.xxhash64(*LOG_FIELDS), *LOG_FIELDS, run_of_copies)
             .agg(F.min(F.struct("received_at", "log_id")).alias("first"))
             .select("first.log_id", *LOG_FIELDS, "first.received_at")
             .where(F.col("log_id").isNotNull())
@@ -57,7 +58,7 @@ def suppress_resends(logs: DataFrame, folder: str, memory: int = HOUR) -> DataSt
         )
         recent.commit_batch(remembered, batch_id)
 
-    return for_each_batch(logs.select(*COLLECTED_SCHEMA.names), folder, process)
+    return start(logs.select(*COLLECTED_SCHEMA.names).writeStream.foreachBatch(process), folder, every)
 
 
 def read_passed(spark: SparkSession, folder: str) -> DataFrame:

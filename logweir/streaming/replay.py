@@ -4,33 +4,39 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
-from logweir.session import staging_folder
+from logweir.session import settings, staging_folder
 from logweir.sources import filesystem
+from logweir.sources.parquet import UNSORTED_WRITES
 
 # A row group is the least that a task can read, so small ones let even a small batch use every core.
 _ROW_GROUP_BYTES = 4 * 2**20
 
 
-def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStreamWriter], batches: int = 3) -> None:
-    """Feed ``rows`` to a job in ``batches`` equal stretches of ``arrival``, a number that rises with time.
+def replay(rows: DataFrame, arrival: Column, job: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:
+    """Feed all of ``rows`` to a job in ``batches`` equal stretches of ``arrival``, a number that rises with time.
 
     Each stretch is written by many tasks and then moved into the folder that the stream watches. The job is
     started for each one and stops when it has caught up, as it does when a scheduler runs it, so every batch
     after the first resumes from the checkpoint.
     """
     spark = rows.sparkSession
+    with staging_folder(spark, "waiting") as waiting, staging_folder(spark, "arrived") as arrived:
+        for number in _write_stretches(rows, arrival, batches, waiting):
+            filesystem.move(spark, f"{waiting}/stretch={number}", f"{arrived}/{number}")
+            job(spark.readStream.schema(rows.schema).parquet(f"{arrived}/*")).awaitTermination()
+
+
+def _write_stretches(rows: DataFrame, arrival: Column, batches: int, folder: str) -> list[int]:
+    """Write a folder for each stretch that has rows, or one empty stretch, and return their numbers in order."""
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
-    with staging_folder(spark, "replay") as folder:
-        if first is None:
-            rows.write.parquet(f"{folder}/waiting/stretch=0")
-        else:
-            stretch = F.floor((arrival.cast("double") - first) / float(last - first + 1) * batches)
-            writer = rows.withColumn("stretch", stretch).write.option("parquet.block.size", _ROW_GROUP_BYTES)
-            writer.partitionBy("stretch").parquet(f"{folder}/waiting")
-        waiting = filesystem.matching_names(spark, f"{folder}/waiting/stretch=*")
-        for number in sorted(int(name.removeprefix("stretch=")) for name in waiting):
-            filesystem.move(spark, f"{folder}/waiting/stretch={number}", f"{folder}/arrived/{number}")
-            stream = spark.readStream.schema(rows.schema).parquet(f"{folder}/arrived/*")
-            job(stream).trigger(availableNow=True).start().awaitTermination()
+    if first is None:
+        rows.write.parquet(f"{folder}/stretch=0")
+        return [0]
+    stretch = F.floor((arrival.cast("double") - first) / float(last - first + 1) * batches)
+    writer = rows.withColumn("stretch", stretch).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    with settings(rows.sparkSession, UNSORTED_WRITES):
+        writer.mode("append").partitionBy("stretch").parquet(folder)
+    names = filesystem.matching_names(rows.sparkSession, f"{folder}/stretch=*")
+    return sorted(int(name.removeprefix("stretch=")) for name in names)

@@ -1,9 +1,7 @@
 """Exactly-once writes from micro-batches. After a stop Spark repeats the last batch, which must do no harm."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logweir.sources.parquet import read_parquet
 from logweir.sources.versioned import VersionedTable
@@ -26,9 +24,10 @@ class BatchTable(VersionedTable):
             self.commit(rows, dates=dates, applied={_STREAM: batch_id})
 
 
-def for_each_batch(stream: DataFrame, folder: str, process: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A writer that hands each micro-batch to ``process`` and keeps its checkpoint in the job's folder."""
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").foreachBatch(process)
+def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
+    """Start a query with its checkpoint in the job's folder, at intervals of ``every`` or until it has caught up."""
+    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return triggered.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
