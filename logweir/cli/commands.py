@@ -65,7 +65,7 @@ def clean_files(spark: SparkSession, args: Namespace) -> None:
 
 def quarantine_lines(spark: SparkSession, args: Namespace) -> None:
     """Store usable records apart from the lines that cleaning would lose, and count the reasons."""
-    lines = read_named_lines(spark, args.inbox, list(list_log_files(spark, args.inbox).values()))
+    lines = read_named_lines(spark, args.inbox, list_log_files(spark, args.inbox).values())
     for outcome, count in ingest.quarantine(lines, args.output).counts.items():
         print(f"{outcome}: {count}")
 

@@ -16,6 +16,11 @@ def percentage(part: str, whole: str) -> Column:
     return F.try_divide(F.col(part) * 100.0, whole)
 
 
+def two_decimals(value: Column) -> Column:
+    """Round half up. Float error is shed first, so that an exact half does not depend on the order of a sum."""
+    return F.round(F.round(value, 9), 2)
+
+
 def logit(chance: Column) -> Column:
     """The log odds of a probability; finite even for 0 and 1."""
     bounded = F.least(F.greatest(chance, F.lit(1 - _SUREST)), F.lit(_SUREST))

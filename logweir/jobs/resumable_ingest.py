@@ -98,7 +98,7 @@ class ResumableIngest:
         return begun
 
     def _lines(self, run: Run) -> DataFrame:
-        return read_named_lines(self.spark, self.input_path, list(run.files.values()))
+        return read_named_lines(self.spark, self.input_path, run.files.values())
 
     def _named(self, files: dict[str, str]) -> DataFrame:
         return local_rows(self.spark, [(name,) for name in files], "file_name string")

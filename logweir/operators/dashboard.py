@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweir.functions.numbers import two_decimals
 from logweir.schema import SLICE
 
 MAX_LISTED_SLICES = 1000
@@ -39,8 +40,8 @@ def slice_kpis(metrics: DataFrame, picks: DataFrame) -> DataFrame:
         .groupBy("pick_id")
         .agg(
             F.sum("totalLogs").alias("totalLogs"),
-            F.round(F.avg("avgResponseTime"), 2).alias("avgResponseTime"),
-            F.round(F.avg("errorRate"), 2).alias("errorRate"),
+            two_decimals(F.avg("avgResponseTime")).alias("avgResponseTime"),
+            two_decimals(F.avg("errorRate")).alias("errorRate"),
         )
     )
     return picks.select("pick_id", *SLICE).join(kpis, "pick_id", "left").fillna(0, ["totalLogs"])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.clock import DAY, date_text, slot
 from logweir.functions.fields import is_error, log_counts
-from logweir.functions.numbers import percentage
+from logweir.functions.numbers import percentage, two_decimals
 from logweir.operators.ranking import top_per_group
 from logweir.schema import SLICE
 
@@ -38,9 +38,9 @@ def metric_columns() -> list[Column]:
     """``totalLogs``, ``avgResponseTime``, ``errorCount`` and ``errorRate`` (percent) from a :func:`tally`."""
     return [
         F.col("totalLogs"),
-        F.round(F.try_divide("sumResponseTime", "measured"), 2).alias("avgResponseTime"),
+        two_decimals(F.try_divide("sumResponseTime", "measured")).alias("avgResponseTime"),
         F.col("errorCount"),
-        F.round(percentage("errorCount", "totalLogs"), 2).alias("errorRate"),
+        two_decimals(percentage("errorCount", "totalLogs")).alias("errorRate"),
     ]
 
 

@@ -63,7 +63,7 @@ class ChunkedSeries:
         so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         within_chunk = self.shuffled().withColumns({name: total.over(so_far) for name, total in totals.items()})
         if self.chunks == 1:
-            return within_chunk
+            return within_chunk.drop(CHUNK)
 
         summaries = self.rows.groupBy(*self.keys, CHUNK).agg(*(total.alias(name) for name, total in totals.items()))
         earlier_chunks = self.across_chunks.rowsBetween(Window.unboundedPreceding, -1)
@@ -72,7 +72,7 @@ class ChunkedSeries:
             accumulate, combine = (F.sum, _sum_of_known) if name in sums else (F.max, F.greatest)
             carried[f"_earlier_{name}"] = accumulate(name).over(earlier_chunks)
             combined[name] = combine(name, f"_earlier_{name}")
-        return self.join_carried(within_chunk, summaries, carried).withColumns(combined).drop(*carried)
+        return self.join_carried(within_chunk, summaries, carried).withColumns(combined).drop(CHUNK, *carried)
 
 
 def split_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> ChunkedSeries:

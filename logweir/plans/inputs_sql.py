@@ -47,8 +47,9 @@ def scored(table: str, order: str) -> str:
 
 
 METRIC_COLUMNS = """
-    count(*) AS totalLogs, round(avg(responseTime), 2) AS avgResponseTime,
-    count(*) FILTER (level = 'ERROR') AS errorCount, round(errorCount * 100 / totalLogs, 2) AS errorRate"""
+    count(*) AS totalLogs, round(avg(responseTime)::DECIMAL(38, 9), 2)::DOUBLE AS avgResponseTime,
+    count(*) FILTER (level = 'ERROR') AS errorCount,
+    round((errorCount * 100 / totalLogs)::DECIMAL(38, 9), 2)::DOUBLE AS errorRate"""
 
 LOG_COUNTS = "count(*) AS logs, count(*) FILTER (level = 'ERROR') AS errors"
 

@@ -5,6 +5,9 @@ it turns an array into any number of records, ignores whatever follows an object
 some fields of a damaged one. Here every line that is not blank gives exactly one record.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -32,6 +35,7 @@ EVEN_PARSING = {"spark.sql.files.openCostInBytes": "256k"}
 
 # A large log file may be stored in parts, as a folder with this prefix before the file's name.
 _PARTS_PREFIX = "file_name="
+_GLOB_CHARACTER = r"[][{}*?\\]"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -65,10 +69,11 @@ def list_log_files(spark: SparkSession, folder: str) -> dict[str, str]:
     return {entry.removeprefix(_PARTS_PREFIX): f"{folder}/{entry}" for entry in entries}
 
 
-def read_named_lines(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+def read_named_lines(spark: SparkSession, folder: str, paths: Iterable[str]) -> DataFrame:
     """The lines that are not blank of some of a folder's log files, as ``file_name`` and ``line_text``."""
+    literal_paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", path) for path in paths]
     with batched_listing(spark):
-        return _named(spark.read.option("basePath", folder).text(paths))
+        return _named(spark.read.option("basePath", folder).text(literal_paths))
 
 
 def stream_named_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +143,10 @@ def _locations(spark: SparkSession, path: str) -> list[str]:
 
 
 def _named(text: DataFrame) -> DataFrame:
-    name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_name")
+    """Text as ``file_name`` and ``line_text``. Spark reports a file's name with percent escapes."""
+    escaped = F.col("_metadata.file_name")
+    unescaped = F.when(escaped.contains("%"), F.url_decode(F.regexp_replace(escaped, r"\+", "%2B")))
+    name = F.col("file_name") if "file_name" in text.columns else unescaped.otherwise(escaped)
     return text.select(name.alias("file_name"), F.col("value").alias("line_text")).where(_filled())
 
 
