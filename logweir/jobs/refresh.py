@@ -7,10 +7,9 @@ from logweir.functions.clock import DAY, date_text, slot, utc_date
 from logweir.functions.fields import log_counts
 from logweir.operators.anomalies import is_anomaly, score_logs
 from logweir.operators.cleaning import clean_logs
-from logweir.operators.joins import as_lookup
 from logweir.operators.metrics import add_up, tally
 from logweir.operators.rescoring import ANOMALY_COLUMNS, changed_verdicts
-from logweir.session import materialize
+from logweir.session import materialize, observed, staged
 from logweir.sources.parquet import read_partitioned, write_folders
 from logweir.sources.versioned import VersionedTable, dates_of
 
@@ -33,9 +32,10 @@ def backfill_daily_summary(history: DataFrame, arrivals: DataFrame, path: str) -
 
     Distinct hosts cannot be added up, so those dates are computed anew from both sets of logs.
     """
-    arrivals = materialize(_with_day(arrivals))
-    touched = _with_day(history).join(as_lookup(arrivals.select("day").distinct()), "day", "left_semi")
-    write_folders(_daily_summary(touched.unionByName(arrivals), rewritten=True), path, ["date"], keep_others=True)
+    placed, found = observed(_with_day(arrivals), days=F.collect_set("day"))
+    with staged(placed) as new:
+        touched = _with_day(history).where(F.col("day").isin(found.get["days"])).unionByName(new)
+        write_folders(_daily_summary(touched, rewritten=True), path, ["date"], keep_others=True)
 
 
 def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -50,8 +50,8 @@ def build_anomalies(anomalies: VersionedTable, history: DataFrame) -> None:
 
 def rescore_anomalies(anomalies: VersionedTable, history: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Bring the stored anomalies up to date with ``arrivals``, and return the changes with their ``verdict``."""
-    arrivals = materialize(clean_logs(arrivals).select(*ANOMALY_COLUMNS))
-    changes = materialize(_dated(changed_verdicts(anomalies.read(), clean_logs(history), arrivals)))
+    with staged(clean_logs(arrivals).select(*ANOMALY_COLUMNS)) as new:
+        changes = materialize(_dated(changed_verdicts(anomalies.read(), clean_logs(history), new)))
     if touched := dates_of(changes):
         standing = anomalies.read(touched).join(changes, "log_id", "left_anti")
         added = changes.where(F.col("verdict") != "cleared").drop("verdict")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.operators.joins import as_lookup, broadcast_if_small, join_groups, size_in_bytes
-from logweir.session import materialize_measured
+from logweir.session import local_rows, materialize_measured
 from logweir.sources.parquet import read_parquet, write_parquet
 
 Factor = tuple[str, ...]
@@ -55,22 +55,22 @@ class EffectsModel:
             effects[factor] = as_lookup(self._fit_factor(_with_score(cells, intercept, effects), factor))
         effects[self.fine] = self._fit_factor(_with_score(examples, intercept, effects), self.fine)
 
-        model = rows.sparkSession.sql("SELECT :name AS factor", {"name": _INTERCEPT}).withColumn("effect", intercept)
+        model = local_rows(rows.sparkSession, [(_INTERCEPT,)], "factor string").withColumn("effect", intercept)
         for factor, table in effects.items():
-            model = model.unionByName(table.withColumn("factor", F.lit(",".join(factor))), allowMissingColumns=True)
+            model = model.unionByName(table.withColumn("factor", F.lit(_name(factor))), allowMissingColumns=True)
         write_parquet(model, path)
 
     def predict(self, rows: DataFrame, path: str, name: str) -> DataFrame:
         """Add the mean label that the model stored at ``path`` expects, as column ``name``; never null."""
         model = read_parquet(rows.sparkSession, path)
-        size, intercept = model.agg(
-            size_in_bytes(model), F.max(F.when(F.col("factor") == _INTERCEPT, F.col("effect")))
-        ).first()
-        effects = {
-            factor: broadcast_if_small(model.where(F.col("factor") == ",".join(factor)).select(*factor, "effect"), size)
-            for factor in (*self.coarse, self.fine)
-        }
-        scored = _with_score(rows, F.lit(intercept), effects)
+        per_factor = model.groupBy("factor").agg(size_in_bytes(model).alias("size"), F.max("effect").alias("effect"))
+        stored = {row["factor"]: row for row in per_factor.collect()}
+        effects = {}
+        for factor in (*self.coarse, self.fine):
+            if found := stored.get(_name(factor)):
+                table = model.where(F.col("factor") == _name(factor)).select(*factor, "effect")
+                effects[factor] = broadcast_if_small(table, found["size"])
+        scored = _with_score(rows, F.lit(stored[_INTERCEPT]["effect"]), effects)
         return scored.withColumn(name, self.inverse_link(F.col("_score"))).drop("_score")
 
     def _fit_factor(self, scored: DataFrame, factor: Factor) -> DataFrame:
@@ -81,6 +81,10 @@ class EffectsModel:
         return scored.groupBy(*factor).agg((self.link(observed) - self.link(predicted)).alias("effect"))
 
 
+def _name(factor: Factor) -> str:
+    return ",".join(factor)
+
+
 def _with_score(rows: DataFrame, intercept: Column, effects: Mapping[Factor, DataFrame]) -> DataFrame:
     """Add ``_score``: the intercept plus the row's effect in each table; an unseen level has none."""
     scored = rows.withColumn("_score", intercept)

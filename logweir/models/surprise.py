@@ -6,14 +6,16 @@ the day. A trait's surprise is minus the binary logarithm of its probability, le
 expected there. A log of a service with a thousand hosts is thus no stranger than one of a service with two.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.clock import parse_timestamp, utc_hour
 from logweir.functions.fields import evaluated_once, is_error
 from logweir.functions.numbers import fingerprint, log_bin
-from logweir.operators.joins import as_lookup
-from logweir.session import materialize
+from logweir.operators.joins import broadcast_if_small, size_in_bytes
+from logweir.session import materialize, materialize_measured
 
 
 def score_surprise(logs: DataFrame) -> DataFrame:
@@ -23,10 +25,9 @@ def score_surprise(logs: DataFrame) -> DataFrame:
     """
     described = logs.withColumn("_instant", evaluated_once(parse_timestamp("timestamp")))
     traits = _traits()
-    surprises = as_lookup(_surprises(described.select(F.inline(F.array(*traits.values())))))
-    for name, trait in traits.items():
-        lookup = surprises.toDF("_outcome", f"_{name}")
-        described = described.join(lookup, trait["outcome"] == F.col("_outcome"), "left").drop("_outcome")
+    for name, lookup in _learn_surprises(described, traits).items():
+        seen = traits[name]["outcome"] == F.col("_outcome")
+        described = described.join(lookup.toDF("_outcome", f"_{name}"), seen, "left").drop("_outcome")
     reasons = (F.struct(F.col(f"_{name}").alias("bits"), F.lit(name).alias("trait")) for name in traits)
     return described.select(
         *logs.columns,
@@ -46,15 +47,26 @@ def _traits() -> dict[str, Column]:
     }
     return {
         name: F.struct(
-            fingerprint(F.lit(name), F.col("service"), *columns[:-1]).alias("context"),
-            fingerprint(F.lit(name), F.col("service"), *columns).alias("outcome"),
+            F.lit(number).alias("trait"),
+            fingerprint(F.col("service"), *columns[:-1]).alias("context"),
+            fingerprint(F.col("service"), *columns).alias("outcome"),
         )
-        for name, columns in given_and_value.items()
+        for number, (name, columns) in enumerate(given_and_value.items())
     }
 
 
-def _surprises(observations: DataFrame) -> DataFrame:
-    """Each ``outcome``'s surprise less the entropy of its context. The context's size cancels out."""
-    counts = materialize(observations.groupBy("context", "outcome").agg(F.count("*").alias("n")))
-    typical = counts.groupBy("context").agg((F.sum(F.col("n") * F.log2("n")) / F.sum("n")).alias("typical"))
-    return counts.join(typical, "context").select("outcome", (F.col("typical") - F.log2("n")).alias("bits"))
+def _learn_surprises(logs: DataFrame, traits: Mapping[str, Column]) -> dict[str, DataFrame]:
+    """For each trait, a lookup of each ``outcome``'s surprise less the entropy of its context, in ``bits``.
+
+    One scan counts all the traits. Each lookup is measured on its own, so that the small ones are still
+    broadcast when there are too many hosts for that.
+    """
+    observations = logs.select(F.inline(F.array(*traits.values())))
+    counts = materialize(observations.groupBy("trait", "context", "outcome").agg(F.count("*").alias("n")))
+    # The context's size would be in both terms, and so is left out of them.
+    typical = counts.groupBy("trait", "context").agg((F.sum(F.col("n") * F.log2("n")) / F.sum("n")).alias("typical"))
+    bits = (F.col("typical") - F.log2("n")).alias("bits")
+    surprises = counts.join(typical, ["trait", "context"]).select("trait", "outcome", bits)
+    parts = {name: F.col("trait") == number for number, name in enumerate(traits)}
+    stored, sizes = materialize_measured(surprises, **{name: size_in_bytes(surprises, parts[name]) for name in parts})
+    return {name: broadcast_if_small(stored.where(parts[name]).drop("trait"), sizes[name]) for name in parts}

@@ -9,13 +9,14 @@ holds at least 20 rows, which gives neighbouring chunks a sufficient overlap wit
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, TimestampType
 
-from logweir.functions.numbers import as_flag, hash_bucket
+from logweir.functions.numbers import as_flag
+from logweir.operators.layout import cached
 
 CHUNK = "_chunk"
 HOME_CHUNK = "_home_chunk"
@@ -32,7 +33,7 @@ _MIN_CHUNK_ROWS = 30_000
 _TARGET_CHUNK_ROWS = 1_000_000
 _SAMPLES_PER_CHUNK = 512
 _MAX_SAMPLES = 2**21
-_COUNTING_STRIDE = 64
+_FIRST_SAMPLE_ONE_IN = 64
 
 _KEY = "_sort_key"
 
@@ -82,62 +83,61 @@ class Cuts:
 
 
 def find_cuts(rows: DataFrame, columns: Sequence[str], before: int = 0, after: int = 0) -> Cuts:
-    """Cuts for ``rows`` in ascending order of ``columns``, nulls first.
+    """Cuts for ``rows`` in ascending order of ``columns``, nulls first, from one scan of those columns.
 
     Each chunk overlaps at least the ``before`` rows before it and the ``after`` rows after it. The last column
     picks the sample and should identify a row; if it does not, the cuts are still valid but may be uneven.
     """
+    spark = rows.sparkSession
     key = _sort_key(rows, columns)
-    key_type = rows.select(key).schema[0].dataType
-    sampling = _plan_sample(rows, columns[-1])
-    if sampling is None:
-        return Cuts(key, key_type)
-    spacing = max(sampling.samples_per_chunk, before, after)
+    keys = rows.select(key.alias("key"), F.xxhash64(columns[-1]).alias("draw"))
+    uncut = Cuts(key, keys.schema["key"].dataType)
+    if configured := spark.conf.get(CHUNK_ROWS_SETTING, None):
+        one_in = math.ceil(int(configured) / _SAMPLES_PER_CHUNK)
+        return _cut_sample(uncut, _sample(keys, one_in), int(configured) // one_in, before, after)
+
+    # A first sample tells the size of the input. It is held, and thinned to what that size calls for.
+    with cached(_sample(keys, _FIRST_SAMPLE_ONE_IN)) as first:
+        sampled = first.count()
+        chunks = _chunks_for(sampled * _FIRST_SAMPLE_ONE_IN, spark.sparkContext.defaultParallelism)
+        if chunks == 1:
+            return uncut
+        thinning = math.ceil(sampled / min(chunks * _SAMPLES_PER_CHUNK, _MAX_SAMPLES))
+        sample = _sample(first, _FIRST_SAMPLE_ONE_IN * thinning)
+        return _cut_sample(uncut, sample, math.ceil(sampled / thinning / chunks), before, after)
+
+
+def _chunks_for(rows: int, cores: int) -> int:
+    """How many chunks suit about this many rows: whole waves of tasks, each neither tiny nor large."""
+    if rows <= _UNCUT_ROWS:
+        return 1
+    waves = max(2, math.ceil(rows / _TARGET_CHUNK_ROWS / cores))
+    # The number of rows is an estimate, so some room is left below the most chunks allowed.
+    return min(waves * cores, rows // _MIN_CHUNK_ROWS, MAX_CHUNKS * 9 // 10)
+
+
+def _sample(keys: DataFrame, one_in: int) -> DataFrame:
+    """One in ``one_in`` of the keys. A rerun task draws the same ones."""
+    return keys.where(F.col("draw") % one_in == 0)
+
+
+def _cut_sample(uncut: Cuts, sample: DataFrame, spacing: int, before: int, after: int) -> Cuts:
+    """Cut after every ``spacing`` distinct keys of the sample. At most three keys per cut leave the cluster."""
+    spacing = max(spacing, before, after)
     # The limit bounds the sample and no more: should it ever bite, the last chunk is longer than the others.
-    ranked = (
-        rows.where(hash_bucket(sampling.rows_per_sample, columns[-1]) == 0)
-        .select(key.alias("key"))
-        .distinct()
-        .orderBy("key")
-        .limit(spacing * MAX_CHUNKS)
-        .withColumn("rank", F.monotonically_increasing_id())
-    )
+    in_order = sample.select("key").distinct().orderBy("key").limit(spacing * MAX_CHUNKS)
+    ranked = in_order.coalesce(1).withColumn("rank", F.monotonically_increasing_id())
     near_a_cut = ranked.where((F.col("rank") % spacing).isin(0, -before % spacing, after % spacing))
     keys = dict(near_a_cut.select("rank", F.to_json("key")).collect())
     ranks = range(spacing, max(keys, default=0) - after + 1, spacing)
-    return Cuts(
-        key,
-        key_type,
+    return replace(
+        uncut,
         starts=[keys[rank] for rank in ranks],
         lead_ins=[keys[rank - before] for rank in ranks] if before else (),
         lead_outs=[keys[rank + after] for rank in ranks] if after else (),
     )
 
 
-@dataclass(frozen=True)
-class _Sampling:
-    rows_per_sample: int
-    samples_per_chunk: int
-
-
-def _plan_sample(rows: DataFrame, row_id: str) -> _Sampling | None:
-    """How densely to sample, or nothing if the input is too small to need cutting."""
-    spark = rows.sparkSession
-    samples = _SAMPLES_PER_CHUNK
-    if configured := spark.conf.get(CHUNK_ROWS_SETTING, None):
-        chunk_rows = int(configured)
-    else:
-        total = rows.where(hash_bucket(_COUNTING_STRIDE, row_id) == 0).count() * _COUNTING_STRIDE
-        if total <= _UNCUT_ROWS:
-            return None
-        filling_the_cores = min(2 * spark.sparkContext.defaultParallelism, total // _MIN_CHUNK_ROWS)
-        # The total is an estimate, so some room is left below the most chunks allowed.
-        chunks = min(max(filling_the_cores, total // _TARGET_CHUNK_ROWS), MAX_CHUNKS * 9 // 10)
-        chunk_rows, samples = total // chunks, min(samples, _MAX_SAMPLES // chunks)
-    rows_per_sample = math.ceil(chunk_rows / samples)
-    return _Sampling(rows_per_sample, math.ceil(chunk_rows / rows_per_sample))
-
-
 def _sort_key(rows: DataFrame, columns: Sequence[str]) -> Column:
     """The columns as one struct. Instants become microseconds, of which JSON text would lose three digits."""
     fields = rows.select(*columns).schema

@@ -1,5 +1,7 @@
 """Copies and versions of records: shippers resend them, and later deliveries amend them."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,11 +11,16 @@ from logweir.schema import COLLECTED_SCHEMA, LOG_FIELDS
 
 def deduplicate(logs: DataFrame) -> DataFrame:
     """The first to arrive of each set of records that agree in all log fields, and the number of ``copies``."""
-    # This aggregation sorts by its keys. A hash in front decides nearly every comparison on eight bytes.
+    # Arrival and id are ordered as one number. With a struct, Spark would sort all the records instead of hashing.
+    arrival_order = F.unix_micros("received_at").cast("decimal(18, 0)") * Decimal(2**64) + F.col("log_id")
     return (
-        logs.groupBy(F.xxhash64(*LOG_FIELDS), *LOG_FIELDS)
-        .agg(F.min(F.struct("received_at", "log_id")).alias("first"), F.count("*").alias("copies"))
-        .select("first.log_id", *LOG_FIELDS, "first.received_at", "copies")
+        logs.groupBy(*LOG_FIELDS)
+        .agg(
+            F.min_by("log_id", arrival_order).alias("log_id"),
+            F.min("received_at").alias("received_at"),
+            F.count("*").alias("copies"),
+        )
+        .select(*COLLECTED_SCHEMA.names, "copies")
     )
 
 

@@ -16,11 +16,12 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 _FIELD_BYTES = 24
 
 
-def size_in_bytes(rows: DataFrame) -> Column:
-    """An aggregate that measures how much memory a table of numbers and text takes when broadcast."""
+def size_in_bytes(rows: DataFrame, only: Column | None = None) -> Column:
+    """An aggregate for the memory that a table of numbers and text, or ``only`` some rows, takes when broadcast."""
     texts = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
     lengths = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
-    return F.coalesce(F.sum(sum(lengths, F.lit(_FIELD_BYTES * len(rows.columns)))), F.lit(0))
+    row_size = sum(lengths, F.lit(_FIELD_BYTES * len(rows.columns)))
+    return F.coalesce(F.sum(row_size if only is None else F.when(only, row_size)), F.lit(0))
 
 
 def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:

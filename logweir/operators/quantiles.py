@@ -41,17 +41,20 @@ def order_statistics(
         .withColumn("measured", F.sum("size").over(Window.partitionBy(*keys)))
         .select("*", F.inline(F.array(*wanted)))
     )
+    picked = [F.max(F.when(F.col("name") == name, low)).alias(name) for name in ranks]
     crowded = True
     while crowded:
         located = _locate(bins, target)
+        # A bin whose ends are equal is the answer, however many values it holds.
         located, found = materialize_measured(
-            located, size=size_in_bytes(located), crowded=F.count_if((F.col("size") > max_sorted) & (low < high))
+            located, bytes=size_in_bytes(located), largest_open=F.max(F.when(low < high, F.col("size")))
         )
-        crowded = found["crowded"] > 0
-        inside = join_groups(values, broadcast_if_small(located, found["size"]), keys).where(value.between(low, high))
+        if found["largest_open"] is None:
+            return located.groupBy(*keys, "measured").agg(*picked)
+        crowded = found["largest_open"] > max_sorted
+        inside = join_groups(values, broadcast_if_small(located, found["bytes"]), keys).where(value.between(low, high))
         finer = F.floor(F.try_divide(value - low, high - low) * _SUBDIVISIONS) if crowded else value
         bins = _histogram(inside, [*target, "rank"], finer)
-    picked = (F.max(F.when(F.col("name") == name, low)).alias(name) for name in ranks)
     return _locate(bins, target).groupBy(*keys, "measured").agg(*picked)
 
 
