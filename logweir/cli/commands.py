@@ -154,7 +154,7 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     STREAM_JOBS[args.job](source, args.output, every=args.every).awaitTermination()
 
 
-def list_queries(spark: SparkSession, args: Namespace) -> None:
+def list_queries() -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
         print(f"{name:30} {summary(query)}")

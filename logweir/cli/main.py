@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from logweir.cli.arguments import build_parser
+from logweir.cli.commands import list_queries
 from logweir.session import settings
 from logweir.sources.json_lines import EVEN_PARSING
 
@@ -14,6 +15,9 @@ from logweir.sources.json_lines import EVEN_PARSING
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status. Master and resources are left to the Spark configuration."""
     args = build_parser().parse_args(argv)
+    if args.run is list_queries:
+        list_queries()
+        return 0
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("logweir").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or _new_session(args.command)

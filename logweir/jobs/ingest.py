@@ -18,6 +18,8 @@ logger = logging.getLogger(__name__)
 
 DEFAULT_PARTITIONS = 8
 
+_LOGGED_FIELDS = 50
+
 
 @dataclass(frozen=True)
 class Loaded:
@@ -50,8 +52,8 @@ def discover_schema(spark: SparkSession, input_path: str) -> Loaded:
     lines = read_lines(spark, input_path)
     with settings(spark, {"spark.sql.variant.allowDuplicateKeys": True}):
         loaded = Loaded(materialize(discovered_fields(parse_objects(lines))), lines.count())
-    declared = dict(loaded.rows.where("declared").select("field", "data_type").collect())
-    logger.info("Read %d records; the declared fields were found as %s", loaded.records, declared)
+    commonest = loaded.rows.orderBy(F.desc("filled"), "field").select("field", "data_type").take(_LOGGED_FIELDS)
+    logger.info("Read %d records, whose commonest fields are %s", loaded.records, dict(commonest))
     return loaded
 
 

@@ -1,9 +1,9 @@
 """An additive model over categorical factors, fitted from coarse to fine.
 
 A prediction is an intercept plus one effect for each factor, such as the status code or the host. Each
-factor is fitted to what the earlier ones leave unexplained, and each effect is shrunk towards zero by
-imaginary rows that agree with the prediction so far. A rare or unseen host therefore falls back on its
-service, and an unseen service on the intercept.
+factor is fitted to what the earlier ones leave unexplained. Its effects are shrunk towards zero by empirical
+Bayes: the more of the differences between its levels that noise can explain, the more rows a level needs. A
+rare or unseen host therefore falls back on its service, and a factor without signal drops out.
 
 Effects stay in tables, so a factor may have any number of levels.
 """
@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.operators.joins import as_lookup, broadcast_if_small, join_groups, size_in_bytes
+from logweir.operators.joins import broadcast_if_small, join_groups, size_in_bytes
 from logweir.session import local_rows, materialize_measured
 from logweir.sources.parquet import read_parquet, write_parquet
 
+# The columns whose combined values are a factor's levels.
 Factor = tuple[str, ...]
 
 _INTERCEPT = "intercept"
@@ -29,7 +30,7 @@ def _unchanged(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """Factors are tuples of columns. Effects add up on the scale that ``link`` maps a mean label to.
+    """Factors whose effects add up on the scale that ``link`` maps a mean label to.
 
     The ``coarse`` factors have few combinations of levels, so one scan of the logs serves them all. The
     ``fine`` one, whose levels may grow with the data, takes a second scan.
@@ -37,14 +38,14 @@ class EffectsModel:
 
     coarse: Sequence[Factor]
     fine: Factor
-    prior_rows: float
     link: Callable[[Column], Column] = _unchanged
     inverse_link: Callable[[Column], Column] = _unchanged
 
     def fit(self, rows: DataFrame, label: Column, path: str) -> None:
         """Learn from the rows whose ``label`` is not null, and store a table of all effects at ``path``."""
-        examples = rows.withColumns({"_rows": F.lit(1), "_total": label}).where(F.isnotnull("_total"))
-        sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("_rows", "_total")}
+        terms = {"_rows": F.lit(1), "_total": label, "_squares": label * label}
+        examples = rows.where(F.isnotnull(label)).withColumns(terms)
+        sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in terms}
         columns = dict.fromkeys(column for factor in self.coarse for column in factor)
         cells = examples.groupBy(*columns).agg(*(total.alias(name) for name, total in sums.items()))
         cells, found = materialize_measured(cells, **sums)
@@ -52,7 +53,7 @@ class EffectsModel:
         intercept = self.link((found["_total"] + self.inverse_link(F.lit(0.0))) / (found["_rows"] + 1))
         effects: dict[Factor, DataFrame] = {}
         for factor in self.coarse:
-            effects[factor] = as_lookup(self._fit_factor(_with_score(cells, intercept, effects), factor))
+            effects[factor] = self._fit_factor(_with_score(cells, intercept, effects), factor)
         effects[self.fine] = self._fit_factor(_with_score(examples, intercept, effects), self.fine)
 
         model = local_rows(rows.sparkSession, [(_INTERCEPT,)], "factor string").withColumn("effect", intercept)
@@ -67,18 +68,45 @@ class EffectsModel:
         stored = {row["factor"]: row for row in per_factor.collect()}
         effects = {}
         for factor in (*self.coarse, self.fine):
-            if found := stored.get(_name(factor)):
+            if _name(factor) in stored:
                 table = model.where(F.col("factor") == _name(factor)).select(*factor, "effect")
-                effects[factor] = broadcast_if_small(table, found["size"])
+                effects[factor] = broadcast_if_small(table, stored[_name(factor)]["size"])
         scored = _with_score(rows, F.lit(stored[_INTERCEPT]["effect"]), effects)
         return scored.withColumn(name, self.inverse_link(F.col("_score"))).drop("_score")
 
     def _fit_factor(self, scored: DataFrame, factor: Factor) -> DataFrame:
-        """The ``effect`` of each level that moves its predicted mean to its shrunk observed mean."""
-        count = F.sum("_rows")
-        predicted = F.sum(self.inverse_link(F.col("_score")) * F.col("_rows")) / count
-        observed = (F.sum("_total") + self.prior_rows * predicted) / (count + self.prior_rows)
-        return scored.groupBy(*factor).agg((self.link(observed) - self.link(predicted)).alias("effect"))
+        """The ``effect`` that moves each level's predicted mean part of the way to its observed mean."""
+        prediction, count, total = self.inverse_link(F.col("_score")), F.col("_rows"), F.col("_total")
+        levels = scored.groupBy(*factor).agg(
+            F.sum(count).alias("n"),
+            (F.sum(prediction * count) / F.sum(count)).alias("predicted"),
+            (F.sum(total - prediction * count) / F.sum(count)).alias("gap"),
+            F.sum(F.col("_squares") - prediction * (2 * total - prediction * count)).alias("squared_error"),
+        )
+        n, predicted, gap = F.col("n"), F.col("predicted"), F.col("gap")
+        levels, found = materialize_measured(
+            levels,
+            size=size_in_bytes(levels),
+            levels=F.count("*"),
+            rows=F.sum(n),
+            between=F.sum(n * gap * gap),
+            overall=F.sum("squared_error"),
+        )
+        weight = n / (n + _prior_rows(found["levels"], found["rows"], found["between"], found["overall"]))
+        effect = self.link(predicted + weight * gap) - self.link(predicted)
+        return broadcast_if_small(levels.select(*factor, effect.alias("effect")), found["size"])
+
+
+def _prior_rows(levels: int, rows: int, between: float, overall: float) -> float:
+    """The rows at which a level's own mean counts half: the variance within levels over that between them.
+
+    Both come from the sums of squared errors, ``between`` levels and ``overall``, as in an analysis of variance.
+    """
+    if levels == 0 or rows == levels:
+        return float("inf")
+    noise = max(overall - between, 0.0) / (rows - levels)
+    signal = (between - levels * noise) / rows
+    return noise / signal if signal > 0 else float("inf")
 
 
 def _name(factor: Factor) -> str:

@@ -7,14 +7,9 @@ from logweir.functions.numbers import log_bin, logistic, logit
 from logweir.models.effects import EffectsModel
 
 ERROR_RISK = EffectsModel(
-    coarse=[("statusCode",), ("service", "env", "latency_band")],
-    fine=("host",),
-    prior_rows=20,
-    link=logit,
-    inverse_link=logistic,
+    coarse=[("statusCode",), ("latency_band",), ("service", "env")], fine=("host",), link=logit, inverse_link=logistic
 )
-
-LOG_LATENCY = EffectsModel(coarse=[("service",), ("env", "level", "statusCode")], fine=("host",), prior_rows=20)
+LOG_LATENCY = EffectsModel(coarse=[("service",), ("env", "level", "statusCode")], fine=("host",))
 
 
 def train_error_risk(logs: DataFrame, model_path: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from logweir.functions.clock import parse_timestamp, utc_hour
 from logweir.functions.fields import evaluated_once, is_error
 from logweir.functions.numbers import fingerprint, log_bin
-from logweir.operators.joins import broadcast_if_small, size_in_bytes
+from logweir.operators.joins import as_lookup, broadcast_if_small, size_in_bytes
 from logweir.session import materialize, materialize_measured
 
 
@@ -66,7 +66,7 @@ def _learn_surprises(logs: DataFrame, traits: Mapping[str, Column]) -> dict[str,
     # The context's size would be in both terms, and so is left out of them.
     typical = counts.groupBy("trait", "context").agg((F.sum(F.col("n") * F.log2("n")) / F.sum("n")).alias("typical"))
     bits = (F.col("typical") - F.log2("n")).alias("bits")
-    surprises = counts.join(typical, ["trait", "context"]).select("trait", "outcome", bits)
+    surprises = counts.join(as_lookup(typical), ["trait", "context"]).select("trait", "outcome", bits)
     parts = {name: F.col("trait") == number for number, name in enumerate(traits)}
     stored, sizes = materialize_measured(surprises, **{name: size_in_bytes(surprises, parts[name]) for name in parts})
     return {name: broadcast_if_small(stored.where(parts[name]).drop("trait"), sizes[name]) for name in parts}

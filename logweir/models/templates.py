@@ -51,6 +51,19 @@ def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
     """The ``template`` of each distinct line ``text``."""
     words_and_gaps = F.regexp_extract_all("text", F.lit(_WORD_OR_GAP), 0)
     tokenised = materialize(lines.withColumns({"line": _identity("text"), "tokens": words_and_gaps}))
+    tokens = materialize(_mark_parameters(tokenised, min_variants))
+    masked = F.when(F.col("is_parameter") | F.col("is_value"), WILDCARD).otherwise(F.col("token"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", masked.alias("token"))))["token"]
+    templates = (
+        tokens.join(as_lookup(_values(tokens, min_variants)), "token", "left")
+        .groupBy("line")
+        .agg(F.regexp_replace(F.array_join(in_order, ""), _FURTHER_WILDCARD, "").alias("template"))
+    )
+    return tokenised.join(templates, "line", "left").select("text", F.coalesce("template", "text").alias("template"))
+
+
+def _mark_parameters(tokenised: DataFrame, min_variants: int) -> DataFrame:
+    """Each ``token`` with its ``line`` and ``place``. ``is_parameter`` is true where many words share its context."""
     # A line's hash is the XOR of its tokens' hashes, so that taking one token out again is a single step.
     token_hashes = F.transform("tokens", lambda token, place: F.xxhash64(token, place))
     whole = F.aggregate(token_hashes, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
@@ -65,23 +78,19 @@ def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
         .agg((F.count("*") >= min_variants).alias("is_parameter"))
         .where("is_parameter")
     )
-    tokens = materialize(tokens.join(parameters, "context", "left").select("line", "place", "token", "is_parameter"))
+    return tokens.join(as_lookup(parameters), "context", "left").select("line", "place", "token", "is_parameter")
+
+
+def _values(tokens: DataFrame, min_variants: int) -> DataFrame:
+    """The words that fill a parameter in ``min_variants`` lines, or in half of the lines that have them."""
     filled = F.count("is_parameter")
-    values = (
+    return (
         tokens.groupBy("token", "line")
         .agg(F.max("is_parameter").alias("is_parameter"))
         .groupBy("token")
         .agg(((filled >= min_variants) | (2 * filled >= F.count("*"))).alias("is_value"))
         .where("is_value")
     )
-    masked = F.when(F.col("is_parameter") | F.col("is_value"), WILDCARD).otherwise(F.col("token"))
-    in_order = F.sort_array(F.collect_list(F.struct("place", masked.alias("token"))))["token"]
-    templates = (
-        tokens.join(values, "token", "left")
-        .groupBy("line")
-        .agg(F.regexp_replace(F.array_join(in_order, ""), _FURTHER_WILDCARD, "").alias("template"))
-    )
-    return tokenised.join(templates, "line", "left").select("text", F.coalesce("template", "text").alias("template"))
 
 
 def _identity(text: str) -> Column:

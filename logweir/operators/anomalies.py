@@ -68,14 +68,17 @@ def score_logs(
     time_col: str = "timestamp",
     metric_col: str = "responseTime",
     *,
-    tie_breakers: Sequence[str] = ("log_id",),
+    tie_breakers: Sequence[str] | None = None,
     keys: Sequence[str] = SLICE,
     rule: RollingRule = DEFAULT_RULE,
 ) -> DataFrame:
     """Add the rule's verdicts to every log. Both detectors share one shuffle and one sort.
 
-    ``tie_breakers`` order the logs of the same time; the last one should identify a row.
+    ``tie_breakers`` order the logs of the same time: by default ``log_id``, or the metric if there are no ids.
+    Only if the last one identifies a row can a flood of identical logs be shared among tasks.
     """
+    if tie_breakers is None:
+        tie_breakers = ["log_id" if "log_id" in logs.columns else metric_col]
     with_baseline = with_neighbours(
         logs,
         keys,

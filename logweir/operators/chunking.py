@@ -4,7 +4,8 @@ The cuts are keys from a sample of the rows. A key has all the sort columns, dow
 are even however much of the data one service, one hour, one stuck timestamp or one resent record holds.
 
 The sample is a subset of the rows. The stretch from the 20th sample before a cut up to the cut therefore
-holds at least 20 rows, which gives neighbouring chunks a sufficient overlap without ranking any row.
+holds at least 20 rows, which gives neighbouring chunks a sufficient overlap without ranking any row. The
+sample only decides where the work is divided: every row lands in a chunk, and no result depends on the cuts.
 """
 
 import math
@@ -125,8 +126,8 @@ def _cut_sample(uncut: Cuts, sample: DataFrame, spacing: int, before: int, after
     """Cut after every ``spacing`` distinct keys of the sample. At most three keys per cut leave the cluster."""
     spacing = max(spacing, before, after)
     # The limit bounds the sample and no more: should it ever bite, the last chunk is longer than the others.
-    in_order = sample.select("key").distinct().orderBy("key").limit(spacing * MAX_CHUNKS)
-    ranked = in_order.coalesce(1).withColumn("rank", F.monotonically_increasing_id())
+    bounded = sample.select("key").distinct().orderBy("key").limit(spacing * MAX_CHUNKS)
+    ranked = bounded.coalesce(1).sortWithinPartitions("key").withColumn("rank", F.monotonically_increasing_id())
     near_a_cut = ranked.where((F.col("rank") % spacing).isin(0, -before % spacing, after % spacing))
     keys = dict(near_a_cut.select("rank", F.to_json("key")).collect())
     ranks = range(spacing, max(keys, default=0) - after + 1, spacing)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweir.functions.clock import SECOND, elapsed
 from logweir.functions.fields import is_error, log_counts
 from logweir.operators.anomalies import is_anomaly
-from logweir.operators.joins import broadcast_if_small
+from logweir.operators.joins import as_lookup, broadcast_if_small
 from logweir.operators.ranking import top_per_group
 from logweir.session import materialize
 
@@ -80,7 +80,7 @@ def telling_traits(
         values = [F.col(trait).cast("string").alias(trait) for trait in traits]
         cells = rows.unpivot(groups, values, "trait", "value")
         counts = materialize(cells.groupBy(*groups, "trait", "value").count())
-        totals = counts.groupBy(*groups, "trait").agg(F.sum("count").alias("total"))
+        totals = as_lookup(counts.groupBy(*groups, "trait").agg(F.sum("count").alias("total")))
         return counts.join(totals, [*groups, "trait"]).withColumn("share", F.col("count") / F.col("total"))
 
     usual = shares(errors, ["service"]).select("service", "trait", "value", F.col("share").alias("usual_share"))

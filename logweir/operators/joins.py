@@ -35,7 +35,10 @@ def broadcast_if_small(rows: DataFrame, size: int | None = None) -> DataFrame:
 
 
 def as_lookup(rows: DataFrame) -> DataFrame:
-    """Compute a derived join side once, measuring it on the way, and mark it for broadcast if it is small."""
+    """Compute a derived join side once, measuring it on the way, and mark it for broadcast if it is small.
+
+    A large side gains too: adaptive execution cannot split a hot key in a join that ends an aggregation.
+    """
     stored, measured = materialize_measured(rows, size=size_in_bytes(rows))
     return broadcast_if_small(stored, measured["size"])
 

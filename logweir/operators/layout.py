@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.operators.salting import with_salt
+from logweir.session import settings
 
 
 def partition_profile(rows: DataFrame) -> DataFrame:
@@ -40,7 +41,9 @@ def cached(rows: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
     Spark ignores a new level for rows that it already holds, so those are released first. The lineage
     stays: what a lost executor held is computed again.
     """
-    rows.unpersist().persist(level)
+    # Without this setting, a small result of a shuffle is held in as many partitions as a large one.
+    with settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}):
+        rows.unpersist().persist(level)
     try:
         yield rows
     finally:

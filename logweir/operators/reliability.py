@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from logweir.functions.clock import HOUR, MINUTE, slot, slot_start
 from logweir.functions.fields import is_error, log_counts
+from logweir.operators.joins import as_lookup
 from logweir.operators.metrics import add_up, tally
 from logweir.operators.sessions import spans, with_session_start
+from logweir.session import materialize
 
 BURST_GAP = 5 * MINUTE
 
@@ -57,8 +59,8 @@ def hosts_against_peers(logs: DataFrame, min_logs: int = 10, sigmas: float = 3.0
     A host is ``failing`` if it has ``min_logs`` logs and its share exceeds its peers' by more than ``sigmas``
     binomial standard errors. The peers' figures are the service's less the host's, so no hosts are paired.
     """
-    hosts = tally(logs.dropna(subset=list(_HOST)), _HOST).fillna(0, ["sumResponseTime"])
-    services = add_up(hosts.drop("host"), ["service"]).select("service", F.struct("*").alias("whole"))
+    hosts = materialize(tally(logs.dropna(subset=list(_HOST)), _HOST).fillna(0, ["sumResponseTime"]))
+    services = as_lookup(add_up(hosts.drop("host"), ["service"])).select("service", F.struct("*").alias("whole"))
 
     def of_peers(name: str) -> Column:
         return F.col("whole")[name] - F.col(name)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from logweir.functions.clock import HOUR, shifted, slot
 from logweir.functions.moments import merged_moments, moments
-from logweir.operators.chunking import CHUNK
 from logweir.operators.joins import as_lookup, join_groups
 from logweir.operators.series import ChunkedSeries, split_series
 from logweir.schema import SLICE

@@ -11,7 +11,7 @@ from logweir.jobs.resumable_ingest import ResumableIngest
 from logweir.jobs.tuning import run_tuning
 from logweir.session import scratch_folder, settings, staging_folder
 from logweir.sources import filesystem
-from logweir.sources.json_lines import EVEN_PARSING, record_lines, write_line_files
+from logweir.sources.json_lines import EVEN_PARSING, LOG_FILES, record_lines, write_line_files
 from logweir.sources.tables import read_table
 
 
@@ -81,8 +81,8 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def resumable_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of what each file gave, after a recovery drill for the exactly-once ingest.
 
-    The files come in two waves. The run for the second stops between the store and the ledger, the worst
-    moment, and is started again.
+    A first run loads a backlog of files, and then all the others arrive. The run for those stops between the
+    store and the ledger, the worst moment, and is started again.
     """
     with _log_files(spark, data_dir) as waiting, staging_folder(spark, "landing") as landing:
         job = ResumableIngest(spark, landing, scratch_folder(spark, "ingest"))
@@ -91,11 +91,10 @@ def resumable_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
             for name in wave:
                 filesystem.move(spark, f"{waiting}/{name}", f"{landing}/{name}")
 
-        names = filesystem.matching_names(spark, f"{waiting}/[^_.]*")
-        half = (len(names) + 1) // 2
-        deliver(names[:half])
+        log_files = filesystem.matching_names(spark, f"{waiting}/{LOG_FILES}")
+        deliver(log_files[: len(log_files) * 3 // 4])
         job.run()
-        deliver(names[half:])
+        deliver(filesystem.matching_names(spark, f"{waiting}/[^_.]*"))
         job.load(job.next_run())
         job.run()
         return job.ledger()

@@ -19,8 +19,11 @@ from logweir.streaming.replay import replay
 def stream_ingest_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean store after all log lines have been parsed and cleaned as they came."""
     folder = scratch_folder(spark, "stream")
-    lines = record_lines(read_table(spark, data_dir, "log_lines")).drop("file_name")
-    replay(lines, F.col("line_id"), partial(ingest.ingest_clean, folder=folder))
+
+    def job(lines: DataFrame) -> StreamingQuery:
+        return ingest.ingest_clean(record_lines(lines).drop("file_name"), folder)
+
+    replay(read_table(spark, data_dir, "log_lines"), F.col("line_id"), job)
     return ingest.read_clean(spark, folder)
 
 

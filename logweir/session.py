@@ -60,13 +60,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and evaluate aggregates over all the rows in the same pass."""
     watched, observation = observed(rows, **measures)
     return materialize(watched), observation.get
 
 
-def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
+def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observation]:
     """The same rows, and an observation that holds the named aggregates once an action has run on them."""
     observation = Observation()
     return rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweir.schema import SLICE
 from logweir.session import settings
@@ -67,13 +68,14 @@ def read_partitioned(
     just its columns, in its order.
     """
     _require(spark, path)
-    with batched_listing(spark):
-        if schema is None:
-            stored = spark.read.option("recursiveFileLookup", "true").parquet(path).drop(*columns).schema
-            schema = StructType([*(StructField(name, StringType()) for name in columns), *stored])
-        elif isinstance(schema, str):
-            schema = StructType.fromDDL(schema)
-        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    with batched_listing(spark), settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": False}):
+        if schema is not None:
+            return spark.read.schema(schema).parquet(path).select(*schema.names)
+        stored = spark.read.parquet(path)
+    # A column with nothing but null folders comes without a type.
+    return stored.select(*(F.col(name).cast("string") for name in columns), *stored.drop(*columns).columns)
 
 
 def _even_tasks(rows: DataFrame) -> dict[str, int]:

@@ -4,7 +4,7 @@ Spark's stateful operators would take all of a busy slice or host through one ta
 state in a table instead, and put it through the batch operators together with each micro-batch.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,22 +36,11 @@ def flag_arrivals(
         if recent.has_batch(batch_id):
             return
         rows = recent.union(clean_logs(batch).select(*batch.columns, F.lit(True).alias("is_new")))
-        scored = with_neighbours(
-            rows,
-            SLICE,
-            ["received_at", "log_id"],
-            lambda series: {
-                **rule.baseline("responseTime", series),
-                "is_recent": F.lead("log_id", rule.preceding).over(series).isNull(),
-            },
-            before=rule.preceding,
-            after=rule.preceding,
-        ).select(*rows.columns, "is_recent", *rule.verdicts("responseTime"))
-        with cached(scored.where(flagged | F.col("is_recent")).drop("mean_rt", "std_rt", "prev_rt")) as kept:
+        with cached(_score_in_arrival_order(rows, rule).where(flagged | F.col("is_recent"))) as kept:
             verdicts = kept.where(flagged).select(*_REPORTED, "z_score", "delta", "is_anomaly", "is_spike")
             append_batch(verdicts, f"{folder}/flagged", batch_id)
             carried = kept.where("is_recent").select(*batch.columns, F.lit(False).alias("is_new"))
-            recent.commit_batch(carried.hint("rebalance"), batch_id)
+            recent.commit_batch(carried, batch_id)
 
     return start(logs.select(*_REPORTED, "received_at").writeStream.foreachBatch(process), folder, every)
 
@@ -92,6 +81,19 @@ def read_bursts(spark: SparkSession, folder: str, min_errors: int = 2) -> DataFr
     return BatchTable(spark, f"{folder}/bursts").read().where(F.col("errors") >= min_errors).drop("date")
 
 
+def _score_in_arrival_order(rows: DataFrame, rule: RollingRule) -> DataFrame:
+    """Add the rule's scores and flags, and ``is_recent`` for the logs that the next batch's baselines will need."""
+
+    def neighbours(series: WindowSpec) -> dict[str, Column]:
+        is_recent = F.isnull(F.lead("log_id", rule.preceding).over(series))
+        return {**rule.baseline("responseTime", series), "is_recent": is_recent}
+
+    order = ["received_at", "log_id"]
+    windowed = with_neighbours(rows, SLICE, order, neighbours, before=rule.preceding, after=rule.preceding)
+    scored = windowed.select(*rows.columns, "is_recent", *rule.verdicts("responseTime"))
+    return scored.drop("mean_rt", "std_rt", "prev_rt")
+
+
 def _days_spanned(margin: int) -> Column:
     """The slot numbers of the days that a burst touches when it is widened by ``margin`` at both ends."""
     return F.sequence(slot("started_at", DAY, -margin), slot("ended_at", DAY, margin))

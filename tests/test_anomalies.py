@@ -46,6 +46,11 @@ def test_logs_go_by_true_time_and_then_by_id(spark):
     assert column(score_logs(clean_frame(spark, logs)), "prev_rt") == [1.0, 3.0, None]
 
 
+def test_without_ids_logs_of_the_same_time_go_by_their_value(spark):
+    scored = score_logs(clean_frame(spark, [log(responseTime=value) for value in (3.0, 1.0, 2.0)]).drop("log_id"))
+    assert column(scored, "prev_rt", "responseTime") == [None, 1.0, 2.0]
+
+
 def test_the_columns_and_the_rule_are_parameters(spark):
     logs = [log(-second, statusCode=code, received_at=at(second)) for second, code in enumerate([1, 200, 200, 250])]
     rule = RollingRule(preceding=2, threshold=1.0, spike_rise=0.2)

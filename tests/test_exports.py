@@ -22,6 +22,13 @@ def test_folder_names_read_back_as_the_same_text(spark, tmp_path):
     assert_same_rows(read_partitioned(spark, str(tmp_path)), rows)
 
 
+def test_empty_and_missing_values_read_back_as_null_text(spark, tmp_path):
+    write_partitioned(slices(spark, ("", None), (None, "")), str(tmp_path))
+    stored = read_partitioned(spark, str(tmp_path)).select("service", "env")
+    assert stored.dtypes == [("service", "string"), ("env", "string")]
+    assert tuples(stored, "service", "env") == [(None, None)] * 2
+
+
 def test_a_new_export_leaves_no_stale_folder(spark, tmp_path):
     write_partitioned(slices(spark, ("old", "prod")), str(tmp_path))
     write_partitioned(slices(spark, ("new", "dev")), str(tmp_path))
@@ -59,7 +66,8 @@ def test_a_dashboard_opens_only_the_folders_of_its_picks(spark, tmp_path, monkey
     # The unpicked slice's file is corrupted on purpose, so that opening it would fail.
     for file in data_files(tmp_path / "metrics/service=shop/env=dev"):
         file.write_text("no longer Parquet")
-    picks = local_rows(spark, [(1, "shop", "prod"), (2, "cart", "dev"), (3, None, "")], TABLE_SCHEMAS["dashboard_picks"])
+    picked = [(1, "shop", "prod"), (2, "cart", "dev"), (3, None, "")]
+    picks = local_rows(spark, picked, TABLE_SCHEMAS["dashboard_picks"])
     expected = [(1, 1, 10.0), (2, 1, 10.0), (3, 0, None)]
     kpis = dashboard.slice_kpis(exported_metrics(spark, str(tmp_path)), picks)
     assert tuples(kpis, "pick_id", "totalLogs", "avgResponseTime") == expected

@@ -37,7 +37,8 @@ def test_crowded_bins_are_subdivided_down_to_the_exact_value(spark):
         "ties": [5.0] * 400 + [dice.gauss(0, 1e6) for _ in range(99)],
         None: [-2.0],
     }
-    rows = local_rows(spark, [(key, x) for key, values in groups.items() for x in [*values, None]], "k string, x double")
+    pairs = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    rows = local_rows(spark, pairs, "k string, x double")
     percents = (1, 50, 99, 100)
     found = order_statistics(rows, ["k"], F.col("x"), {f"p{p}": nearest_rank(p) for p in percents}, max_sorted=3)
     assert {row["k"]: [row[f"p{p}"] for p in percents] for row in records(found)} == {

@@ -1,5 +1,6 @@
 """The models against simple predictors on held-out logs, and on logs with a planted answer."""
 
+import os
 from datetime import timedelta
 
 import numpy as np
@@ -24,6 +25,12 @@ from tests.support.results import assert_same_rows, column, records, tuples
 TRAITS = ["error_share", "warn_share", "mean_log_rt"]
 
 
+@pytest.fixture(params=["sf0.001", "sf0.01"])
+def training_tables(request) -> str:
+    """A warehouse with only a few dozen logs per service, and one with several hundred."""
+    return f"{os.environ['TEST_DATA_DIR']}/{request.param}"
+
+
 def frame(rows) -> pd.DataFrame:
     return rows.toArrow().to_pandas()
 
@@ -40,10 +47,10 @@ def area_under_roc(scores: pd.Series, labels: pd.Series) -> float:
     return (scores.rank()[labels].sum() - positives * (positives + 1) / 2) / (positives * negatives)
 
 
-def test_error_risk_is_about_as_good_as_the_share_of_the_status_code(spark, sample_tables):
-    past = frame(inputs.raw(spark, sample_tables)).dropna(subset="level").fillna({"statusCode": -99})
+def test_error_risk_is_about_as_good_as_the_share_of_the_status_code(spark, training_tables):
+    past = frame(inputs.raw(spark, training_tables)).dropna(subset="level").fillna({"statusCode": -99})
     shares = (past["level"] == "ERROR").groupby(past["statusCode"]).mean()
-    new = with_predictions(spark, sample_tables, learning.error_risk_model(spark, sample_tables))
+    new = with_predictions(spark, training_tables, learning.error_risk_model(spark, training_tables))
     assert new["error_chance"].between(0, 1).all()
     assert new["is_error"].isna().equals(new["level"].isna())
     new = new.dropna(subset="level")
@@ -72,6 +79,14 @@ def test_a_stored_model_knows_a_slow_host_and_falls_back_for_unseen_values(spark
     assert predicted == pytest.approx([10, 1000, 100, 100], rel=0.15)
 
 
+def test_hosts_that_differ_no_more_than_noise_get_no_effect(spark, tmp_path):
+    errors = {"a": 4, "b": 5, "c": 6}
+    training = [log(host=host, level="ERROR" if n < errors[host] else "INFO") for host in errors for n in range(20)]
+    requests.train_error_risk(raw_frame(spark, training), str(tmp_path))
+    chances = column(requests.predict_error_risk(raw_frame(spark, training), str(tmp_path)), "error_chance")
+    assert min(chances) == max(chances) == pytest.approx(0.25, abs=0.01)
+
+
 def test_a_model_that_saw_no_error_still_gives_a_chance(spark, tmp_path):
     logs = raw_frame(spark, [log()] * 50)
     with pytest.raises(MissingOutputError):

@@ -1,6 +1,5 @@
 """The shared area, scoped settings and measured broadcasts."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest

@@ -1,6 +1,5 @@
 """Streaming jobs at the edges of batches, with late rows, and across stops."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from logweir.schema import COLLECTED_SCHEMA

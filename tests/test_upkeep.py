@@ -30,6 +30,11 @@ def test_copies_agree_in_all_fields_and_the_first_to_arrive_stays(spark):
     assert tuples(deduplicate(raw_frame(spark, logs)), "log_id", "copies") == [(2, 3), (4, 1), (5, 1), (6, 1)]
 
 
+def test_a_microsecond_of_arrival_outweighs_any_difference_in_id(spark):
+    logs = [log(log_id=-(2**63), received_at=at(0.000001)), log(log_id=2**63 - 1), log(log_id=2**63 - 2)]
+    assert tuples(deduplicate(raw_frame(spark, logs)), "log_id", "received_at") == [(2**63 - 2, at(0))]
+
+
 def test_an_upsert_survives_a_stop_and_can_be_repeated(spark, table):
     log_store.load(table(), raw_frame(spark, [log(), log(), log(DAY_SECONDS)]))
     untouched = table().folder_of("2024-02-28")
