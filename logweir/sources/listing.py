@@ -9,5 +9,9 @@ from logweir.session import settings
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
     """A scope in which a reader lists its folders with a task per core, and not with a task per folder."""
-    cores = spark.sparkContext.defaultParallelism
-    return settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+    listing = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        # Spark would otherwise look for a stream's commit log below a glob, and print a stack trace on finding none.
+        "spark.sql.streaming.fileStreamSink.ignoreMetadata": True,
+    }
+    return settings(spark, listing)
