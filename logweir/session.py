@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 
 from logweir.sources.filesystem import OwnFolder
 
+# Session setting for Parquet writes. Spark's default for instants is a legacy type without statistics, so a
+# filter on time could skip nothing.
+STANDARD_INSTANTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -48,7 +52,8 @@ def staging_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute ``rows`` now, and serve them from Parquet files in the shared area inside the ``with`` block."""
     with staging_folder(rows.sparkSession, "staged") as folder:
-        rows.write.mode("append").parquet(folder)
+        with settings(rows.sparkSession, STANDARD_INSTANTS):
+            rows.write.mode("append").parquet(folder)
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.schema import SLICE
-from logweir.session import settings
+from logweir.session import STANDARD_INSTANTS, settings
 from logweir.sources import filesystem
 from logweir.sources.listing import batched_listing
 
@@ -28,7 +28,8 @@ class MissingOutputError(FileNotFoundError):
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the folder's content with ``rows``, and return them as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    with settings(rows.sparkSession, STANDARD_INSTANTS):
+        rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -48,7 +49,7 @@ def write_folders(
     """
     arranged = rows.hint("rebalance", columns[0]) if rebalance else rows
     writer = arranged.write.mode("overwrite").partitionBy(*columns)
-    with settings(rows.sparkSession, _even_tasks(rows) if rebalance else UNSORTED_WRITES):
+    with settings(rows.sparkSession, STANDARD_INSTANTS | (_even_tasks(rows) if rebalance else UNSORTED_WRITES)):
         writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
 
 
@@ -56,7 +57,7 @@ def write_partitioned(rows: DataFrame, path: str, columns: Sequence[str] = SLICE
     """Replace an export. One without rows gets an empty file, so that any reader can find its schema."""
     write_folders(rows, path, columns)
     if not filesystem.has_match(rows.sparkSession, f"{path}/{columns[0]}=*"):
-        rows.limit(0).write.mode("append").parquet(path)
+        write_parquet(rows.limit(0), path)
 
 
 def read_partitioned(

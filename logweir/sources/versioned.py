@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.sources import filesystem
-from logweir.sources.parquet import MissingOutputError, write_folders
+from logweir.sources.parquet import MissingOutputError, write_folders, write_parquet
 
 _UNDATED = ""
 
@@ -120,7 +120,7 @@ class VersionedTable:
         version = filesystem.OwnFolder(self.spark, self.path, f"v{self._manifest['version'] + 1}")
         self._written.append(version)
         if "date" not in rows.columns:
-            rows.write.mode("append").parquet(version.path)
+            write_parquet(rows, version.path)
             return {_UNDATED: version.name}
         # The files keep their own copy of the date, so that folders of any depth can be read together.
         levels = {"day": F.col("date"), **subfolders}

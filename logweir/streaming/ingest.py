@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.functions.clock import HOUR, shifted
 from logweir.operators.cleaning import clean_logs
 from logweir.schema import COLLECTED_SCHEMA, LOG_FIELDS
-from logweir.session import settings
+from logweir.session import STANDARD_INSTANTS, settings
 from logweir.sources.json_lines import parse_lines
 from logweir.sources.parquet import read_parquet
 from logweir.streaming.sinks import BatchTable, append_batch, read_appended, start
@@ -19,7 +19,8 @@ _MERGE_COPIES_LOCALLY = {"spark.sql.streaming.sessionWindow.merge.sessions.in.lo
 def ingest_clean(lines: DataFrame, folder: str, *, every: str | None = None) -> StreamingQuery:
     """Parse and clean ``line_text``, and append the records to the store. Other columns of a line are kept."""
     records = clean_logs(parse_lines(lines).drop("line_text", "is_object"))
-    return start(records.writeStream.format("parquet").option("path", f"{folder}/clean"), folder, every)
+    with settings(lines.sparkSession, STANDARD_INSTANTS):
+        return start(records.writeStream.format("parquet").option("path", f"{folder}/clean"), folder, every)
 
 
 def read_clean(spark: SparkSession, folder: str) -> DataFrame:

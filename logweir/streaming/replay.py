@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logweir.session import settings, staging_folder
+from logweir.session import STANDARD_INSTANTS, settings, staging_folder
 from logweir.sources import filesystem
 from logweir.sources.parquet import UNSORTED_WRITES
 
@@ -36,7 +36,7 @@ def _write_stretches(rows: DataFrame, arrival: Column, batches: int, folder: str
         return [0]
     stretch = F.floor((arrival.cast("double") - first) / float(last - first + 1) * batches)
     writer = rows.withColumn("stretch", stretch).write.option("parquet.block.size", _ROW_GROUP_BYTES)
-    with settings(rows.sparkSession, UNSORTED_WRITES):
+    with settings(rows.sparkSession, STANDARD_INSTANTS | UNSORTED_WRITES):
         writer.mode("append").partitionBy("stretch").parquet(folder)
     names = filesystem.matching_names(rows.sparkSession, f"{folder}/stretch=*")
     return sorted(int(name.removeprefix("stretch=")) for name in names)

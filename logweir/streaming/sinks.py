@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logweir.sources.parquet import read_parquet
+from logweir.sources.parquet import read_parquet, write_parquet
 from logweir.sources.versioned import VersionedTable
 
 _STREAM = "stream"
@@ -32,7 +32,7 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a batch's rows to a table in a folder of their own, which a repeat of the batch overwrites."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    write_parquet(rows, f"{path}/batch={batch_id}")
 
 
 def read_appended(spark: SparkSession, path: str) -> DataFrame:

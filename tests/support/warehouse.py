@@ -39,6 +39,8 @@ _DIRT = {
         "soon",
         "2024-02-30T10:00:00",
         "2024-02-28",
+        "0001-01-02T00:00:00Z",
+        "9999-12-30T23:59:59.999999",
         "1969-12-31T23:59:59.5",
         "1970-01-01 00:00:00",
         "2025-02-28T10:00:00Z",

@@ -1,5 +1,6 @@
 """Partitioned exports and the dashboard that reads them."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from logweir.jobs.export import export_results, exported_anomalies, exported_metrics
@@ -8,7 +9,7 @@ from logweir.operators.metrics import service_metrics
 from logweir.session import local_rows
 from logweir.sources.parquet import MissingOutputError, read_partitioned, write_parquet, write_partitioned
 from logweir.sources.tables import TABLE_SCHEMAS
-from tests.support.logs import log, raw_frame
+from tests.support.logs import at, log, raw_frame
 from tests.support.results import assert_same_rows, data_files, tuples
 
 
@@ -41,6 +42,13 @@ def test_an_export_without_rows_is_readable_by_anyone(spark, tmp_path):
     assert_same_rows(read_partitioned(spark, str(tmp_path)), slices(spark))
 
 
+def test_stored_instants_have_statistics_to_skip_by(spark, tmp_path):
+    write_partitioned(raw_frame(spark, [log(5), log(9)]).select("received_at", "service", "env"), str(tmp_path))
+    (file,) = data_files(tmp_path)
+    statistics = pq.read_metadata(file).row_group(0).column(0).statistics
+    assert (statistics.min, statistics.max) == (at(5), at(9))
+
+
 def test_a_dominant_service_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(300_000, numPartitions=8).selectExpr("'hot' AS service", "'prod' AS env", "md5(string(id)) AS m")
     write_partitioned(rows, str(tmp_path))
