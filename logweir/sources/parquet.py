@@ -8,13 +8,16 @@ from pyspark.sql.types import StructType
 
 from logweir.schema import SLICE
 from logweir.session import STANDARD_INSTANTS, settings
-from logweir.sources import filesystem
+from logweir.sources import filesystem, folder_names
 from logweir.sources.listing import batched_listing
 
 # Session setting under which a task that meets only a few folders keeps a file open for each, and so does
 # not have to sort its rows by folder.
 UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": 10}
 
+# Other readers skip a folder whose name starts with an underscore.
+_MEANINGS = "_folder_names/meanings"
+
 _MIN_TASK_BYTES = 2**20
 _MAX_TASK_BYTES = 128 * 2**20
 
@@ -55,28 +58,36 @@ def write_folders(
 
 def write_partitioned(rows: DataFrame, path: str, columns: Sequence[str] = SLICE) -> None:
     """Replace an export. One without rows gets an empty file, so that any reader can find its schema."""
-    write_folders(rows, path, columns)
-    if not filesystem.has_match(rows.sparkSession, f"{path}/{columns[0]}=*"):
+    spark = rows.sparkSession
+    write_folders(folder_names.with_stand_ins(rows, columns), path, columns)
+    stand_ins = (f"{path}/{'*/' * depth}*={folder_names.STAND_IN_PREFIX}*" for depth in range(len(columns)))
+    if not filesystem.has_match(spark, f"{path}/{columns[0]}=*"):
         write_parquet(rows.limit(0), path)
+    elif any(filesystem.has_match(spark, pattern) for pattern in stand_ins):
+        write_parquet(folder_names.meanings(rows, columns), f"{path}/{_MEANINGS}")
 
 
 def read_partitioned(
     spark: SparkSession, path: str, columns: Sequence[str] = SLICE, schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read an export, with its folder names as text: ``env=042`` is not the number 42.
+    """Read an export, with its folder names as the text that was written: ``env=042`` is not the number 42.
 
-    Empty and null values share a folder, so both read back as null. With a ``schema``, the result has
-    just its columns, in its order.
+    Empty and null values share a folder, so both read back as null. With a ``schema``, which must include
+    ``columns``, the result has just its columns, in its order.
     """
     _require(spark, path)
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     with batched_listing(spark), settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": False}):
-        if schema is not None:
-            return spark.read.schema(schema).parquet(path).select(*schema.names)
-        stored = spark.read.parquet(path)
-    # A column with nothing but null folders comes without a type.
-    return stored.select(*(F.col(name).cast("string") for name in columns), *stored.drop(*columns).columns)
+        if schema is None:
+            stored = spark.read.parquet(path)
+            # A column with nothing but null folders comes without a type.
+            stored = stored.select(*(F.col(name).cast("string") for name in columns), *stored.drop(*columns).columns)
+        else:
+            stored = spark.read.schema(schema).parquet(path).select(*schema.names)
+    if filesystem.exists(spark, f"{path}/{_MEANINGS}"):
+        return folder_names.without_stand_ins(stored, columns, read_parquet(spark, f"{path}/{_MEANINGS}"))
+    return stored
 
 
 def _even_tasks(rows: DataFrame) -> dict[str, int]:

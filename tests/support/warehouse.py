@@ -46,7 +46,7 @@ _DIRT = {
         "2025-02-28T10:00:00Z",
         "2024-02-28T23:30:00.123456789-05:30",
     ],
-    "service": [None, "", " ", "SHOP", "shop ", "042", "a%2Fb", "[x]*"],
+    "service": [None, "", " ", "SHOP", "shop ", "042", "a%2Fb", "[x]*", "倉庫", "long-" * 200],
     "level": [None, "", "error", "ERROR ", "FATAL"],
     "message": [None, "", "\n", 'said "größe" 倉庫 📦 ٣\ttwice\\', "long " * 4000 + "timed out", "tımed out"],
     "responseTime": [None, 0.0, -3.5, 10.0, 500.0, 2000.0, 3_600_000.0],

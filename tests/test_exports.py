@@ -7,6 +7,7 @@ from logweir.jobs.export import export_results, exported_anomalies, exported_met
 from logweir.operators import dashboard
 from logweir.operators.metrics import service_metrics
 from logweir.session import local_rows
+from logweir.sources import folder_names
 from logweir.sources.parquet import MissingOutputError, read_partitioned, write_parquet, write_partitioned
 from logweir.sources.tables import TABLE_SCHEMAS
 from tests.support.logs import at, log, raw_frame
@@ -23,6 +24,18 @@ def test_folder_names_read_back_as_the_same_text(spark, tmp_path):
     assert_same_rows(read_partitioned(spark, str(tmp_path)), rows)
 
 
+@pytest.mark.parametrize("inlined_bytes", [folder_names.MAX_INLINED_BYTES, 0], ids=["inlined", "joined"])
+def test_text_that_cannot_name_a_folder_survives_too(spark, tmp_path, monkeypatch, inlined_bytes):
+    monkeypatch.setattr(folder_names, "MAX_INLINED_BYTES", inlined_bytes)
+    unfit = ["x" * 5000, "/" * 100, "nul\0", "größe", "__HIVE_DEFAULT_PARTITION__", folder_names.STAND_IN_PREFIX]
+    rows = slices(spark, ("shop", "prod"), *((text, "prod") for text in unfit), ("shop", unfit[0]))
+    write_partitioned(rows, str(tmp_path))
+    assert_same_rows(read_partitioned(spark, str(tmp_path)), rows)
+    assert_same_rows(read_partitioned(spark, str(tmp_path), schema=rows.schema), rows)
+    assert spark.read.parquet(str(tmp_path)).count() == 7
+    assert (tmp_path / "service=shop/env=prod").is_dir()
+
+
 def test_empty_and_missing_values_read_back_as_null_text(spark, tmp_path):
     write_partitioned(slices(spark, ("", None), (None, "")), str(tmp_path))
     stored = read_partitioned(spark, str(tmp_path)).select("service", "env")
@@ -69,12 +82,12 @@ def test_nothing_is_exported_unless_all_results_are_stored(spark, tmp_path):
 
 
 def test_a_dashboard_opens_only_the_folders_of_its_picks(spark, tmp_path, monkeypatch):
-    metrics = slices(spark, ("shop", "prod"), ("cart", "dev"), ("shop", "dev"))
+    metrics = slices(spark, ("shop", "prod"), ("café", "dev"), ("shop", "dev"))
     write_partitioned(metrics, f"{tmp_path}/metrics")
     # The unpicked slice's file is corrupted on purpose, so that opening it would fail.
     for file in data_files(tmp_path / "metrics/service=shop/env=dev"):
         file.write_text("no longer Parquet")
-    picked = [(1, "shop", "prod"), (2, "cart", "dev"), (3, None, "")]
+    picked = [(1, "shop", "prod"), (2, "café", "dev"), (3, None, "")]
     picks = local_rows(spark, picked, TABLE_SCHEMAS["dashboard_picks"])
     expected = [(1, 1, 10.0), (2, 1, 10.0), (3, 0, None)]
     kpis = dashboard.slice_kpis(exported_metrics(spark, str(tmp_path)), picks)
