@@ -32,7 +32,7 @@ def test_text_that_cannot_name_a_folder_survives_too(spark, tmp_path, monkeypatc
     write_partitioned(rows, str(tmp_path))
     assert_same_rows(read_partitioned(spark, str(tmp_path)), rows)
     assert_same_rows(read_partitioned(spark, str(tmp_path), schema=rows.schema), rows)
-    assert spark.read.parquet(str(tmp_path)).count() == 7
+    assert spark.read.parquet(str(tmp_path)).count() == rows.count()
     assert (tmp_path / "service=shop/env=prod").is_dir()
 
 
