@@ -1,15 +1,16 @@
 """The ids that the tokenizers library gives to texts, computed faster for byte-level BPE vocabularies."""
 
 import json
-from collections.abc import Callable
-from functools import partial
+from functools import cached_property
+from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
-from logweir.llm.kernels.texts import Texts
-from logweir.llm.kernels.word_cache import WordCache
+from logweir.llm.kernels.texts import Texts, list_array
+from logweir.llm.kernels.word_cache import ID_LISTS, WordCache
 
 # How the ByteLevel pre-tokenizer splits a text, and the bytes that it writes as themselves.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -18,6 +19,12 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The bytes with which no white space character begins in UTF-8.
 _BEGINS_WORD = np.array([value > 0x20 and value not in (0xC2, 0xE1, 0xE2, 0xE3) for value in range(256)])
 
+# Ends each word in a call to tiktoken. No word holds this text, since it would have been cut at the space.
+_WORD_END = "\x01 a\x02"
+
+# tiktoken's pattern matching gives up on very long runs, so longer words go to the tokenizers library.
+_MAX_WORD_BYTES = 1000
+
 
 class TextEncoder:
     """Encodes like ``Tokenizer.encode(text, add_special_tokens=False)``, without truncating or padding.
@@ -29,16 +36,37 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str):
         spec = json.loads(tokenizer_json)
-        self._by_words = _is_plain_byte_level(spec)
-        encode = _merging_by_rank(spec) if self._by_words else _through_tokenizers(tokenizer_json)
-        self._cache = WordCache(lambda words: [encode(word.decode(errors="replace")) for word in words])
+        self._json = tokenizer_json
+        self._ranks = _as_ranks(spec) if _is_plain_byte_level(spec) else None
+        self._cache = WordCache(self._encode_words)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each begin."""
         values = np.frombuffer(texts.data, np.uint8)
-        spaces = np.flatnonzero((values[:-1] == ord(" ")) & self._by_words)
+        spaces = np.flatnonzero((values[:-1] == ord(" ")) & (self._ranks is not None))
         return self._cache.encode(texts, spaces[_BEGINS_WORD[values[spaces + 1]]])
 
+    def _encode_words(self, words: list[bytes]) -> pa.ListArray:
+        runs = groupby(words, key=lambda word: self._ranks is not None and len(word) <= _MAX_WORD_BYTES)
+        return pa.concat_arrays([(self._by_rank if fits else self._by_library)(list(run)) for fits, run in runs])
+
+    def _by_rank(self, words: list[bytes]) -> pa.ListArray:
+        joined = _WORD_END.encode().join([*words, b""]).decode(errors="replace")
+        ids = self._ranks.encode_to_numpy(joined, allowed_special="all").view(np.int32)
+        ends = np.flatnonzero(ids == ids[-1])
+        return list_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _by_library(self, words: list[bytes]) -> pa.ListArray:
+        texts = (word.decode(errors="replace") for word in words)
+        return pa.array([self._library.encode(text, add_special_tokens=False).ids for text in texts], ID_LISTS)
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._json)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
 
 def _is_plain_byte_level(spec: dict) -> bool:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
@@ -53,22 +81,13 @@ def _is_plain_byte_level(spec: dict) -> bool:
     return not any(options) and all_merged and merged == sorted(merged)
 
 
-def _merging_by_rank(spec: dict) -> Callable[[str], list[int]]:
+def _as_ranks(spec: dict) -> tiktoken.Encoding:
     others = [value for value in range(256) if value not in _PRINTABLE_BYTES]
     to_bytes = dict(enumerate(others, start=256))
     ranks = {token.translate(to_bytes).encode("latin-1"): rank for token, rank in _ordinary_tokens(spec).items()}
     added = {token["content"]: token["id"] for token in spec["added_tokens"]}
-    encoding = tiktoken.Encoding("vocabulary", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
-    with_added = partial(encoding.encode, allowed_special="all")
-    beginnings = frozenset(content[0] for content in added)
-    return lambda word: encoding.encode_ordinary(word) if beginnings.isdisjoint(word) else with_added(word)
-
-
-def _through_tokenizers(tokenizer_json: str) -> Callable[[str], list[int]]:
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    added[_WORD_END] = max(*ranks.values(), *added.values()) + 1
+    return tiktoken.Encoding("vocabulary", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 def _ordinary_tokens(spec: dict) -> dict[str, int]:

@@ -66,13 +66,17 @@ class Normaliser:
     mark_spaces: bool
 
     def normalise(self, text: bytes) -> Aligned:
-        data, origins = self._rewrite(text)
+        """The text as the model's segmenter is to see it."""
+        rules, begin = self._rules(text), 0
+        while self.collapse_spaces and (rule := rules.get(begin, (1, text[begin : begin + 1])))[1] == b" ":
+            begin += rule[0]
+        if begin == len(text):
+            return Aligned(b"", np.zeros(1, np.int32))
+        data, origins = _rewrite(text, rules)
         if self.collapse_spaces:
             data, origins = _collapse_spaces(data, origins)
-        if not data:
-            return Aligned(data, origins)
         if self.add_space and not self.space_is_suffix:
-            data, origins = b" " + data, np.concatenate((origins[:1], origins))
+            data, origins = b" " + data, np.concatenate((np.int32([begin]), origins))
         space = SPACE_MARK if self.mark_spaces else b" "
         widths = np.where(np.frombuffer(data + b"\0", np.uint8) == _SPACE, len(space), 1)
         data, origins = data.replace(b" ", space), np.repeat(origins, widths)
@@ -84,18 +88,6 @@ class Normaliser:
             data, origins = data + space, np.append(origins, [origins[-1]] * len(space))
         return Aligned(data, origins)
 
-    def _rewrite(self, text: bytes) -> Aligned:
-        # Every byte of a character that stays is traced to the character's first byte.
-        continues = (np.frombuffer(text + b"\0", np.uint8) & 0xC0) == 0x80
-        unchanged = np.maximum.accumulate(np.arange(len(text) + 1, dtype=np.int32) * ~continues)
-        parts, origins, done = [], [], 0
-        for place, (length, replacement) in sorted(self._rules(text).items()):
-            if place >= done:
-                parts += text[done:place], replacement
-                origins += unchanged[done:place], np.full(len(replacement), place, np.int32)
-                done = place + length
-        return Aligned(b"".join([*parts, text[done:]]), np.concatenate([*origins, unchanged[done:]]))
-
     def _rules(self, text: bytes) -> dict[int, tuple[int, bytes]]:
         """What may be done at each place. A symbol that the model protects beats a rule, and a longer one a shorter."""
         rules = dict.fromkeys(_invalid_bytes(text), (1, _REPLACEMENT)) | self.characters.longest_rules(text)
@@ -106,6 +98,19 @@ class Normaliser:
         return rules
 
 
+def _rewrite(text: bytes, rules: dict[int, tuple[int, bytes]]) -> Aligned:
+    """Apply the rules from left to right. Every byte of a character that stays is traced to its first byte."""
+    continues = (np.frombuffer(text + b"\0", np.uint8) & 0xC0) == 0x80
+    unchanged = np.maximum.accumulate(np.arange(len(text) + 1, dtype=np.int32) * ~continues)
+    parts, origins, done = [], [], 0
+    for place, (length, replacement) in sorted(rules.items()):
+        if place >= done:
+            parts += text[done:place], replacement
+            origins += unchanged[done:place], np.full(len(replacement), place, np.int32)
+            done = place + length
+    return Aligned(b"".join([*parts, text[done:]]), np.concatenate([*origins, unchanged[done:]]))
+
+
 def _collapse_spaces(data: bytes, origins: np.ndarray) -> Aligned:
     """Drop the spaces with which a rewritten unit begins, if it comes first or follows a space."""
     is_space = np.frombuffer(data + b"\0", np.uint8) == _SPACE

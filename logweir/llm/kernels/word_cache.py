@@ -1,43 +1,39 @@
 """Tokenising each distinct word once. Most words of a text are frequent, and merging byte pairs is the slow part."""
 
-from array import array
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
-from logweir.llm.kernels.texts import Texts, offsets_of, ranges
+from logweir.llm.kernels.texts import Texts
 
-_CACHE_BYTES = 64 * 2**20
+ID_LISTS = pa.list_(pa.int32())
 
-# What a dictionary entry and its two byte strings take beyond their content.
-_ENTRY_BYTES = 120
+# The bytes of the words that are remembered. They are hashed anew with each batch, so a batch should be as large.
+CACHE_BYTES = 4 * 2**20
 
 
 class WordCache:
-    """The token ids of recently seen words, in a bounded amount of memory."""
+    """The token ids of the words seen so far. When they are too many, the later and so rarer half is forgotten."""
 
-    def __init__(self, encode_words: Callable[[list[bytes]], Iterable[Sequence[int]]]):
+    def __init__(self, encode_words: Callable[[list[bytes]], pa.ListArray]):
         self._encode_words = encode_words
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], ID_LISTS)
 
     def encode(self, texts: Texts, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each begin. No token may reach across one of the ``cuts``."""
         is_edge = np.zeros(len(texts.data) + 1, bool)
         is_edge[cuts] = is_edge[texts.offsets] = True
         edges = np.flatnonzero(is_edge)
-        words = Texts(texts.data, edges).to_arrow().dictionary_encode()
-        coded = Texts.of(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()))
-        ids, numbers = np.frombuffer(coded.data, np.int32), words.indices.to_numpy()
-        starts = coded.offsets // ids.itemsize
-        lengths = np.diff(starts)[numbers]
-        return ids[ranges(starts[numbers], lengths)], offsets_of(lengths)[np.searchsorted(edges, texts.offsets)]
-
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._bytes > _CACHE_BYTES:
-            self._known, self._bytes = {}, 0
-        missing = [word for word in words if word not in self._known]
-        encoded = [array("i", ids).tobytes() for ids in self._encode_words(missing)]
-        self._known.update(zip(missing, encoded, strict=True))
-        self._bytes += _ENTRY_BYTES * len(missing) + sum(map(len, missing)) + sum(map(len, encoded))
-        return [self._known[word] for word in words]
+        ids = self._look_up(Texts(texts.data, edges).to_arrow())
+        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(edges, texts.offsets)]
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        known, ids = len(self._words), self._ids
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        if new := coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist():
+            ids = pa.concat_arrays([ids, self._encode_words(new)])
+        sizes = Texts.from_arrow(coded.dictionary).offsets
+        kept = len(ids) if sizes[-1] <= CACHE_BYTES else int(np.searchsorted(sizes, CACHE_BYTES // 2)) - 1
+        self._words, self._ids = coded.dictionary[:kept], ids[:kept]
+        return ids.take(coded.indices[known:])

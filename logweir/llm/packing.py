@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logweir.llm.batches import map_texts
 from logweir.llm.kernels.byte_pairs import TextEncoder
 from logweir.llm.kernels.texts import Texts, offsets_of, owners, ranges
+from logweir.llm.kernels.word_cache import CACHE_BYTES
 from logweir.operators.joins import as_lookup
 from logweir.session import scratch_folder
 from logweir.sources import filesystem
@@ -44,7 +45,8 @@ def pack_sequences(
         raise ValueError("max_length must be a power of two, and batch_tokens a multiple of it.")
     spark = documents.sparkSession
     cutter = _Cutter(filesystem.read_text(spark, tokenizer_path), max_length, end_id)
-    cut, path = map_texts(documents, cutter.cut, _PIECES), f"{scratch_folder(spark, 'packing')}/pieces"
+    cut = map_texts(documents, cutter.cut, _PIECES, batch_bytes=CACHE_BYTES)
+    path = f"{scratch_folder(spark, 'packing')}/pieces"
     cut.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
     pieces = spark.read.schema(cut.schema).parquet(path)
 
