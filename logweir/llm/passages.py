@@ -36,8 +36,8 @@ def verbatim_repeats(texts: DataFrame, width: int, work: Workspace) -> DataFrame
     suspects = work.store(stretches.join(work.store(anchors.where("shared").drop("shared")), "anchor"))
     suspects = work.store(_with_is_copy(suspects, work))
 
-    edges = excerpts(texts, suspects.where("mixed and not is_copy").select(*PLACE, "anchor"))
-    spelled = map_texts(work.store(edges), partial(_windows, width=width), _HASHED_SPANS, KEY, needs=["anchor", "start"])
+    edges = work.store(excerpts(texts, suspects.where("mixed and not is_copy").select(*PLACE, "anchor")))
+    spelled = map_texts(edges, partial(_windows, width=width), _HASHED_SPANS, KEY, needs=["anchor", "start"])
     spelled = _with_is_copy(work.store(spelled), work)
     return suspects.where("is_copy").select(*PLACE).union(spelled.where("is_copy").select(*PLACE))
 

@@ -115,9 +115,9 @@ def assign_shards(documents: DataFrame, max_bytes: int = MAX_SHARD_BYTES) -> Dat
 
 
 def write_shards(documents: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYTES) -> DataFrame:
-    """Write each of the :func:`assign_shards` as one Parquet file in a folder ``shard=NAME``, and return them as stored.
+    """Write each shard as one Parquet file in a folder ``shard=NAME``, and return the documents as stored.
 
-    ``path`` must not exist.
+    ``path`` must not exist. :func:`assign_shards` says what becomes of unusual rows.
     """
     assigned = assign_shards(documents, max_bytes)
     with settings(documents.sparkSession, STANDARD_INSTANTS):

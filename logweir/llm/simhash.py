@@ -9,7 +9,6 @@ cell, then stands for all the variants that this fingerprint sends there, and th
 Every flipped bit changes the cell, so a crowd of near copies is spread over many cells.
 """
 
-from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations, repeat
 from math import ceil, log2
@@ -77,7 +76,7 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 4, max_dista
 
 
 def ball_links(nodes: DataFrame, count: int, max_distance: int) -> DataFrame:
-    """Links of at most ``max_distance`` bits that connect the same fingerprints as all such links would.
+    """Few pairs, which connect just the fingerprints that all links of at most ``max_distance`` bits would connect.
 
     ``nodes`` holds ``count`` distinct fingerprints in its column ``node``.
     """
@@ -104,7 +103,7 @@ def ball_links(nodes: DataFrame, count: int, max_distance: int) -> DataFrame:
 
 
 def _meetings(senders: np.ndarray, variants: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """A spanning forest of the verified links between fingerprints that sent the same variant.
+    """Link fingerprints that sent the same variant, verify the links, and reduce them to a pair for each fingerprint.
 
     Those that meet on a variant are paired with the one nearest to it, not with each other. Of two fingerprints
     within the distance, both are also within it of the one nearest to the variant halfway between them.
