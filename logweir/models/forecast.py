@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from logweir.functions.clock import DAY, HOUR, slot, slot_start
 
 _NEIGHBOURING_HOURS = (0, 1, 2, 3)
+_FOLDS = 8
+
+# A day that lies this many days back counts half as much as the latest, one twice as far back a third, and so on.
+_HALF_WEIGHT_DAYS = 14
 
 # Daily totals below this say little about how a service's weekends differ from its working days.
 _PRIOR_DAILY_LOGS = 24
@@ -23,19 +27,18 @@ class History:
     last_day: int
 
     @classmethod
-    def of(cls, collected: DataFrame, max_days: int = 28) -> "History":
-        """The latest days on which the collector was receiving. Timestamps are no guide: clocks go wrong."""
+    def of(cls, collected: DataFrame) -> "History":
+        """All the days on which the collector was receiving. Timestamps are no guide: clocks go wrong."""
         day = slot("received_at", DAY)
-        first, last = collected.agg(F.min(day), F.max(day)).fillna(0).first()
-        return cls(max(first, last - max_days + 1), last)
+        return cls(*collected.agg(F.min(day), F.max(day)).fillna(0).first())
 
 
 def forecast_traffic(clean: DataFrame, history: History) -> DataFrame:
     """``forecast_logs`` for every service and every hour of the day after ``history``.
 
-    A forecast is the median of the past counts at about that hour, scaled between weekends and working
-    days. The median ignores bursts and outages. How many neighbouring hours it takes in is chosen for each
-    service by holding out one day at a time: many for sparse or smooth traffic, none for a nightly job.
+    A forecast is the median of all past counts at about that hour, weighted by age and scaled between weekends
+    and working days. The median ignores bursts and outages. How many neighbouring hours it takes in is chosen for
+    each service by cross-validation over the days: many for sparse or smooth traffic, none for a nightly job.
     """
     days = np.arange(history.first_day, history.last_day + 1)
     hours = np.arange(days[0] * 24, (days[-1] + 1) * 24)
@@ -73,15 +76,27 @@ def _next_day(past: np.ndarray, days: np.ndarray) -> np.ndarray:
         totals = past.sum(axis=1) + _PRIOR_DAILY_LOGS
         past = past * np.where(alike, 1.0, np.median(totals[alike]) / np.median(totals[~alike]))[:, None]
 
+    weights = 1 / (1 + (days[-1] - days) / _HALF_WEIGHT_DAYS)
+    folds = [days % _FOLDS == fold for fold in np.unique(days % _FOLDS)]
+
     def held_out_error(reach: int) -> float:
-        return sum(np.abs(_typical_day(np.delete(past, day, 0), reach) - past[day]).sum() for day in range(len(past)))
+        misses = ((out, np.abs(_typical_day(past[~out], weights[~out], reach) - past[out])) for out in folds)
+        return sum(weights[out] @ miss.sum(axis=1) for out, miss in misses)
+
+    return _typical_day(past, weights, min(_NEIGHBOURING_HOURS, key=held_out_error) if len(past) > 1 else 0)
+
 
-    return _typical_day(past, min(_NEIGHBOURING_HOURS, key=held_out_error) if len(past) > 1 else 0)
+def _typical_day(past: np.ndarray, weights: np.ndarray, reach: int) -> np.ndarray:
+    """For each hour, the weighted median of all days' counts up to ``reach`` hours before or after it."""
+    counts = np.vstack([np.roll(past, shift, axis=1) for shift in range(-reach, reach + 1)])
+    weights = np.tile(weights, 2 * reach + 1)
+    return np.array([_weighted_median(hour, weights) for hour in counts.T])
 
 
-def _typical_day(past: np.ndarray, reach: int) -> np.ndarray:
-    """For each hour, the median of all days' counts up to ``reach`` hours before or after it."""
-    return np.median(np.vstack([np.roll(past, shift, axis=1) for shift in range(-reach, reach + 1)]), axis=0)
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values, kind="stable")
+    middles = np.cumsum(weights[order]) - weights[order] / 2
+    return np.interp(weights.sum() / 2, middles, values[order])
 
 
 def _is_weekend(day: np.ndarray) -> np.ndarray:

@@ -6,20 +6,19 @@ and blame is passed on along these links, pooled over all faults, until it rests
 fail first.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.clock import MINUTE, SECOND, elapsed, shifted, slot
 from logweir.functions.fields import is_error, log_counts
 from logweir.operators.incidents import before_end, with_incidents
-from logweir.operators.joins import as_lookup
 from logweir.operators.sessions import spans, with_session_start
-from logweir.session import materialize, materialize_measured
+from logweir.session import materialize
 
 # The error share that is taken to mark a failing service, as a step from its usual share towards 1.
 _FAILING_STEP = 0.5
-_MOVES_PER_CHECK = 4
-_UNSETTLED_SHARE = 0.01
 
 
 def rank_root_causes(clean: DataFrame, incidents: DataFrame, spread: int = 30 * MINUTE) -> DataFrame:
@@ -38,7 +37,7 @@ def rank_root_causes(clean: DataFrame, incidents: DataFrame, spread: int = 30 *
     # There is one row per service from here on, and a ranking has to see them all.
     everyone = Window.partitionBy(F.lit(0))
     position = F.row_number().over(everyone.orderBy(F.round("blame", 9).desc(), "service"))
-    blamed = services.join(_settled_blame(chains), "service", "left").fillna(0, ["blame"])
+    blamed = services.join(settled_blame(chains), "service")
     return blamed.select(
         position.alias("position"),
         "service",
@@ -92,31 +91,26 @@ def fault_chains(onsets: DataFrame, spread: int) -> DataFrame:
     )
 
 
-def _settled_blame(chains: DataFrame) -> DataFrame:
+def settled_blame(chains: DataFrame) -> DataFrame:
     """Where one unit of ``blame`` for each failure comes to rest.
 
     A service passes what reaches it to those that it blamed, in proportion, and keeps the share of the
-    faults in which it was first. Every chain has a first service, so the moving blame dies away.
+    faults in which it was first. Every chain has a first service, so the moving blame dies away. It is followed
+    until it is too small to change the total. That takes hundreds of steps on a table with one count for each
+    link between services, so one task takes them.
     """
-    resting = F.col("resting")
-    moves = as_lookup(
-        chains.groupBy("service", "blamed")
-        .count()
-        .select(
-            "service",
-            F.lit(False).alias("resting"),
-            "blamed",
-            (F.col("count") / F.sum("count").over(Window.partitionBy("service"))).alias("share"),
-        )
-    )
-    blame = chains.select("service", F.lit(False).alias("resting"), F.lit(1.0).alias("blame"))
-    while True:
-        for _ in range(_MOVES_PER_CHECK):
-            blame = (
-                blame.join(moves, ["service", "resting"], "left")
-                .groupBy(F.coalesce("blamed", "service").alias("service"), F.col("blamed").isNull().alias("resting"))
-                .agg(F.sum(F.col("blame") * F.coalesce("share", F.lit(1.0))).alias("blame"))
-            )
-        blame, found = materialize_measured(blame, moving=F.sum(F.when(~resting, F.col("blame"))) / F.sum("blame"))
-        if (found["moving"] or 0) <= _UNSETTLED_SHARE:
-            return blame.where(resting).drop("resting")
+
+    def settle(links: pd.DataFrame) -> pd.DataFrame:
+        giver, services = pd.factorize(links["service"])
+        taker = services.get_indexer(links["blamed"])
+        moving = np.bincount(giver, links["count"])
+        share, keeps = links["count"].to_numpy() / moving[giver], taker < 0
+        resting = np.zeros(len(services))
+        while resting.sum() + moving.sum() > resting.sum():
+            flow = moving[giver] * share
+            resting += np.bincount(giver[keeps], flow[keeps], len(services))
+            moving = np.bincount(taker[~keeps], flow[~keeps], len(services))
+        return pd.DataFrame({"service": services, "blame": resting})
+
+    links = chains.groupBy("service", "blamed").count()
+    return links.groupBy(F.lit(True)).applyInPandas(settle, "service string, blame double")
