@@ -1,14 +1,15 @@
 """Message templates learned from the logs: which words are parameters is not known beforehand.
 
 1. Numbers are masked. What is left of a line is its *shape*; there are far fewer shapes than logs.
-2. Shapes that differ in exactly one word share that word's *context*. A context that many different words
-   fill is a parameter, and a word that fills parameters wherever it is seen often enough is a *value*, such
-   as a tenant's name. Contexts are hashes that are grouped, so no two shapes are ever compared.
-3. Parameters and values become ``<*>``, and a list of them a single ``<*>``. Lines that repeat within a
-   message, as the frames of a trace then do, are kept once.
+2. Shapes that differ in exactly one of several words share that word's *context*. A context that many different
+   words fill is a parameter. Contexts are hashes that are grouped, so no two shapes are ever compared.
+3. A word that often fills parameters is a *value*, such as a tenant's name. It counts as one only beside the
+   neighbour that it had there, or in a list of values: ``payment failed`` says nothing about ``login failed``.
+4. Parameters and values become ``<*>``, and a list of them a single ``<*>``, but every line keeps a fixed word.
+   Lines that repeat within a message, as the frames of a trace then do, are kept once.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logweir.functions.text import mask_numbers
@@ -52,10 +53,10 @@ def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
     words_and_gaps = F.regexp_extract_all("text", F.lit(_WORD_OR_GAP), 0)
     tokenised = materialize(lines.withColumns({"line": _identity("text"), "tokens": words_and_gaps}))
     tokens = materialize(_mark_parameters(tokenised, min_variants))
-    masked = F.when(F.col("is_parameter") | F.col("is_value"), WILDCARD).otherwise(F.col("token"))
+    masked = F.when(F.col("is_variable"), WILDCARD).otherwise(F.col("token"))
     in_order = F.sort_array(F.collect_list(F.struct("place", masked.alias("token"))))["token"]
     templates = (
-        tokens.join(as_lookup(_values(tokens, min_variants)), "token", "left")
+        _mark_variables(tokens, min_variants)
         .groupBy("line")
         .agg(F.regexp_replace(F.array_join(in_order, ""), _FURTHER_WILDCARD, "").alias("template"))
     )
@@ -63,36 +64,55 @@ def _line_templates(lines: DataFrame, min_variants: int) -> DataFrame:
 
 
 def _mark_parameters(tokenised: DataFrame, min_variants: int) -> DataFrame:
-    """Each ``token`` with its ``line`` and ``place``. ``is_parameter`` is true where many words share its context."""
+    """Each ``token`` with its ``line``, ``place``, ``neighbour``, ``is_word`` and ``is_parameter``."""
     # A line's hash is the XOR of its tokens' hashes, so that taking one token out again is a single step.
     token_hashes = F.transform("tokens", lambda token, place: F.xxhash64(token, place))
     whole = F.aggregate(token_hashes, F.lit(0).cast("long"), lambda total, one: total.bitwiseXOR(one))
-    tokens = (
+    neighbour = F.coalesce(F.lag("token").over(_words_of_line()), F.lead("token").over(_words_of_line()))
+    tokens = materialize(
         tokenised.withColumn("whole", whole)
         .select("line", "whole", F.posexplode("tokens").alias("place", "token"))
-        .withColumn("context", F.col("whole").bitwiseXOR(F.xxhash64("token", "place")))
+        .withColumn("is_word", F.col("token").rlike(f"^{_WORD}"))
+        .withColumns({"context": F.col("whole").bitwiseXOR(F.xxhash64("token", "place")), "neighbour": neighbour})
     )
     parameters = (
-        tokens.where(F.col("token").rlike(f"^{_WORD}"))
+        tokens.where("is_word and neighbour is not null")
         .groupBy("context")
         .agg((F.count("*") >= min_variants).alias("is_parameter"))
         .where("is_parameter")
     )
-    return tokens.join(as_lookup(parameters), "context", "left").select("line", "place", "token", "is_parameter")
+    return tokens.join(as_lookup(parameters), "context", "left").drop("context", "whole")
 
 
-def _values(tokens: DataFrame, min_variants: int) -> DataFrame:
-    """The words that fill a parameter in ``min_variants`` lines, or in half of the lines that have them."""
+def _mark_variables(tokens: DataFrame, min_variants: int) -> DataFrame:
+    """Add ``is_variable`` for parameters, for values beside their neighbour, and for three or more values in a row."""
+    for name, scope in {"is_value": ["token"], "is_value_here": ["token", "neighbour"]}.items():
+        tokens = tokens.join(as_lookup(_values(tokens, scope, min_variants).toDF(*scope, name)), scope, "left")
+    nearby = [F.lag("is_value", distance).over(_words_of_line()) for distance in range(-2, 3)]
+    listed = nearby[2] & ((nearby[0] & nearby[1]) | (nearby[1] & nearby[3]) | (nearby[3] & nearby[4]))
+    varies = F.coalesce(F.col("is_parameter") | F.col("is_value_here") | listed, F.lit(False))
+    all_vary = F.bool_and("varies").over(Window.partitionBy("line", "is_word"))
+    is_first = F.row_number().over(_words_of_line()) == 1
+    return tokens.withColumn("varies", varies).withColumn("is_variable", F.col("varies") & ~(all_vary & is_first))
+
+
+def _values(tokens: DataFrame, scope: list[str], min_variants: int) -> DataFrame:
+    """The words that, in their ``scope``, fill a parameter in ``min_variants`` lines or in half of their lines."""
     filled = F.count("is_parameter")
     return (
-        tokens.groupBy("token", "line")
+        tokens.where("is_word")
+        .groupBy(*scope, "line")
         .agg(F.max("is_parameter").alias("is_parameter"))
-        .groupBy("token")
+        .groupBy(*scope)
         .agg(((filled >= min_variants) | (2 * filled >= F.count("*"))).alias("is_value"))
         .where("is_value")
     )
 
 
+def _words_of_line() -> WindowSpec:
+    return Window.partitionBy("line", "is_word").orderBy("place")
+
+
 def _identity(text: str) -> Column:
     """Sixteen bytes that stand for a text of any length."""
     return F.unhex(F.md5(text))

@@ -11,7 +11,7 @@ from logweir.functions.clock import DAY, SECOND
 from logweir.models import forecast, requests
 from logweir.models.hosts import cluster_hosts
 from logweir.models.incident_hours import score_incident_hours
-from logweir.models.root_cause import rank_root_causes
+from logweir.models.root_cause import rank_root_causes, settled_blame
 from logweir.models.surprise import score_surprise
 from logweir.models.templates import assign_templates
 from logweir.operators.cleaning import clean_logs
@@ -121,6 +121,16 @@ def test_a_forecast_keeps_a_nightly_job_and_ignores_a_single_burst(spark):
     assert column(forecast.forecast_traffic(clean_logs(logs), history), "forecast_logs", "hour_start") == expected
 
 
+def test_days_older_than_four_weeks_move_the_forecast(spark):
+    def expected_at_midnight(logs_on_older_days: int) -> float:
+        counts = [logs_on_older_days] * 21 + [8, 12] * 14
+        logs = raw_frame(spark, [log(day * DAY_SECONDS) for day, count in enumerate(counts) for _ in range(count)])
+        expected = forecast.forecast_traffic(clean_logs(logs), forecast.History.of(logs))
+        return column(expected, "forecast_logs", "hour_start")[0]
+
+    assert [expected_at_midnight(count) for count in (8, 12)] == [8, 12]
+
+
 def test_host_clusters_are_settled_and_tighter_than_quartiles(spark, sample_tables):
     hosts = frame(learning.host_clusters(spark, sample_tables)).set_index("host").sort_index()
     logs = frame(inputs.raw(spark, sample_tables).where("responseTime > 0"))
@@ -183,6 +193,18 @@ def test_variable_words_and_repeated_frames_are_learned(spark):
     assert len({row["template_id"] for row in assigned}) == 6
 
 
+def test_a_word_that_varies_in_one_place_stays_fixed_in_others(spark):
+    fixed = ["login failed", "login accepted", "started", "stopped", "crashed", "healthy"]
+    payments = [f"payment {outcome}" for outcome in ("failed", "accepted", "pending", "refunded", "void", "late")]
+    messages = [*fixed, *payments, "tried: pending, refunded, pending", "void late void"]
+    assert column(assign_templates(raw_frame(spark, [log(message=text) for text in messages])), "template") == [
+        *fixed,
+        *["payment <*>"] * 6,
+        "tried: <*>",
+        "void <*>",
+    ]
+
+
 def test_every_message_gets_one_of_a_few_templates(spark, tables):
     logs, assigned = frame(inputs.raw(spark, tables)), frame(learning.mined_log_templates(spark, tables))
     assert sorted(assigned["log_id"]) == sorted(logs["log_id"])
@@ -229,6 +251,13 @@ def test_blame_goes_to_the_service_that_fails_first_whatever_the_tickets_say(spa
     ]
 
 
+def test_blame_in_a_cycle_settles_as_solved_by_hand(spark):
+    """a keeps 1/4 and b 3/4. What passes through them solves A = 4 + B / 4 and B = 4 + 3 A / 4."""
+    links = [("a", None), ("b", "a")] + [("b", None), ("a", "b")] * 3
+    settled = settled_blame(local_rows(spark, links, "service string, blamed string"))
+    assert column(settled, "blame", "service") == pytest.approx([20 / 13, 84 / 13], rel=1e-13)
+
+
 def test_blame_shares_fall_with_the_position_and_sum_to_one(spark, tables):
     shares = column(learning.root_cause_ranking(spark, tables), "blame_share", "position")
     assert shares == pytest.approx(sorted(shares, reverse=True))
