@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, TimestampType
 
@@ -123,13 +123,19 @@ def _sample(keys: DataFrame, one_in: int) -> DataFrame:
 
 
 def _cut_sample(uncut: Cuts, sample: DataFrame, spacing: int, before: int, after: int) -> Cuts:
-    """Cut after every ``spacing`` distinct keys of the sample. At most three keys per cut leave the cluster."""
-    spacing = max(spacing, before, after)
-    # The limit bounds the sample and no more: should it ever bite, the last chunk is longer than the others.
-    bounded = sample.select("key").distinct().orderBy("key").limit(spacing * MAX_CHUNKS)
-    ranked = bounded.coalesce(1).sortWithinPartitions("key").withColumn("rank", F.monotonically_increasing_id())
-    near_a_cut = ranked.where((F.col("rank") % spacing).isin(0, -before % spacing, after % spacing))
-    keys = dict(near_a_cut.select("rank", F.to_json("key")).collect())
+    """Cut after every ``spacing`` distinct keys of the sample, or further apart if that gives too many chunks.
+
+    At most three keys per cut leave the cluster.
+    """
+    # A sample that is too large for one task is thinned by a hash of the keys, so it still spans them all.
+    bounded = sample.select("key").distinct().orderBy(F.xxhash64("key")).limit(2 * _MAX_SAMPLES)
+    widest = F.ceil(F.count("*").over(Window.partitionBy(F.lit(0))) / MAX_CHUNKS)
+    spaced = bounded.coalesce(1).withColumn("spacing", F.greatest(widest, F.lit(max(spacing, before, after))))
+    ranked = spaced.sortWithinPartitions("key").withColumn("rank", F.monotonically_increasing_id())
+    remainders = ((F.col("rank") + shift) % F.col("spacing") for shift in (0, before, -after))
+    near_a_cut = ranked.where(F.lit(0).isin(*remainders)).select("spacing", "rank", F.to_json("key")).collect()
+    keys = {rank: key for _, rank, key in near_a_cut}
+    spacing = near_a_cut[0]["spacing"] if near_a_cut else spacing
     ranks = range(spacing, max(keys, default=0) - after + 1, spacing)
     return replace(
         uncut,

@@ -16,8 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from logweir.operators.chunking import CHUNK, HOME_CHUNK, find_cuts
-from logweir.operators.joins import join_groups
+from logweir.operators.chunking import CHUNK, HOME_CHUNK, Cuts, find_cuts
+from logweir.operators.joins import broadcast_if_small, join_groups
+
+# A generous allowance for one carried value in a broadcast.
+_CARRIED_BYTES = 128
 
 
 @dataclass(frozen=True)
@@ -27,7 +30,12 @@ class ChunkedSeries:
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    chunks: int
+    cuts: Cuts
+
+    @property
+    def chunks(self) -> int:
+        """The number of chunks."""
+        return self.cuts.chunks
 
     @property
     def window(self) -> WindowSpec:
@@ -53,8 +61,9 @@ class ChunkedSeries:
             .where(F.col("_parts") > 1)
             .select(*self.keys, CHUNK, *carried)
         )
-        # Each cut runs through one series at most, so fewer than 2 * MAX_CHUNKS rows are left to broadcast.
-        return join_groups(rows, F.broadcast(continued), [*self.keys, CHUNK], "left")
+        # Each cut runs through one series at most, and holds its keys. It leaves at most two rows here.
+        size = 2 * sum(len(start.encode()) + _CARRIED_BYTES * len(carried) for start in self.cuts.starts)
+        return join_groups(rows, broadcast_if_small(continued, size), [*self.keys, CHUNK], "left")
 
     def running(self, sums: Mapping[str, Column], maxima: Mapping[str, Column] | None = None) -> DataFrame:
         """Add sums and maxima over each row and all earlier rows of its series."""
@@ -81,7 +90,7 @@ def split_series(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     The last column of ``order`` should identify a row.
     """
     cuts = find_cuts(rows, [*keys, *order])
-    return ChunkedSeries(cuts.assign(rows), keys, order, cuts.chunks)
+    return ChunkedSeries(cuts.assign(rows), keys, order, cuts)
 
 
 def with_neighbours(
@@ -97,7 +106,7 @@ def with_neighbours(
     cuts = find_cuts(rows, [*keys, *order], before, after)
     if cuts.chunks == 1:
         return rows.withColumns(columns(Window.partitionBy(*keys).orderBy(*order)))
-    series = ChunkedSeries(cuts.assign_overlapping(rows), keys, order, cuts.chunks)
+    series = ChunkedSeries(cuts.assign_overlapping(rows), keys, order, cuts)
     windowed = series.shuffled().withColumns(columns(series.window))
     return windowed.where(F.col(HOME_CHUNK) == F.col(CHUNK)).drop(HOME_CHUNK, CHUNK)
 

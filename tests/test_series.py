@@ -51,12 +51,14 @@ def test_running_totals_equal_those_of_a_plain_window(spark, rows):
     assert_same_rows(chunked, rows.withColumns(plain))
 
 
-def test_no_row_is_lost_when_the_number_of_chunks_is_at_its_limit(spark, rows, small_chunks, monkeypatch):
+def test_chunks_stay_even_and_lose_no_row_when_their_number_is_at_its_limit(spark, rows, small_chunks, monkeypatch):
     def previous(window):
         return {"previous": F.lag("id").over(window)}
 
     monkeypatch.setattr(chunking, "MAX_CHUNKS", 5)
-    assert split_series(rows, KEYS, ORDER).chunks == 5
+    assert column(partition_profile(split_series(rows, KEYS, ORDER).shuffled()), "rows", "partition") == [800] * 5
+    monkeypatch.setattr(chunking, "_MAX_SAMPLES", 250)
+    assert max(column(partition_profile(split_series(rows, KEYS, ORDER).shuffled()), "rows", "partition")) < 1100
     assert_same_rows(with_neighbours(rows, KEYS, ORDER, previous, before=1), rows.withColumns(previous(plain_window())))
 
 
