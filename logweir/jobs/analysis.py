@@ -13,7 +13,7 @@ from logweir.session import staged
 from logweir.sources.json_lines import read_logs
 from logweir.sources.parquet import write_parquet
 
-_SCORED_FIELDS = (*SLICE, "responseTime", "timestamp", "level")
+SCORED_FIELDS = (*SLICE, "responseTime", "timestamp", "level")
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ def detect_anomalies(
 
     Uncleaned timestamps are ordered as text. Ties go by response time, then by level.
     """
-    fields = dict.fromkeys([*_SCORED_FIELDS, time_col, metric_col])
+    fields = dict.fromkeys([*SCORED_FIELDS, time_col, metric_col])
     tie_breakers = [name for name in fields if name not in (*SLICE, time_col)]
     # Scoring samples its input before it shuffles it. Staged, the JSON is parsed only once.
     with staged(read_logs(spark, input_path, log_fields(*fields))) as records:

@@ -7,12 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.jobs.analysis import score_stored
+from logweir.jobs.analysis import SCORED_FIELDS, score_stored
 from logweir.operators.anomalies import DEFAULT_RULE, RollingRule, is_anomaly, is_spike
 from logweir.operators.cleaning import clean_logs
 from logweir.operators.metrics import metric_columns, tally
 from logweir.schema import ALLOWED_ENVS, SLICE
-from logweir.session import observed
+from logweir.session import materialize, observed
 from logweir.sources.json_lines import read_logs
 from logweir.sources.parquet import write_parquet, write_partitioned
 
@@ -39,15 +39,17 @@ def run_chain(
     """Write ``clean`` and ``enriched``, then ``export/metrics``, ``export/anomalies`` and ``export/spikes``.
 
     Every stage reads what the one before it stored and replaces its own output whole. So the JSON is parsed
-    once, and running again after a stop at any point gives the same outputs, with no row twice.
+    once, and running again after a stop at any point gives the same outputs, with no row twice. Messages stay
+    in ``clean``: only the fields that scoring needs are shuffled and sorted.
     """
     records, read = observed(read_logs(spark, input_path), records=F.count("*"))
     cleaned, kept = observed(clean_logs(records, allowed_envs), records=F.count("*"))
     clean = write_parquet(cleaned, f"{output_path}/clean")
-    enriched = write_parquet(score_stored(clean, ["responseTime"], rule=rule), f"{output_path}/enriched")
+    scored = score_stored(clean.select(*SCORED_FIELDS), ["responseTime"], rule=rule)
+    enriched = write_parquet(scored, f"{output_path}/enriched")
 
     flagged = {"anomalies": is_anomaly(), "spikes": is_spike()}
-    tallies = tally(enriched, SLICE, *(F.count_if(flag).alias(name) for name, flag in flagged.items()))
+    tallies = materialize(tally(enriched, SLICE, *(F.count_if(flag).alias(name) for name, flag in flagged.items())))
     write_partitioned(tallies.select(*SLICE, *metric_columns()), f"{output_path}/export/metrics")
     for name, flag in flagged.items():
         write_partitioned(enriched.where(flag), f"{output_path}/export/{name}")

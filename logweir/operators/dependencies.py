@@ -11,6 +11,7 @@ from logweir.functions.clock import HOUR, slot
 from logweir.functions.fields import log_counts
 from logweir.functions.numbers import hash_bucket
 from logweir.operators.graph import connected_components
+from logweir.operators.joins import as_lookup
 from logweir.session import materialize, materialize_measured
 
 BLOCK_SERVICES = 64
@@ -33,9 +34,8 @@ def failure_domains(
     """
     hourly = materialize(_hourly(clean))
     failing = hourly.where((F.col("errors") >= min_errors) & (F.col("errors") >= min_share * F.col("logs")))
-    pairs = overlapping_series(failing.select("service", "hour", F.lit(1.0).alias("value")), min_hours)
     nodes = hourly.select(F.col("service").alias("node")).distinct()
-    return connected_components(nodes, pairs.select("service_a", "service_b")).select(
+    return connected_components(nodes, failing_together(failing, min_hours)).select(
         F.col("node").alias("service"),
         F.col("degree").alias("links"),
         F.col("component").alias("group_name"),
@@ -43,6 +43,29 @@ def failure_domains(
     )
 
 
+def failing_together(failures: DataFrame, min_hours: int) -> DataFrame:
+    """The pairs of services whose rows of ``service`` and ``hour`` have ``min_hours`` hours in common.
+
+    Such a pair also meets in an hour other than the ``min_hours - 1`` most crowded of either. So those hours propose
+    no pairs, and an outage of the whole fleet costs no more than its rows.
+    """
+    crowds = as_lookup(failures.groupBy("hour").agg(F.count("*").alias("crowd")))
+    quietest_first = F.sort_array(F.collect_list(F.struct("crowd", "hour")))["hour"]
+    services = failures.join(crowds, "hour").groupBy("service").agg(quietest_first.alias("hours"))
+    services = materialize(services.where(F.size("hours") >= min_hours))
+    proposing = services.select("service", F.explode(F.slice("hours", 1, F.size("hours") - min_hours + 1)))
+    met = proposing.toDF("service_a", "hour").join(proposing.toDF("service_b", "hour"), "hour")
+    return (
+        met.where(F.col("service_a") < F.col("service_b"))
+        .select("service_a", "service_b")
+        .distinct()
+        .join(services.toDF("service_a", "hours_a"), "service_a")
+        .join(services.toDF("service_b", "hours_b"), "service_b")
+        .where(F.size(F.array_intersect("hours_a", "hours_b")) >= min_hours)
+        .select("service_a", "service_b")
+    )
+
+
 def overlapping_series(series: DataFrame, min_hours: int, block_services: int = BLOCK_SERVICES) -> DataFrame:
     """The services whose rows of ``hour`` and ``value`` share ``min_hours`` hours, and their correlation.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logweir.functions.fields import evaluated_once, is_error, log_counts
 from logweir.functions.numbers import percentage
 from logweir.functions.text import contains_phrase, http_method, http_route, message_template, trace_frames
+from logweir.operators.joins import as_lookup
 from logweir.operators.series import with_neighbours
 
 
@@ -79,24 +80,24 @@ def trace_hotspots(logs: DataFrame) -> DataFrame:
 def search_with_context(clean: DataFrame, phrase: str, lines: int = 2) -> DataFrame:
     """Each log that contains ``phrase``, and the ``lines`` logs before and after it on its service and host.
 
-    Rows carry ``hit_log_id`` and their ``distance`` from that hit. Every row looks for hits among its
-    neighbours, so only ids move within the window and nothing is joined back.
+    Rows carry ``hit_log_id`` and their ``distance`` from that hit. Every row looks for hits among its neighbours
+    in a window over ids alone. The messages are fetched afterwards, for the rows that are returned.
     """
     distances = range(-lines, lines + 1)
-    marked = clean.where(F.col("host").isNotNull()).withColumn(
-        "hit", F.when(contains_phrase(F.col("message"), phrase), F.col("log_id"))
-    )
+    place, order = ["service", "host"], ["timestamp", "log_id"]
+    hit = F.when(contains_phrase(F.col("message"), phrase), F.col("log_id"))
     surrounded = with_neighbours(
-        marked,
-        ["service", "host"],
-        ["timestamp", "log_id"],
+        clean.where(F.col("host").isNotNull()).select(*place, *order, hit.alias("hit")),
+        place,
+        order,
         lambda series: {"hits": F.array(*(F.lag("hit", distance).over(series) for distance in distances))},
         before=lines,
         after=lines,
     )
-    return (
+    wanted = (
         surrounded.where(F.isnotnull(F.array_max("hits")))
-        .select(*clean.columns, F.posexplode("hits").alias("index", "hit_log_id"))
+        .select("log_id", F.posexplode("hits").alias("index", "hit_log_id"))
         .where(F.col("hit_log_id").isNotNull())
-        .select("hit_log_id", (F.col("index") - lines).alias("distance"), *clean.columns)
     )
+    distance = (F.col("index") - lines).alias("distance")
+    return clean.join(as_lookup(wanted), "log_id").select("hit_log_id", distance, *clean.columns)

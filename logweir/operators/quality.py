@@ -46,16 +46,14 @@ def field_profile(logs: DataFrame) -> DataFrame:
 
 def env_audit(logs: DataFrame, allowed_envs: Sequence[str] = ALLOWED_ENVS) -> DataFrame:
     """Each environment name as logged, what cleaning makes of it, and the logs and services affected."""
-    return (
-        logs.groupBy(F.col("env").alias("raw_env"))
-        .agg(F.count("*").alias("logs"), F.count_distinct("service").alias("services"))
-        .select(
-            "raw_env",
-            normalise_env(F.col("raw_env"), allowed_envs).alias("clean_env"),
-            "logs",
-            "services",
-            (F.col("logs") / logs.agg(F.count("*")).scalar()).alias("share"),
-        )
+    by_env = logs.groupBy(F.col("env").alias("raw_env"))
+    counts = materialize(by_env.agg(F.count("*").alias("logs"), F.count_distinct("service").alias("services")))
+    return counts.select(
+        "raw_env",
+        normalise_env(F.col("raw_env"), allowed_envs).alias("clean_env"),
+        "logs",
+        "services",
+        (F.col("logs") / counts.agg(F.sum("logs")).scalar()).alias("share"),
     )
 
 

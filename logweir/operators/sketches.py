@@ -64,28 +64,34 @@ def estimated_hosts(sketches: DataFrame) -> DataFrame:
     )
 
 
+def message_sketches(logs: DataFrame, tracked: int) -> DataFrame:
+    """A few mergeable sketches of the ``tracked`` most frequent messages, and the ``logs`` that each has seen.
+
+    They hold digests, so their size does not depend on how long messages are.
+    """
+    sketch = F.call_function("approx_top_k_accumulate", _message_digest(), F.lit(tracked))
+    with_message = logs.where(F.col("message").isNotNull())
+    return with_message.groupBy(_merger()).agg(F.count("*").alias("logs"), sketch.alias("sketch"))
+
+
 def frequent_messages(logs: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Every message that makes up ``min_share`` of all messages, and none below half of that, in one pass.
+    """Every message that makes up ``min_share`` of all messages, and none below half of that.
 
     Each task keeps a frequent-items sketch of fixed size, whose counts are off by less than a tenth of
-    ``min_share``.
+    ``min_share``. A second scan fetches the text of the winners, of which there are at most ``2 / min_share``.
     """
     reported = math.ceil(2 / min_share)
-    tracked = F.lit(reported * _TRACKED_PER_REPORTED)
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    return (
-        logs.where(F.col("message").isNotNull())
-        .groupBy(_merger())
-        .agg(
-            F.count("*").alias("logs"),
-            F.call_function("approx_top_k_accumulate", F.col("message"), tracked).alias("sketch"),
-        )
+    tracked = reported * _TRACKED_PER_REPORTED
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    winners = (
+        message_sketches(logs, tracked)
         .groupBy(F.lit(True))
         .agg(F.sum("logs").alias("total_logs"), merged.alias("sketch"))
         .select("total_logs", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(reported))))
         .where(F.col("count") >= 0.75 * min_share * F.col("total_logs"))
-        .select(F.col("item").alias("message"), F.col("count").alias("logs"), "total_logs")
     )
+    texts = logs.select("message").join(F.broadcast(winners), _message_digest().eqNullSafe(F.col("item")))
+    return texts.select("message", F.col("count").alias("logs"), "total_logs").distinct()
 
 
 def error_keeping_sample(logs: DataFrame, one_in: int = 10, seed: int = 1) -> DataFrame:
@@ -97,6 +103,10 @@ def error_keeping_sample(logs: DataFrame, one_in: int = 10, seed: int = 1) -> Da
     return logs.where(is_error() | drawn).withColumn("weight", F.when(is_error(), 1).otherwise(one_in))
 
 
+def _message_digest() -> Column:
+    return F.sha2("message", 256)
+
+
 def _merger() -> Column:
     """A grouping key for a first level of merging, so that no task receives a large sketch from every other."""
     return (F.spark_partition_id() % _SKETCH_MERGERS).alias("_merger")

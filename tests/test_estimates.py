@@ -99,3 +99,11 @@ def test_the_sample_keeps_every_error_and_a_tenth_of_each_service(spark, tables)
     for service, others in logs.where("level IS DISTINCT FROM 'ERROR'").groupBy("service").count().collect():
         assert abs(kept.get(service, 0) - others / 10) <= 2 + 2 * math.sqrt(others)
     assert_same_rows(sketches.error_keeping_sample(logs.repartition(5)), sample)
+
+
+def test_the_size_of_a_message_sketch_does_not_depend_on_the_length_of_messages(spark):
+    def sketch_bytes(length: int) -> int:
+        logs = spark.range(300, numPartitions=1).selectExpr(f"rpad(string(id), {length}, 'x') AS message")
+        return sketches.message_sketches(logs, 4000).select(F.octet_length("sketch.sketch")).first()[0]
+
+    assert sketch_bytes(20_000) == sketch_bytes(20)
