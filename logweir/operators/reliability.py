@@ -60,17 +60,22 @@ def hosts_against_peers(logs: DataFrame, min_logs: int = 10, sigmas: float = 3.0
     binomial standard errors. The peers' figures are the service's less the host's, so no hosts are paired.
     """
     hosts = materialize(tally(logs.dropna(subset=list(_HOST)), _HOST).fillna(0, ["sumResponseTime"]))
-    services = as_lookup(add_up(hosts.drop("host"), ["service"])).select("service", F.struct("*").alias("whole"))
+    # A sum that dwarfs the others would absorb them, so the heaviest host is kept out of what is subtracted from.
+    heaviest = F.max_by(F.struct("*"), F.abs("sumResponseTime")).alias("heaviest")
+    hosts = hosts.join(as_lookup(hosts.groupBy("service").agg(heaviest)), "service")
+    is_heaviest = F.col("host") == F.col("heaviest.host")
+    lighter = as_lookup(add_up(hosts.where(~is_heaviest).drop("host", "heaviest"), ["service"]))
 
     def of_peers(name: str) -> Column:
-        return F.col("whole")[name] - F.col(name)
+        others = F.col("lighter")[name]
+        return F.when(is_heaviest, others).otherwise(others - F.col(name) + F.col("heaviest")[name])
 
     count = F.col("totalLogs")
     share = F.col("errorCount") / count
     peer_share = F.try_divide(of_peers("errorCount"), of_peers("totalLogs"))
     standard_error = F.sqrt(peer_share * (1 - peer_share) / count)
     failing = (count >= min_logs) & (standard_error > 0) & (share - peer_share > sigmas * standard_error)
-    return hosts.join(services, "service").select(
+    return hosts.join(lighter.select("service", F.struct("*").alias("lighter")), "service", "left").select(
         *_HOST,
         count.alias("logs"),
         share.alias("error_share"),

@@ -86,3 +86,9 @@ def test_a_long_chain_is_one_component(spark):
     found = {row["node"]: (row["component"], row["degree"]) for row in records(connected_components(nodes, links))}
     ends = {chain[0]: (1, 1), chain[-1]: (1, 1)}
     assert found == dict.fromkeys(chain, (1, 2)) | ends | {0: (0, 0), 70: (70, 1), 71: (70, 1)}
+
+
+def test_a_huge_response_time_does_not_swallow_those_of_the_peers(spark):
+    logs = [log(host=host, responseTime=value) for host, value in {"a": 1e18, "b": 10.5, "c": 20.5}.items()]
+    compared = hosts_against_peers(raw_frame(spark, [*logs, log(service="alone", host="d")]))
+    assert tuples(compared, "host", "peer_mean_rt") == [("a", 15.5), ("b", 5e17), ("c", 5e17), ("d", None)]
