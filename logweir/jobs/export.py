@@ -22,14 +22,14 @@ def export_results(
         write_partitioned(rows, f"{output_path}/{name}")
 
 
-def exported_metrics(spark: SparkSession, export_path: str) -> DataFrame:
-    """The exported metrics. Raises ``MissingOutputError`` if there are none."""
-    return read_partitioned(spark, f"{export_path}/metrics", schema=METRICS_SCHEMA)
+def exported_metrics(spark: SparkSession, export_path: str, picks: DataFrame | None = None) -> DataFrame:
+    """The exported metrics, or those in the folders of ``picks``. Raises ``MissingOutputError`` if there are none."""
+    return read_partitioned(spark, f"{export_path}/metrics", schema=METRICS_SCHEMA, only=picks)
 
 
-def exported_anomalies(spark: SparkSession, export_path: str) -> DataFrame:
-    """The exported anomalies, with the columns that their job wrote. Raises ``MissingOutputError`` if absent."""
-    return read_partitioned(spark, f"{export_path}/anomalies")
+def exported_anomalies(spark: SparkSession, export_path: str, picks: DataFrame | None = None) -> DataFrame:
+    """Like :func:`exported_metrics`, the exported anomalies, with the columns that their job wrote."""
+    return read_partitioned(spark, f"{export_path}/anomalies", only=picks)
 
 
 def export_inventory(spark: SparkSession, export_path: str) -> DataFrame:

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from logweir.functions.numbers import two_decimals
 from logweir.schema import SLICE
 
-MAX_LISTED_SLICES = 1000
-
 
 def pick_lists(metrics: DataFrame) -> DataFrame:
     """The services and the environments that have metrics, each list in order and numbered from 1."""
@@ -21,15 +19,7 @@ def pick_lists(metrics: DataFrame) -> DataFrame:
 
 
 def picked_rows(export: DataFrame, picks: DataFrame) -> DataFrame:
-    """The rows of each pick's slice, with its ``pick_id``.
-
-    Up to ``MAX_LISTED_SLICES`` slices are spelled out in a filter, so that only their folders are opened.
-    Beyond that number the join alone selects them.
-    """
-    slices = picks.select(*SLICE).dropna().distinct().take(MAX_LISTED_SLICES + 1)
-    if len(slices) <= MAX_LISTED_SLICES:
-        listed = [F.struct(*(F.lit(picked[key]).alias(key) for key in SLICE)) for picked in slices]
-        export = export.where(F.struct(*SLICE).isin(listed))
+    """The rows of each pick's slice, with its ``pick_id``."""
     return export.join(picks.select("pick_id", *SLICE), list(SLICE))
 
 

@@ -29,19 +29,21 @@ def export_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_pick_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services and the environments that a dashboard can offer from the exported metrics, in order."""
-    return dashboard.pick_lists(_exported_metrics(spark, data_dir))
+    return dashboard.pick_lists(exported_metrics(spark, _export_metrics(spark, data_dir)))
 
 
 def dashboard_slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logs, mean response time and error rate of each picked slice, read from its folder of the export alone."""
-    return dashboard.slice_kpis(_exported_metrics(spark, data_dir), read_table(spark, data_dir, "dashboard_picks"))
+    picks = read_table(spark, data_dir, "dashboard_picks")
+    return dashboard.slice_kpis(exported_metrics(spark, _export_metrics(spark, data_dir), picks), picks)
 
 
 def dashboard_anomaly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomaly points to plot for each picked slice, read from its folder of the export alone."""
     export = scratch_folder(spark, "export")
     write_partitioned(_raw_anomalies(spark, data_dir), f"{export}/anomalies")
-    return dashboard.anomaly_trend(exported_anomalies(spark, export), read_table(spark, data_dir, "dashboard_picks"))
+    picks = read_table(spark, data_dir, "dashboard_picks")
+    return dashboard.anomaly_trend(exported_anomalies(spark, export, picks), picks)
 
 
 def partitioned_clean_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def _raw_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_logs(logs).where(is_anomaly())
 
 
-def _exported_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def _export_metrics(spark: SparkSession, data_dir: str) -> str:
     export = scratch_folder(spark, "export")
     write_partitioned(service_metrics(inputs.raw(spark, data_dir)), f"{export}/metrics")
-    return exported_metrics(spark, export)
+    return export

@@ -77,6 +77,11 @@ def observed(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observa
     return rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())), observation
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a table's size. For rows that come straight from files it follows their size."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def local_rows(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
     """A few rows as a table. Sent as Arrow, they need no Python worker and the planner knows their size."""
     schema = StructType.fromDDL(ddl)

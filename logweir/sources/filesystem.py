@@ -18,6 +18,10 @@ class OwnFolder:
         """Delete the folder with all that has been put into it."""
         self._system.delete(self._location, True)
 
+    def remove_part(self, name: str) -> None:
+        """Delete one of the folders that have been put into this one."""
+        self._system.delete(self._location.suffix(f"/{name}"), True)
+
     def remove_at_exit(self) -> None:
         """Have the folder deleted when the application ends."""
         self._system.deleteOnExit(self._location)
@@ -37,8 +41,19 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob."""
+    return count_matches(spark, pattern) > 0
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob."""
     system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+    return len(system.globStatus(location) or [])
+
+
+def takes_any_letter(spark: SparkSession, path: str) -> bool:
+    """Whether names below the path may go beyond ASCII. On a local disk that depends on the JVM's locale."""
+    is_local = _locate(spark, path)[0].getUri().getScheme() == "file"
+    return not is_local or _java_class(spark, "java.lang.System").getProperty("sun.jnu.encoding") == "UTF-8"
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:

@@ -1,6 +1,6 @@
 """Any text as the name of an export's folder.
 
-Services may log anything as their name, and one name that the file system refuses must not stop an export. Such
+Services may log anything as their name, and one name that the file system refuses must not stop an export. Only such
 a text gets a short stand-in, and a small table beside the export's folders says what each stand-in means.
 """
 
@@ -9,49 +9,63 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.operators.joins import broadcast_if_small, size_in_bytes
+from logweir.operators.joins import broadcast_if_small
 
 STAND_IN_PREFIX = "~sha256~"
-MAX_INLINED_BYTES = 2**16
 
-# Escaping may triple a text, and file systems commonly allow 255 bytes in a name.
-_MAX_BYTES = 72
+# What file systems commonly allow in a name, and the characters that Spark writes there as three, like %2F.
+_MAX_NAME_BYTES = 255
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def with_stand_ins(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn ``columns`` into text that can be a folder's name. Nearly all values stay as they are."""
-    texts = {name: F.col(name).cast("string") for name in columns}
-    return rows.withColumns({name: F.coalesce(_stand_in(text), text) for name, text in texts.items()})
+def with_stand_ins(rows: DataFrame, columns: Sequence[str], *, ascii_only: bool) -> DataFrame:
+    """Turn ``columns`` into text that can be a folder's name. Every value that can stays as it is."""
+    return rows.withColumns(
+        {name: F.when(_is_unfit(name, ascii_only), _stand_in(_text(name))).otherwise(_text(name)) for name in columns}
+    )
 
 
-def meanings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def meanings(rows: DataFrame, columns: Sequence[str], *, ascii_only: bool) -> DataFrame:
     """Each ``stand_in`` that :func:`with_stand_ins` uses for these rows, and its ``meaning``."""
-    texts = rows.select(F.explode(F.array(*(F.col(name).cast("string") for name in columns))).alias("meaning"))
-    return texts.select(_stand_in(F.col("meaning")).alias("stand_in"), "meaning").dropna().distinct()
+    unfit = F.array(*(F.when(_is_unfit(name, ascii_only), _text(name)) for name in columns))
+    texts = rows.select(F.explode(unfit).alias("meaning")).dropna().distinct()
+    return texts.select(_stand_in(F.col("meaning")).alias("stand_in"), "meaning")
 
 
 def without_stand_ins(rows: DataFrame, columns: Sequence[str], known: DataFrame) -> DataFrame:
-    """Put the original texts back, from a table of :func:`meanings`.
-
-    A few are written into the plan, so that a filter on the texts still skips folders. Many are joined.
-    """
-    size = known.agg(size_in_bytes(known)).first()[0]
-    if size <= MAX_INLINED_BYTES:
-        return rows.replace(dict(known.collect()), subset=list(columns))
-    lookup = broadcast_if_small(known.toDF("_stand_in", "_meaning"), size)
+    """Put the original texts back, from a table of :func:`meanings`."""
+    lookup = broadcast_if_small(known.toDF("_stand_in", "_meaning"))
     for name in columns:
         matched = rows.join(lookup, F.col(name) == F.col("_stand_in"), "left")
         rows = matched.withColumn(name, F.coalesce("_meaning", name)).drop(*lookup.columns)
     return rows
 
 
+def key_of_values(columns: Sequence[str]) -> Column:
+    """A number that the values of ``columns`` share with their folder, whether or not it has stand-ins."""
+    return F.xxhash64(*(_stand_in(_text(name)) for name in columns))
+
+
+def key_of_folder(columns: Sequence[str]) -> Column:
+    """The number that :func:`key_of_values` gives for the values whose folder has the names in ``columns``."""
+    names = map(_text, columns)
+    return F.xxhash64(*(F.when(name.startswith(STAND_IN_PREFIX), name).otherwise(_stand_in(name)) for name in names))
+
+
+def _is_unfit(column: str, ascii_only: bool) -> Column:
+    """Whether the file system would refuse the value as a name, or a reader would take it for another."""
+    text = _text(column)
+    size, room = F.octet_length(text), _MAX_NAME_BYTES - len(f"{column}=".encode())
+    too_long = (size * 3 > room) & (size + 2 * F.regexp_count(text, F.lit(_ESCAPED)) > room)
+    unwritable = text.contains("\0") | (size > F.length(text) if ascii_only else ~F.is_valid_utf8(text))
+    return too_long | unwritable | (text == _NULL_FOLDER) | text.startswith(STAND_IN_PREFIX)
+
+
 def _stand_in(text: Column) -> Column:
-    """A stand-in for a text that is too long, holds a NUL or would be misread; null for any other.
-
-    Text beyond ASCII gets one too, since a JVM in the plain C locale cannot put it into a path.
-    """
-    size = F.octet_length(text)
-    unfit = (size > _MAX_BYTES) | (size > F.length(text)) | text.contains("\0")
-    ambiguous = (text == _NULL_FOLDER) | text.startswith(STAND_IN_PREFIX)
-    return F.when(unfit | ambiguous, F.concat(F.lit(STAND_IN_PREFIX), F.sha2(text, 256)))
+    return F.concat(F.lit(STAND_IN_PREFIX), F.sha2(text, 256))
+
+
+def _text(column: str) -> Column:
+    return F.col(column).cast("string")

@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.schema import SLICE
-from logweir.session import STANDARD_INSTANTS, settings
+from logweir.session import STANDARD_INSTANTS, estimated_bytes, settings
 from logweir.sources import filesystem, folder_names
 from logweir.sources.listing import batched_listing
 
@@ -59,21 +59,27 @@ def write_folders(
 def write_partitioned(rows: DataFrame, path: str, columns: Sequence[str] = SLICE) -> None:
     """Replace an export. One without rows gets an empty file, so that any reader can find its schema."""
     spark = rows.sparkSession
-    write_folders(folder_names.with_stand_ins(rows, columns), path, columns)
-    stand_ins = (f"{path}/{'*/' * depth}*={folder_names.STAND_IN_PREFIX}*" for depth in range(len(columns)))
-    if not filesystem.has_match(spark, f"{path}/{columns[0]}=*"):
+    ascii_only = not filesystem.takes_any_letter(spark, path)
+    write_folders(folder_names.with_stand_ins(rows, columns, ascii_only=ascii_only), path, columns)
+    if not _has_folders(spark, path, columns):
         write_parquet(rows.limit(0), path)
-    elif any(filesystem.has_match(spark, pattern) for pattern in stand_ins):
-        write_parquet(folder_names.meanings(rows, columns), f"{path}/{_MEANINGS}")
+    elif _has_stand_ins(spark, path, columns):
+        write_parquet(folder_names.meanings(rows, columns, ascii_only=ascii_only), f"{path}/{_MEANINGS}-draft")
+        filesystem.move(spark, f"{path}/{_MEANINGS}-draft", f"{path}/{_MEANINGS}")
 
 
 def read_partitioned(
-    spark: SparkSession, path: str, columns: Sequence[str] = SLICE, schema: StructType | str | None = None
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str] = SLICE,
+    schema: StructType | str | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Read an export, with its folder names as the text that was written: ``env=042`` is not the number 42.
 
     Empty and null values share a folder, so both read back as null. With a ``schema``, which must include
-    ``columns``, the result has just its columns, in its order.
+    ``columns``, the result has just its columns, in its order. With ``only``, a table of any size that has the
+    ``columns``, no folder but those of its rows is opened.
     """
     _require(spark, path)
     if isinstance(schema, str):
@@ -85,15 +91,34 @@ def read_partitioned(
             stored = stored.select(*(F.col(name).cast("string") for name in columns), *stored.drop(*columns).columns)
         else:
             stored = spark.read.schema(schema).parquet(path).select(*schema.names)
-    if filesystem.exists(spark, f"{path}/{_MEANINGS}"):
-        return folder_names.without_stand_ins(stored, columns, read_parquet(spark, f"{path}/{_MEANINGS}"))
-    return stored
+        if only is not None and _has_folders(spark, path, columns):
+            stored = stored.where(_is_folder_of(only, path, columns))
+    if not _has_stand_ins(spark, path, columns):
+        return stored
+    # After a stop before the meanings were in place this fails, and so no stand-in passes for a name.
+    return folder_names.without_stand_ins(stored, columns, read_parquet(spark, f"{path}/{_MEANINGS}"))
+
+
+def _is_folder_of(wanted: DataFrame, path: str, columns: Sequence[str]) -> Column:
+    """A filter on folder names. It lists a number for each wanted folder that exists, so fewer than any listing."""
+    folder = folder_names.key_of_folder(columns)
+    existing = wanted.sparkSession.read.format("binaryFile").load(path).select(folder.alias("key"))
+    found = existing.intersect(wanted.dropna(subset=list(columns)).select(folder_names.key_of_values(columns)))
+    return folder.isin([key for (key,) in found.collect()])
+
+
+def _has_folders(spark: SparkSession, path: str, columns: Sequence[str]) -> bool:
+    return filesystem.has_match(spark, f"{path}/{columns[0]}=*")
+
+
+def _has_stand_ins(spark: SparkSession, path: str, columns: Sequence[str]) -> bool:
+    patterns = (f"{path}/{'*/' * depth}*={folder_names.STAND_IN_PREFIX}*" for depth in range(len(columns)))
+    return any(filesystem.has_match(spark, pattern) for pattern in patterns)
 
 
 def _even_tasks(rows: DataFrame) -> dict[str, int]:
     """Settings under which a rebalance splits a hot value, and merges rare ones, until every core has work."""
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    per_core = estimated_bytes // rows.sparkSession.sparkContext.defaultParallelism
+    per_core = estimated_bytes(rows) // rows.sparkSession.sparkContext.defaultParallelism
     return {
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": min(max(per_core, _MIN_TASK_BYTES), _MAX_TASK_BYTES),
         # Opening a file costs more than writing a few rows to it, so even a tiny result is spread out.

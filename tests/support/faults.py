@@ -1,10 +1,13 @@
-"""Stopping a job at a chosen step."""
+"""Stopping a job at a chosen step, and damaging what it must not read."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
+from tests.support.results import data_files
+
 
 @contextmanager
 def stop_at(owner, name: str, *, after: bool = False) -> Iterator[None]:
@@ -19,3 +22,11 @@ def stop_at(owner, name: str, *, after: bool = False) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="planned stop"):
         patch.setattr(owner, name, failing)
         yield
+
+
+def corrupt(folder: Path) -> None:
+    """Overwrite a folder's data files with made-up text, so that opening one fails."""
+    files = data_files(folder)
+    assert files
+    for file in files:
+        file.write_text("no longer Parquet")

@@ -7,9 +7,10 @@ from logweir.jobs.export import export_results, exported_anomalies, exported_met
 from logweir.operators import dashboard
 from logweir.operators.metrics import service_metrics
 from logweir.session import local_rows
-from logweir.sources import folder_names
+from logweir.sources import filesystem, folder_names, parquet
 from logweir.sources.parquet import MissingOutputError, read_partitioned, write_parquet, write_partitioned
 from logweir.sources.tables import TABLE_SCHEMAS
+from tests.support.faults import stop_at
 from tests.support.logs import at, log, raw_frame
 from tests.support.results import assert_same_rows, data_files, tuples
 
@@ -24,9 +25,7 @@ def test_folder_names_read_back_as_the_same_text(spark, tmp_path):
     assert_same_rows(read_partitioned(spark, str(tmp_path)), rows)
 
 
-@pytest.mark.parametrize("inlined_bytes", [folder_names.MAX_INLINED_BYTES, 0], ids=["inlined", "joined"])
-def test_text_that_cannot_name_a_folder_survives_too(spark, tmp_path, monkeypatch, inlined_bytes):
-    monkeypatch.setattr(folder_names, "MAX_INLINED_BYTES", inlined_bytes)
+def test_text_that_cannot_name_a_folder_survives_too(spark, tmp_path):
     unfit = ["x" * 5000, "/" * 100, "nul\0", "größe", "__HIVE_DEFAULT_PARTITION__", folder_names.STAND_IN_PREFIX]
     rows = slices(spark, ("shop", "prod"), *((text, "prod") for text in unfit), ("shop", unfit[0]))
     write_partitioned(rows, str(tmp_path))
@@ -36,6 +35,22 @@ def test_text_that_cannot_name_a_folder_survives_too(spark, tmp_path, monkeypatc
     assert (tmp_path / "service=shop/env=prod").is_dir()
 
 
+def test_any_parquet_reader_gets_every_name_that_the_file_system_takes(spark, tmp_path):
+    names = ["x" * 100, "y" * (255 - len("service=")), "/" * 82]
+    if filesystem.takes_any_letter(spark, str(tmp_path)):
+        names += ["café", "cafe\N{COMBINING ACUTE ACCENT}", "倉庫\N{NO-BREAK SPACE}📦"]
+    write_partitioned(slices(spark, *((name, "prod") for name in names)), str(tmp_path))
+    assert sorted(pq.read_table(tmp_path)["service"].to_pylist()) == sorted(names)
+    assert tuples(read_partitioned(spark, str(tmp_path)), "service") == [(name,) for name in sorted(names)]
+
+
+def test_after_a_stop_no_stand_in_passes_for_a_name(spark, tmp_path):
+    with stop_at(parquet, "write_parquet", after=True):
+        write_partitioned(slices(spark, ("x" * 248, "prod")), str(tmp_path))
+    with pytest.raises(MissingOutputError, match="meanings"):
+        read_partitioned(spark, str(tmp_path))
+
+
 def test_empty_and_missing_values_read_back_as_null_text(spark, tmp_path):
     write_partitioned(slices(spark, ("", None), (None, "")), str(tmp_path))
     stored = read_partitioned(spark, str(tmp_path)).select("service", "env")
@@ -81,17 +96,15 @@ def test_nothing_is_exported_unless_all_results_are_stored(spark, tmp_path):
     assert not (tmp_path / "export").exists()
 
 
-def test_a_dashboard_opens_only_the_folders_of_its_picks(spark, tmp_path, monkeypatch):
-    metrics = slices(spark, ("shop", "prod"), ("café", "dev"), ("shop", "dev"))
-    write_partitioned(metrics, f"{tmp_path}/metrics")
+@pytest.mark.parametrize("other", ["café", "x" * 70_000], ids=["plain names", "stand-ins"])
+def test_a_dashboard_opens_only_the_folders_of_its_picks_however_many(spark, tmp_path, other):
+    write_partitioned(slices(spark, ("shop", "prod"), (other, "dev"), ("shop", "dev")), f"{tmp_path}/metrics")
     # The unpicked slice's file is corrupted on purpose, so that opening it would fail.
     for file in data_files(tmp_path / "metrics/service=shop/env=dev"):
         file.write_text("no longer Parquet")
-    picked = [(1, "shop", "prod"), (2, "café", "dev"), (3, None, "")]
+    absent = range(4, 1004)
+    picked = [(1, "shop", "prod"), (2, other, "dev"), (3, None, ""), *((n, f"absent {n}", "dev") for n in absent)]
     picks = local_rows(spark, picked, TABLE_SCHEMAS["dashboard_picks"])
-    expected = [(1, 1, 10.0), (2, 1, 10.0), (3, 0, None)]
-    kpis = dashboard.slice_kpis(exported_metrics(spark, str(tmp_path)), picks)
+    kpis = dashboard.slice_kpis(exported_metrics(spark, str(tmp_path), picks), picks)
+    expected = [(1, 1, 10.0), (2, 1, 10.0), *((n, 0, None) for n in (3, *absent))]
     assert tuples(kpis, "pick_id", "totalLogs", "avgResponseTime") == expected
-
-    monkeypatch.setattr(dashboard, "MAX_LISTED_SLICES", 1)
-    assert tuples(dashboard.slice_kpis(metrics, picks), "pick_id", "totalLogs", "avgResponseTime") == expected
