@@ -5,16 +5,21 @@ from pyspark.sql import functions as F
 
 from logweir.functions.clock import DAY, date_text, slot, utc_date
 from logweir.functions.fields import log_counts
-from logweir.operators.anomalies import is_anomaly, score_logs
+from logweir.operators.anomalies import DEFAULT_RULE, RollingRule, is_anomaly, score_logs
 from logweir.operators.cleaning import clean_logs
+from logweir.operators.joins import broadcast_if_small, size_in_bytes
 from logweir.operators.metrics import add_up, tally
-from logweir.operators.rescoring import ANOMALY_COLUMNS, changed_verdicts
-from logweir.session import materialize, observed, staged
+from logweir.operators.rescoring import ANOMALY_COLUMNS, changed_verdicts, hourly_counts, hours_to_score
+from logweir.session import materialize_measured, observed, staged
+from logweir.sources.listing import batched_listing
 from logweir.sources.parquet import read_partitioned, write_folders
-from logweir.sources.versioned import VersionedTable, dates_of
+from logweir.sources.versioned import VersionedTable
 
 DAILY_SUMMARY_SCHEMA = "date string, service string, logs bigint, errors bigint, hosts bigint, rewritten boolean"
 
+_SERIES_SCHEMA = "log_id bigint, service string, env string, timestamp timestamp, responseTime double, date string"
+_COUNTS_SCHEMA = "service string, env string, date string, hour bigint, logs bigint"
+
 
 def add_to_tallies(tallies: VersionedTable, logs: DataFrame, delivery_id: str) -> None:
     """Add the counts and sums of raw ``logs``, cleaned, to the stored ones, unless that delivery is in them."""
@@ -22,20 +27,25 @@ def add_to_tallies(tallies: VersionedTable, logs: DataFrame, delivery_id: str) -
         tallies.commit(add_up(tallies.union(tally(clean_logs(logs)))), applied={delivery_id: 0})
 
 
-def build_daily_summary(history: DataFrame, path: str) -> None:
-    """Store each service's logs, errors and distinct hosts per UTC date, in one folder per date."""
-    write_folders(_daily_summary(_with_day(history), rewritten=False), path, ["date"])
+def build_daily_summary(host_counts: VersionedTable, history: DataFrame, path: str) -> None:
+    """Store each service's logs, errors and distinct hosts per UTC date, in one folder per date.
 
+    Distinct hosts cannot be added up, so the counts of each host and date are kept in ``host_counts``.
+    """
+    host_counts.commit(_host_counts(history))
+    write_folders(_daily_summary(host_counts.read(), rewritten=False), path, ["date"])
 
-def backfill_daily_summary(history: DataFrame, arrivals: DataFrame, path: str) -> None:
-    """Rewrite the summary for the dates that ``arrivals`` fall on, and leave all other folders untouched.
 
-    Distinct hosts cannot be added up, so those dates are computed anew from both sets of logs.
-    """
-    placed, found = observed(_with_day(arrivals), days=F.collect_set("day"))
-    with staged(placed) as new:
-        touched = _with_day(history).where(F.col("day").isin(found.get["days"])).unionByName(new)
-        write_folders(_daily_summary(touched, rewritten=True), path, ["date"], keep_others=True)
+def backfill_daily_summary(host_counts: VersionedTable, arrivals: DataFrame, path: str, delivery_id: str) -> None:
+    """Add a delivery to the counts, once, and rewrite the summary of its dates. No other date is read or written."""
+    counts, found = observed(_host_counts(arrivals), dates=F.collect_set("date"))
+    with staged(counts) as new:
+        touched = found.get["dates"]
+        if not host_counts.has_applied(delivery_id):
+            merged = add_up(host_counts.union(new, touched), ["date", "service", "host"])
+            host_counts.commit(merged, dates=touched, applied={delivery_id: 0})
+            host_counts.prune()
+    write_folders(_daily_summary(host_counts.read(touched), rewritten=True), path, ["date"], keep_others=True)
 
 
 def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:
@@ -43,34 +53,66 @@ def read_daily_summary(spark: SparkSession, path: str) -> DataFrame:
     return read_partitioned(spark, path, ["date"], DAILY_SUMMARY_SCHEMA)
 
 
-def build_anomalies(anomalies: VersionedTable, history: DataFrame) -> None:
-    """Store the anomalies of raw ``history``, cleaned, in one folder per date."""
-    anomalies.commit(_dated(score_logs(clean_logs(history)).where(is_anomaly()).select(*ANOMALY_COLUMNS)))
+class AnomalyStore:
+    """The ``anomalies`` of all deliveries so far, with what it takes to judge late logs without reading history.
 
+    Beside them lie the scored fields of every log, in a folder per delivery and date, and each slice's hourly counts.
+    The counts tell which hours a delivery can affect, and only the dates of those hours are opened.
+    """
 
-def rescore_anomalies(anomalies: VersionedTable, history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Bring the stored anomalies up to date with ``arrivals``, and return the changes with their ``verdict``."""
-    with staged(clean_logs(arrivals).select(*ANOMALY_COLUMNS)) as new:
-        changes = materialize(_dated(changed_verdicts(anomalies.read(), clean_logs(history), new)))
-    if touched := dates_of(changes):
-        standing = anomalies.read(touched).join(changes, "log_id", "left_anti")
-        added = changes.where(F.col("verdict") != "cleared").drop("verdict")
-        anomalies.commit(standing.unionByName(added), dates=touched)
-    return changes.drop("date")
+    def __init__(self, spark: SparkSession, path: str, rule: RollingRule = DEFAULT_RULE):
+        self.anomalies = VersionedTable(spark, f"{path}/anomalies")
+        self._spark, self._path, self._rule = spark, path, rule
+
+    def build(self, history: DataFrame) -> None:
+        """Start anew from raw ``history``."""
+        self._file(history, "history", keep_others=False)
+        scored = score_logs(self._read("series", _SERIES_SCHEMA).select(*ANOMALY_COLUMNS), rule=self._rule)
+        self.anomalies.commit(_dated(scored.where(is_anomaly()).select(*ANOMALY_COLUMNS)))
+
+    def rescore(self, arrivals: DataFrame, delivery_id: str) -> DataFrame:
+        """Bring the anomalies up to date with raw ``arrivals``, and return the changes with their ``verdict``.
+
+        After a stop, repeat this delivery before the next. Repeating one that went through changes nothing.
+        """
+        delivery = f"late-{delivery_id}"
+        self._file(arrivals, delivery, keep_others=True)
+        is_new = {"is_new": F.col("delivery") == delivery}
+        hours = hours_to_score(self._read("counts", _COUNTS_SCHEMA).withColumns(is_new), self._rule.preceding)
+        hours, needed = materialize_measured(hours, size=size_in_bytes(hours), dates=F.collect_set("date"))
+        logs = self._read("series", _SERIES_SCHEMA).where(F.col("date").isin(needed["dates"])).withColumns(is_new)
+        hours = broadcast_if_small(hours, needed["size"])
+        changes = changed_verdicts(self.anomalies.read(needed["dates"]), logs, hours, self._rule)
+        changes, touched = materialize_measured(_dated(changes), dates=F.collect_set("date"))
+        if touched["dates"]:
+            standing = self.anomalies.read(touched["dates"]).join(changes, "log_id", "left_anti")
+            added = changes.where(F.col("verdict") != "cleared").drop("verdict")
+            self.anomalies.commit(standing.unionByName(added), dates=touched["dates"])
+            self.anomalies.prune()
+        return changes.drop("date")
+
+    def _file(self, logs: DataFrame, delivery: str, *, keep_others: bool) -> None:
+        """Write a delivery's series and counts, in place of any that an earlier attempt left."""
+        series = _dated(clean_logs(logs).select(*ANOMALY_COLUMNS)).withColumn("delivery", F.lit(delivery))
+        write_folders(series, f"{self._path}/series", ["date", "delivery"], keep_others=keep_others)
+        counts = hourly_counts(self._read("series", _SERIES_SCHEMA).where(F.col("delivery") == delivery))
+        counts = counts.withColumn("delivery", F.lit(delivery))
+        write_folders(counts, f"{self._path}/counts", ["delivery"], keep_others=keep_others, rebalance=False)
+
+    def _read(self, table: str, schema: str) -> DataFrame:
+        with batched_listing(self._spark):
+            return self._spark.read.schema(f"{schema}, delivery string").parquet(f"{self._path}/{table}")
 
 
 def _dated(rows: DataFrame) -> DataFrame:
     return rows.withColumn("date", utc_date("timestamp"))
 
 
-def _with_day(logs: DataFrame) -> DataFrame:
-    return clean_logs(logs).select(slot("timestamp", DAY).alias("day"), "service", "level", "host")
+def _host_counts(logs: DataFrame) -> DataFrame:
+    counts = clean_logs(logs).groupBy(slot("timestamp", DAY).alias("day"), "service", "host").agg(*log_counts())
+    return counts.select(date_text("day").alias("date"), "service", "host", "logs", "errors")
 
 
-def _daily_summary(logs: DataFrame, *, rewritten: bool) -> DataFrame:
-    return (
-        logs.groupBy("day", "service")
-        .agg(*log_counts(), F.count_distinct("host").alias("hosts"))
-        .withColumns({"rewritten": F.lit(rewritten), "date": date_text("day")})
-        .drop("day")
-    )
+def _daily_summary(host_counts: DataFrame, *, rewritten: bool) -> DataFrame:
+    totals = [F.sum("logs").alias("logs"), F.sum("errors").alias("errors"), F.count("host").alias("hosts")]
+    return host_counts.groupBy("date", "service").agg(*totals).withColumn("rewritten", F.lit(rewritten))

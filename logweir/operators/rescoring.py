@@ -1,45 +1,25 @@
 """Scoring again only the part of history that newly arrived logs can change."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.clock import HOUR, slot
 from logweir.operators.anomalies import DEFAULT_RULE, RollingRule, is_anomaly, score_logs
-from logweir.operators.joins import as_lookup
 from logweir.schema import SLICE
 
 ANOMALY_COLUMNS = ("log_id", *SLICE, "timestamp", "responseTime")
 
 
-def changed_verdicts(
-    anomalies: DataFrame, history: DataFrame, arrivals: DataFrame, rule: RollingRule = DEFAULT_RULE
-) -> DataFrame:
-    """How the ``anomalies`` of clean ``history`` change when clean ``arrivals`` join it.
+def hourly_counts(logs: DataFrame) -> DataFrame:
+    """The number of dated ``logs`` in each slice and ``hour``."""
+    return logs.groupBy(*SLICE, "date", slot("timestamp", HOUR).alias("hour")).agg(F.count("*").alias("logs"))
 
-    ``verdict`` is ``new`` for an arrival, ``raised`` for an old log that has become an anomaly and ``cleared``
-    for one that no longer is. An arrival enters only the baselines of the few logs after it, so only the
-    hours that hold those, and the hours that hold their baselines, are shuffled and sorted.
-    """
-    place = [*SLICE, "hour"]
 
-    def placed(logs: DataFrame, verdict: str) -> DataFrame:
-        return logs.select(*ANOMALY_COLUMNS, slot("timestamp", HOUR).alias("hour"), F.lit(verdict).alias("verdict"))
+def hours_to_score(counts: DataFrame, reach: int) -> DataFrame:
+    """The hours within ``reach`` logs after an arrival (``affected``), or within ``reach`` logs before those.
 
-    logs = placed(history, "raised").unionByName(placed(arrivals, "new"))
-    hours = as_lookup(_hours_to_score(logs, rule.preceding))
-    after = score_logs(logs.join(hours, place), rule=rule).where(F.col("affected") & is_anomaly())
-    before = placed(anomalies, "cleared").join(hours, place).where("affected")
-    return (
-        before.unionByName(after.select(*before.columns))
-        .groupBy(*ANOMALY_COLUMNS)
-        .agg(F.count("*").alias("sides"), F.max("verdict").alias("verdict"))
-        .where(F.col("sides") == 1)
-        .drop("sides")
-    )
-
-
-def _hours_to_score(logs: DataFrame, reach: int) -> DataFrame:
-    """The hours within ``reach`` logs after an arrival (``affected``), or within ``reach`` logs before those."""
+    ``counts`` are :func:`hourly_counts`, with ``is_new`` for those of the arrivals.
+    """
     forwards = Window.partitionBy(*SLICE).orderBy("hour")
     backwards = Window.partitionBy(*SLICE).orderBy(F.desc("hour"))
     end = F.col("end")
@@ -47,11 +27,38 @@ def _hours_to_score(logs: DataFrame, reach: int) -> DataFrame:
     since_arrival = start - F.max(F.when(F.col("has_arrival"), end)).over(forwards)
     until_affected = F.min(F.when(F.col("affected"), start)).over(backwards) - end
     return (
-        logs.groupBy(*SLICE, "hour")
-        .agg(F.count("*").alias("logs"), F.bool_or(F.col("verdict") == "new").alias("has_arrival"))
+        counts.repartition(*SLICE)
+        .groupBy(*SLICE, "date", "hour")
+        .agg(F.sum("logs").alias("logs"), F.bool_or("is_new").alias("has_arrival"))
         .withColumn("end", F.sum("logs").over(forwards))
         .withColumn("affected", since_arrival < reach)
         .withColumn("needed", until_affected < reach)
         .where("needed")
-        .select(*SLICE, "hour", "affected")
+        .select(*SLICE, "date", "hour", "affected")
+    )
+
+
+def changed_verdicts(
+    anomalies: DataFrame, logs: DataFrame, hours: DataFrame, rule: RollingRule = DEFAULT_RULE
+) -> DataFrame:
+    """How the ``anomalies`` of some clean ``logs`` change when those marked ``is_new`` join the others.
+
+    ``verdict`` is ``new`` for an arrival, ``raised`` for an old log that has become an anomaly and ``cleared``
+    for one that no longer is. An arrival enters only the baselines of the few logs after it, so only the
+    ``hours`` that :func:`hours_to_score` names are shuffled and sorted.
+    """
+
+    def in_hours(rows: DataFrame, verdict: Column) -> DataFrame:
+        placed = rows.select(*ANOMALY_COLUMNS, slot("timestamp", HOUR).alias("hour"), verdict.alias("verdict"))
+        return placed.join(hours.drop("date"), [*SLICE, "hour"])
+
+    scored = score_logs(in_hours(logs, F.when(F.col("is_new"), "new").otherwise("raised")), rule=rule)
+    before = in_hours(anomalies, F.lit("cleared"))
+    return (
+        before.unionByName(scored.where(is_anomaly()).select(*before.columns))
+        .where("affected")
+        .groupBy(*ANOMALY_COLUMNS)
+        .agg(F.count("*").alias("sides"), F.max("verdict").alias("verdict"))
+        .where(F.col("sides") == 1)
+        .drop("sides")
     )

@@ -40,9 +40,9 @@ def merge_incoming_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_late_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's daily logs, errors and hosts, after only the dates with newly delivered logs are rewritten."""
-    history, summary = inputs.raw(spark, data_dir), scratch_folder(spark, "daily")
-    refresh.build_daily_summary(history, summary)
-    refresh.backfill_daily_summary(history, inputs.arrivals(spark, data_dir), summary)
+    host_counts, summary = _new_table(spark, "hosts"), scratch_folder(spark, "daily")
+    refresh.build_daily_summary(host_counts, inputs.raw(spark, data_dir), summary)
+    refresh.backfill_daily_summary(host_counts, inputs.arrivals(spark, data_dir), summary, "incoming_logs")
     return refresh.read_daily_summary(spark, summary)
 
 
@@ -51,9 +51,9 @@ def rescore_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A late log enters the baselines of the logs after it, and so can overturn their verdicts.
     """
-    history, anomalies = inputs.raw(spark, data_dir), _new_table(spark, "anomalies")
-    refresh.build_anomalies(anomalies, history)
-    return refresh.rescore_anomalies(anomalies, history, inputs.arrivals(spark, data_dir))
+    store = refresh.AnomalyStore(spark, scratch_folder(spark, "anomalies"))
+    store.build(inputs.raw(spark, data_dir))
+    return store.rescore(inputs.arrivals(spark, data_dir), "incoming_logs")
 
 
 def compact_log_store(spark: SparkSession, data_dir: str) -> DataFrame:

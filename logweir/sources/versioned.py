@@ -36,7 +36,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._written: list[filesystem.OwnFolder] = []
+        self._written: dict[filesystem.OwnFolder, set[str]] = {}
         self._manifest = {"version": 0, "schema": None, "folders": {}, "applied": {}}
         commits = filesystem.matching_names(spark, f"{self.path}/_commits/*.json")
         if commits:
@@ -56,7 +56,11 @@ class VersionedTable:
 
     def has_applied(self, source: str, sequence: int = 0) -> bool:
         """Whether a commit was marked with this source, and this sequence number or a later one."""
-        return self._manifest["applied"].get(source, -1) >= sequence
+        return self.mark(source, default=-1) >= sequence
+
+    def mark(self, source: str, default: int) -> int:
+        """The number with which a commit was last marked for this source."""
+        return self._manifest["applied"].get(source, default)
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some dates."""
@@ -102,12 +106,16 @@ class VersionedTable:
         self._publish(folders=self._folders_except(dates))
 
     def prune(self) -> None:
-        """Remove the versions that this object wrote and that are wholly replaced. Those of other runs stay."""
-        in_use = {folder.partition("/")[0] for folder in self._manifest["folders"].values()}
-        for version in self._written:
-            if version.name not in in_use:
+        """Remove the folders that this object wrote and that the table no longer uses. Those of other runs stay."""
+        in_use = set(self._manifest["folders"].values())
+        for version, folders in list(self._written.items()):
+            if folders.isdisjoint(in_use):
                 version.remove()
-        self._written = [version for version in self._written if version.name in in_use]
+                del self._written[version]
+                continue
+            for folder in folders - in_use:
+                version.remove_part(folder.removeprefix(f"{version.name}/"))
+            folders &= in_use
 
     def superseded(self) -> list[str]:
         """The folders that the table no longer uses, for a storage lifecycle policy to remove."""
@@ -118,14 +126,17 @@ class VersionedTable:
     def _write(self, rows: DataFrame, rebalance: bool, subfolders: Mapping[str, Column]) -> dict[str, str]:
         """Write a new version beside the current one, and return its folder for each date."""
         version = filesystem.OwnFolder(self.spark, self.path, f"v{self._manifest['version'] + 1}")
-        self._written.append(version)
-        if "date" not in rows.columns:
+        self._written[version] = set()
+        if "date" in rows.columns:
+            # The files keep their own copy of the date, so that folders of any depth can be read together.
+            levels = {"day": F.col("date"), **subfolders}
+            write_folders(rows.withColumns(levels), version.path, list(levels), rebalance=rebalance)
+            folders = self._date_folders(version.name)
+        else:
             write_parquet(rows, version.path)
-            return {_UNDATED: version.name}
-        # The files keep their own copy of the date, so that folders of any depth can be read together.
-        levels = {"day": F.col("date"), **subfolders}
-        write_folders(rows.withColumns(levels), version.path, list(levels), rebalance=rebalance)
-        return self._date_folders(version.name)
+            folders = {_UNDATED: version.name}
+        self._written[version].update(folders.values())
+        return folders
 
     def _publish(self, **changes) -> None:
         """Write the next manifest under a draft name, then rename it, so that it appears whole or not at all."""
@@ -146,3 +157,9 @@ class VersionedTable:
     def _scan(self, folders: Collection[str], schema: StructType) -> DataFrame:
         paths = sorted(f"{self.path}/{folder}" for folder in folders)
         return self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+
+def tables_in(spark: SparkSession, folder: str) -> list[VersionedTable]:
+    """The tables that lie directly in a folder."""
+    tables = (VersionedTable(spark, f"{folder}/{name}") for name in filesystem.matching_names(spark, f"{folder}/*"))
+    return [table for table in tables if table.exists()]

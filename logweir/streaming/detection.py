@@ -4,6 +4,8 @@ Spark's stateful operators would take all of a busy slice or host through one ta
 state in a table instead, and put it through the batch operators together with each micro-batch.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,10 +18,10 @@ from logweir.operators.reliability import BURST_GAP, error_spans, merge_bursts
 from logweir.operators.series import with_neighbours
 from logweir.schema import SLICE
 from logweir.session import observed, staged
-from logweir.sources.versioned import dates_of
 from logweir.streaming.sinks import BatchTable, append_batch, read_appended, start
 
 _REPORTED = ("log_id", *SLICE, "timestamp", "responseTime")
+_EPOCH = date(1970, 1, 1)
 
 
 def flag_arrivals(
@@ -54,23 +56,28 @@ def track_bursts(logs: DataFrame, folder: str, gap: int = BURST_GAP, *, every: s
     """Keep each host's errors grouped into bursts with pauses of at most ``gap``.
 
     A late error can extend a burst or unite two, so single errors are stored too. Bursts are filed under the
-    date on which they start, and a batch rewrites only the dates that hold a burst near one of its errors.
+    date on which they start, and each date is marked with the last day that its bursts reach. A batch reads and
+    rewrites only the dates that reach a day near one of its errors.
     """
     table = BatchTable(logs.sparkSession, f"{folder}/bursts")
 
+    def reaches(stored: str, day: int) -> bool:
+        return (date.fromisoformat(stored) - _EPOCH).days <= day <= table.mark(f"reach/{stored}", default=day)
+
     def process(batch: DataFrame, batch_id: int) -> None:
         spans, found = observed(
             error_spans(batch, gap).withColumn("date", utc_date("started_at")),
             dates=F.collect_set("date"),
-            reached_days=F.array_distinct(F.flatten(F.collect_set(_days_spanned(gap)))),
+            near_days=F.array_distinct(F.flatten(F.collect_set(_days_spanned(gap)))),
         )
         with staged(spans) as additions:
-            dates = set(found.get["dates"])
-            if table.exists():
-                reached = F.lit(found.get["reached_days"]).cast("array<bigint>")
-                dates.update(dates_of(table.read().where(F.arrays_overlap(_days_spanned(0), reached))))
-            bursts = merge_bursts(table.union(additions, dates), gap).withColumn("date", utc_date("started_at"))
-            table.commit_batch(bursts, batch_id, sorted(dates))
+            near_days = found.get["near_days"]
+            near = [stored for stored in table.dates() if any(reaches(stored, day) for day in near_days)]
+            dates = sorted({*near, *found.get["dates"]})
+            merged = merge_bursts(table.union(additions, dates), gap).withColumn("date", utc_date("started_at"))
+            with cached(merged) as bursts:
+                last_days = bursts.groupBy("date").agg(F.max(slot("ended_at", DAY))).collect()
+                table.commit_batch(bursts, batch_id, dates, {f"reach/{stored}": day for stored, day in last_days})
 
     errors = clean_logs(logs.where(F.col("level") == "ERROR")).select("service", "host", "timestamp", "level")
     return start(errors.writeStream.foreachBatch(process), folder, every)

@@ -1,5 +1,7 @@
 """Exactly-once writes from micro-batches. After a stop Spark repeats the last batch, which must do no harm."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,12 +18,14 @@ class BatchTable(VersionedTable):
         """Whether the batch's change is in the table."""
         return self.has_applied(_STREAM, batch_id)
 
-    def commit_batch(self, rows: DataFrame, batch_id: int, dates: list[str] | None = None) -> None:
-        """Replace the content, or that of ``dates``, unless this batch has done so already."""
+    def commit_batch(
+        self, rows: DataFrame, batch_id: int, dates: list[str] | None = None, marks: Mapping[str, int] | None = None
+    ) -> None:
+        """Replace the content, or that of ``dates``, and set ``marks``, unless this batch has done so already."""
         if not self.has_batch(batch_id):
             # Pruning comes first, so that what a commit replaces stays readable for one more batch.
             self.prune()
-            self.commit(rows, dates=dates, applied={_STREAM: batch_id})
+            self.commit(rows, dates=dates, applied={_STREAM: batch_id, **(marks or {})})
 
 
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:

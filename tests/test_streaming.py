@@ -7,7 +7,7 @@ from logweir.sources.json_lines import stream_named_lines
 from logweir.streaming import counts, detection, ingest
 from logweir.streaming.replay import replay
 from logweir.streaming.sinks import BatchTable, start
-from tests.support.faults import stop_at
+from tests.support.faults import corrupt, stop_at
 from tests.support.logs import DAY_SECONDS, at, log, raw_frame, series, write_log_file
 from tests.support.results import column, tuples
 
@@ -107,6 +107,15 @@ def test_a_late_error_unites_two_bursts_across_midnight(spark, tmp_path):
     assert bursts == [(at(-400), at(400), 4)]
 
 
+def test_a_batch_opens_no_date_whose_bursts_cannot_reach_it(spark, tmp_path):
+    feed = Feed(spark, tmp_path, detection.track_bursts)
+    feed.batch([log(seconds, level="ERROR") for seconds in (-3 * DAY_SECONDS, -200, 0, 200, 400)])
+    corrupt(tmp_path / "job/bursts" / BatchTable(spark, f"{feed.folder}/bursts").folder_of("2024-02-24"))
+    feed.batch([log(700, level="ERROR")])
+    extended = BatchTable(spark, f"{feed.folder}/bursts").read(["2024-02-26", "2024-02-27"])
+    assert tuples(extended, "started_at", "ended_at", "errors") == [(at(-200), at(700), 5)]
+
+
 def test_a_job_that_keeps_running_does_not_pile_up_old_versions(spark, tmp_path):
     feed = Feed(spark, tmp_path, counts.count_statuses)
     feed.deliver([log()])

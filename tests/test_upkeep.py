@@ -7,7 +7,7 @@ from logweir.operators.anomalies import is_anomaly, score_logs
 from logweir.operators.deliveries import deduplicate
 from logweir.sources import versioned
 from logweir.sources.versioned import VersionedTable
-from tests.support.faults import stop_at
+from tests.support.faults import corrupt, stop_at
 from tests.support.logs import DAY_SECONDS, HOUR_SECONDS, at, clean_frame, log, raw_frame
 from tests.support.results import assert_same_rows, data_files, records, tuples
 
@@ -98,22 +98,33 @@ def test_a_delivery_is_added_to_the_tallies_once(spark, table):
     assert tuples(table().read(), "service", "totalLogs", "sumResponseTime") == [("cart", 1, 10.0), ("shop", 2, 20.0)]
 
 
-def test_a_backfill_leaves_other_dates_alone_and_can_be_repeated(spark, tmp_path):
-    history = raw_frame(spark, [log(0), log(DAY_SECONDS)])
-    refresh.build_daily_summary(history, str(tmp_path))
-    untouched = data_files(tmp_path / "date=2024-02-27")
+def test_retention_frees_the_expired_dates_that_the_same_run_wrote(spark, table, tmp_path):
+    store = table()
+    log_store.load(store, raw_frame(spark, [log(day * DAY_SECONDS) for day in range(4)]))
+    log_store.apply_retention(store, table("sums"))
+    assert {file.parent.name for file in data_files(tmp_path / "store")} == {"day=2024-02-29", "day=2024-03-01"}
+    assert store.superseded() == []
+
+
+def test_a_backfill_opens_no_other_date_and_can_be_repeated(spark, table, tmp_path):
+    summary = tmp_path / "summary"
+    refresh.build_daily_summary(table(), raw_frame(spark, [log(0), log(DAY_SECONDS)]), str(summary))
+    untouched = data_files(summary / "date=2024-02-27")
+    corrupt(tmp_path / "store" / table().folder_of("2024-02-27"))
     arrivals = raw_frame(spark, [log(DAY_SECONDS), log(DAY_SECONDS, host="h2"), log(2 * DAY_SECONDS)])
+    with stop_at(refresh, "write_folders"):
+        refresh.backfill_daily_summary(table(), arrivals, str(summary), "late")
     for _ in range(2):
-        refresh.backfill_daily_summary(history, arrivals, str(tmp_path))
-    assert data_files(tmp_path / "date=2024-02-27") == untouched
-    assert tuples(refresh.read_daily_summary(spark, str(tmp_path)), "date", "logs", "hosts", "rewritten") == [
+        refresh.backfill_daily_summary(table(), arrivals, str(summary), "late")
+    assert data_files(summary / "date=2024-02-27") == untouched
+    assert tuples(refresh.read_daily_summary(spark, str(summary)), "date", "logs", "hosts", "rewritten") == [
         ("2024-02-27", 1, 1, False),
         ("2024-02-28", 3, 2, True),
         ("2024-02-29", 1, 1, True),
     ]
 
 
-def test_late_logs_overturn_verdicts_hours_later_and_a_repeat_changes_nothing(spark, table):
+def test_late_logs_overturn_verdicts_hours_later_and_a_repeat_changes_nothing(spark, tmp_path):
     def hourly(service, values):
         return [log(hour * HOUR_SECONDS, service=service, responseTime=value) for hour, value in enumerate(values)]
 
@@ -129,9 +140,25 @@ def test_late_logs_overturn_verdicts_hours_later_and_a_repeat_changes_nothing(sp
         log(DAY_SECONDS, log_id=103, service="new", responseTime=100.0),
     ]
     old, new = raw_frame(spark, history), raw_frame(spark, arrivals)
-    refresh.build_anomalies(table(), old)
-    changes = refresh.rescore_anomalies(table(), old, new)
+    refresh.AnomalyStore(spark, str(tmp_path)).build(old)
+    with stop_at(VersionedTable, "commit"):
+        refresh.AnomalyStore(spark, str(tmp_path)).rescore(new, "monday")
+    store = refresh.AnomalyStore(spark, str(tmp_path))
+    changes = store.rescore(new, "monday")
     assert tuples(changes, "service", "verdict") == [(verdict, verdict) for verdict in ("cleared", "new", "raised")]
-    assert refresh.rescore_anomalies(table(), old, new).isEmpty()
+    assert store.rescore(new, "monday").isEmpty()
     from_scratch = score_logs(clean_frame(spark, history + arrivals)).where(is_anomaly())
-    assert tuples(table().read(), "log_id") == tuples(from_scratch, "log_id")
+    assert tuples(store.anomalies.read(), "log_id") == tuples(from_scratch, "log_id")
+
+
+def test_rescoring_opens_no_date_out_of_reach_and_builds_on_earlier_deliveries(spark, tmp_path):
+    values = [10.0] * 15 + [100.0] + [10.0] * 21
+    history = [log(day * DAY_SECONDS + n, responseTime=value) for day in (0, 1) for n, value in enumerate(values)]
+    store = refresh.AnomalyStore(spark, str(tmp_path))
+    store.build(raw_frame(spark, history))
+    corrupt(tmp_path / "series/date=2024-02-27")
+    corrupt(tmp_path / "anomalies" / store.anomalies.folder_of("2024-02-27"))
+    slow = raw_frame(spark, [log(2 * DAY_SECONDS + 1, log_id=101, responseTime=100.0)])
+    assert tuples(store.rescore(slow, "first"), "log_id", "verdict") == [(101, "new")]
+    slower = raw_frame(spark, [log(2 * DAY_SECONDS, log_id=102, responseTime=900.0)])
+    assert tuples(store.rescore(slower, "second"), "log_id", "verdict") == [(101, "cleared"), (102, "new")]
