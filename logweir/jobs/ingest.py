@@ -1,24 +1,27 @@
 """Loading JSON Lines log files: as they are, cleaned, or sorted into good and bad lines."""
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweir.operators.cleaning import REJECTION_REASONS, clean_logs, rejection_reason
 from logweir.operators.quality import discovered_fields
-from logweir.schema import ALLOWED_ENVS, LOG_FIELDS
-from logweir.session import materialize, observed, settings
-from logweir.sources.json_lines import parse_lines, parse_objects, read_lines, read_logs
+from logweir.schema import ALLOWED_ENVS, LOG_FIELDS, LOG_SCHEMA
+from logweir.session import estimated_bytes, materialize_measured, observed, settings
+from logweir.sources.json_lines import read_lines, read_logs
+from logweir.sources.json_records import parse_lines, parse_objects
 from logweir.sources.parquet import read_partitioned, write_folders, write_parquet
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_PARTITIONS = 8
 
-_LOGGED_FIELDS = 50
+_PARTITION_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -38,22 +41,38 @@ class Screened:
     counts: dict[str, int]
 
 
-def load(spark: SparkSession, input_path: str, partitions: int = DEFAULT_PARTITIONS) -> Loaded:
-    """Read log files with the declared schema and spread the records evenly over ``partitions``."""
-    lines = read_lines(spark, input_path)
+def load(
+    spark: SparkSession,
+    input_path: str,
+    partitions: int | None = None,
+    schema: StructType | None = LOG_SCHEMA,
+) -> Loaded:
+    """Read log files and spread the records evenly over ``partitions``, by default :func:`partitions_for` them.
+
+    With ``schema=None`` the records get the fields and types that the files hold, and not the declared ones.
+    """
+    lines, records = read_lines(spark, input_path), read_logs(spark, input_path, schema)
     # Every line gives one record, so counting them takes no parsing.
-    loaded = Loaded(parse_lines(lines).select(*LOG_FIELDS).repartition(partitions), lines.count())
+    loaded = Loaded(records.repartition(partitions or partitions_for(lines)), lines.count())
     logger.info("Read %d records of %s", loaded.records, loaded.rows.schema.simpleString())
     return loaded
 
 
+def partitions_for(lines: DataFrame) -> int:
+    """``DEFAULT_PARTITIONS``, or one for each core or for each 128 MB of the lines if that is more."""
+    by_size = math.ceil(estimated_bytes(lines) / _PARTITION_BYTES)
+    return max(DEFAULT_PARTITIONS, lines.sparkSession.sparkContext.defaultParallelism, by_size)
+
+
 def discover_schema(spark: SparkSession, input_path: str) -> Loaded:
-    """Find the fields and types that log files really hold, to expose drift from the declared schema."""
+    """Find all the fields and types that log files really hold, to expose drift from the declared schema."""
     lines = read_lines(spark, input_path)
     with settings(spark, {"spark.sql.variant.allowDuplicateKeys": True}):
-        loaded = Loaded(materialize(discovered_fields(parse_objects(lines))), lines.count())
-    commonest = loaded.rows.orderBy(F.desc("filled"), "field").select("field", "data_type").take(_LOGGED_FIELDS)
-    logger.info("Read %d records, whose commonest fields are %s", loaded.records, dict(commonest))
+        fields, found = materialize_measured(
+            discovered_fields(parse_objects(lines)), fields=F.count("*"), declared=F.count_if("declared")
+        )
+    loaded = Loaded(fields, lines.count())
+    logger.info("Read %d records with %d fields, %d declared", loaded.records, found["fields"], found["declared"])
     return loaded
 
 

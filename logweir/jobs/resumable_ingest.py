@@ -15,7 +15,8 @@ from logweir.operators.cleaning import clean_logs
 from logweir.schema import LOG_FIELDS
 from logweir.session import local_rows
 from logweir.sources import filesystem
-from logweir.sources.json_lines import list_log_files, parse_lines, read_named_lines
+from logweir.sources.json_lines import list_log_files, read_named_lines
+from logweir.sources.json_records import parse_lines
 from logweir.sources.parquet import read_parquet, write_parquet
 
 logger = logging.getLogger(__name__)
@@ -27,45 +28,51 @@ LEDGER_SCHEMA = (
 
 @dataclass(frozen=True)
 class Run:
-    """A run's number and the paths of its files, by file name."""
+    """A run's number, and for each of its file names the entry under which the input folder lists it."""
 
     number: int
     files: dict[str, str]
 
 
 class ResumableIngest:
-    """Loads the ``*.json`` files of ``input_path`` into a clean store with a ledger under ``output_path``."""
+    """Loads the ``*.json`` files of ``input_path`` into a clean store with a ledger under ``output_path``.
 
-    def __init__(self, spark: SparkSession, input_path: str, output_path: str):
+    A backlog of more than ``files_per_run`` is loaded in several runs, one after the other.
+    """
+
+    def __init__(self, spark: SparkSession, input_path: str, output_path: str, files_per_run: int = 10_000):
         self.spark = spark
+        self.files_per_run = files_per_run
         self.input_path = input_path
         self.store_path = f"{output_path}/store"
         self.ledger_path = f"{output_path}/ledger"
 
     def run(self) -> int:
         """Load the files that the ledger does not list, and return how many there were."""
-        run = self.next_run()
-        if run.files:
+        loaded = 0
+        while (run := self.next_run()).files:
             self.finish(run, self.load(run))
-        logger.info("Loaded %d new files", len(run.files))
-        return len(run.files)
+            loaded += len(run.files)
+            if len(run.files) < self.files_per_run:
+                break
+        logger.info("Loaded %d new files", loaded)
+        return loaded
 
     def ledger(self) -> DataFrame:
         """What each finished file gave: its records, how many were loaded and dropped, and their time span."""
-        finished = [f"{self.ledger_path}/run={number}" for number in range(self._finished_runs())]
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*finished)
+        if not (finished := self._finished_runs()):
+            return local_rows(self.spark, [], LEDGER_SCHEMA)
+        entries = self.spark.read.schema(f"{LEDGER_SCHEMA}, run int").parquet(self.ledger_path)
+        return entries.where(F.col("run") < finished).drop("run")
 
     def records(self) -> DataFrame:
         """The clean records of the finished runs, each with its ``file_name``."""
         return read_parquet(self.spark, self.store_path).where(F.col("run") < self._finished_runs()).drop("run")
 
     def next_run(self) -> Run:
-        """The run that is due. Only file names, which any listing holds already, leave the cluster."""
-        files, number = list_log_files(self.spark, self.input_path), self._finished_runs()
-        if number:
-            pending = self._named(files).join(self.ledger(), "file_name", "left_anti")
-            files = {name: files[name] for (name,) in pending.collect()}
-        return Run(number, files)
+        """The run that is due. Only the names of its own files leave the cluster."""
+        pending = list_log_files(self.spark, self.input_path).join(self.ledger(), "file_name", "left_anti")
+        return Run(self._finished_runs(), dict(pending.orderBy("file_name").take(self.files_per_run)))
 
     def load(self, run: Run) -> DataFrame:
         """A run's first step: store the clean records of its files, and return them as stored."""
@@ -92,10 +99,7 @@ class ResumableIngest:
         writer.parquet(f"{self.ledger_path}/run={run.number}")
 
     def _finished_runs(self) -> int:
-        begun = len(filesystem.matching_names(self.spark, f"{self.ledger_path}/run=*"))
-        if begun and not filesystem.exists(self.spark, f"{self.ledger_path}/run={begun - 1}/_SUCCESS"):
-            return begun - 1
-        return begun
+        return filesystem.count_matches(self.spark, f"{self.ledger_path}/run=*/_SUCCESS")
 
     def _lines(self, run: Run) -> DataFrame:
         return read_named_lines(self.spark, self.input_path, run.files.values())

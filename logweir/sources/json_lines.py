@@ -1,7 +1,7 @@
 """JSON Lines log files.
 
-Lines are read as text and decoded with ``from_json``. Spark's JSON file reader is too forgiving for logs:
-it turns an array into any number of records, ignores whatever follows an object on its line, and keeps
+Lines are read as text and decoded by :mod:`logweir.sources.json_records`. Spark's JSON file reader is too forgiving
+for logs: it turns an array into any number of records, ignores whatever follows an object on its line, and keeps
 some fields of a damaged one. Here every line that is not blank gives exactly one record.
 """
 
@@ -10,22 +10,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    IntegralType,
-    MapType,
-    NumericType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
-
-from logweir.functions.fields import evaluated_once
+from pyspark.sql.types import StructType
+
 from logweir.schema import LOG_SCHEMA
 from logweir.sources import filesystem
-from logweir.sources.listing import batched_listing
+from logweir.sources.json_records import parse_records
+from logweir.sources.listing import batched_listing, listed_files
 
 LOG_FILES = "*.json"
 
@@ -36,23 +26,17 @@ EVEN_PARSING = {"spark.sql.files.openCostInBytes": "256k"}
 # A large log file may be stored in parts, as a folder with this prefix before the file's name.
 _PARTS_PREFIX = "file_name="
 _GLOB_CHARACTER = r"[][{}*?\\]"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
 
 
 def read_logs(spark: SparkSession, path: str, schema: StructType | None = LOG_SCHEMA) -> DataFrame:
     """Read the log records of a folder's ``*.json`` files, of one file or of a glob.
 
-    With ``schema=None``, Spark infers the schema and its own lenient reader takes over, at the cost of an
-    extra pass over the files.
+    With ``schema=None``, Spark infers the schema in an extra pass over the files. The same lines give records.
     """
     if schema is None:
         with batched_listing(spark):
-            return spark.read.json(_locations(spark, path))
-    return parse_lines(read_lines(spark, path), schema).select(*schema.names)
+            schema = spark.read.json(_locations(spark, path), mode="DROPMALFORMED").schema
+    return parse_records(read_lines(spark, path), schema)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -62,19 +46,31 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return text.select(F.col("value").alias("line_text")).where(_filled())
 
 
-def list_log_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The path of each log file in a folder, by file name."""
-    if not filesystem.is_folder(spark, folder):
-        raise FileNotFoundError(f"There is no folder of log files at {folder}.")
-    entries = filesystem.matching_names(spark, f"{folder}/{LOG_FILES}")
-    return {entry.removeprefix(_PARTS_PREFIX): f"{folder}/{entry}" for entry in entries}
+def list_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each log file in a folder, and the ``entry`` under which the folder lists it."""
+    _require_folder(spark, folder)
+    segments = F.split("path", "/")
+    parent, name = (_unescaped(F.element_at(segments, place)) for place in (-2, -1))
+    in_parts = parent.startswith(_PARTS_PREFIX)
+    return (
+        listed_files(read_lines(spark, folder))
+        .select(
+            F.when(in_parts, F.substr(parent, F.lit(len(_PARTS_PREFIX) + 1))).otherwise(name).alias("file_name"),
+            F.when(in_parts, parent).otherwise(name).alias("entry"),
+        )
+        .distinct()
+    )
 
 
-def read_named_lines(spark: SparkSession, folder: str, paths: Iterable[str]) -> DataFrame:
-    """The lines that are not blank of some of a folder's log files, as ``file_name`` and ``line_text``."""
-    literal_paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", path) for path in paths]
+def read_named_lines(spark: SparkSession, folder: str, entries: Iterable[str] | None = None) -> DataFrame:
+    """The lines that are not blank of a folder's log files, or of some, as ``file_name`` and ``line_text``."""
+    _require_folder(spark, folder)
+    if entries is None:
+        paths = _locations(spark, folder)
+    else:
+        paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", f"{folder}/{entry}") for entry in entries]
     with batched_listing(spark):
-        return _named(spark.read.option("basePath", folder).text(literal_paths))
+        return _named(spark.read.option("basePath", folder).text(paths))
 
 
 def stream_named_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,37 +96,9 @@ def write_logs(logs: DataFrame, folder: str) -> None:
     logs.write.mode("overwrite").option("ignoreNullFields", "false").json(folder)
 
 
-def parse_lines(lines: DataFrame, schema: StructType = LOG_SCHEMA) -> DataFrame:
-    """Add the fields that ``line_text`` holds, and ``is_object``: whether it is one complete JSON object.
-
-    A value of the wrong kind in a numeric field is null and the other fields stay. All the fields of a
-    line that is no object are null.
-    """
-    # Nearly every line decodes straight into the declared types. The others get a second reading in which
-    # numeric fields accept any value, to tell a mistyped number from a damaged line.
-    numbers = [field for field in schema if isinstance(field.dataType, NumericType)]
-    lenient = StructType([StructField(field.name, VariantType()) if field in numbers else field for field in schema])
-    repaired = _content("_second")
-    for field in numbers:
-        repaired = repaired.withField(field.name, _number(_content("_second")[field.name], field.dataType))
-    return (
-        lines.withColumn("_first", _decode(schema))
-        .withColumn("_second", F.when(F.isnull(_content("_first")), _decode(lenient)))
-        .withColumn("_record", evaluated_once(F.coalesce(_content("_first"), repaired)))
-        .select(*lines.columns, "_record.*", F.isnotnull("_record").alias("is_object"))
-    )
-
-
-def parse_objects(lines: DataFrame) -> DataFrame:
-    """One row for each line that is a complete JSON object: ``fields``, its top-level values by name.
-
-    A name that the line repeats is repeated in the map, in the order of the line.
-    """
-    return (
-        lines.withColumn("_reading", _decode(MapType(StringType(), VariantType())))
-        .select(*lines.columns, evaluated_once(_content("_reading")).alias("fields"))
-        .where(F.isnotnull("fields"))
-    )
+def _require_folder(spark: SparkSession, folder: str) -> None:
+    if not filesystem.is_folder(spark, folder):
+        raise FileNotFoundError(f"There is no folder of log files at {folder}.")
 
 
 def _locations(spark: SparkSession, path: str) -> list[str]:
@@ -144,33 +112,17 @@ def _locations(spark: SparkSession, path: str) -> list[str]:
 
 
 def _named(text: DataFrame) -> DataFrame:
-    """Text as ``file_name`` and ``line_text``. Spark reports a file's name with percent escapes."""
-    escaped = F.col("_metadata.file_name")
-    unescaped = F.when(escaped.contains("%"), F.url_decode(F.regexp_replace(escaped, r"\+", "%2B")))
-    name = F.col("file_name") if "file_name" in text.columns else unescaped.otherwise(escaped)
+    """Text as ``file_name`` and ``line_text``."""
+    name = F.col("file_name") if "file_name" in text.columns else _unescaped(F.col("_metadata.file_name"))
     return text.select(name.alias("file_name"), F.col("value").alias("line_text")).where(_filled())
 
 
+def _unescaped(name: Column) -> Column:
+    """A file's name without the percent escapes with which Spark reports it."""
+    return F.when(name.contains("%"), F.url_decode(F.regexp_replace(name, r"\+", "%2B"))).otherwise(name)
+
+
 def _filled() -> Column:
     """Whether a line has more than spaces and tabs. The first test spares nearly all lines the second."""
     line = F.col("line_text")
     return line.startswith("{") | line.rlike(r"[^ \t]")
-
-
-def _decode(record_type: DataType) -> Column:
-    """Decode the line inside an envelope, which stays whole only if nothing follows the line's value."""
-    envelope = StructType().add("records", ArrayType(record_type)).add("ended", "boolean").add("fault", "string")
-    text = F.concat(F.lit('{"records":['), "line_text", F.lit('],"ended":true}'))
-    return F.from_json(text, envelope, _STRICT_JSON)
-
-
-def _content(envelope: str) -> Column:
-    """The record in a column made by :func:`_decode`; null unless the envelope is whole and holds just one."""
-    whole = f"{envelope}.fault IS NULL AND {envelope}.ended AND size({envelope}.records) = 1"
-    return F.expr(f"CASE WHEN {whole} THEN get({envelope}.records, 0) END")
-
-
-def _number(variant: Column, number_type: DataType) -> Column:
-    """A JSON value as a number of the given type; null if it is quoted, of another kind or out of range."""
-    kinds = "^BIGINT" if isinstance(number_type, IntegralType) else "^(BIGINT|DECIMAL|DOUBLE)"
-    return F.when(F.schema_of_variant(variant).rlike(kinds), variant.try_cast(number_type))

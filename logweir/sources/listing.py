@@ -2,7 +2,7 @@
 
 from contextlib import AbstractContextManager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from logweir.session import settings
 
@@ -15,3 +15,11 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
         "spark.sql.streaming.fileStreamSink.ignoreMetadata": True,
     }
     return settings(spark, listing)
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The ``path`` of every file that a reader found, empty ones too. The listing does not pass through Python."""
+    spark = rows.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("path")

@@ -8,7 +8,7 @@ from logweir.functions.clock import HOUR, shifted
 from logweir.operators.cleaning import clean_logs
 from logweir.schema import COLLECTED_SCHEMA, LOG_FIELDS
 from logweir.session import STANDARD_INSTANTS, settings
-from logweir.sources.json_lines import parse_lines
+from logweir.sources.json_records import parse_lines
 from logweir.sources.parquet import read_parquet
 from logweir.streaming.sinks import BatchTable, append_batch, read_appended, start
 

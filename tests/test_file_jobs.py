@@ -9,7 +9,7 @@ from logweir.jobs.resumable_ingest import ResumableIngest
 from logweir.jobs.tuning import run_tuning
 from logweir.sources.json_lines import read_lines
 from logweir.sources.parquet import read_partitioned
-from tests.support.faults import stop_at
+from tests.support.faults import corrupt, stop_at
 from tests.support.logs import at, log, series, write_log_file
 from tests.support.results import data_files, tuples
 
@@ -104,3 +104,20 @@ def test_a_stop_between_store_and_ledger_loads_no_record_twice(spark, logs, outp
     write_log_file(Path(logs) / "c.json", [log(50)])
     assert ResumableIngest(spark, logs, output).run() == 3
     assert spark.read.parquet(job.store_path).count() == job.records().count() == 13
+
+
+def test_a_backlog_is_loaded_in_runs_that_open_no_earlier_records(spark, logs, output):
+    ResumableIngest(spark, logs, output).run()
+    corrupt(Path(output) / "store")
+    for number in range(3):
+        write_log_file(Path(logs) / f"late-{number}.json", [log(number)])
+    job = ResumableIngest(spark, logs, output, files_per_run=2)
+    assert list(job.next_run().files) == ["late-0.json", "late-1.json"]
+    assert job.run() == 3
+    assert job.ledger().count() == 5
+
+
+def test_the_chain_keeps_messages_out_of_what_it_sorts(spark, logs, output):
+    end_to_end.run_chain(spark, logs, output)
+    assert "message" in spark.read.parquet(f"{output}/clean").columns
+    assert "message" not in spark.read.parquet(f"{output}/enriched").columns

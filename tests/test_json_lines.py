@@ -1,11 +1,15 @@
 """Reading JSON Lines. The damaged lines are made up for these tests."""
 
+import json
+import random
+
 import pytest
 
-from logweir.jobs.ingest import discover_schema
+from logweir.jobs.ingest import discover_schema, quarantine
 from logweir.schema import LOG_FIELDS, LOG_SCHEMA
 from logweir.session import local_rows
-from logweir.sources.json_lines import parse_lines, read_logs, write_logs
+from logweir.sources.json_lines import read_logs, write_logs
+from logweir.sources.json_records import parse_lines, parse_objects
 from tests.support.logs import log, raw_frame, write_log_file
 from tests.support.results import assert_same_rows, records, tuples
 
@@ -24,6 +28,23 @@ OBJECTS = {
     },
     '{"service": "first", "service": "last", "statusCode": 200, "statusCode": "x"}': {"service": "last"},
     '{"Service": "shop", "nested": {"service": "shop"}}': {},
+    '{"service":"a","responseTime":{"k":1,"k":2}}': {"service": "a"},
+    '{"service": 1.50, "host": 1e2, "env": 12345678901234567890.123}': {
+        "service": "1.50",
+        "host": "1e2",
+        "env": "12345678901234567890.123",
+    },
+    '{"service": 1.50, "host": [1e2,{"7":-0.10}], "env": "a\\"1.0"}': {
+        "service": "1.50",
+        "host": '[1e2,{"7":-0.10}]',
+        "env": 'a"1.0',
+    },
+    '{"message": "{null, ", "subservice": "x", "level": "null", "env": "service"}': {
+        "message": "{null, ",
+        "level": "null",
+        "env": "service",
+    },
+    "{}": {},
 }
 NOT_OBJECTS = [
     "plain text",
@@ -44,6 +65,14 @@ NOT_OBJECTS = [
     '{"service": "shop", "message": "bad \\q escape"}',
     '{"service": "shop", "responseTime": NaN}',
     "{'service': 'shop'}",
+    '{"service":"a","timestamp":"2024-02-28T10:00:00"}],"ended":true} junk',
+    '{"service":"a"}],"x":[1',
+    '{"service":"a"},{}]} junk',
+    '],"records":[{"service":"b"}',
+    '{"service": "a", 1: 2}',
+    '{"service": "a", "statusCode": 007}',
+    '{"service": "a", "responseTime": 1.}',
+    '{"service": "raw\ttab"}',
 ]
 
 
@@ -65,6 +94,44 @@ def test_anything_but_one_complete_object_gives_no_field(spark):
     assert parsed(spark, NOT_OBJECTS) == dict.fromkeys(NOT_OBJECTS)
 
 
+def test_such_lines_add_no_field_to_the_schema_and_are_quarantined(spark, tmp_path):
+    lines = local_rows(spark, [(line,) for line in NOT_OBJECTS], "line_text string")
+    assert parse_objects(lines).isEmpty()
+    assert quarantine(lines, str(tmp_path)).counts["not_json"] == len(NOT_OBJECTS)
+
+
+def test_randomly_damaged_lines_are_read_as_by_a_strict_parser(spark):
+    dice, expected = random.Random(1), {}
+    for _ in range(5000):
+        line = '{"service": "a1", "statusCode": 200, "x": true, "responseTime": -1.5e2}'
+        for _ in range(dice.randint(1, 2)):
+            place = dice.randrange(len(line))
+            line = line[:place] + dice.choice(["", *'{}[]",:\\ \t0-.eun']) + line[place + dice.randint(0, 1) :]
+        try:
+            fields = json.loads(line)
+        except ValueError:
+            expected[line] = None
+            continue
+        kinds = {"service": (str,), "statusCode": (int,), "responseTime": (int, float)}
+        expected[line] = {name: fields[name] for name in kinds if type(fields.get(name)) in kinds[name]}
+    assert parsed(spark, expected) == expected
+
+
+def test_a_line_with_thousands_of_fields_or_escapes_is_read(spark):
+    wide = {f"field{number}": number for number in range(20_000)} | {"service": "wide"}
+    escaped = {"message": '"\n' * 50_000, "statusCode": 500}
+    expected = {json.dumps(wide): {"service": "wide"}, json.dumps(escaped): escaped}
+    assert parsed(spark, expected) == expected
+
+
+def test_unused_fields_are_not_cut_out_of_plain_lines(spark, tmp_path, capsys):
+    write_log_file(tmp_path / "a.json", [log()])
+    read_logs(spark, str(tmp_path)).where("env = 'prod'").select("service").explain()
+    plan = capsys.readouterr().out
+    assert [name for name in LOG_FIELDS if f'"{name}":' in plan] == ["service", "env"]
+    assert plan.count("from_json") == 1
+
+
 def test_a_folder_a_file_and_a_glob_give_the_filled_lines_of_json_files(spark, tmp_path):
     write_log_file(tmp_path / "a.json", [log(service="a"), "", " \t", "{broken"])
     write_log_file(tmp_path / "b.json", [log(service="b")] * 2)
@@ -88,6 +155,17 @@ def test_without_a_schema_the_fields_are_inferred(spark, tmp_path):
     assert inferred.dtypes == [("retries", "double"), ("service", "string"), ("statusCode", "bigint")]
 
 
+def test_an_inferred_schema_gives_records_for_the_same_lines(spark, tmp_path):
+    lines = ['{"service": "a", "ok": true}', '{"ok": false, "tags": [1, 2], "a.b": {"c": 0.5}}', *NOT_OBJECTS[:9]]
+    write_log_file(tmp_path / "a.json", lines)
+    inferred = read_logs(spark, str(tmp_path), schema=None)
+    assert tuples(inferred, "service") == tuples(read_logs(spark, str(tmp_path)), "service")
+    assert records(inferred.where("ok is not null").select("ok", "tags", "`a.b`"), "ok") == [
+        {"ok": False, "tags": [1, 2], "a.b": {"c": 0.5}},
+        {"ok": True, "tags": None, "a.b": None},
+    ]
+
+
 def test_discovered_types_fit_all_values_of_a_field(spark, tmp_path):
     lines = [
         '{"whole": 1, "number": 1, "statusCode": 200, "none": null, "Env": true, "twice": "a", "twice": 2}',
