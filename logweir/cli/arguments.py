@@ -4,8 +4,8 @@ from argparse import ArgumentParser
 from collections.abc import Callable
 
 from logweir.cli import commands
-from logweir.jobs.ingest import DEFAULT_PARTITIONS
 from logweir.jobs.log_store import MAX_ROWS_PER_FILE
+from logweir.jobs.tuning import JOINS, STORAGE_LEVELS
 from logweir.operators.anomalies import DEFAULT_RULE
 from logweir.plans.catalog import all_queries
 from logweir.schema import ALLOWED_ENVS, LOG_FIELDS
@@ -44,8 +44,11 @@ def build_parser() -> ArgumentParser:
 
 
 def _add_ingest_commands(add: AddCommand) -> None:
-    _partitions_option(add("ingest", commands.ingest_files, "logs"))
-    add("schema", commands.show_schema, "logs")
+    ingest = add("ingest", commands.ingest_files, "logs")
+    ingest.add_argument("--infer-schema", action="store_true", help="take the fields and types from the files")
+    ingest.add_argument("--output", help="also store the records in this folder")
+    _partitions_option(ingest)
+    add("schema", commands.show_schema, "logs").add_argument("--output", help="store the list in this folder")
     clean = add("clean", commands.clean_files, "logs")
     clean.add_argument("--output", help="also store the clean records in this folder")
     _envs_option(clean)
@@ -65,6 +68,7 @@ def _add_analysis_commands(add: AddCommand) -> None:
 
     dashboard = add("dashboard", commands.show_dashboard, "export")
     dashboard.add_argument("--pick", nargs=2, metavar=("SERVICE", "ENV"), help="the slice to show")
+    dashboard.add_argument("--output", help="store the choices, or the slice's anomalies, in this folder")
 
     chain = add("run", commands.run_whole_chain, "logs", "output")
     _envs_option(chain)
@@ -73,8 +77,8 @@ def _add_analysis_commands(add: AddCommand) -> None:
     tune = add("tune", commands.time_layouts, "logs")
     _partitions_option(tune)
     tune.add_argument("--salts", type=int, default=8, help="sub-keys for each service")
-    tune.add_argument("--storage-level", default="MEMORY_AND_DISK", choices=commands.STORAGE_LEVELS)
-    tune.add_argument("--no-broadcast", dest="broadcast", action="store_false", help="leave the join to Spark")
+    tune.add_argument("--storage-levels", nargs="+", default=["MEMORY_ONLY", "MEMORY_AND_DISK"], choices=STORAGE_LEVELS)
+    tune.add_argument("--joins", nargs="+", default=JOINS, choices=JOINS, help="plain leaves the choice to Spark")
 
 
 def _add_store_commands(add: AddCommand) -> None:
@@ -98,7 +102,7 @@ def _add_query_commands(add: AddCommand) -> None:
 
 
 def _partitions_option(command: ArgumentParser) -> None:
-    command.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help="partitions to spread over")
+    command.add_argument("--partitions", type=int, help="partitions to spread over; 8, or more for a large input")
 
 
 def _envs_option(command: ArgumentParser) -> None:

@@ -1,8 +1,10 @@
-"""What each command does. A function's docstring is its help text; only a few rows of a result are printed."""
+"""What each command does. A function's docstring is its help text.
+
+Of a result that is stored, a few rows are printed. One that is not stored is printed whole, or written to ``--output``.
+"""
 
 from argparse import Namespace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,21 +17,15 @@ from logweir.operators.anomalies import RollingRule, is_spike
 from logweir.operators.layout import partition_profile
 from logweir.operators.metrics import worst_first
 from logweir.plans.catalog import all_queries, summary
-from logweir.schema import COLLECTED_SCHEMA, SLICE
+from logweir.schema import COLLECTED_SCHEMA, LOG_SCHEMA, SLICE
 from logweir.session import local_rows
-from logweir.sources.json_lines import list_log_files, read_named_lines, stream_named_lines
+from logweir.sources.json_lines import read_named_lines, stream_named_lines
 from logweir.sources.parquet import read_parquet, write_parquet
 from logweir.sources.tables import TABLE_SCHEMAS
-from logweir.sources.versioned import VersionedTable
+from logweir.sources.versioned import VersionedTable, tables_in
 from logweir.streaming import counts, detection
 from logweir.streaming.ingest import ingest_clean, suppress_resends
 
-STORAGE_LEVELS = {
-    "MEMORY_ONLY": StorageLevel.MEMORY_ONLY,
-    "MEMORY_AND_DISK": StorageLevel.MEMORY_AND_DISK,
-    "DISK_ONLY": StorageLevel.DISK_ONLY,
-}
-
 STREAM_JOBS = {
     "clean": ingest_clean,
     "deduplicate": suppress_resends,
@@ -41,20 +37,21 @@ STREAM_JOBS = {
 }
 
 _SHOWN_ROWS = 20
-_SHOWN_CHOICES = 500
 
 
 def ingest_files(spark: SparkSession, args: Namespace) -> None:
-    """Read log files with the declared schema, and report their records and partitions."""
-    loaded = ingest.load(spark, args.logs, args.partitions)
+    """Read log files with the declared or an inferred schema, and report their records and partitions."""
+    loaded = ingest.load(spark, args.logs, args.partitions, None if args.infer_schema else LOG_SCHEMA)
     loaded.rows.printSchema()
+    if args.output:
+        write_parquet(loaded.rows, args.output)
     _show(f"{loaded.records} records", partition_profile(loaded.rows).orderBy("partition"))
 
 
 def show_schema(spark: SparkSession, args: Namespace) -> None:
     """List the fields and types that log files really hold."""
     loaded = ingest.discover_schema(spark, args.logs)
-    _show(f"Fields of {loaded.records} records", loaded.rows.orderBy(F.desc("filled"), "field"), _SHOWN_CHOICES)
+    _deliver(f"Fields of {loaded.records} records", loaded.rows.orderBy(F.desc("filled"), "field"), args.output)
 
 
 def clean_files(spark: SparkSession, args: Namespace) -> None:
@@ -65,8 +62,7 @@ def clean_files(spark: SparkSession, args: Namespace) -> None:
 
 def quarantine_lines(spark: SparkSession, args: Namespace) -> None:
     """Store usable records apart from the lines that cleaning would lose, and count the reasons."""
-    lines = read_named_lines(spark, args.inbox, list_log_files(spark, args.inbox).values())
-    for outcome, count in ingest.quarantine(lines, args.output).counts.items():
+    for outcome, count in ingest.quarantine(read_named_lines(spark, args.inbox), args.output).counts.items():
         print(f"{outcome}: {count}")
 
 
@@ -97,17 +93,14 @@ def export_stored(spark: SparkSession, args: Namespace) -> None:
 
 def show_dashboard(spark: SparkSession, args: Namespace) -> None:
     """List the exported services and environments, or show the figures and anomalies of one slice."""
-    metrics = export.exported_metrics(spark, args.export)
     if not args.pick:
-        _show("Choices", dashboard.pick_lists(metrics).orderBy("list_name", "position"), _SHOWN_CHOICES)
+        choices = dashboard.pick_lists(export.exported_metrics(spark, args.export))
+        _deliver("Choices", choices.orderBy("list_name", "position"), args.output)
         return
     picks = local_rows(spark, [(1, *args.pick)], TABLE_SCHEMAS["dashboard_picks"])
-    _show("Metrics", dashboard.slice_kpis(metrics, picks).drop("pick_id"))
-    trend = dashboard.anomaly_trend(export.exported_anomalies(spark, args.export), picks).drop("pick_id")
-    if trend.isEmpty():
-        print("This slice has no anomalies.")
-    else:
-        _show("Latest anomalies", trend.orderBy(F.desc("timestamp")))
+    _show("Metrics", dashboard.slice_kpis(export.exported_metrics(spark, args.export, picks), picks).drop("pick_id"))
+    trend = dashboard.anomaly_trend(export.exported_anomalies(spark, args.export, picks), picks).drop("pick_id")
+    _deliver("This slice has no anomalies." if trend.isEmpty() else "Anomalies", trend.sort("timestamp"), args.output)
 
 
 def run_whole_chain(spark: SparkSession, args: Namespace) -> None:
@@ -118,8 +111,7 @@ def run_whole_chain(spark: SparkSession, args: Namespace) -> None:
 
 def time_layouts(spark: SparkSession, args: Namespace) -> None:
     """Time caching, repartitioning, the status join and a salted count on log files."""
-    level = STORAGE_LEVELS[args.storage_level]
-    report = run_tuning(spark, args.logs, None, args.partitions, args.salts, level, broadcast=args.broadcast)
+    report = run_tuning(spark, args.logs, None, args.partitions, args.salts, args.storage_levels, args.joins)
     _show(f"{report.records} records", report.services.orderBy(F.desc("logs")))
     for step, seconds in report.seconds.items():
         print(f"{step}: {seconds:.2f} s")
@@ -127,8 +119,9 @@ def time_layouts(spark: SparkSession, args: Namespace) -> None:
 
 def upsert_delivery(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery into the log store, which is made if there is none."""
-    dates = log_store.upsert(VersionedTable(spark, args.store), read_parquet(spark, args.delivery))
-    print(f"{len(dates)} dates changed")
+    store = VersionedTable(spark, args.store)
+    print(f"{len(log_store.upsert(store, read_parquet(spark, args.delivery)))} dates changed")
+    _list_superseded(store)
 
 
 def compact_store(spark: SparkSession, args: Namespace) -> None:
@@ -152,6 +145,8 @@ def run_stream(spark: SparkSession, args: Namespace) -> None:
     else:
         source = spark.readStream.schema(COLLECTED_SCHEMA).parquet(args.inbox)
     STREAM_JOBS[args.job](source, args.output, every=args.every).awaitTermination()
+    for table in tables_in(spark, args.output):
+        _list_superseded(table)
 
 
 def list_queries() -> None:
@@ -170,9 +165,19 @@ def _rule(args: Namespace) -> RollingRule:
     return RollingRule(args.preceding, args.threshold, args.spike_rise)
 
 
-def _show(title: str, rows: DataFrame, at_most: int = _SHOWN_ROWS) -> None:
+def _show(title: str, rows: DataFrame) -> None:
+    print(title)
+    rows.show(_SHOWN_ROWS, truncate=60)
+
+
+def _deliver(title: str, rows: DataFrame, output: str | None) -> None:
+    """Give a whole result: as Parquet, or as lines of JSON that are fetched a partition at a time."""
+    if output:
+        _show(title, write_parquet(rows, output))
+        return
     print(title)
-    rows.show(at_most, truncate=60)
+    for (line,) in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+        print(line)
 
 
 def _list_superseded(store: VersionedTable) -> None:

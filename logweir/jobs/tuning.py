@@ -2,24 +2,31 @@
 
 import logging
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.jobs.ingest import DEFAULT_PARTITIONS
+from logweir.jobs.ingest import partitions_for
 from logweir.operators.layout import cached
 from logweir.operators.salting import salted_totals
 from logweir.operators.status import label_status
 from logweir.schema import log_fields
 from logweir.session import materialize
-from logweir.sources.json_lines import read_logs
+from logweir.sources.json_lines import read_lines, read_logs
 
 logger = logging.getLogger(__name__)
 
+STORAGE_LEVELS = {
+    "MEMORY_ONLY": StorageLevel.MEMORY_ONLY,
+    "MEMORY_AND_DISK": StorageLevel.MEMORY_AND_DISK,
+    "DISK_ONLY": StorageLevel.DISK_ONLY,
+}
+JOINS = ("plain", "broadcast")
+
 _FIELDS = log_fields("service", "env", "responseTime", "statusCode", "level", "timestamp")
 
 
@@ -36,18 +43,23 @@ def run_tuning(
     spark: SparkSession,
     input_path: str,
     lookup: DataFrame | None = None,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int | None = None,
     salt_buckets: int = 8,
-    level: StorageLevel = StorageLevel.MEMORY_AND_DISK,
-    *,
-    broadcast: bool = True,
+    levels: Sequence[str] = ("MEMORY_AND_DISK",),
+    joins: Sequence[str] = ("broadcast",),
 ) -> TuningReport:
-    """Show what a partition count, a storage level, a kind of join and a number of salts cost on real logs.
+    """Show what a partition count, storage levels, kinds of join and a number of salts cost on real logs.
 
-    The records are parsed once and held at ``level`` until the end. They are spread over ``partitions`` and
-    narrowed to half as many; if either changes their number, the job fails.
+    The records are parsed and held once for each of the ``levels``, and stay at the last until the end. They are
+    spread over ``partitions`` and narrowed to half as many, and labelled by each of the ``joins``. If any of this
+    changes their number, the job fails.
     """
+    if not levels or not set(levels) <= STORAGE_LEVELS.keys() or not set(joins) <= set(JOINS):
+        raise ValueError(f"Choose at least one level of {list(STORAGE_LEVELS)}, and joins of {list(JOINS)}.")
+    partitions = partitions or partitions_for(read_lines(spark, input_path))
+    logs = read_logs(spark, input_path, _FIELDS)
     seconds: dict[str, float] = {}
+    counts: dict[str, int] = {}
 
     @contextmanager
     def timed(step: str) -> Iterator[None]:
@@ -55,19 +67,27 @@ def run_tuning(
         yield
         seconds[step] = time.perf_counter() - start
 
-    with cached(read_logs(spark, input_path, _FIELDS), level) as logs:
-        with timed("read"):
-            records = logs.count()
-        spread = logs.repartition(partitions)
-        layouts = {"held": logs, "spread": spread, "narrowed": spread.coalesce(max(1, partitions // 2))}
-        for step, layout in layouts.items():
-            with timed(step):
-                counted = layout.count()
-            if counted != records:
-                raise RuntimeError(f"{records} records were read, but the {step} layout has {counted}.")
-        with timed("labelled and counted"):
-            counts = [F.count("*").alias("logs"), F.count("statusLabel").alias("labelled_logs")]
-            labelled = label_status(logs, lookup, "left", broadcast=broadcast)
-            services = materialize(salted_totals(labelled, ["service"], counts, salt_buckets))
-    logger.info("Tuning steps on %d records took %s", records, seconds)
-    return TuningReport(services, records, seconds)
+    def count(step: str, rows: DataFrame) -> None:
+        with timed(step):
+            counts[step] = rows.count()
+
+    with ExitStack() as held:
+        for level in levels:
+            held.close()
+            # A DataFrame remembers which cache it uses, so each level needs a new one.
+            records = held.enter_context(cached(logs.select("*"), STORAGE_LEVELS[level]))
+            count(f"read into {level}", records)
+            count(f"held in {level}", records)
+        spread = records.repartition(partitions)
+        count("spread", spread)
+        count("narrowed", spread.coalesce(max(1, partitions // 2)))
+        for join in joins:
+            count(f"{join} join", label_status(records, lookup, "left", broadcast=join == "broadcast"))
+        if len(set(counts.values())) > 1:
+            raise RuntimeError(f"The steps disagree on the number of records: {counts}")
+        with timed("salted count"):
+            totals = [F.count("*").alias("logs"), F.count("statusLabel").alias("labelled_logs")]
+            labelled = label_status(records, lookup, "left")
+            services = materialize(salted_totals(labelled, ["service"], totals, salt_buckets))
+    logger.info("Tuning steps on %d records took %s", counts["spread"], seconds)
+    return TuningReport(services, counts["spread"], seconds)

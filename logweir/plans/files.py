@@ -21,7 +21,7 @@ def ingest_json_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     Nothing is cleaned and nothing stops the job: a mistyped number is null, and a damaged line is all nulls.
     """
     files = _lay_out(spark, data_dir, scratch_folder(spark, "files"))
-    return ingest.load(spark, files, _partitions(spark)).rows
+    return ingest.load(spark, files).rows
 
 
 def infer_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def layout_join_skew_job(spark: SparkSession, data_dir: str) -> DataFrame:
     On the way the records are cached, spread, narrowed, joined and salted; none of that may change a count.
     """
     with _log_files(spark, data_dir) as files:
-        return run_tuning(spark, files, read_table(spark, data_dir, "status_lookup"), _partitions(spark)).services
+        return run_tuning(spark, files, read_table(spark, data_dir, "status_lookup")).services
 
 
 def logs_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,11 +100,6 @@ def resumable_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         return job.ledger()
 
 
-def _partitions(spark: SparkSession) -> int:
-    """The usual number of partitions, or one for each core of a larger cluster."""
-    return max(ingest.DEFAULT_PARTITIONS, spark.sparkContext.defaultParallelism)
-
-
 def _lay_out(spark: SparkSession, data_dir: str, folder: str) -> str:
     """Write the table's lines out as their files below ``folder``, and return where they are."""
     write_line_files(read_table(spark, data_dir, "log_lines"), f"{folder}/logs")

@@ -1,5 +1,7 @@
 """The command line, driven as a user would."""
 
+import json
+
 import pytest
 
 from logweir.cli.main import main
@@ -29,7 +31,29 @@ def test_inspecting_and_loading_files(run):
     assert "staging" in run("clean ~/logs --envs prod staging")
     assert "not_json: 1" in run("quarantine ~/logs ~/screened")
     assert [run("load-new ~/logs ~/store") for _ in range(2)] == ["1 new files\n", "0 new files\n"]
-    assert "narrowed" in run("tune ~/logs --storage-level MEMORY_ONLY --no-broadcast")
+    assert "narrowed" in run("tune ~/logs --storage-levels MEMORY_ONLY --joins plain")
+
+
+def test_one_tuning_run_times_both_storage_levels_and_both_joins(run):
+    printed = run("tune ~/logs")
+    assert all(step in printed for step in ("in MEMORY_ONLY", "in MEMORY_AND_DISK", "plain join", "broadcast join"))
+
+
+def test_inferred_records_fields_choices_and_points_are_given_whole(spark, run, tmp_path):
+    numbers = range(600)
+    own_fields = [json.dumps({"service": f"s{number}", "env": "dev", f"extra{number}": 1}) for number in numbers]
+    write_log_file(tmp_path / "wide/a.json", own_fields)
+    assert run("schema ~/wide").count('"extra') == 600
+    run("ingest ~/logs --infer-schema --output ~/records")
+    assert dict(spark.read.parquet(f"{tmp_path}/records").dtypes)["statusCode"] == "bigint"
+
+    write_log_file(tmp_path / "busy/a.json", [*series(([10.0] * 20 + [123.45]) * 30), *own_fields[:30]])
+    for step in ("metrics ~/busy ~/results", "anomalies ~/busy ~/results", "export ~/results ~/export"):
+        run(step)
+    assert run("dashboard ~/export").count('"service"') == 31
+    assert run("dashboard ~/export --pick shop prod").count("123.45") == 30
+    run("dashboard ~/export --pick shop prod --output ~/points")
+    assert spark.read.parquet(f"{tmp_path}/points").count() == 30
 
 
 def test_from_files_to_the_dashboard_step_by_step(run):
@@ -69,6 +93,12 @@ def test_streams(spark, run, tmp_path):
     assert tuples(read_metrics(spark, f"{tmp_path}/live"), "totalLogs") == [(2,)]
 
 
+def test_a_restarted_stream_lists_the_folders_that_earlier_runs_left(spark, run, tmp_path):
+    for leftovers in range(2):
+        raw_frame(spark, [log(leftovers)]).write.mode("append").parquet(f"{tmp_path}/collected")
+        assert run("stream ~/collected ~/flags --job anomalies").count("No longer used") == leftovers
+
+
 def test_ready_made_queries(spark, run, sample_tables, tmp_path):
     assert "service_totals" in run("queries")
     run(f"query service_totals {sample_tables} --output ~/totals")
