@@ -52,10 +52,10 @@ def tile_members(rows: DataFrame) -> int:
 def similar_groups(members: DataFrame, contents: DataFrame, comparer: Comparer, work: Workspace) -> DataFrame:
     """The connected groups of nodes that share a bucket and are similar, as ``node`` and ``component``.
 
-    ``members`` has a ``bucket`` and a ``node``. ``contents`` has each node's ``text``, its ``size``, its
-    ``signature`` and the number of its ``copies``. Both should be stored.
+    ``members`` has a ``bucket``, a ``node``, and that node's ``size`` and number of ``copies``. ``contents`` has each
+    node's ``text`` and ``signature``. Both should be stored.
     """
-    seats = work.store(_seats(members, contents, work))
+    seats = work.store(_seats(members, work))
     deal = F.explode(F.sequence(F.lit(0), (F.col("tiles") > 1).cast("int"))).alias("row")
     column = F.when(F.col("node") == F.col("hub"), _every("tiles")).otherwise(F.array(_share("tiles", "row")))
     tiles = seats.select("*", deal).select("bucket", "row", F.explode(column).alias("column"), "node")
@@ -68,13 +68,13 @@ def similar_groups(members: DataFrame, contents: DataFrame, comparer: Comparer,
     return connected_components(components.union(_links(tiles, contents, comparer)), work)
 
 
-def _seats(members: DataFrame, contents: DataFrame, work: Workspace) -> DataFrame:
+def _seats(members: DataFrame, work: Workspace) -> DataFrame:
     """Each member with its ``load``, in tiles, and with its bucket's ``hub`` and number of ``tiles``.
 
     Near copies meet in many buckets. Of buckets with the same members, one is enough.
     """
     load = F.greatest(F.col("size") / _MEMBER_BYTES, F.lit(1)) / tile_members(members)
-    members = work.store(members.join(contents.select("node", "copies", load.alias("load")), "node"))
+    members = members.select("bucket", "node", "copies", load.alias("load"))
     buckets = members.groupBy("bucket").agg(
         F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "node")) for seed in range(2))).alias("roster"),
         F.max_by("node", "copies").alias("hub"),

@@ -16,7 +16,7 @@ WORDS = bytes(value not in WHITE_SPACE for value in range(256))
 LINES = bytes(value != ord("\n") for value in range(256))
 
 # Odd 64-bit multipliers with evenly spread bits, from SplitMix64.
-_PAIRING = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MIXING = np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -140,7 +140,7 @@ def sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nd
 
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of the ``width`` hashes that begin at each place."""
-    return sliding(hashes, width, lambda first, second: mix(first * _PAIRING + second))
+    return sliding(hashes, width, lambda first, second: mix(first * GOLDEN_MULTIPLIER + second))
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -1,7 +1,8 @@
 """Removing lines that repeat an earlier line of the corpus, exactly or nearly: menus, footers, cookie notices."""
 
+import re
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from math import floor
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logweir.llm.documents import keyed_texts, remove_places
 from logweir.llm.kernels.edit_distance import within_edits
-from logweir.llm.kernels.texts import LINES, Texts, changes, mix, ranges
+from logweir.llm.kernels.texts import GOLDEN_MULTIPLIER, LINES, Texts, changes, mix
 from logweir.llm.repeats import described, repeated_places
 from logweir.llm.workspace import workspace
 from logweir.session import materialize
@@ -20,12 +21,17 @@ from logweir.session import materialize
 _FOLDED = bytes(
     value if value > 127 or chr(value).isalpha() else ord("0" if chr(value).isdigit() else " ") for value in range(256)
 )
+_SPACES = re.compile(b"  +")
 
 _GRAM_BYTES = 5
 
 # A line's n-grams are hashed, with a sign, into so many counters. One matrix product then casts all their votes.
 _COUNTERS = 512
 
+# Repeated n-grams are found by sorting 32-bit numbers: a line's position in a share of lines, and an n-gram's hash.
+_LINES_AT_ONCE = 2**7
+_GRAM_HASHES = 2**32 // _LINES_AT_ONCE
+
 
 @dataclass(frozen=True)
 class LineRule:
@@ -49,6 +55,12 @@ class LineRule:
         if self.blocks < 1 or not 1 <= self.block_bits <= 64 or not 0 < self.min_similarity <= 1:
             raise ValueError("A fingerprint needs blocks of 1 to 64 bits, and the similarity must lie in (0, 1].")
 
+    @cached_property
+    def votes(self) -> np.ndarray:
+        """The vote, 1 or -1, that each counter of n-grams casts on each bit of a fingerprint."""
+        cells = np.arange(1, _COUNTERS * self.blocks * self.block_bits + 1, dtype=np.uint64)
+        return np.sign(mix(mix(cells)).view(np.int64)).astype(np.float32).reshape(_COUNTERS, -1)
+
 
 def deduplicate_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """Keep one occurrence of each connected group of similar lines: the first, by ``doc_id`` and then by place.
@@ -73,37 +85,41 @@ def deduplicate_lines(documents: DataFrame, rule: LineRule = LineRule()) -> Data
 
 def normalise_line(line: bytes) -> bytes:
     """In lower case, with every digit as 0, and with one space for each inner run of ASCII blanks and punctuation."""
-    return b" ".join(line.decode(errors="replace").lower().encode().translate(_FOLDED).split())
+    lowered = line.lower() if line.isascii() else line.decode(errors="replace").lower().encode()
+    return _SPACES.sub(b" ", lowered.translate(_FOLDED)).strip()
 
 
 def line_fingerprints(lines: list[bytes], rule: LineRule) -> np.ndarray:
     """The SimHash of each normalised line over its distinct 5-byte grams, as a row of blocks."""
-    counters = _gram_counters(lines)
-    cells = np.arange(1, _COUNTERS * rule.blocks * rule.block_bits + 1, dtype=np.uint64)
-    planes = np.sign(mix(mix(cells)).view(np.int64)).astype(np.float32).reshape(_COUNTERS, -1)
     bits = np.zeros((len(lines), rule.blocks, 64), bool)
-    bits[:, :, : rule.block_bits] = (counters @ planes > 0).reshape(len(lines), rule.blocks, rule.block_bits)
+    for at in range(0, len(lines), _LINES_AT_ONCE):
+        votes = _gram_counters(lines[at : at + _LINES_AT_ONCE]) @ rule.votes
+        bits[at : at + _LINES_AT_ONCE, :, : rule.block_bits] = (votes > 0).reshape(-1, rule.blocks, rule.block_bits)
     return np.packbits(bits, bitorder="little").view(np.uint64).reshape(len(lines), rule.blocks)
 
 
 def _gram_counters(lines: list[bytes]) -> np.ndarray:
     padded = Texts.of(line.ljust(_GRAM_BYTES) for line in lines)
-    counts = np.diff(padded.offsets) - _GRAM_BYTES + 1
     eight_bytes_at = np.ndarray(len(padded.data), "<u8", padded.data + bytes(8), strides=(1,))
-    grams = mix(eight_bytes_at[ranges(padded.offsets[:-1], counts)] << np.uint64(64 - 8 * _GRAM_BYTES))
-    tagged = np.sort(np.repeat(np.arange(len(lines)) << 32, counts) | (grams >> np.uint64(32)).view(np.int64))
-    signed_counters = tagged[changes(tagged)] // (2**32 // (2 * _COUNTERS))
+    # The multiplier's low zeros push out the bytes that follow the n-gram.
+    hashes = eight_bytes_at.copy()
+    hashes *= GOLDEN_MULTIPLIER << np.uint64(64 - 8 * _GRAM_BYTES)
+    tagged = np.repeat(np.arange(len(lines), dtype=np.uint32) * _GRAM_HASHES, np.diff(padded.offsets))
+    tagged += hashes.view("<u4")[1::2].copy() // _LINES_AT_ONCE
+    for overhang in range(1, _GRAM_BYTES):
+        tagged[padded.offsets[1:] - overhang] = tagged[padded.offsets[:-1]]
+    tagged.sort()
+    signed_counters = tagged.compress(changes(tagged)) // (_GRAM_HASHES // (2 * _COUNTERS))
     votes = np.bincount(signed_counters, minlength=2 * _COUNTERS * len(lines)).reshape(len(lines), 2, _COUNTERS)
     return (votes[:, 0] - votes[:, 1]).astype(np.float32)
 
 
-def _describe_lines(texts: Texts, _: pa.RecordBatch, rule: LineRule, lines_at_once: int = 2048):
+def _describe_lines(texts: Texts, _: pa.RecordBatch, rule: LineRule):
     lines = texts.split(LINES)
     normalised = [normalise_line(line) for line in lines.to_list()]
     chosen = np.flatnonzero([len(line) for line in normalised])
     normalised = [line for line in normalised if line]
-    shares = (normalised[at : at + lines_at_once] for at in range(0, len(normalised) + 1, lines_at_once))
-    return described(texts, lines, chosen, normalised, np.vstack([line_fingerprints(share, rule) for share in shares]))
+    return described(texts, lines, chosen, normalised, line_fingerprints(normalised, rule))
 
 
 def _close(one: Column, other: Column, rule: LineRule) -> Column:

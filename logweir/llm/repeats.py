@@ -44,17 +44,20 @@ def repeated_places(
     distinct = units.groupBy("digest").agg(
         F.min(F.struct(*PLACE)).alias("place"), F.first("signature").alias("signature"), F.count("*").alias("copies")
     )
-    nodes = work.store(distinct.withColumn("node", F.monotonically_increasing_id()))
+    size = F.col("place.end") - F.col("place.start")
+    nodes = work.store(distinct.withColumns({"node": F.monotonically_increasing_id(), "size": size}))
 
-    members = work.store(_colliding(nodes, work))
+    members = work.store(_colliding(nodes, work).join(nodes, "node"))
     if close is not None:
-        members = work.store(_with_close_partner(members, nodes, close))
-    wanted = nodes.join(members, "node", "left_semi").select("node", "place.*", "signature", "copies")
-    contents = work.store(excerpts(texts, wanted).withColumn("size", F.col("end") - F.col("start")))
-    components = similar_groups(members.select("bucket", "node"), contents, comparer, work)
-
-    repeated = nodes.join(components, "node", "left").where("copies > 1 or component is not null")
-    repeated = work.store(repeated.select("digest", "place", F.coalesce("component", "node").alias("component")))
+        members = work.store(_with_close_partner(members, close))
+    candidates = work.store(members.drop("bucket", "members").distinct())
+    contents = excerpts(texts, candidates.select("node", "place.*", "signature"))
+    components = similar_groups(members, work.store(contents.select("node", "text", "signature")), comparer, work)
+
+    linked = candidates.join(components, "node").withColumn("is_linked", F.lit(True))
+    copied = nodes.where("copies > 1").withColumns({"component": F.col("node"), "is_linked": F.lit(False)})
+    repeated = linked.unionByName(copied).groupBy("digest", "place")
+    repeated = work.store(repeated.agg(F.max_by("component", "is_linked").alias("component")))
     firsts = work.store(repeated.groupBy("component").agg(F.min("place").alias("first")))
     occurrences = units.join(repeated.join(firsts, "component").select("digest", "first"), "digest")
     return occurrences.where(F.struct(*PLACE) != F.col("first")).select(*PLACE)
@@ -68,14 +71,13 @@ def _colliding(nodes: DataFrame, work: Workspace) -> DataFrame:
     return members.join(work.store(shared), "bucket")
 
 
-def _with_close_partner(members: DataFrame, nodes: DataFrame, close: Callable[[Column, Column], Column]) -> DataFrame:
+def _with_close_partner(members: DataFrame, close: Callable[[Column, Column], Column]) -> DataFrame:
     """Drop members that share their bucket by chance. Buckets of more than a tile are not gathered, and stay whole."""
     alone = F.when(F.col("members") > tile_members(members), F.col("node")).alias("alone")
-    signed = members.join(nodes.select("node", "signature"), "node")
-    buckets = signed.groupBy("bucket", alone).agg(F.collect_list(F.struct("node", "signature")).alias("gathered"))
+    buckets = members.groupBy("bucket", alone).agg(F.collect_list(F.struct(*members.columns)).alias("gathered"))
 
     def stays(one: Column) -> Column:
         partner = F.exists("gathered", lambda other: (one.node != other.node) & close(one.signature, other.signature))
         return F.col("alone").isNotNull() | partner
 
-    return buckets.select("bucket", F.explode(F.filter("gathered", stays).node).alias("node"))
+    return buckets.select(F.inline(F.filter("gathered", stays)))
