@@ -3,7 +3,7 @@
 Only connectivity matters, so a bucket is handed to tasks in *tiles* of bounded size, and a task returns a spanning
 forest of its tile. Nearly every bucket is a single tile. A larger one takes two rounds:
 
-1. Its members are dealt into tiles twice, by different hashes, and its most copied member joins every tile. That
+1. Its members are dealt into tiles twice, by different hashes, and its likeliest centre joins every tile. That
    connects a crowd of near copies with work in proportion to its size.
 2. *Strays*, the members left outside the bucket's largest group, are compared with every member. So no link is lost,
    and only members that collide with a crowd without resembling it cost more than a constant.
@@ -40,8 +40,8 @@ class Comparison(Protocol):
         """Whether two texts that are plausible are to be linked."""
 
 
-# Makes the comparison for a tile from its members' texts and signatures.
-Comparer = Callable[[list[bytes], list[np.ndarray]], Comparison]
+# Makes the comparison for a tile, from one list for each column of its members' contents.
+Comparer = Callable[..., Comparison]
 
 
 def tile_members(rows: DataFrame) -> int:
@@ -52,8 +52,8 @@ def tile_members(rows: DataFrame) -> int:
 def similar_groups(members: DataFrame, contents: DataFrame, comparer: Comparer, work: Workspace) -> DataFrame:
     """The connected groups of nodes that share a bucket and are similar, as ``node`` and ``component``.
 
-    ``members`` has a ``bucket``, a ``node``, and that node's ``size`` and number of ``copies``. ``contents`` has each
-    node's ``text`` and ``signature``. Both should be stored.
+    ``members`` has a ``bucket``, a ``node``, that node's ``size`` in bytes, and its ``pull``: the higher, the likelier
+    it resembles the others. ``contents`` has each ``node`` and what ``comparer`` needs. Both should be stored.
     """
     seats = work.store(_seats(members, work))
     deal = F.explode(F.sequence(F.lit(0), (F.col("tiles") > 1).cast("int"))).alias("row")
@@ -74,14 +74,14 @@ def _seats(members: DataFrame, work: Workspace) -> DataFrame:
     Near copies meet in many buckets. Of buckets with the same members, one is enough.
     """
     load = F.greatest(F.col("size") / _MEMBER_BYTES, F.lit(1)) / tile_members(members)
-    members = members.select("bucket", "node", "copies", load.alias("load"))
+    members = members.select("bucket", "node", "pull", load.alias("load"))
     buckets = members.groupBy("bucket").agg(
         F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "node")) for seed in range(2))).alias("roster"),
-        F.max_by("node", "copies").alias("hub"),
+        F.max_by("node", "pull").alias("hub"),
         F.ceil(F.sum("load")).cast("int").alias("tiles"),
     )
     distinct = buckets.groupBy("roster").agg(F.min(F.struct("bucket", "hub", "tiles")).alias("chosen"))
-    return members.drop("copies").join(work.store(distinct.select("chosen.*")), "bucket")
+    return members.drop("pull").join(work.store(distinct.select("chosen.*")), "bucket")
 
 
 def _stray_tiles(seats: DataFrame, work: Workspace) -> DataFrame:
@@ -107,7 +107,7 @@ def _every(shares: str) -> Column:
 
 
 def _links(tiles: DataFrame, contents: DataFrame, comparer: Comparer) -> DataFrame:
-    filled = tiles.join(contents, "node").select(*_TILE, "node", "component", "text", "signature")
+    filled = tiles.join(contents, "node").select(*_TILE, "node", "component", *contents.drop("node").columns)
     arranged = filled.repartition(*_TILE).sortWithinPartitions(*_TILE)
     return arranged.mapInArrow(partial(_link_tiles, comparer=comparer), "one long, other long")
 
@@ -117,9 +117,9 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], comparer: Comparer) -> Iterat
     rows = (row for batch in columns for row in zip(*batch, strict=True))
     links = []
     for _, tile in groupby(rows, key=lambda row: row[: len(_TILE)]):
-        members = {node: (component, text, signature) for *_, node, component, text, signature in tile}
-        components, texts, signatures = map(list, zip(*members.values(), strict=True))
-        links += _spanning_links(np.array(components), comparer(texts, signatures))
+        members = {node: details for node, *details in (row[len(_TILE) :] for row in tile)}
+        components, *contents = map(list, zip(*members.values(), strict=True))
+        links += _spanning_links(np.array(components), comparer(*contents))
     yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["one", "other"])
 
 

@@ -10,10 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.documents import keyed_texts, remove_places
+from logweir.llm.buckets import similar_groups
+from logweir.llm.documents import excerpts, keyed_texts, remove_places
 from logweir.llm.kernels.edit_distance import within_edits
 from logweir.llm.kernels.texts import GOLDEN_MULTIPLIER, LINES, Texts, changes, mix
-from logweir.llm.repeats import described, repeated_places
+from logweir.llm.repeats import RepeatSearch, described
 from logweir.llm.workspace import workspace
 from logweir.session import materialize
 
@@ -72,15 +73,12 @@ def deduplicate_lines(documents: DataFrame, rule: LineRule = LineRule()) -> Data
     whole. Rows with the same id and text are one document and get the same result. A null id counts as the
     largest. Input columns with the names of the two results are replaced. No rows give no rows.
     """
+    texts = keyed_texts(documents)
     with workspace(documents.sparkSession, "line-dedup") as work:
-        repeats = repeated_places(
-            keyed_texts(documents),
-            partial(_describe_lines, rule=rule),
-            partial(_EditComparison, rule=rule),
-            work,
-            close=partial(_close, rule=rule),
-        )
-        return remove_places(documents, materialize(repeats))
+        lines = RepeatSearch(texts, partial(_describe_lines, rule=rule), work, close=partial(_close, rule=rule))
+        contents = work.store(excerpts(texts, lines.wanted).select("node", "text", "signature"))
+        groups = similar_groups(lines.members, contents, partial(_EditComparison, rule=rule), work)
+        return remove_places(documents, materialize(lines.repeats(groups)))
 
 
 def normalise_line(line: bytes) -> bytes:

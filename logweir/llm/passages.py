@@ -11,11 +11,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.batches import map_texts
-from logweir.llm.documents import KEY, PLACE, excerpts
+from logweir.llm.documents import KEY, PLACE
 from logweir.llm.kernels.texts import WORDS, Texts, changes, owners, sliding, window_hashes, windows
 from logweir.llm.workspace import Workspace
 
@@ -26,23 +26,30 @@ _HASHED_SPANS = "anchor long, digest long, start int, end int"
 _ANCHOR_SHARE = 0.4
 
 
-def verbatim_repeats(texts: DataFrame, width: int, work: Workspace) -> DataFrame:
-    """Overlapping places that cover every run of ``width`` words that a document with a smaller id also has.
+class PassageSearch:
+    """Finds every run of ``width`` words of keyed ``texts`` that a document with a smaller id also has.
 
-    ``texts`` are keyed. Runs count as equal if their anchors and their own 64-bit hashes are.
+    Runs count as equal if their anchors and their own 64-bit hashes are. ``wanted`` has the places of the stretches
+    whose text is needed to spell out their windows.
     """
-    stretches = work.store(map_texts(texts, partial(_stretches, width=width), _HASHED_SPANS, KEY))
-    anchors = stretches.groupBy("anchor").agg(_differ("doc").alias("shared"), _differ("digest").alias("mixed"))
-    suspects = work.store(stretches.join(work.store(anchors.where("shared").drop("shared")), "anchor"))
-    suspects = work.store(_with_is_copy(suspects, work))
 
-    edges = work.store(excerpts(texts, suspects.where("mixed and not is_copy").select(*PLACE, "anchor")))
-    spelled = map_texts(edges, partial(_windows, width=width), _HASHED_SPANS, KEY, needs=["anchor", "start"])
-    spelled = _with_is_copy(work.store(spelled), work)
-    return suspects.where("is_copy").select(*PLACE).union(spelled.where("is_copy").select(*PLACE))
+    def __init__(self, texts: DataFrame, width: int, work: Workspace):
+        self._width, self._work = width, work
+        stretches = work.store(map_texts(texts, partial(_stretches, width=width), _HASHED_SPANS, KEY))
+        anchors = stretches.groupBy("anchor").agg(_differ("doc").alias("shared"), _differ("digest").alias("mixed"))
+        suspects = work.store(stretches.join(work.store(anchors.where("shared").drop("shared")), "anchor"))
+        self._suspects = work.store(_with_is_copy(suspects, work))
+        self.wanted = self._suspects.where("mixed and not is_copy").select(*PLACE, "anchor")
 
+    def repeats(self, fetched: DataFrame) -> DataFrame:
+        """Overlapping places that cover the repeated runs, given the ``wanted`` rows with their ``text``."""
+        kernel = partial(_windows, width=self._width)
+        spelled = map_texts(fetched, kernel, _HASHED_SPANS, KEY, needs=["anchor", "start"])
+        spelled = _with_is_copy(self._work.store(spelled), self._work)
+        return self._suspects.drop("mixed").unionByName(spelled).where("is_copy").select(*PLACE)
 
-def _differ(name: str):
+
+def _differ(name: str) -> Column:
     return F.min(name) != F.max(name)
 
 

@@ -8,16 +8,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.batches import Kernel, map_texts
-from logweir.llm.buckets import Comparer, similar_groups, tile_members
-from logweir.llm.documents import KEY, PLACE, excerpts
+from logweir.llm.buckets import tile_members
+from logweir.llm.documents import KEY, PLACE
 from logweir.llm.kernels.texts import Parts, Texts, owners, rows_array
 from logweir.llm.workspace import Workspace
 
 _UNITS = "start int, end int, digest binary, signature array<long>"
 
+# Whether two signatures are alike as a whole.
+Closeness = Callable[[Column, Column], Column]
+
+
+class RepeatSearch:
+    """The steps before and after the verification of similar *units*, which are lines or paragraphs.
+
+    ``describe`` finds the units of keyed ``texts``. Those with one 128-bit digest are copies and become one node.
+    Nodes whose signatures agree in some position, and are ``close``, are ``members`` of a bucket. ``wanted`` has a
+    place for each of them: only these texts need to be fetched.
+    """
+
+    def __init__(self, texts: DataFrame, describe: Kernel, work: Workspace, close: Closeness | None = None):
+        self._work = work
+        self._units = work.store(map_texts(texts, describe, _UNITS, KEY))
+        self._nodes = work.store(_nodes(self._units))
+        carried = ["signature"] if close else []
+        details = self._nodes.select("node", "digest", "place", "size", "copies", *carried)
+        members = work.store(_colliding(self._nodes, work).join(details, "node"))
+        if close:
+            members = work.store(_with_close_partner(members, close))
+        self._candidates = work.store(members.select("node", "digest", "place", *carried).distinct())
+        self.members = members.select("bucket", "members", "node", "size", F.col("copies").alias("pull"))
+        self.wanted = self._candidates.select("node", "place.*", *carried)
+
+    def repeats(self, components: DataFrame) -> DataFrame:
+        """The places of all units except the first of each group, given the ``components`` of similar nodes."""
+        linked = self._candidates.join(components, "node").select("digest", "place", "component", F.lit(True))
+        copied = self._nodes.where("copies > 1").select("digest", "place", "node", F.lit(False))
+        repeated = linked.union(copied).toDF("digest", "place", "component", "is_linked").groupBy("digest", "place")
+        repeated = self._work.store(repeated.agg(F.max_by("component", "is_linked").alias("component")))
+        firsts = self._work.store(repeated.groupBy("component").agg(F.min("place").alias("first")))
+        occurrences = self._units.join(repeated.join(firsts, "component").select("digest", "first"), "digest")
+        return occurrences.where(F.struct(*PLACE) != F.col("first")).select(*PLACE)
+
 
 def described(texts: Texts, lines: Parts, chosen: np.ndarray, normalised: list[bytes], signatures: np.ndarray):
-    """What a kernel returns to :func:`repeated_places` for the ``chosen`` ones of a batch's lines."""
+    """What a kernel returns to a :class:`RepeatSearch` for the ``chosen`` ones of a batch's lines."""
     sources = owners(lines.bounds)[chosen]
     return sources, {
         "start": lines.starts[chosen] - texts.offsets[sources],
@@ -27,40 +62,12 @@ def described(texts: Texts, lines: Parts, chosen: np.ndarray, normalised: list[b
     }
 
 
-def repeated_places(
-    texts: DataFrame,
-    describe: Kernel,
-    comparer: Comparer,
-    work: Workspace,
-    close: Callable[[Column, Column], Column] | None = None,
-) -> DataFrame:
-    """The places of all units, lines or paragraphs, except the first of each connected group of similar ones.
-
-    ``describe`` finds the units of keyed ``texts``. Those with one 128-bit digest are copies and become one node.
-    Nodes are candidates if their signatures agree in some position, and are ``close`` as a whole. Only the texts
-    of candidates are fetched, for ``comparer`` to verify.
-    """
-    units = work.store(map_texts(texts, describe, _UNITS, KEY))
+def _nodes(units: DataFrame) -> DataFrame:
     distinct = units.groupBy("digest").agg(
         F.min(F.struct(*PLACE)).alias("place"), F.first("signature").alias("signature"), F.count("*").alias("copies")
     )
     size = F.col("place.end") - F.col("place.start")
-    nodes = work.store(distinct.withColumns({"node": F.monotonically_increasing_id(), "size": size}))
-
-    members = work.store(_colliding(nodes, work).join(nodes, "node"))
-    if close is not None:
-        members = work.store(_with_close_partner(members, close))
-    candidates = work.store(members.drop("bucket", "members").distinct())
-    contents = excerpts(texts, candidates.select("node", "place.*", "signature"))
-    components = similar_groups(members, work.store(contents.select("node", "text", "signature")), comparer, work)
-
-    linked = candidates.join(components, "node").withColumn("is_linked", F.lit(True))
-    copied = nodes.where("copies > 1").withColumns({"component": F.col("node"), "is_linked": F.lit(False)})
-    repeated = linked.unionByName(copied).groupBy("digest", "place")
-    repeated = work.store(repeated.agg(F.max_by("component", "is_linked").alias("component")))
-    firsts = work.store(repeated.groupBy("component").agg(F.min("place").alias("first")))
-    occurrences = units.join(repeated.join(firsts, "component").select("digest", "first"), "digest")
-    return occurrences.where(F.struct(*PLACE) != F.col("first")).select(*PLACE)
+    return distinct.withColumns({"node": F.monotonically_increasing_id(), "size": size})
 
 
 def _colliding(nodes: DataFrame, work: Workspace) -> DataFrame:
@@ -71,7 +78,7 @@ def _colliding(nodes: DataFrame, work: Workspace) -> DataFrame:
     return members.join(work.store(shared), "bucket")
 
 
-def _with_close_partner(members: DataFrame, close: Callable[[Column, Column], Column]) -> DataFrame:
+def _with_close_partner(members: DataFrame, close: Closeness) -> DataFrame:
     """Drop members that share their bucket by chance. Buckets of more than a tile are not gathered, and stay whole."""
     alone = F.when(F.col("members") > tile_members(members), F.col("node")).alias("alone")
     buckets = members.groupBy("bucket", alone).agg(F.collect_list(F.struct(*members.columns)).alias("gathered"))

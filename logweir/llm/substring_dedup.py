@@ -1,19 +1,18 @@
 """Removing long stretches of text that the corpus already has, while the rest of each document stays."""
 
-from collections import Counter
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from math import ceil, log, log1p
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from logweir.llm.documents import keyed_texts, remove_places
+from logweir.llm.documents import excerpts, keyed_texts, remove_places
+from logweir.llm.jaccard import jaccard_groups
 from logweir.llm.kernels.texts import LINES, WORDS, Texts, cut, mix, offsets_of, ranges, window_hashes
-from logweir.llm.passages import verbatim_repeats
-from logweir.llm.repeats import described, repeated_places
+from logweir.llm.passages import PassageSearch
+from logweir.llm.repeats import RepeatSearch, described
 from logweir.llm.workspace import workspace
 from logweir.session import materialize
 
@@ -68,13 +67,21 @@ def deduplicate_substrings(
     results are replaced. No rows give no rows.
     """
     texts = keyed_texts(documents)
-    describe, comparer = partial(_describe_paragraphs, rule=rule), partial(_JaccardComparison, rule=rule)
-    with workspace(documents.sparkSession, "paragraphs") as work:
-        repeats = materialize(repeated_places(texts, describe, comparer, work))
-    if verbatim_passages:
-        with workspace(documents.sparkSession, "passages") as work:
-            repeats = repeats.union(materialize(verbatim_repeats(texts, rule.min_words, work)))
-    return remove_places(documents, repeats)
+    with workspace(documents.sparkSession, "substring-dedup") as work:
+        paragraphs = RepeatSearch(texts, partial(_describe_paragraphs, rule=rule), work)
+        passages = PassageSearch(texts, rule.min_words, work) if verbatim_passages else None
+        # One pass over the texts serves both searches.
+        wanted = paragraphs.wanted.drop("signature")
+        if passages:
+            wanted = wanted.unionByName(passages.wanted, allowMissingColumns=True)
+        fetched = work.store(excerpts(texts, wanted))
+
+        contents = fetched.where("node is not null").select("node", "text")
+        groups = jaccard_groups(paragraphs.members, contents, rule.shingle_words, rule.similarity, work)
+        repeats = paragraphs.repeats(groups)
+        if passages:
+            repeats = repeats.union(passages.repeats(fetched.where("node is null")))
+        return remove_places(documents, materialize(repeats))
 
 
 def _describe_paragraphs(texts: Texts, _: pa.RecordBatch, rule: ParagraphRule):
@@ -96,38 +103,3 @@ def _band_keys(shingles: np.ndarray, starts: np.ndarray, bands: int, rows: int)
     for number, permutation in enumerate(permutations):
         keys[:, number // rows] = mix(keys[:, number // rows] ^ np.minimum.reduceat(shingles * permutation, starts))
     return keys
-
-
-class _JaccardComparison:
-    """Holds each paragraph as a bit set over the shingles that at least two in the tile have."""
-
-    def __init__(self, paragraphs: list[bytes], _: list[np.ndarray], rule: ParagraphRule):
-        shingled = [_shingles(paragraph, rule.shingle_words) for paragraph in paragraphs]
-        repeated = (shingle for shingle, holders in Counter(chain.from_iterable(shingled)).items() if holders > 1)
-        numbers = {shingle: number for number, shingle in enumerate(repeated)}
-        shared = [[numbers[shingle] for shingle in shingles if shingle in numbers] for shingles in shingled]
-        self._bits = [_bit_set(own, len(numbers)) for own in shared]
-        self._sizes = [len(shingles) for shingles in shingled]
-        self._shared = np.array([len(own) for own in shared])
-        self._unique = self._sizes - self._shared
-        self._similarity = rule.similarity
-
-    def plausible(self, one: int, others: np.ndarray) -> np.ndarray:
-        common = np.minimum(self._shared[one], self._shared[others])
-        either = np.maximum(self._shared[one], self._shared[others]) + self._unique[one] + self._unique[others]
-        return common / either >= self._similarity
-
-    def similar(self, one: int, other: int) -> bool:
-        common = (self._bits[one] & self._bits[other]).bit_count()
-        return common / (self._sizes[one] + self._sizes[other] - common) >= self._similarity
-
-
-def _shingles(paragraph: bytes, width: int) -> set[bytes]:
-    words = paragraph.lower().split()
-    return set(map(b" ".join, zip(*(words[shift:] for shift in range(width)), strict=False)))
-
-
-def _bit_set(numbers: list[int], size: int) -> int:
-    flags = np.zeros(size, bool)
-    flags[numbers] = True
-    return int.from_bytes(np.packbits(flags).tobytes())

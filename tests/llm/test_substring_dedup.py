@@ -5,7 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.llm import queries
+from logweir.llm import jaccard, queries
+from logweir.llm.buckets import similar_groups
 from logweir.llm.substring_dedup import ParagraphRule, deduplicate_substrings
 from tests.llm.support import (
     LONG_TEXT,
@@ -64,6 +65,23 @@ def test_a_crowd_with_chains_and_strays_is_grouped_as_by_all_pairs(spark):
     assert column(cleaned, "text", "doc_id") == expected
 
 
+@pytest.mark.usefixtures("crowded")
+def test_paragraphs_that_only_quote_the_same_passage_are_never_compared(spark, monkeypatch):
+    texts = [f"{prose(1, 60)} own{seed} {prose(seed, 2 + seed % 25)}" for seed in range(100, 600)]
+    compared = set()
+
+    def spying(members, contents, *others):
+        compared.update(text.decode() for (text,) in tuples(contents.join(members, "node", "left_semi"), "text"))
+        return similar_groups(members, contents, *others)
+
+    monkeypatch.setattr(jaccard, "similar_groups", spying)
+    cleaned = column(deduplicate_substrings(numbered(spark, texts), verbatim_passages=False), "text", "doc_id")
+    # With 56 shingles in common, two paragraphs may have 14 own words between them. The first has 3.
+    linked = [text for text in texts if len(text.split()) <= 71]
+    assert cleaned == ["" if text in linked[1:] else text for text in texts]
+    assert compared == set(linked)
+
+
 def test_a_passage_is_cut_out_of_paragraphs_and_across_them(spark):
     passage, too_short = prose(1, 50), prose(2, 49)
     broken = passage.replace(" ", "\n", 3)
