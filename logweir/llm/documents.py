@@ -58,8 +58,8 @@ def remove_places(documents: DataFrame, places: DataFrame) -> DataFrame:
     """
     cuts = places.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
     rewrite = F.arrow_udf(_rewrite, "text binary, removed array<struct<start: int, end: int>>, removed_bytes int")
-    # Only the texts that change travel to Python.
-    edit = rewrite(F.when(F.col("cuts").isNotNull(), text_bytes("record.text")), "cuts")
+    # Only the texts that change travel to Python. The mark keeps a later filter from getting its own copy of the call.
+    edit = rewrite.asNondeterministic()(F.when(F.col("cuts").isNotNull(), text_bytes("record.text")), "cuts")
     record = (
         F.col("record")
         .withField("text", F.coalesce(F.col("edit.text").cast("string"), "record.text"))

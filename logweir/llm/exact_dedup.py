@@ -10,7 +10,7 @@ from logweir.llm.documents import KEY, keep_chosen, keyed_texts
 from logweir.llm.kernels.texts import WHITE_SPACE
 from logweir.llm.workspace import Workspace, workspace
 from logweir.operators.joins import as_lookup
-from logweir.session import materialize, settings, staging_folder
+from logweir.session import local_rows, materialize, settings, staging_folder
 from logweir.sources import filesystem
 from logweir.streaming import sinks
 
@@ -123,7 +123,7 @@ class DedupStore:
         """The documents of the latest delivery that differ from the witness of the entry that they ``hit``."""
         latest, homes = hit.agg(F.max("latest"), F.collect_set("witness.delivery")).first()
         if latest is None:
-            return hit.sparkSession.createDataFrame([], _IMPOSTORS).limit(0)
+            return local_rows(hit.sparkSession, [], _IMPOSTORS)
         paths = (f"{self._folder}/content/delivery-{number}" for number in {latest, *homes})
         content = hit.sparkSession.read.schema(_CONTENT).parquet(*paths)
         content = content.select(self._state_key.alias("digest"), "claim.delivery", "row", "text")
