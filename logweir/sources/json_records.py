@@ -7,6 +7,7 @@ through a JSON parser.
 
 import re
 import secrets
+import string
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +25,18 @@ from pyspark.sql.types import (
 from logweir.functions.fields import evaluated_once
 from logweir.schema import LOG_SCHEMA
 
-_NAME = "[A-Za-z0-9_]++"
-_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-_PLAIN_MEMBER = rf'"{_NAME}": ?+(?:"[^"\\\x00-\x1F]*+"|{_NUMBER}|null|true|false)'
-_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
+# These two classes list every character. Java then looks each one up in a table, which on many threads is several
+# times faster than a class with ranges or a negation.
+_NAME = f"[{string.ascii_letters}{string.digits}_]+"
+_ASCII_TEXT = "[{}]".format(re.escape("".join(chr(code) for code in range(0x20, 0x80) if chr(code) not in '"\\')))
+
+_NUMBER = r"-?+(?:0|[1-9]\d*)(?:\.\d+)?+(?:[eE][+-]?+\d+)?+"
+_PLAIN_STRING = rf'"{_ASCII_TEXT}*(?:"|[^\x00-\x7F][^"\\\x00-\x1F]*+")'
+_PLAIN_MEMBER = rf'"{_NAME}": ?(?:{_PLAIN_STRING}|{_NUMBER}|null|true|false)'
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
 
 # All up to the next number that is a value, outside any string, and that number.
-_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?!\s*+:)'
+_UP_TO_NUMBER = rf'\G((?:"(?:{_ASCII_TEXT}+|\\.|[^"])*+"|[^"0123456789-])*+)((?>{_NUMBER}))(?!\s*+:)'
 
 # No line can hold this text, whoever wrote it. It names the envelope's keys and marks numbers.
 _MARK = f"m{secrets.token_hex(8)}"
