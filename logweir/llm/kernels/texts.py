@@ -128,6 +128,13 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return differs
 
 
+def repeated(values: np.ndarray) -> np.ndarray:
+    """The places of the values that occur more than once."""
+    order = np.argsort(values)
+    is_first = changes(values[order])
+    return order[~(is_first & np.append(is_first, True)[1:])]
+
+
 def sliding(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """A value for the window of ``width`` elements at each place, built from two narrower ones that may overlap."""
     covered = 1
@@ -157,3 +164,8 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArra
 def rows_array(matrix: np.ndarray) -> pa.ListArray:
     """One list for each row of a matrix."""
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def rows_matrix(lists: pa.ListArray) -> np.ndarray:
+    """Lists of one length, of which there is at least one, as the rows of a matrix."""
+    return lists.flatten().to_numpy().reshape(len(lists), -1)

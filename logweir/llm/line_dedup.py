@@ -3,7 +3,7 @@
 import re
 from dataclasses import dataclass
 from functools import cached_property, partial
-from math import floor
+from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logweir.llm.buckets import similar_groups
 from logweir.llm.documents import excerpts, keyed_texts, remove_places
 from logweir.llm.kernels.edit_distance import within_edits
-from logweir.llm.kernels.texts import GOLDEN_MULTIPLIER, LINES, Texts, changes, mix
+from logweir.llm.kernels.texts import GOLDEN_MULTIPLIER, LINES, Texts, changes, mix, ranges, rows_matrix
 from logweir.llm.repeats import RepeatSearch, described
 from logweir.llm.workspace import workspace
 from logweir.session import materialize
@@ -38,23 +38,37 @@ _GRAM_HASHES = 2**32 // _LINES_AT_ONCE
 class LineRule:
     """When two normalised lines are linked.
 
-    A line's SimHash has ``blocks`` blocks of ``block_bits`` bits, and lines are candidates if they agree on a whole
-    block. By the pigeonhole principle that finds every pair that differs in fewer bits than there are blocks, and
-    it finds most that differ in twice as many. A candidate is linked if at most ``max_distance`` bits differ, and
-    if the edit similarity, 1 - distance / longer length, is ``min_similarity`` or more.
+    A line's SimHash has ``blocks`` blocks of ``block_bits`` bits, and lines are joined on pairs of blocks. Every line
+    is filed under ``blocks / 2`` pairs that do not overlap, so by the pigeonhole principle two lines meet if they
+    differ in fewer bits than that. An edit moves the SimHash of a short line further, so a line of ``n`` bytes is
+    filed under ``key_budget / n`` pairs if that is more. Lines that meet are linked if at most ``max_distance`` bits
+    differ, and if their edit similarity, 1 - distance / longer length, is ``min_similarity`` or more.
 
-    More and narrower blocks find more edits in short lines. Wider blocks mean fewer chance collisions: a corpus of
-    far more than ``2 ** block_bits`` lines should use up to 64 bits.
+    Narrower blocks find more edits. Wider ones mean fewer chance meetings, for a corpus of far more than
+    ``4 ** block_bits`` lines.
     """
 
-    blocks: int = 8
-    block_bits: int = 32
+    blocks: int = 16
+    block_bits: int = 16
+    key_budget: int = 4096
     max_distance: int = 64
     min_similarity: float = 0.8
 
     def __post_init__(self):
-        if self.blocks < 1 or not 1 <= self.block_bits <= 64 or not 0 < self.min_similarity <= 1:
-            raise ValueError("A fingerprint needs blocks of 1 to 64 bits, and the similarity must lie in (0, 1].")
+        if self.blocks < 2 or self.blocks.bit_count() != 1 or not 1 <= self.block_bits <= 32:
+            raise ValueError("A fingerprint needs a power of two of blocks, of 1 to 32 bits each.")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("The similarity must lie in (0, 1].")
+
+    @cached_property
+    def pairs(self) -> np.ndarray:
+        """All pairs of blocks, in rounds that each use every block once."""
+        rounds = ((block, block ^ step) for step in range(1, self.blocks) for block in range(self.blocks))
+        return np.array([(one, other) for one, other in rounds if one < other])
+
+    def pairs_for(self, lengths: np.ndarray) -> np.ndarray:
+        """Under how many of the first :attr:`pairs` lines of these lengths are filed."""
+        return np.clip(self.key_budget // lengths, self.blocks // 2, len(self.pairs))
 
     @cached_property
     def votes(self) -> np.ndarray:
@@ -75,7 +89,8 @@ def deduplicate_lines(documents: DataFrame, rule: LineRule = LineRule()) -> Data
     """
     texts = keyed_texts(documents)
     with workspace(documents.sparkSession, "line-dedup") as work:
-        lines = RepeatSearch(texts, partial(_describe_lines, rule=rule), work, close=partial(_close, rule=rule))
+        describe, keys_of, close = (partial(step, rule=rule) for step in (_describe_lines, _block_pairs, _close))
+        lines = RepeatSearch(texts, describe, keys_of, work, close)
         contents = work.store(excerpts(texts, lines.wanted).select("node", "text", "signature"))
         groups = similar_groups(lines.members, contents, partial(_EditComparison, rule=rule), work)
         return remove_places(documents, materialize(lines.repeats(groups)))
@@ -88,12 +103,12 @@ def normalise_line(line: bytes) -> bytes:
 
 
 def line_fingerprints(lines: list[bytes], rule: LineRule) -> np.ndarray:
-    """The SimHash of each normalised line over its distinct 5-byte grams, as a row of blocks."""
-    bits = np.zeros((len(lines), rule.blocks, 64), bool)
+    """The SimHash of each normalised line over its distinct 5-byte grams, as a row of 64-bit words."""
+    width = rule.blocks * rule.block_bits
+    bits = np.zeros((len(lines), 64 * ceil(width / 64)), bool)
     for at in range(0, len(lines), _LINES_AT_ONCE):
-        votes = _gram_counters(lines[at : at + _LINES_AT_ONCE]) @ rule.votes
-        bits[at : at + _LINES_AT_ONCE, :, : rule.block_bits] = (votes > 0).reshape(-1, rule.blocks, rule.block_bits)
-    return np.packbits(bits, bitorder="little").view(np.uint64).reshape(len(lines), rule.blocks)
+        bits[at : at + _LINES_AT_ONCE, :width] = _gram_counters(lines[at : at + _LINES_AT_ONCE]) @ rule.votes > 0
+    return np.packbits(bits, axis=1).view(np.uint64)
 
 
 def _gram_counters(lines: list[bytes]) -> np.ndarray:
@@ -117,11 +132,23 @@ def _describe_lines(texts: Texts, _: pa.RecordBatch, rule: LineRule):
     normalised = [normalise_line(line) for line in lines.to_list()]
     chosen = np.flatnonzero([len(line) for line in normalised])
     normalised = [line for line in normalised if line]
-    return described(texts, lines, chosen, normalised, line_fingerprints(normalised, rule))
+    keys = rule.pairs_for(np.array([len(line) for line in normalised], np.int64))
+    return described(texts, lines, chosen, normalised, line_fingerprints(normalised, rule), keys)
+
+
+def _block_pairs(nodes: pa.RecordBatch, rule: LineRule) -> tuple[np.ndarray, np.ndarray]:
+    bits = np.unpackbits(rows_matrix(nodes["signature"]).view(np.uint8), axis=1, count=rule.blocks * rule.block_bits)
+    values = bits.reshape(-1, rule.blocks, rule.block_bits) @ (1 << np.arange(rule.block_bits, dtype=np.uint32))
+    blocks = mix(mix(values + (np.arange(1, rule.blocks + 1, dtype=np.uint64) << np.uint64(32))))
+    counts = nodes["keys"].to_numpy()
+    sources, turns = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
+    one, other = (blocks.take(sources * rule.blocks + side.take(turns)) for side in rule.pairs.T)
+    return sources, one + other
 
 
 def _close(one: Column, other: Column, rule: LineRule) -> Column:
-    return sum(F.bit_count(one[block].bitwiseXOR(other[block])) for block in range(rule.blocks)) <= rule.max_distance
+    words = range(ceil(rule.blocks * rule.block_bits / 64))
+    return sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in words) <= rule.max_distance
 
 
 class _EditComparison:

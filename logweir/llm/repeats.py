@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from logweir.llm.batches import Kernel, map_texts
 from logweir.llm.buckets import tile_members
+from logweir.llm.collisions import Keying, colliding
 from logweir.llm.documents import KEY, PLACE
 from logweir.llm.kernels.texts import Parts, Texts, owners, rows_array
 from logweir.llm.workspace import Workspace
 
-_UNITS = "start int, end int, digest binary, signature array<long>"
+_UNITS = "start int, end int, digest binary, signature array<long>, keys int"
 
 # Whether two signatures are alike as a whole.
 Closeness = Callable[[Column, Column], Column]
@@ -23,17 +24,21 @@ class RepeatSearch:
     """The steps before and after the verification of similar *units*, which are lines or paragraphs.
 
     ``describe`` finds the units of keyed ``texts``. Those with one 128-bit digest are copies and become one node.
-    Nodes whose signatures agree in some position, and are ``close``, are ``members`` of a bucket. ``wanted`` has a
-    place for each of them: only these texts need to be fetched.
+    ``keys_of`` derives a node's ``keys`` from its ``signature``. Nodes that share a key, and are ``close``, are
+    ``members`` of a bucket. ``wanted`` has a place for each of them: only these texts need to be fetched.
     """
 
-    def __init__(self, texts: DataFrame, describe: Kernel, work: Workspace, close: Closeness | None = None):
+    def __init__(
+        self, texts: DataFrame, describe: Kernel, keys_of: Keying, work: Workspace, close: Closeness | None = None
+    ):
         self._work = work
         self._units = work.store(map_texts(texts, describe, _UNITS, KEY))
-        self._nodes = work.store(_nodes(self._units))
+        self._nodes, total_keys = work.store_counted(_nodes(self._units), weight="keys")
+        members = work.store(colliding(self._nodes.select("node", "signature", "keys"), keys_of, total_keys))
+        sizes = work.store(members.groupBy("bucket").agg(F.count("*").alias("members")))
         carried = ["signature"] if close else []
         details = self._nodes.select("node", "digest", "place", "size", "copies", *carried)
-        members = work.store(_colliding(self._nodes, work).join(details, "node"))
+        members = work.store(members.join(sizes, "bucket").join(details, "node"))
         if close:
             members = work.store(_with_close_partner(members, close))
         self._candidates = work.store(members.select("node", "digest", "place", *carried).distinct())
@@ -51,7 +56,9 @@ class RepeatSearch:
         return occurrences.where(F.struct(*PLACE) != F.col("first")).select(*PLACE)
 
 
-def described(texts: Texts, lines: Parts, chosen: np.ndarray, normalised: list[bytes], signatures: np.ndarray):
+def described(
+    texts: Texts, lines: Parts, chosen: np.ndarray, normalised: list[bytes], signatures: np.ndarray, keys: np.ndarray
+):
     """What a kernel returns to a :class:`RepeatSearch` for the ``chosen`` ones of a batch's lines."""
     sources = owners(lines.bounds)[chosen]
     return sources, {
@@ -59,25 +66,20 @@ def described(texts: Texts, lines: Parts, chosen: np.ndarray, normalised: list[b
         "end": lines.ends[chosen] - texts.offsets[sources],
         "digest": [xxhash.xxh3_128_digest(text) for text in normalised],
         "signature": rows_array(signatures.view(np.int64)),
+        "keys": keys,
     }
 
 
 def _nodes(units: DataFrame) -> DataFrame:
     distinct = units.groupBy("digest").agg(
-        F.min(F.struct(*PLACE)).alias("place"), F.first("signature").alias("signature"), F.count("*").alias("copies")
+        F.min(F.struct(*PLACE)).alias("place"),
+        F.count("*").alias("copies"),
+        *(F.first(name).alias(name) for name in ("signature", "keys")),
     )
     size = F.col("place.end") - F.col("place.start")
     return distinct.withColumns({"node": F.monotonically_increasing_id(), "size": size})
 
 
-def _colliding(nodes: DataFrame, work: Workspace) -> DataFrame:
-    """Each ``node`` in each ``bucket`` that it does not have to itself, with the number of ``members`` there."""
-    keys = nodes.select("node", F.posexplode("signature").alias("position", "key"))
-    members = keys.select("node", F.xxhash64("position", "key").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    return members.join(work.store(shared), "bucket")
-
-
 def _with_close_partner(members: DataFrame, close: Closeness) -> DataFrame:
     """Drop members that share their bucket by chance. Buckets of more than a tile are not gathered, and stay whole."""
     alone = F.when(F.col("members") > tile_members(members), F.col("node")).alias("alone")

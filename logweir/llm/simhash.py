@@ -23,7 +23,7 @@ from logweir.llm.batches import map_texts
 from logweir.llm.components import connected_components, with_component
 from logweir.llm.documents import KEY, keep_chosen, keyed_texts
 from logweir.llm.kernels.forests import smallest_reachable
-from logweir.llm.kernels.texts import WORDS, Texts, changes, cut, ranges
+from logweir.llm.kernels.texts import WORDS, Texts, changes, cut, ranges, repeated
 from logweir.llm.workspace import workspace
 from logweir.session import materialize
 
@@ -108,9 +108,7 @@ def _meetings(senders: np.ndarray, variants: np.ndarray, max_distance: int) -> t
     Those that meet on a variant are paired with the one nearest to it, not with each other. Of two fingerprints
     within the distance, both are also within it of the one nearest to the variant halfway between them.
     """
-    order = np.argsort(variants)
-    is_first = changes(variants[order])
-    met = order[~(is_first & np.append(is_first[1:], True))]
+    met = repeated(variants)
     met = met[np.lexsort((senders[met], np.bitwise_count(senders[met] ^ variants[met]), variants[met]))]
     senders, is_nearest = senders[met], changes(variants[met])
     nearest = senders[is_nearest][np.cumsum(is_nearest) - 1]

@@ -68,7 +68,7 @@ def deduplicate_substrings(
     """
     texts = keyed_texts(documents)
     with workspace(documents.sparkSession, "substring-dedup") as work:
-        paragraphs = RepeatSearch(texts, partial(_describe_paragraphs, rule=rule), work)
+        paragraphs = RepeatSearch(texts, partial(_describe_paragraphs, rule=rule), _bands, work)
         passages = PassageSearch(texts, rule.min_words, work) if verbatim_passages else None
         # One pass over the texts serves both searches.
         wanted = paragraphs.wanted.drop("signature")
@@ -92,14 +92,20 @@ def _describe_paragraphs(texts: Texts, _: pa.RecordBatch, rule: ParagraphRule):
     counts = after - first - rule.shingle_words + 1
     shingles = window_hashes(hashes, rule.shingle_words)[ranges(first, counts)]
     hashed_words = cut(hashes.tobytes(), first * hashes.itemsize, after * hashes.itemsize)
-    return described(texts, lines, chosen, hashed_words, _band_keys(shingles, offsets_of(counts)[:-1], *rule.banding()))
+    keys = _band_keys(shingles, offsets_of(counts)[:-1], *rule.banding())
+    return described(texts, lines, chosen, hashed_words, keys, np.full(len(keys), keys.shape[1]))
+
+
+def _bands(nodes: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    keys = nodes["signature"]
+    return keys.value_parent_indices().to_numpy(), keys.flatten().to_numpy().view(np.uint64)
 
 
 def _band_keys(shingles: np.ndarray, starts: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """For the shingles from each start to the next, a hash of each band's minima."""
+    """For the shingles from each start to the next, a hash of each band's number and minima."""
     # Multiplying by an odd number permutes the 64-bit values.
     permutations = mix(mix(np.arange(1, bands * rows + 1, dtype=np.uint64))) | np.uint64(1)
-    keys = np.zeros((len(starts), bands), np.uint64)
+    keys = np.tile(permutations[:bands], (len(starts), 1))
     for number, permutation in enumerate(permutations):
         keys[:, number // rows] = mix(keys[:, number // rows] ^ np.minimum.reduceat(shingles * permutation, starts))
     return keys

@@ -33,13 +33,14 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now and return them as stored."""
         path = next(self._paths)
-        rows.write.parquet(path)
+        # Most columns are hashes, for which trying a dictionary first is wasted work.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Like :meth:`store`, and count the rows in the same pass."""
-        watched, observation = observed(rows, rows=F.count("*"))
-        return self.store(watched), observation.get["rows"]
+    def store_counted(self, rows: DataFrame, weight: str | None = None) -> tuple[DataFrame, int]:
+        """Like :meth:`store`, and in the same pass count the rows, or add up their column ``weight``."""
+        watched, observation = observed(rows, total=F.sum(weight) if weight else F.count("*"))
+        return self.store(watched), observation.get["total"] or 0
 
 
 @contextmanager

@@ -5,8 +5,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from logweir.llm import queries
+from logweir.llm import collisions, queries
 from logweir.llm.kernels.edit_distance import edit_distance, within_edits
+from logweir.llm.kernels.texts import mix
 from logweir.llm.line_dedup import LineRule, deduplicate_lines, line_fingerprints, normalise_line
 from tests.llm.support import (
     LONG_TEXT,
@@ -36,10 +37,13 @@ def by_brute_force(texts: list[str], rule: LineRule) -> list[str]:
     normalised = [normalise_line(line.encode()) for _, line in lines]
 
     def linked(one, other) -> bool:
-        (first, first_blocks), (second, second_blocks) = one, other
+        (first, first_print), (second, second_print) = one, other
+        differing = np.unpackbits((first_print ^ second_print).view(np.uint8), count=rule.blocks * rule.block_bits)
+        intact = ~differing.reshape(rule.blocks, -1).any(axis=1)
+        filed_under = rule.pairs[: rule.pairs_for(max(len(first.encode()), len(second.encode())))]
         return (
-            (first_blocks == second_blocks).any()
-            and np.bitwise_count(first_blocks ^ second_blocks).sum() <= rule.max_distance
+            intact[filed_under].all(axis=1).any()
+            and differing.sum() <= rule.max_distance
             and 1 - edit_distance(first, second) / max(len(first), len(second)) >= rule.min_similarity
         )
 
@@ -68,19 +72,30 @@ def test_only_the_first_occurrence_stays_and_the_other_lines_are_untouched(spark
     ]
 
 
-def test_most_lines_with_a_typo_are_found_and_unrelated_ones_stay(spark):
-    originals = [prose(seed, 60) for seed in range(60)]
+def test_most_long_and_short_lines_with_a_typo_are_found_and_unrelated_ones_stay(spark):
+    originals = [prose(seed, 60 if seed < 60 else 12) for seed in range(120)]
     texts = originals + [with_typos(line, 1, seed) for seed, line in enumerate(originals)]
     cleaned = column(deduplicate_lines(numbered(spark, texts)), "text", "doc_id")
     assert cleaned == by_brute_force(texts, LineRule())
-    assert cleaned[:60] == originals
-    assert cleaned[60:].count("") >= 45
+    assert cleaned[:120] == originals
+    assert cleaned[120:180].count("") >= 50 and cleaned[180:].count("") >= 30
+
+
+def test_keys_collide_across_batches_and_a_hot_key_loses_no_node(spark, monkeypatch):
+    monkeypatch.setattr(collisions, "_CELL_KEYS", 100)
+
+    def keys_of(batch):
+        nodes = batch["node"].to_numpy()
+        return np.arange(len(nodes)), mix(np.where(nodes % 3 == 0, 0, nodes % 2700).astype(np.uint64))
+
+    found = collisions.colliding(spark.range(3000, numPartitions=7).toDF("node"), keys_of, total_keys=3000)
+    assert column(found, "node", "node") == [node for node in range(3000) if node % 3 == 0 or node % 2700 < 300]
 
 
 @pytest.mark.usefixtures("crowded")
 def test_crowded_buckets_lose_no_link_and_add_none(spark):
     """Narrow blocks put strangers into the buckets of a crowd, and a strict similarity leaves it only partly linked."""
-    rule = LineRule(blocks=3, block_bits=3, max_distance=3, min_similarity=0.975)
+    rule = LineRule(blocks=4, block_bits=2, key_budget=256, max_distance=3, min_similarity=0.975)
     texts = [f"{with_typos(prose(seed % 2, 12), 1 + seed % 3, seed)}\n{prose(seed + 10, 8)}" for seed in range(70)]
     expected = by_brute_force(texts, rule)
     assert 10 < sum("\n" in text for text in expected) < 60
