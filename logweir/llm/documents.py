@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from logweir.llm.batches import map_texts, text_bytes
 from logweir.llm.kernels.texts import Texts, cut
+from logweir.llm.workspace import Workspace
 from logweir.operators.joins import as_lookup
+from logweir.session import materialize
 
 KEY = ["doc", "version"]
 PLACE = [*KEY, "start", "end"]
@@ -32,10 +34,11 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(*key_columns(), "doc_id", "text")
 
 
-def excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
+def excerpts(texts: DataFrame, places: DataFrame, work: Workspace) -> DataFrame:
     """The rows of ``places``, each with the bytes that stand there as its ``text``.
 
-    ``texts`` comes from :func:`keyed_texts`. A document is handled once, however many places it has.
+    ``texts`` comes from :func:`keyed_texts`. A row is handled once, however many places it has, but a repeated row
+    repeats its excerpts.
     """
     details = places.drop(*KEY).schema
 
@@ -45,18 +48,18 @@ def excerpts(texts: DataFrame, places: DataFrame) -> DataFrame:
         starts, ends = (batch_texts.offsets[sources] + columns[name].to_numpy() for name in ("start", "end"))
         return sources, columns | {"text": cut(batch_texts.data, starts, ends)}
 
-    wanted = places.groupBy(*KEY).agg(F.collect_list(F.struct(*details.names)).alias("places"))
+    wanted = work.store(places.groupBy(*KEY).agg(F.collect_list(F.struct(*details.names)).alias("places")))
     results = f"{details.toNullable().toDDL()}, text binary"
     return map_texts(texts.join(wanted, KEY), read_places, results, KEY, needs=["places"])
 
 
 def remove_places(documents: DataFrame, places: DataFrame) -> DataFrame:
-    """The documents with the ``places`` cut out of their ``text``. Places may overlap.
+    """The documents with the ``places`` cut out of their ``text``. Places may overlap, and are computed at once.
 
     Each cut takes one adjoining space or line break with it. Two columns are added, or replaced: ``removed``, the
     sorted byte ranges of the old text that went, and ``removed_bytes``. Other rows keep their text, also a null one.
     """
-    cuts = places.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+    cuts = materialize(places.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts")))
     rewrite = F.arrow_udf(_rewrite, "text binary, removed array<struct<start: int, end: int>>, removed_bytes int")
     # Only the texts that change travel to Python. The mark keeps a later filter from getting its own copy of the call.
     edit = rewrite.asNondeterministic()(F.when(F.col("cuts").isNotNull(), text_bytes("record.text")), "cuts")

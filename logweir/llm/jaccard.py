@@ -31,7 +31,8 @@ def jaccard_groups(
     is_crowded = F.col("members") > tile_members(members)
     crowded = members.where(is_crowded)
     if not crowded.isEmpty():
-        refiled = _by_rare_shingles(contents.join(crowded, "node", "left_semi"), shingle_words, similarity, work)
+        texts = contents.join(crowded, "node", "left_semi").distinct()
+        refiled = _by_rare_shingles(texts, shingle_words, similarity, work)
         members = members.where(~is_crowded).select(*refiled.columns).union(work.store(refiled))
     comparer = partial(_JaccardComparison, shingle_words=shingle_words, similarity=similarity)
     return similar_groups(members, contents, comparer, work)

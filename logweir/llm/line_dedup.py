@@ -16,7 +16,6 @@ from logweir.llm.kernels.edit_distance import within_edits
 from logweir.llm.kernels.texts import GOLDEN_MULTIPLIER, LINES, Texts, changes, mix, ranges, rows_matrix
 from logweir.llm.repeats import RepeatSearch, described
 from logweir.llm.workspace import workspace
-from logweir.session import materialize
 
 # Digits become 0, and ASCII characters that are no letters become spaces.
 _FOLDED = bytes(
@@ -91,9 +90,9 @@ def deduplicate_lines(documents: DataFrame, rule: LineRule = LineRule()) -> Data
     with workspace(documents.sparkSession, "line-dedup") as work:
         describe, keys_of, close = (partial(step, rule=rule) for step in (_describe_lines, _block_pairs, _close))
         lines = RepeatSearch(texts, describe, keys_of, work, close)
-        contents = work.store(excerpts(texts, lines.wanted).select("node", "text", "signature"))
+        contents = work.store(excerpts(texts, lines.wanted, work).select("node", "text", "signature"))
         groups = similar_groups(lines.members, contents, partial(_EditComparison, rule=rule), work)
-        return remove_places(documents, materialize(lines.repeats(groups)))
+        return remove_places(documents, lines.repeats(groups))
 
 
 def normalise_line(line: bytes) -> bytes:

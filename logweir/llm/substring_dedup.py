@@ -14,7 +14,6 @@ from logweir.llm.kernels.texts import LINES, WORDS, Texts, cut, mix, offsets_of,
 from logweir.llm.passages import PassageSearch
 from logweir.llm.repeats import RepeatSearch, described
 from logweir.llm.workspace import workspace
-from logweir.session import materialize
 
 
 @dataclass(frozen=True)
@@ -74,14 +73,14 @@ def deduplicate_substrings(
         wanted = paragraphs.wanted.drop("signature")
         if passages:
             wanted = wanted.unionByName(passages.wanted, allowMissingColumns=True)
-        fetched = work.store(excerpts(texts, wanted))
+        fetched = work.store(excerpts(texts, wanted, work))
 
         contents = fetched.where("node is not null").select("node", "text")
         groups = jaccard_groups(paragraphs.members, contents, rule.shingle_words, rule.similarity, work)
         repeats = paragraphs.repeats(groups)
         if passages:
             repeats = repeats.union(passages.repeats(fetched.where("node is null")))
-        return remove_places(documents, materialize(repeats))
+        return remove_places(documents, repeats)
 
 
 def _describe_paragraphs(texts: Texts, _: pa.RecordBatch, rule: ParagraphRule):

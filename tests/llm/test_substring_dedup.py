@@ -61,8 +61,9 @@ def test_a_crowd_with_chains_and_strays_is_grouped_as_by_all_pairs(spark):
     random.Random(1).shuffle(texts)
     expected = [texts[place] if place == first else "" for place, first in enumerate(first_linked(texts, similar))]
     assert 15 < expected.count("") < 65
-    cleaned = deduplicate_substrings(numbered(spark, texts), verbatim_passages=False)
-    assert column(cleaned, "text", "doc_id") == expected
+    some_twice = numbered(spark, texts).union(numbered(spark, texts[:30]))
+    cleaned = deduplicate_substrings(some_twice, verbatim_passages=False)
+    assert tuples(cleaned, "doc_id", "text") == sorted([*enumerate(expected), *enumerate(expected[:30])])
 
 
 @pytest.mark.usefixtures("crowded")
