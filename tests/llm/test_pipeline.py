@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from logweir.llm.__main__ import main
 from logweir.llm.queries import PACKING_VOCABULARY
 from logweir.session import local_rows
 from logweir.sources.parquet import write_parquet
@@ -57,3 +58,8 @@ def test_each_stage_removes_its_own_cases_among_odd_rows_and_keeps_the_columns(s
 def test_a_corpus_without_rows_passes_through(spark, no_documents, tmp_path):
     write_table(local_rows(spark, [], "doc_id long, quality int"), tmp_path, "labels")
     assert corpus_pipeline.run(spark, write_table(no_documents, tmp_path, "documents")).isEmpty()
+
+
+def test_a_single_query_runs_from_the_command_line(spark, corpus, tmp_path):
+    main(["license_scan", corpus, f"{tmp_path}/scanned"])
+    assert spark.read.parquet(f"{tmp_path}/scanned").count() == len(PLANTED)
