@@ -15,7 +15,8 @@ from logweir.llm.queries import PACKING_VOCABULARY, QUALITY_THRESHOLD, corpus_qu
 from logweir.llm.simhash import drop_near_duplicates
 from logweir.llm.substring_dedup import deduplicate_substrings
 from logweir.llm.tables import read_documents, tokenizer_file
-from logweir.session import scratch_folder
+from logweir.session import shared_folder
+from logweir.sources.filesystem import OwnFolder
 from logweir.sources.parquet import write_parquet
 
 
@@ -66,8 +67,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored in the shared folder and read back for the next."""
-    docs, folder = read_documents(spark, sf_dir), scratch_folder(spark, "corpus-pipeline")
+    """Apply the stages to ``documents``.
+
+    Each result is stored in the shared folder and read back for the next stage, and is freed once that has stored
+    its own. The last stays until the application ends.
+    """
+    docs, previous = read_documents(spark, sf_dir), None
     for name, stage in STAGES:
-        docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        folder = OwnFolder(spark, shared_folder(spark), name)
+        folder.remove_at_exit()
+        docs = write_parquet(stage(spark, docs, sf_dir), folder.path)
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
