@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import reduce
 from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.llm.workspace import Workspace, workspace
@@ -119,15 +119,17 @@ def write_shards(documents: DataFrame, path: str, max_bytes: int = MAX_SHARD_BYT
 
     ``path`` must not exist. :func:`assign_shards` says what becomes of unusual rows.
     """
-    assigned = assign_shards(documents, max_bytes)
-    with settings(documents.sparkSession, STANDARD_INSTANTS):
-        assigned.repartition("shard").write.partitionBy("shard").parquet(path, compression="zstd")
-    return _read_shards(documents.sparkSession, path, assigned)
-
-
-def _read_shards(spark: SparkSession, path: str, written: DataFrame) -> DataFrame:
-    with batched_listing(spark):
-        return spark.read.schema(written.schema).parquet(path)
+    spark, directory = documents.sparkSession, build_directory(documents, max_bytes)
+    assigned = directory.assign(documents)
+    # Shards go to tasks by their prefix, since a hash of their names would give some tasks several.
+    depth = directory.pages[0].depth - _SPARE_BITS
+    prefix = F.rpad(F.regexp_extract("shard", "^s([01]*)", 1), depth, "0")
+    link = F.when(F.col("shard").contains("-"), F.hash("shard")).otherwise(0)
+    task = F.pmod(F.conv(F.concat(F.lit("0"), prefix), 2, 10).cast("long") + link, F.lit(2**depth))
+    with settings(spark, STANDARD_INSTANTS), batched_listing(spark):
+        writer = assigned.repartitionById(2**depth, task.cast("int")).write
+        writer.partitionBy("shard").parquet(path, compression="zstd")
+        return spark.read.schema(assigned.schema).parquet(path)
 
 
 def _slots(rows: DataFrame, depths: range, max_bytes: int, work: Workspace) -> DataFrame:
