@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,8 @@ from logweir.llm.kernels.texts import Texts, changes, offsets_of
 # A kernel's arrays take some tens of times the size of its texts.
 BATCH_BYTES = 2**19
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Gets a batch's texts and its other columns. Returns the input row that each result belongs to (None for one
 # result a row), and the results' columns by name.
 Kernel = Callable[[Texts, pa.RecordBatch], tuple[np.ndarray | None, Mapping[str, Sequence]]]
@@ -25,6 +27,16 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("binary"), F.lit(b""))
 
 
+def prefer_small_arrow_batches(spark: SparkSession) -> None:
+    """Send rows to Python 4 MB at a time, unless the session has chosen a size. No result depends on it.
+
+    Spark's default is 64 MB, of which every task holds several copies outside the heap. The setting has to stay,
+    since a lazy result reads it only when it is computed.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "4m")
+
+
 def map_texts(
     rows: DataFrame,
     kernel: Kernel,
@@ -39,6 +51,7 @@ def map_texts(
     The result has the columns named in ``carry``, from the row that each result belongs to, and then the columns
     that ``results`` declares. The kernel also sees the columns named in ``needs``.
     """
+    prefer_small_arrow_batches(rows.sparkSession)
     given = rows.select(*carry, *needs, text_bytes().alias("text"))
     added = StructType.fromDDL(results)
     fields = to_arrow_schema(added)
@@ -56,6 +69,9 @@ def map_texts(
 def bounded_batches(batches: Iterator[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``batch_bytes`` of ``text``, not counting the last row of each."""
     for batch in batches:
+        # Workers are reused, and their allocators would keep what the hungriest earlier task has freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         before = offsets_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         firsts = np.flatnonzero(changes(before // batch_bytes))
         for first, rows in zip(firsts, np.diff(firsts, append=batch.num_rows), strict=True):

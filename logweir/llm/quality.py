@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.batches import bounded_batches, text_bytes
+from logweir.llm.batches import bounded_batches, prefer_small_arrow_batches, text_bytes
 from logweir.llm.kernels.ftrl import Ftrl, SparseRows, logistic
 from logweir.llm.kernels.texts import WHITE_SPACE, Texts, changes, mix, owners, window_hashes, windows
 from logweir.llm.workspace import workspace
@@ -75,6 +75,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, training: Train
     learned from each time. Without examples every text scores 0.5. The model does not depend on how the input is
     partitioned, and only the ``2 ** feature_bits`` sums of a round reach the application's own process.
     """
+    prefer_small_arrow_batches(documents.sparkSession)
     state = np.zeros((2, 2**training.feature_bits))
     with workspace(documents.sparkSession, "quality") as work:
         chosen, count = work.store_counted(_choose_examples(documents, labels, training.max_examples))
@@ -94,11 +95,13 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     Only the text is looked at. Null and empty texts get the score of the model's bias, and repeated rows the same
     score. A column named like the result is replaced, the others pass through, and no rows give no rows.
     """
+    prefer_small_arrow_batches(documents.sparkSession)
     return documents.withColumn("quality_score", model.score())
 
 
 def drop_low_quality(documents: DataFrame, model: QualityModel, threshold: float) -> DataFrame:
     """The rows that :func:`score_quality` scores at ``threshold`` or more, with just their own columns."""
+    prefer_small_arrow_batches(documents.sparkSession)
     return documents.where(model.score() >= threshold)
 
 
