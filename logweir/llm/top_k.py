@@ -12,6 +12,7 @@ from logweir.operators.ranking import top_per_group
 from logweir.session import materialize_measured
 
 _LONGS = np.iinfo(np.int64)
+_RUNS_PER_SHARE = 512
 
 
 def quantise(embedding: Column, scale: int = 256) -> Column:
@@ -72,7 +73,9 @@ def _dealt(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
     distinct = usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     distinct, measured = materialize_measured(distinct, rows=F.count("*"))
     shares = max(ceil(measured["rows"] / size), 1)
-    return distinct.withColumn(name, F.pmod(F.xxhash64("vec_id"), F.lit(shares)).cast("int")), shares
+    # Runs of consecutive ids stay together, since neighbours tend to be alike and so give tight bounds.
+    run = F.shiftright("vec_id", (size // _RUNS_PER_SHARE).bit_length())
+    return distinct.withColumn(name, F.pmod(F.xxhash64(run), F.lit(shares)).cast("int")), shares
 
 
 def _search_tile(segment: pa.Table, batch: pa.Table, k: int, skip_own_id: bool, block_rows: int) -> pa.Table:
