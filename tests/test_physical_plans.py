@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from logweir.operators import messages
 from logweir.operators.chunking import CHUNK, CHUNK_ROWS_SETTING
-from logweir.plans import anomalies, health, metrics
+from logweir.plans import anomalies, health, inputs, metrics
 from logweir.session import settings
 
 
@@ -47,3 +49,12 @@ def test_labelling_shuffles_no_log(plan_of, unusual_session):
 
 def test_the_choice_of_environment_reaches_the_scan(plan_of):
     assert "EqualTo(env,prod)" in plan_of(health.error_budget_burn)
+
+
+def test_a_search_shuffles_no_message(spark, sample_tables, capsys, monkeypatch):
+    # Without the checkpoint in between, the window is part of the result's own plan.
+    monkeypatch.setattr(messages, "as_lookup", F.broadcast)
+    with settings(spark, {CHUNK_ROWS_SETTING: 5000}):
+        messages.search_with_context(inputs.clean(spark, sample_tables), "timed out").explain("formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert "hit" in shuffled and "message" not in shuffled
