@@ -15,7 +15,7 @@ Keying = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 _ENTRY = np.dtype([("key", "<u8"), ("node", "<i8")])
 
 # The keys that one call in a task should get on average.
-_CELL_KEYS = 2**18
+_CELL_KEYS = 2**15
 
 
 def colliding(nodes: DataFrame, keys_of: Keying, total_keys: int) -> DataFrame:
