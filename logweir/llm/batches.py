@@ -66,6 +66,11 @@ def map_texts(
     return given.mapInArrow(run, StructType([*given.schema.fields[: len(carry)], *added.fields]))
 
 
+def spread_work(rows: DataFrame, *keys: str, at_least: int = 1) -> DataFrame:
+    """Shuffle rows that are far smaller than the work they stand for, so that Spark does not merge them by size."""
+    return rows.repartition(max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), at_least), *keys)
+
+
 def bounded_batches(batches: Iterator[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``batch_bytes`` of ``text``, not counting the last row of each."""
     for batch in batches:

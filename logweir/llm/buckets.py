@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.llm.batches import spread_work
 from logweir.llm.components import connected_components, with_component
 from logweir.llm.workspace import Workspace
 
@@ -108,7 +109,7 @@ def _every(shares: str) -> Column:
 
 def _links(tiles: DataFrame, contents: DataFrame, comparer: Comparer) -> DataFrame:
     filled = tiles.join(contents, "node").select(*_TILE, "node", "component", *contents.drop("node").columns)
-    arranged = filled.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    arranged = spread_work(filled, *_TILE).sortWithinPartitions(*_TILE)
     return arranged.mapInArrow(partial(_link_tiles, comparer=comparer), "one long, other long")
 
 

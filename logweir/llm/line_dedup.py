@@ -3,7 +3,7 @@
 import re
 from dataclasses import dataclass
 from functools import cached_property, partial
-from math import ceil, floor
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -154,13 +154,14 @@ class _EditComparison:
     def __init__(self, lines: list[bytes], fingerprints: list[np.ndarray], rule: LineRule):
         self._lines = [normalise_line(line).decode() for line in lines]
         self._fingerprints = np.array(fingerprints).view(np.uint64)
-        self._rule = rule
+        self._lengths = np.array([len(line) for line in self._lines])
+        self._edits = np.floor(((1 - rule.min_similarity) * self._lengths).round(6))
+        self._max_distance = rule.max_distance
 
     def plausible(self, one: int, others: np.ndarray) -> np.ndarray:
         distances = np.bitwise_count(self._fingerprints[others] ^ self._fingerprints[one]).sum(axis=1)
-        return distances <= self._rule.max_distance
+        allowed = np.maximum(self._edits[others], self._edits[one])
+        return (distances <= self._max_distance) & (abs(self._lengths[others] - self._lengths[one]) <= allowed)
 
     def similar(self, one: int, other: int) -> bool:
-        first, second = self._lines[one], self._lines[other]
-        limit = floor(round((1 - self._rule.min_similarity) * max(len(first), len(second)), 6))
-        return within_edits(first, second, limit)
+        return within_edits(self._lines[one], self._lines[other], int(max(self._edits[one], self._edits[other])))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.batches import map_texts
+from logweir.llm.batches import map_texts, spread_work
 from logweir.llm.components import connected_components, with_component
 from logweir.llm.documents import KEY, keep_chosen, keyed_texts
 from logweir.llm.kernels.forests import smallest_reachable
@@ -97,9 +97,7 @@ def ball_links(nodes: DataFrame, count: int, max_distance: int) -> DataFrame:
     every_move = F.explode(F.lit(np.unique(moves))).alias("move")
     homes = nodes.select("node", _cell(F.col("node"), bits).alias("home"), every_move)
     addressed = homes.select("node", F.col("home").bitwiseXOR(F.col("move")).alias("cell"))
-    # These rows are far smaller than the work that they stand for, so their partitions must not be merged by size.
-    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return addressed.repartition(tasks, "cell").groupBy("cell").applyInArrow(link_cell, "one long, other long")
+    return spread_work(addressed, "cell").groupBy("cell").applyInArrow(link_cell, "one long, other long")
 
 
 def _meetings(senders: np.ndarray, variants: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:

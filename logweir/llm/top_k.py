@@ -4,9 +4,10 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from logweir.llm.batches import spread_work
 from logweir.llm.kernels.block_max import BlockMaxIndex, exact_number_type
 from logweir.operators.ranking import top_per_group
 from logweir.session import materialize_measured
@@ -49,19 +50,16 @@ def top_k_search(
         raise ValueError("The number of results and all sizes must be positive.")
     corpus, segments = _dealt(corpus, segment_rows, "segment")
     queries, batches = _dealt(queries, batch_queries, "batch")
-    # A tile's work is the product of its two sides, so its partitions must not be merged by their small size.
-    tasks = max(int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions")), segments)
-    corpus, queries = (
-        rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        .repartition(tasks, "segment", "batch")
-        .groupBy("segment", "batch")
-        for rows, name, count in ((corpus, "batch", batches), (queries, "segment", segments))
-    )
+
+    def in_tiles(rows: DataFrame, other_side: str, shares: int) -> GroupedData:
+        repeated = rows.withColumn(other_side, F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        return spread_work(repeated, "segment", "batch", at_least=segments).groupBy("segment", "batch")
 
     def search(segment: pa.Table, batch: pa.Table) -> pa.Table:
         return _search_tile(segment, batch, k, skip_own_id, block_rows)
 
-    found = corpus.cogroup(queries).applyInArrow(search, "query_id long, vec_id long, score long")
+    tiles = in_tiles(corpus, "batch", batches).cogroup(in_tiles(queries, "segment", segments))
+    found = tiles.applyInArrow(search, "query_id long, vec_id long, score long")
     best = top_per_group(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
