@@ -156,6 +156,12 @@ def test_a_frame_counts_once_for_each_error_that_has_it(report):
     assert found == [("in load #", 1, 1, 1), ("in parse", 2, 1, 2)]
 
 
+def test_volume_is_counted_in_bytes_and_a_missing_message_has_none(report):
+    logs = [log(message="é"), log(message=None), log(message="📦"), log(message="ab", level=None)]
+    found = report(quality.log_volume_by_level, "level logs message_bytes largest_bytes share", logs)
+    assert found == [("INFO", 3, 6, 4, 0.75), (None, 1, 2, 2, 0.25)]
+
+
 def test_the_profile_tells_missing_empty_and_unexpected_values_apart(report):
     logs = [
         log(statusCode=100, responseTime=0.0, env="staging"),
