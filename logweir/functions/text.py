@@ -26,6 +26,11 @@ def trace_frames(message: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(mask_numbers(trace), F.lit(r"[^ \t\r\n][^\r\n]*+"), 0))
 
 
+def distinct_words(text: Column) -> Column:
+    """The different pieces of a text between spaces, tabs and line breaks, with their punctuation."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[^ \t\r\n]++"), 0))
+
+
 def contains_phrase(text: Column, phrase: str) -> Column:
     """Whether the phrase occurs anywhere in the text, ignoring the case of ASCII letters only."""
     return text.rlike(f"(?i){re.escape(phrase)}")

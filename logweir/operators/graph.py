@@ -29,6 +29,28 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
             return labels
 
 
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """Each pair of different nodes between which a directed path leads, with the ``hops`` of the shortest.
+
+    ``edges`` has two columns, from and to, and no loops; the result keeps their names. Every pass doubles the length
+    up to which all paths are known. A longer path begins with one of just that length, so only those are extended.
+    """
+    start, end = edges.columns
+    hops = F.col("hops")
+    paths, known_length = edges.withColumn("hops", F.lit(1)), 1
+    while True:
+        longest = paths.where(hops == known_length).select(start, F.col(end).alias("_via"))
+        onward = paths.select(F.col(start).alias("_via"), end, (hops + known_length).alias("hops"))
+        longer = longest.join(onward, "_via").where(F.col(start) != F.col(end)).drop("_via")
+        known_length *= 2
+        paths, found = materialize_measured(
+            paths.unionByName(longer).groupBy(start, end).agg(F.min(hops).alias("hops")),
+            extensible=F.count_if(hops == known_length),
+        )
+        if not found["extensible"]:
+            return paths
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     """Each link as two edges from a ``node`` to its ``neighbour``."""
     one, other = links.columns

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logweir.operators import messages
+from logweir.operators import mentions, messages, precursors
 from logweir.plans import inputs
 from logweir.sources.tables import read_table
 
@@ -31,3 +31,16 @@ def search_with_context(spark: SparkSession, data_dir: str, phrase: str = "timed
     """Every message that contains the phrase, with the two logs before and after it on the same host."""
     logs = inputs.clean(spark, data_dir).select("log_id", "service", "host", "timestamp", "level", "message")
     return messages.search_with_context(logs, phrase)
+
+
+def service_dependency_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which services depend on which, directly or through others, to show how far an outage can reach.
+
+    A service depends directly on every other one that its messages name.
+    """
+    return mentions.dependency_map(inputs.raw(spark, data_dir))
+
+
+def error_precursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often an error follows each kind of message on the same host within a minute, to find early warnings."""
+    return precursors.error_precursors(inputs.clean(spark, data_dir))

@@ -53,3 +53,32 @@ SEARCH_WITH_CONTEXT = statement("""
     SELECT hit_log_id, distance, log_id, placed.service, placed.host, timestamp, level, message
     FROM wanted JOIN placed
         ON placed.service = wanted.service AND placed.host = wanted.host AND placed.place = wanted.place + distance""")
+
+SERVICE_DEPENDENCY_MAP = rf"""
+    WITH RECURSIVE direct AS (
+        SELECT service, dependency, {LOG_COUNTS}
+        FROM (SELECT *, unnest(list_distinct(regexp_split_to_array(message, '[ \t\r\n]'))) AS dependency FROM raw_logs)
+        WHERE service NOT IN ('', dependency) AND dependency IN (SELECT service FROM raw_logs WHERE service <> '')
+        GROUP BY service, dependency),
+    walks AS (
+        SELECT service, dependency, 1 AS hops FROM direct
+        UNION
+        SELECT walks.service, direct.dependency, hops + 1 FROM walks JOIN direct ON direct.service = walks.dependency
+        WHERE hops < (SELECT count(DISTINCT service) FROM direct)),
+    chains AS (SELECT service, dependency, min(hops) AS hops FROM walks WHERE service <> dependency GROUP BY ALL)
+    SELECT service, dependency, hops, coalesce(logs, 0) AS logs, coalesce(errors, 0) AS errors,
+        EXISTS (FROM chains back WHERE back.service = chains.dependency AND back.dependency = chains.service) AS mutual
+    FROM chains LEFT JOIN direct USING (service, dependency)"""
+
+ERROR_PRECURSORS = statement(f"""
+    WITH cases AS (SELECT service, host, timestamp, {_TEMPLATE} FROM clean WHERE NOT failed AND {_DESCRIBED}),
+    leads AS (
+        SELECT service, template, (
+            SELECT min(epoch_us(later.timestamp)) FROM clean later
+            WHERE later.failed AND later.service = cases.service AND later.host = cases.host
+                AND epoch_us(later.timestamp) - epoch_us(cases.timestamp) BETWEEN 1 AND 60000000
+            ) - epoch_us(timestamp) AS lead
+        FROM cases WHERE host IS NOT NULL)
+    SELECT service, template, count(*) AS logs, count(lead) AS followed_logs, avg(lead) / 1e6 AS mean_lead_seconds,
+        count(lead) / count(*) / nullif(sum(count(lead)) OVER whole / sum(count(*)) OVER whole, 0) AS lift
+    FROM leads GROUP BY service, template WINDOW whole AS (PARTITION BY service)""")

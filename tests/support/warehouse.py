@@ -29,8 +29,8 @@ _MESSAGES = (
     "served",
     "GET /v2/orders/{n} answered",
     "POST /v10/carts/x{n}/items?page=2 accepted",
-    "call Timed Out after {n} ms",
-    "failed\n  in load, line {n}\r\n\n  in parse, line 3\n\tin load, line 9",
+    "call to cart Timed Out after {n} ms",
+    "mail failed\n  in load, line {n}\r\n\n  in parse, line 3\n\tin load, line 9",
 )
 _DIRT = {
     "timestamp": [
