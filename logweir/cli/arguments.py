@@ -4,6 +4,7 @@ from argparse import ArgumentParser
 from collections.abc import Callable
 
 from logweir.cli import commands
+from logweir.jobs.ingest import DEFAULT_PARTITIONS
 from logweir.jobs.log_store import MAX_ROWS_PER_FILE
 from logweir.jobs.tuning import JOINS, STORAGE_LEVELS
 from logweir.operators.anomalies import DEFAULT_RULE
@@ -48,11 +49,13 @@ def _add_ingest_commands(add: AddCommand) -> None:
     ingest.add_argument("--infer-schema", action="store_true", help="take the fields and types from the files")
     ingest.add_argument("--output", help="also store the records in this folder")
     _partitions_option(ingest)
+    _partitions_option(add("ingest-all", commands.store_all_fields, "logs", "output"))
     add("schema", commands.show_schema, "logs").add_argument("--output", help="store the list in this folder")
     clean = add("clean", commands.clean_files, "logs")
     clean.add_argument("--output", help="also store the clean records in this folder")
     _envs_option(clean)
     add("quarantine", commands.quarantine_lines, "inbox", "output")
+    add("repair", commands.repair_rejected, "inbox", "output")
     add("load-new", commands.load_new_files, "inbox", "output")
 
 
@@ -80,6 +83,10 @@ def _add_analysis_commands(add: AddCommand) -> None:
     tune.add_argument("--storage-levels", nargs="+", default=["MEMORY_ONLY", "MEMORY_AND_DISK"], choices=STORAGE_LEVELS)
     tune.add_argument("--joins", nargs="+", default=JOINS, choices=JOINS, help="plain leaves the choice to Spark")
 
+    compare = add("compare", commands.compare_tuning, "logs")
+    compare.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS, help="partitions to spread over")
+    compare.add_argument("--salts", type=int, default=8, help="sub-keys for each service")
+
 
 def _add_store_commands(add: AddCommand) -> None:
     add("upsert", commands.upsert_delivery, "delivery", "store")

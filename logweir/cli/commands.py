@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logweir.jobs import analysis, export, ingest, log_store
 from logweir.jobs.end_to_end import run_chain
 from logweir.jobs.resumable_ingest import ResumableIngest
-from logweir.jobs.tuning import run_tuning
+from logweir.jobs.tuning import compare_choices, run_tuning
 from logweir.operators import dashboard
 from logweir.operators.anomalies import RollingRule, is_spike
 from logweir.operators.layout import partition_profile
@@ -48,6 +48,13 @@ def ingest_files(spark: SparkSession, args: Namespace) -> None:
     _show(f"{loaded.records} records", partition_profile(loaded.rows).orderBy("partition"))
 
 
+def store_all_fields(spark: SparkSession, args: Namespace) -> None:
+    """Store log files with a typed column for every field that they hold, and the text of their broken lines."""
+    loaded = ingest.store_inferred(spark, args.logs, args.output, args.partitions)
+    loaded.rows.printSchema()
+    print(f"{loaded.records} records")
+
+
 def show_schema(spark: SparkSession, args: Namespace) -> None:
     """List the fields and types that log files really hold."""
     loaded = ingest.discover_schema(spark, args.logs)
@@ -66,6 +73,12 @@ def quarantine_lines(spark: SparkSession, args: Namespace) -> None:
         print(f"{outcome}: {count}")
 
 
+def repair_rejected(spark: SparkSession, args: Namespace) -> None:
+    """Recover records from lines that were cut off or have a day-first or epoch timestamp, and count the repairs."""
+    for outcome, count in ingest.repair(read_named_lines(spark, args.inbox), args.output).counts.items():
+        print(f"{outcome}: {count}")
+
+
 def load_new_files(spark: SparkSession, args: Namespace) -> None:
     """Load the log files that no earlier run has loaded into a clean store."""
     print(f"{ResumableIngest(spark, args.inbox, args.output).run()} new files")
@@ -117,6 +130,12 @@ def time_layouts(spark: SparkSession, args: Namespace) -> None:
         print(f"{step}: {seconds:.2f} s")
 
 
+def compare_tuning(spark: SparkSession, args: Namespace) -> None:
+    """Time both sides of each tuning choice on their own, starting from the log files."""
+    for name, trial in compare_choices(spark, args.logs, None, args.partitions, args.salts).items():
+        print(f"{name}: {trial.counted} records in {trial.seconds:.2f} s")
+
+
 def upsert_delivery(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery into the log store, which is made if there is none."""
     store = VersionedTable(spark, args.store)

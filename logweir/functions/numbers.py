@@ -1,11 +1,29 @@
-"""Arithmetic helpers: ratios, log odds, hashes and logarithmic bins."""
+"""Arithmetic helpers: numbers in text, ratios, log odds, hashes and logarithmic bins."""
+
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+JSON_NUMBER = r"-?+(?:0|[1-9]\d*)(?:\.\d+)?+(?:[eE][+-]?+\d+)?+"
+
 _SUREST = 1 - 1e-9
 
 
+def spelled_number(text: Column) -> Column:
+    """The value of text that is exactly one JSON number; null for any other text, and beyond a double's range."""
+    value = text.try_cast("double")
+    return F.when(text.rlike(rf"\A{JSON_NUMBER}\z") & (F.abs(value) < math.inf), value)
+
+
+def spelled_whole_number(text: Column) -> Column:
+    """Like :func:`spelled_number`, as a long: ``200.0`` and ``2e2`` are 200, and a fraction is null."""
+    value, exact = spelled_number(text), text.try_cast("decimal(38, 18)")
+    # The double rules out extreme exponents, on which a decimal would spend minutes.
+    whole = F.when(F.abs(value).between(1, 2.0**63), F.when(exact % 1 == 0, exact.try_cast("long")))
+    return F.when(text.rlike(r"\A-?0(?:\.0+)?(?:[eE][+-]?\d+)?\z"), 0).otherwise(whole)
+
+
 def as_flag(condition: Column) -> Column:
     """1 where the condition holds; 0 where it fails or is null."""
     return F.when(condition, 1).otherwise(0)

@@ -1,4 +1,4 @@
-"""Loading JSON Lines log files: as they are, cleaned, or sorted into good and bad lines."""
+"""Loading JSON Lines log files: as they are, cleaned, sorted into good and bad lines, or repaired."""
 
 import logging
 import math
@@ -11,10 +11,12 @@ from pyspark.sql.types import StructType
 
 from logweir.operators.cleaning import REJECTION_REASONS, clean_logs, rejection_reason
 from logweir.operators.quality import discovered_fields
+from logweir.operators.repair import REPAIRS, repair_lines
 from logweir.schema import ALLOWED_ENVS, LOG_FIELDS, LOG_SCHEMA
-from logweir.session import estimated_bytes, materialize_measured, observed, settings
+from logweir.session import estimated_bytes, materialize_measured, observed, settings, staged
 from logweir.sources.json_lines import read_lines, read_logs
 from logweir.sources.json_records import parse_lines, parse_objects
+from logweir.sources.json_schema import parse_inferred
 from logweir.sources.parquet import read_partitioned, write_folders, write_parquet
 
 logger = logging.getLogger(__name__)
@@ -34,7 +36,7 @@ class Loaded:
 
 @dataclass(frozen=True)
 class Screened:
-    """The stored outputs of :func:`quarantine`, and the number of lines for each reason and ``accepted``."""
+    """The stored outputs of :func:`quarantine` or :func:`repair`, and the number of lines for each outcome."""
 
     accepted: DataFrame
     rejected: DataFrame
@@ -58,6 +60,21 @@ def load(
     return loaded
 
 
+def store_inferred(spark: SparkSession, input_path: str, output_path: str, partitions: int | None = None) -> Loaded:
+    """Store the records of log files with a typed column for every field that they hold, replacing earlier output.
+
+    Nothing that the declared schema would lose is lost: a field of mixed kinds is text, so ``12ms`` survives among
+    numbers, and a line that is no JSON object is kept in ``corrupt_record``. The files are read twice, for the schema
+    and for the records, which are spread over ``partitions`` as in :func:`load`.
+    """
+    lines = read_lines(spark, input_path)
+    spread = parse_inferred(lines).repartition(partitions or partitions_for(lines))
+    counted, observation = observed(spread, records=F.count("*"))
+    loaded = Loaded(write_parquet(counted, output_path), observation.get["records"])
+    logger.info("Stored %d records of %s", loaded.records, loaded.rows.schema.simpleString())
+    return loaded
+
+
 def partitions_for(lines: DataFrame) -> int:
     """``DEFAULT_PARTITIONS``, or one for each core or for each 128 MB of the lines if that is more."""
     by_size = math.ceil(estimated_bytes(lines) / _PARTITION_BYTES)
@@ -118,3 +135,22 @@ def quarantine(lines: DataFrame, output_path: str) -> Screened:
         rejected=stored.where(F.col("verdict") == "quarantined").select(*lines.columns, reason),
         counts=counts.get,
     )
+
+
+def repair(lines: DataFrame, output_path: str) -> Screened:
+    """Replace the folders ``recovered`` and ``quarantine`` of ``output_path`` with what becomes of the rejected lines.
+
+    The first gets the records that a repair recovers, uncleaned, and the second the lines that stay unusable,
+    unchanged. Lines that cleaning keeps anyway go to neither. The counts are by repair, and ``unusable``.
+    """
+    unusable = F.isnull("repair")
+    judged, counts = observed(
+        repair_lines(lines),
+        **{name: F.count_if(F.col("repair") == name) for name in REPAIRS},
+        unusable=F.count_if(unusable),
+    )
+    with staged(judged) as rejected:
+        recovered = write_parquet(rejected.where(~unusable).drop("line_text"), f"{output_path}/recovered")
+        quarantined = write_parquet(rejected.where(unusable).select(*lines.columns), f"{output_path}/quarantine")
+    logger.info("Repaired lines: %s", counts.get)
+    return Screened(recovered, quarantined, counts.get)

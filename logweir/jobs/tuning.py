@@ -1,19 +1,24 @@
-"""The tuning workflow: one read of the logs, put through the layouts, the join and the salted count."""
+"""What layouts, storage levels, joins and salting cost on real logs.
+
+:func:`run_tuning` reads the logs once and puts them through every step. :func:`compare_choices` times both sides of
+each choice on their own, from the files.
+"""
 
 import logging
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.jobs.ingest import partitions_for
+from logweir.jobs.ingest import DEFAULT_PARTITIONS, partitions_for
 from logweir.operators.layout import cached
 from logweir.operators.salting import salted_totals
-from logweir.operators.status import label_status
+from logweir.operators.status import default_lookup, label_status
 from logweir.schema import log_fields
 from logweir.session import materialize
 from logweir.sources.json_lines import read_lines, read_logs
@@ -39,6 +44,13 @@ class TuningReport:
     seconds: dict[str, float]
 
 
+class Trial(NamedTuple):
+    """What one side of a tuning choice counted, and how long that took."""
+
+    counted: int
+    seconds: float
+
+
 def run_tuning(
     spark: SparkSession,
     input_path: str,
@@ -91,3 +103,48 @@ def run_tuning(
             services = materialize(salted_totals(labelled, ["service"], totals, salt_buckets))
     logger.info("Tuning steps on %d records took %s", counts["spread"], seconds)
     return TuningReport(services, counts["spread"], seconds)
+
+
+def compare_choices(
+    spark: SparkSession,
+    input_path: str,
+    lookup: DataFrame | None = None,
+    partitions: int = DEFAULT_PARTITIONS,
+    salt_buckets: int = 8,
+) -> dict[str, Trial]:
+    """Count the records of log files in nine ways and time each alone. The job fails if counts that must agree differ.
+
+    * ``spread`` over ``partitions`` by a shuffle, and ``narrowed`` to at most half as many without one.
+    * ``memory_first`` while they are taken into memory, and ``memory_second`` from there. What does not fit is
+      parsed again, which shows in the time. ``memory_disk_first`` and ``memory_disk_second`` overflow to disk instead.
+    * ``lookup_plain`` and ``lookup_copied``: those with a listed status, by shuffling both sides, and by a copy of the
+      lookup on every executor, which is made only if its measured size allows.
+    * ``salted``: each service in ``salt_buckets`` parts, which are added up.
+
+    All but the two second counts start from the files.
+    """
+    lookup = default_lookup(spark) if lookup is None else lookup
+    logs = read_logs(spark, input_path, _FIELDS)
+    trials: dict[str, Trial] = {}
+
+    def run(name: str, count: Callable[[], int]) -> None:
+        start = time.perf_counter()
+        trials[name] = Trial(count(), time.perf_counter() - start)
+
+    run("spread", logs.repartition(partitions).count)
+    run("narrowed", logs.coalesce(max(1, partitions // 2)).count)
+    for name, level in (("memory", StorageLevel.MEMORY_ONLY), ("memory_disk", StorageLevel.MEMORY_AND_DISK)):
+        with cached(logs.select("*"), level) as held:
+            run(f"{name}_first", held.count)
+            run(f"{name}_second", held.count)
+    # Left to itself, Spark would copy a small lookup in both trials.
+    run("lookup_plain", label_status(logs, lookup.hint("merge"), broadcast=False).count)
+    run("lookup_copied", label_status(logs, lookup).count)
+    services = salted_totals(logs, ["service"], [F.count("*").alias("logs")], salt_buckets)
+    run("salted", lambda: services.agg(F.sum("logs")).first()[0] or 0)
+
+    for name, trial in trials.items():
+        if trial.counted != trials["lookup_plain" if name.startswith("lookup") else "spread"].counted:
+            raise RuntimeError(f"The trials disagree on the number of records: {trials}")
+    logger.info("Tuning trials: %s", trials)
+    return trials

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.jobs import analysis, ingest
 from logweir.jobs.end_to_end import run_chain
 from logweir.jobs.resumable_ingest import ResumableIngest
-from logweir.jobs.tuning import run_tuning
-from logweir.session import scratch_folder, settings, staging_folder
+from logweir.jobs.tuning import compare_choices, run_tuning
+from logweir.operators.conforming import declared_and_extras
+from logweir.session import local_rows, scratch_folder, settings, staging_folder
 from logweir.sources import filesystem
 from logweir.sources.json_lines import EVEN_PARSING, LOG_FILES, record_lines, write_line_files
 from logweir.sources.tables import read_table
@@ -24,6 +25,15 @@ def ingest_json_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load(spark, files).rows
 
 
+def ingest_inferred_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files' records with what the declared schema would lose: quoted numbers, extra fields and broken lines.
+
+    The job stores a typed column for each field that it finds. The result is that store in a fixed shape.
+    """
+    with _log_files(spark, data_dir) as files:
+        return declared_and_extras(ingest.store_inferred(spark, files, scratch_folder(spark, "inferred")).rows)
+
+
 def infer_log_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the files really hold, with their types and whether they are declared.
 
@@ -66,6 +76,14 @@ def layout_join_skew_job(spark: SparkSession, data_dir: str) -> DataFrame:
         return run_tuning(spark, files, read_table(spark, data_dir, "status_lookup")).services
 
 
+def tuning_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The count and duration of nine trials: two layouts, two storage levels read twice, two joins, and salting."""
+    with _log_files(spark, data_dir) as files:
+        trials = compare_choices(spark, files, read_table(spark, data_dir, "status_lookup"))
+    summary = [(name, *trial) for name, trial in trials.items()]
+    return local_rows(spark, summary, "trial string, counted bigint, seconds double")
+
+
 def logs_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean slice's metrics, anomalies and spikes after the whole chain from files to exports."""
     with _log_files(spark, data_dir) as files:
@@ -78,6 +96,15 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.quarantine(lines, scratch_folder(spark, "screened")).rejected
 
 
+def repair_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records recovered from lines that were cut off or carry a day-first or epoch timestamp.
+
+    The job stores them, and apart from them the lines that no repair makes usable.
+    """
+    lines = record_lines(read_table(spark, data_dir, "log_lines"))
+    return ingest.repair(lines, scratch_folder(spark, "repaired")).accepted.drop("file_name")
+
+
 def resumable_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of what each file gave, after a recovery drill for the exactly-once ingest.
 

@@ -29,6 +29,11 @@ LOG_FIELDS = tuple(LOG_SCHEMA.names)
 ARCHIVE_SCHEMA = StructType([StructField("log_id", LongType()), *LOG_SCHEMA])
 COLLECTED_SCHEMA = StructType([*ARCHIVE_SCHEMA, StructField("received_at", TimestampType())])
 
+# Records with an inferred schema: the column for a line that is no JSON object, and the key under which each other
+# column's metadata has its field's name as logged.
+CORRUPT_RECORD = "corrupt_record"
+LOGGED_NAME = "logged_name"
+
 # A slice is one service in one environment: the grain of metrics, baselines and exported folders.
 SLICE = ("service", "env")
 

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from logweir.schema import LOG_SCHEMA
+from logweir.schema import CORRUPT_RECORD, LOG_SCHEMA
 from logweir.sources import filesystem
 from logweir.sources.json_records import parse_records
+from logweir.sources.json_schema import parse_inferred
 from logweir.sources.listing import batched_listing, listed_files
 
 LOG_FILES = "*.json"
@@ -31,12 +32,10 @@ _GLOB_CHARACTER = r"[][{}*?\\]"
 def read_logs(spark: SparkSession, path: str, schema: StructType | None = LOG_SCHEMA) -> DataFrame:
     """Read the log records of a folder's ``*.json`` files, of one file or of a glob.
 
-    With ``schema=None``, Spark infers the schema in an extra pass over the files. The same lines give records.
+    With ``schema=None``, the schema is inferred in an extra pass over the files. The same lines give records.
     """
-    if schema is None:
-        with batched_listing(spark):
-            schema = spark.read.json(_locations(spark, path), mode="DROPMALFORMED").schema
-    return parse_records(read_lines(spark, path), schema)
+    lines = read_lines(spark, path)
+    return parse_inferred(lines).drop(CORRUPT_RECORD) if schema is None else parse_records(lines, schema)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -23,20 +23,20 @@ from pyspark.sql.types import (
 )
 
 from logweir.functions.fields import evaluated_once
-from logweir.schema import LOG_SCHEMA
+from logweir.functions.numbers import JSON_NUMBER
+from logweir.schema import CORRUPT_RECORD, LOG_SCHEMA
 
 # These two classes list every character. Java then looks each one up in a table, which on many threads is several
 # times faster than a class with ranges or a negation.
 _NAME = f"[{string.ascii_letters}{string.digits}_]+"
 _ASCII_TEXT = "[{}]".format(re.escape("".join(chr(code) for code in range(0x20, 0x80) if chr(code) not in '"\\')))
 
-_NUMBER = r"-?+(?:0|[1-9]\d*)(?:\.\d+)?+(?:[eE][+-]?+\d+)?+"
 _PLAIN_STRING = rf'"{_ASCII_TEXT}*(?:"|[^\x00-\x7F][^"\\\x00-\x1F]*+")'
-_PLAIN_MEMBER = rf'"{_NAME}": ?(?:{_PLAIN_STRING}|{_NUMBER}|null|true|false)'
+_PLAIN_MEMBER = rf'"{_NAME}": ?(?:{_PLAIN_STRING}|{JSON_NUMBER}|null|true|false)'
 _PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?{_PLAIN_MEMBER})*+\}}\z"
 
 # All up to the next number that is a value, outside any string, and that number.
-_UP_TO_NUMBER = rf'\G((?:"(?:{_ASCII_TEXT}+|\\.|[^"])*+"|[^"0123456789-])*+)((?>{_NUMBER}))(?!\s*+:)'
+_UP_TO_NUMBER = rf'\G((?:"(?:{_ASCII_TEXT}+|\\.|[^"])*+"|[^"0123456789-])*+)((?>{JSON_NUMBER}))(?!\s*+:)'
 
 # No line can hold this text, whoever wrote it. It names the envelope's keys and marks numbers.
 _MARK = f"m{secrets.token_hex(8)}"
@@ -54,13 +54,16 @@ def parse_lines(lines: DataFrame, schema: StructType = LOG_SCHEMA) -> DataFrame:
     A value of the wrong kind in a numeric field is null and the other fields stay. Any value in a text field gives
     its JSON text, with numbers as they were written. All the fields of a line that is no object are null.
     """
-    is_object = F.when(F.isnull("_envelope"), F.isnotnull("line_text")).otherwise(F.isnotnull("_record"))
-    return _decoded(lines, schema).select(*lines.columns, *_fields(schema), is_object.alias("is_object"))
+    return _decoded(lines, schema).select(*lines.columns, *_fields(schema), _is_object().alias("is_object"))
 
 
-def parse_records(lines: DataFrame, schema: StructType = LOG_SCHEMA) -> DataFrame:
-    """Just the fields of :func:`parse_lines`. They may have any names."""
-    return _decoded(lines, schema).select(*_fields(schema))
+def parse_records(lines: DataFrame, schema: StructType = LOG_SCHEMA, *, keep_broken: bool = False) -> DataFrame:
+    """Just the fields of :func:`parse_lines`. They may have any names.
+
+    With ``keep_broken`` a last column, ``corrupt_record``, has the text of each line that is no object.
+    """
+    broken = [F.when(~_is_object(), F.col("line_text")).alias(CORRUPT_RECORD)] if keep_broken else []
+    return _decoded(lines, schema).select(*_fields(schema), *broken)
 
 
 def parse_objects(lines: DataFrame) -> DataFrame:
@@ -92,6 +95,10 @@ def _decoded(lines: DataFrame, schema: StructType) -> DataFrame:
     return lines.withColumn("_envelope", envelope).withColumns({"_record": _envelope_content(), **rests})
 
 
+def _is_object() -> Column:
+    return F.when(F.isnull("_envelope"), F.isnotnull("line_text")).otherwise(F.isnotnull("_record"))
+
+
 def _fields(schema: StructType) -> list[Column]:
     return [
         F.when(F.isnull("_envelope"), _plain_value(f"_rest_{place}", field.dataType))
@@ -118,7 +125,7 @@ def _parsed_value(text: Column, kind: DataType) -> Column:
     if kind == StringType():
         return unmarked
     if isinstance(kind, StructType | ArrayType | MapType):
-        return F.from_json(unmarked, kind)
+        return F.from_json(unmarked, kind, {"columnNameOfCorruptRecord": _MARK})
     return _from_token(text if kind == BooleanType() else F.when(has_number, unmarked), kind)
 
 

@@ -34,6 +34,13 @@ def test_inspecting_and_loading_files(run):
     assert "narrowed" in run("tune ~/logs --storage-levels MEMORY_ONLY --joins plain")
 
 
+def test_storing_all_fields_repairing_and_comparing(run):
+    printed = run("ingest-all ~/logs ~/everything --partitions 2")
+    assert "14 records" in printed and "corrupt_record" in printed
+    assert "unusable: 1" in run("repair ~/logs ~/repaired")
+    assert run("compare ~/logs --partitions 4 --salts 2").count("14 records") == 7
+
+
 def test_one_tuning_run_times_both_storage_levels_and_both_joins(run):
     printed = run("tune ~/logs")
     assert all(step in printed for step in ("in MEMORY_ONLY", "in MEMORY_AND_DISK", "plain join", "broadcast join"))

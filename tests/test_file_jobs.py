@@ -4,9 +4,9 @@ from pathlib import Path
 
 import pytest
 
-from logweir.jobs import analysis, end_to_end, ingest
+from logweir.jobs import analysis, end_to_end, ingest, tuning
 from logweir.jobs.resumable_ingest import ResumableIngest
-from logweir.jobs.tuning import run_tuning
+from logweir.jobs.tuning import compare_choices, run_tuning
 from logweir.sources.json_lines import read_lines
 from logweir.sources.parquet import read_partitioned
 from tests.support.faults import corrupt, stop_at
@@ -67,6 +67,31 @@ def test_tuning_counts_labels_and_frees_what_it_held(spark, logs):
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= held_before
 
 
+def test_each_trial_counts_all_records_and_nothing_stays_held(spark, logs):
+    held_before = len(spark.sparkContext._jsc.getPersistentRDDs())
+    trials = compare_choices(spark, logs, partitions=3, salt_buckets=2)
+    held = [f"{level}_{turn}" for level in ("memory", "memory_disk") for turn in ("first", "second")]
+    expected = dict.fromkeys(["spread", "narrowed", *held, "salted"], 16) | {"lookup_plain": 15, "lookup_copied": 15}
+    assert {name: trial.counted for name, trial in trials.items()} == expected
+    assert all(trial.seconds > 0 for trial in trials.values())
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= held_before
+
+
+def test_only_one_trial_copies_the_lookup_and_a_disagreement_fails_the_job(spark, logs, monkeypatch):
+    label_status, copied = tuning.label_status, []
+
+    def losing_rows(*args, **options):
+        labelled = label_status(*args, **options)
+        labelled.collect()
+        copied.append("Broadcast" in labelled._jdf.queryExecution().executedPlan().toString())
+        return labelled.limit(len(copied))
+
+    monkeypatch.setattr(tuning, "label_status", losing_rows)
+    with pytest.raises(RuntimeError, match="disagree"):
+        compare_choices(spark, logs)
+    assert copied == [False, True]
+
+
 @pytest.mark.parametrize("step", ["write_parquet", "write_partitioned"])
 def test_the_chain_restarts_after_a_stop_without_doubling_a_row(spark, logs, output, step):
     with stop_at(end_to_end, step, after=True):
