@@ -8,7 +8,7 @@ import re
 from collections.abc import Sequence
 from itertools import chain, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -29,6 +29,12 @@ from logweir.sources.json_records import parse_lines, parse_records
 
 _EXACT_NAMES = {"spark.sql.caseSensitive": True, "spark.sql.variant.allowDuplicateKeys": True}
 
+# Spark handles types recursively, so one of some hundred levels would overflow its stack.
+MAX_NESTING = 16
+
+# A JSON escape. The group has it, unless it is half a surrogate pair.
+_ESCAPE = r"(?i)(\\ud[89ab]..\\ud[c-f]..|\\(?!ud[89a-f]).)|\\u...."
+
 # A double holds every whole number of up to this many digits.
 _DOUBLE_DIGITS = 15
 
@@ -36,12 +42,12 @@ _DOUBLE_DIGITS = 15
 def infer_schema(lines: DataFrame) -> StructType:
     """Every field of the objects in ``line_text``, nested ones included, with a type that fits all its values.
 
-    A field of mixed kinds, or one that is always null, is text. This takes one pass, in which each task merges the
-    types of its lines, so only a schema for each task is shuffled.
+    A field is text if it is of mixed kinds, always null, or nested more than ``MAX_NESTING`` levels deep. This takes
+    one pass, in which each task merges the types of its lines, so only a schema for each task is shuffled.
     """
     objects = parse_lines(lines.select("line_text"), StructType()).where("is_object")
     with settings(lines.sparkSession, _EXACT_NAMES):
-        (found,) = objects.agg(F.schema_of_variant_agg(F.try_parse_json("line_text"))).first()
+        (found,) = objects.agg(F.schema_of_variant_agg(_typeable(F.col("line_text")))).first()
     merged = DataType.fromDDL(re.sub(r"(`[^`]*`)|OBJECT<", lambda match: match[1] or "STRUCT<", found))
     return StructType(_storable_fields(merged) if isinstance(merged, StructType) else [])
 
@@ -64,6 +70,29 @@ def parse_inferred(lines: DataFrame) -> DataFrame:
     return records.select(*named, CORRUPT_RECORD)
 
 
+def _typeable(line: Column) -> Column:
+    """A line's object as a variant whose type Spark can tell: with text for a field that is nested too deeply.
+
+    Half a surrogate pair is no character and is left out, so a field with one in its name is not loaded.
+    """
+    whole = F.try_parse_json(F.when(line.contains("\\u"), F.regexp_replace(line, _ESCAPE, "$1")).otherwise(line))
+    flattened = F.transform_values(
+        whole.cast(MapType(StringType(), VariantType())),
+        lambda _, value: F.when(_is_shallow(F.to_json(value)), value).otherwise(F.lit("").cast(VariantType())),
+    )
+    is_flat = ~line.contains("[") & (F.locate("{", line, 2) == 0)
+    return F.when(is_flat | _is_shallow(line), whole).otherwise(F.to_variant_object(flattened))
+
+
+def _is_shallow(json: Column) -> Column:
+    """Whether valid JSON text has at most ``MAX_NESTING`` brackets open at any place."""
+    flat = r'"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++'
+    pattern = f"(?:{flat})*+"
+    for _ in range(MAX_NESTING):
+        pattern = rf"(?:{flat}|[\[{{]{pattern}[\]}}])*+"
+    return json.rlike(rf"\A{pattern}\z")
+
+
 def _column_names(names: Sequence[str]) -> dict[str, str]:
     """A column name for each field, distinct even where case is ignored. The declared fields keep theirs."""
     taken, columns = {"", CORRUPT_RECORD}, {}

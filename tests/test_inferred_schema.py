@@ -10,6 +10,7 @@ from logweir.jobs.ingest import store_inferred
 from logweir.operators.conforming import declared_and_extras
 from logweir.plans.files import ingest_inferred_logs
 from logweir.schema import LOG_FIELDS
+from logweir.sources.json_schema import MAX_NESTING
 from tests.support.json_oracle import record_texts, strict_object
 from tests.support.logs import log, write_log_file
 from tests.support.results import data_files, records, tuples
@@ -81,6 +82,17 @@ def test_names_that_differ_in_case_stay_apart_across_lines(stored):
     ]
 
 
+def test_no_nesting_and_no_escape_stops_the_job(stored):
+    deep, deepest_typed = ("[" * levels + "1" + "]" * levels for levels in (600, MAX_NESTING))
+    store = stored(
+        f'{{"n": 1, "deep": {deep}, "typed": {deepest_typed}, "text": "{"[" * 50}"}}',
+        r'{"n": 2, "\ud800": 1, "b": {"\uDC00": 1, "c": 2}, "📦": 3, "\\ud800": 4}',
+    )
+    assert dict(store.dtypes)["typed"].count("array") == MAX_NESTING
+    found = [(row["deep"], row["📦"], row["\\ud800"]) for row in store.orderBy("n").collect()]
+    assert found == [(deep, None, None), (None, 3, 4)]
+
+
 def test_only_text_that_spells_a_json_number_counts_as_one(stored):
     cases = {
         '"200"': (200.0, 200),
