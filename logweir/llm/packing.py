@@ -9,15 +9,15 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.llm.batches import map_texts
 from logweir.llm.kernels.byte_pairs import TextEncoder
 from logweir.llm.kernels.texts import Texts, offsets_of, owners, ranges
 from logweir.llm.kernels.word_cache import CACHE_BYTES
-from logweir.operators.joins import as_lookup
-from logweir.session import scratch_folder
+from logweir.operators.joins import broadcast_if_small
+from logweir.session import materialize_measured, scratch_folder
 from logweir.sources import filesystem
 
 _PIECES = "start long, length long, doc_tokens long, ids binary, task int, rank long"
@@ -25,6 +25,9 @@ _PIECES = "start long, length long, doc_tokens long, ids binary, task int, rank
 # Small row groups bound the memory of tasks that write and read the ids.
 _ROW_GROUP_BYTES = 32 * 2**20
 
+# What a task's row takes in a broadcast, beside a number for each bucket.
+_TASK_ROW_BYTES = 64
+
 
 def pack_sequences(
     documents: DataFrame, tokenizer_path: str, max_length: int = 1024, end_id: int = 0, batch_tokens: int = 2**19
@@ -36,7 +39,8 @@ def pack_sequences(
     ``sequence_id`` and ``batch``. Sequences are numbered from 0 without gaps, the longest first, and within a bucket
     in the order of the input. A bucket's batches are numbered from 0, and all but its last hold ``batch_tokens``.
 
-    The ids are stored once in the shared folder and never shuffled; only each task's counts are.
+    The ids are stored once in the shared folder, and numbered by a join with one row of counts for each task. Up to
+    some 440,000 tasks those rows are broadcast, and no id is shuffled.
 
     Null and empty texts give one sequence, of ``end_id`` alone. Every row is packed on its own, so repeated rows
     repeat and a null id stays null. Other columns are ignored, and no rows give no rows.
@@ -48,20 +52,9 @@ def pack_sequences(
     cut = map_texts(documents, cutter.cut, _PIECES, batch_bytes=CACHE_BYTES)
     path = f"{scratch_folder(spark, 'packing')}/pieces"
     cut.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
-    pieces = spark.read.schema(cut.schema).parquet(path)
-
-    counts = pieces.groupBy("length", "task").count()
-    numbering = counts.select(
-        "length",
-        "task",
-        _count_before(Window.partitionBy("length").orderBy("task")).alias("in_bucket"),
-        _count_before(Window.orderBy(F.desc("length"), "task")).alias("in_all"),
-    )
-    return pieces.join(as_lookup(numbering), ["length", "task"]).select(
-        *("doc_id", "start", "length", "doc_tokens", "ids"),
-        (F.col("in_all") + F.col("rank")).alias("sequence_id"),
-        F.floor((F.col("in_bucket") + F.col("rank")) * F.col("length") / batch_tokens).alias("batch"),
-    )
+    numbered = _numbered(spark.read.schema(cut.schema).parquet(path), max_length)
+    batch = F.floor(F.col("in_bucket") * F.col("length") / batch_tokens).alias("batch")
+    return numbered.select("doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", batch)
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:
@@ -69,8 +62,26 @@ def write_buckets(sequences: DataFrame, path: str) -> None:
     sequences.write.option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy("length").parquet(path)
 
 
-def _count_before(order):
-    return F.sum("count").over(order) - F.col("count")
+def _numbered(pieces: DataFrame, max_length: int) -> DataFrame:
+    """Turn each piece's ``rank`` in its task into its place ``in_bucket``, and that into its ``sequence_id``."""
+    lengths = [2**bit for bit in range(max_length.bit_length())]
+    length, count = F.col("length"), F.col("count")
+    first = F.sum(count).over(Window.partitionBy(length).orderBy("task")) - count
+    counts = pieces.groupBy(length, "task").count().withColumn("first", first)
+
+    def by_bucket(name: str) -> Column:
+        return F.array(*(F.max(F.when(length == n, F.col(name))) for n in lengths)).alias(name)
+
+    by_task, totals = materialize_measured(
+        counts.groupBy("task").agg(by_bucket("first"), by_bucket("count")),
+        tasks=F.count("*"),
+        **{str(n): F.sum(count[bit]) for bit, n in enumerate(lengths)},
+    )
+    in_longer_buckets = [sum(totals[str(longer)] or 0 for longer in lengths if longer > n) for n in lengths]
+    firsts = broadcast_if_small(by_task.drop("count"), totals["tasks"] * (_TASK_ROW_BYTES + 8 * len(lengths)))
+    bucket = F.bit_count(length - 1)
+    placed = pieces.join(firsts, "task").withColumn("in_bucket", F.get("first", bucket) + F.col("rank"))
+    return placed.withColumn("sequence_id", F.get(F.lit(in_longer_buckets), bucket) + F.col("in_bucket"))
 
 
 class _Cutter:
