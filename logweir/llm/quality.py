@@ -145,7 +145,7 @@ def _mean_change(examples: DataFrame, shards: int, state: np.ndarray, training:
         drift, energy = (learned - state)[:, moved]
         return pa.table({"feature": moved, "drift": drift, "energy": energy})
 
-    dealt = examples.withColumn("turn", F.xxhash64("doc_id")).repartition(shards, "shard").groupBy("shard")
+    dealt = examples.withColumn("turn", F.xxhash64("doc_id")).repartitionById(shards, "shard").groupBy("shard")
     moves = dealt.applyInArrow(learn, "feature long, drift double, energy double")
     # Decimal sums do not depend on the order of their terms.
     sums = (F.sum(F.col(name).cast("decimal(28, 15)")).cast("double").alias(name) for name in ("drift", "energy"))
