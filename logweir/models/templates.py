@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logweir.functions.text import mask_numbers
-from logweir.operators.joins import as_lookup
+from logweir.operators.joins import as_lookup, look_up
 from logweir.session import materialize
 
 WILDCARD = "<*>"
@@ -30,9 +30,9 @@ def assign_templates(logs: DataFrame, min_variants: int = 4) -> DataFrame:
     """
     shaped = logs.withColumn("_shape", mask_numbers(F.col("message"), WILDCARD))
     shapes = materialize(shaped.select("_shape").dropna().distinct())
-    templates = as_lookup(_message_templates(shapes, min_variants))
+    assigned = look_up(shaped, _message_templates(shapes, min_variants), "_shape")
     identity = F.when(F.col("template").isNotNull(), F.xxhash64("template"))
-    return shaped.join(templates, "_shape", "left").select(*logs.columns, identity.alias("template_id"), "template")
+    return assigned.select(*logs.columns, identity.alias("template_id"), "template")
 
 
 def _message_templates(shapes: DataFrame, min_variants: int) -> DataFrame:

@@ -7,7 +7,7 @@ from logweir.functions.clock import MINUTE, date_and_hour, hour_start, shifted,
 from logweir.functions.fields import is_error
 from logweir.functions.numbers import as_flag
 from logweir.operators.anomalies import is_anomaly, is_spike
-from logweir.operators.joins import join_groups
+from logweir.operators.joins import as_lookup, join_groups, look_up
 from logweir.operators.metrics import add_up
 from logweir.operators.ranking import top_per_group
 from logweir.operators.series import split_series
@@ -79,7 +79,7 @@ def error_context(scored: DataFrame, logs: DataFrame, lookback: int = 5 * MINUTE
         sums={"seen": as_flag(kind == _ERROR)},
         maxima={"last": F.when(kind == _ERROR, F.struct("at", "log_id"))},
     )
-    context = (
+    context = materialize(
         events.where(kind != _ERROR)
         .groupBy("log_id", *SLICE)
         .agg(
@@ -90,7 +90,8 @@ def error_context(scored: DataFrame, logs: DataFrame, lookback: int = 5 * MINUTE
         )
     )
     messages = logs.where(is_error()).select("log_id", "message").toDF("last_error_id", "last_error_message")
-    return context.join(messages, "last_error_id", "left").select(*context.columns, "last_error_message")
+    needed = messages.join(as_lookup(context.select("last_error_id").distinct()), "last_error_id", "left_semi")
+    return look_up(context, needed, "last_error_id").select(*context.columns, "last_error_message")
 
 
 def _errors_and_probes(scored: DataFrame, lookback: int) -> DataFrame:

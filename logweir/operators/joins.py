@@ -15,6 +15,9 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # A generous allowance for a field's slot in a row and its share of the hash table.
 _FIELD_BYTES = 24
 
+# A key is salted if it has more than this share of the rows, which bounds the number of such keys.
+_HOT_SHARE = 1 / 16_384
+
 
 def size_in_bytes(rows: DataFrame, only: Column | None = None) -> Column:
     """An aggregate for the memory that a table of numbers and text, or ``only`` some rows, takes when broadcast."""
@@ -43,6 +46,29 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, measured["size"])
 
 
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, rows_per_salt: int = 100_000) -> DataFrame:
+    """Left-join a ``lookup`` of any size on a ``key`` of which one value, or null, may fill much of ``rows``.
+
+    The lookup is measured, and broadcast if it is small. Otherwise the keys of ``rows`` are counted first, and each
+    hot one gets as many salts as its count calls for. Only the lookup's rows for those keys are repeated.
+    """
+    stored, measured = materialize_measured(lookup, size=size_in_bytes(lookup))
+    if measured["size"] <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), key, "left")
+
+    code, salts = F.xxhash64(key).alias("_code"), F.coalesce("_salts", F.lit(1))
+    counts, total = materialize_measured(rows.groupBy(code).count(), rows=F.sum("count"))
+    needed = F.ceil(F.col("count") / max(rows_per_salt, (total["rows"] or 0) * _HOT_SHARE))
+    hot = F.broadcast(counts.where(needed > 1).select("_code", needed.alias("_salts")))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", code).join(hot, "_code", "left").select(*side.columns, salt.alias("_salt"))
+
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), salts))
+    repeated = salted(stored, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [key, "_salt"], "left").drop("_salt")
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on grouping keys, for which null is a value like any other. The left side's keys are kept."""
     aliases = {key: f"_right_{key}" for key in keys}
