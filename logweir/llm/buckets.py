@@ -50,6 +50,11 @@ def tile_members(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TILE_MEMBERS_SETTING, str(_TILE_MEMBERS)))
 
 
+def tile_load(rows: DataFrame) -> Column:
+    """The part of a tile that one of these rows fills, by its ``size`` in bytes."""
+    return F.greatest(F.col("size") / _MEMBER_BYTES, F.lit(1)) / tile_members(rows)
+
+
 def similar_groups(members: DataFrame, contents: DataFrame, comparer: Comparer, work: Workspace) -> DataFrame:
     """The connected groups of nodes that share a bucket and are similar, as ``node`` and ``component``.
 
@@ -74,8 +79,7 @@ def _seats(members: DataFrame, work: Workspace) -> DataFrame:
 
     Near copies meet in many buckets. Of buckets with the same members, one is enough.
     """
-    load = F.greatest(F.col("size") / _MEMBER_BYTES, F.lit(1)) / tile_members(members)
-    members = members.select("bucket", "node", "pull", load.alias("load"))
+    members = members.select("bucket", "node", "pull", tile_load(members).alias("load"))
     buckets = members.groupBy("bucket").agg(
         F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "node")) for seed in range(2))).alias("roster"),
         F.max_by("node", "pull").alias("hub"),

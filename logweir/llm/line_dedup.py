@@ -1,21 +1,29 @@
-"""Removing lines that repeat an earlier line of the corpus, exactly or nearly: menus, footers, cookie notices."""
+"""Removing lines that repeat an earlier line of the corpus, exactly or nearly: menus, footers, cookie notices.
+
+Two lines with an edit in every fifth character may share no longer run than strangers do, so no hash brings all
+similar lines together. The distinct lines are instead packed into *strips* of bounded size and nearly one length,
+and every strip meets all those whose lengths are within reach. That loses no pair, and its work grows with the square
+of the number of distinct lines.
+"""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property, partial
-from math import ceil
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logweir.llm.buckets import similar_groups
-from logweir.llm.documents import excerpts, keyed_texts, remove_places
-from logweir.llm.kernels.edit_distance import within_edits
-from logweir.llm.kernels.texts import GOLDEN_MULTIPLIER, LINES, Texts, changes, mix, ranges, rows_matrix
-from logweir.llm.repeats import RepeatSearch, described
-from logweir.llm.workspace import workspace
+from logweir.llm.batches import map_texts
+from logweir.llm.buckets import tile_load
+from logweir.llm.components import connected_components
+from logweir.llm.documents import KEY, excerpts, keyed_texts, remove_places
+from logweir.llm.kernels.edit_links import edit_links
+from logweir.llm.kernels.texts import LINES, Texts
+from logweir.llm.repeats import UNIT_COLUMNS, described, distinct_units, repeated_places
+from logweir.llm.workspace import Workspace, workspace
 
 # Digits become 0, and ASCII characters that are no letters become spaces.
 _FOLDED = bytes(
@@ -23,58 +31,22 @@ _FOLDED = bytes(
 )
 _SPACES = re.compile(b"  +")
 
-_GRAM_BYTES = 5
-
-# A line's n-grams are hashed, with a sign, into so many counters. One matrix product then casts all their votes.
-_COUNTERS = 512
+_STRIP = ["band", "share"]
 
-# Repeated n-grams are found by sorting 32-bit numbers: a line's position in a share of lines, and an n-gram's hash.
-_LINES_AT_ONCE = 2**7
-_GRAM_HASHES = 2**32 // _LINES_AT_ONCE
+# The lengths in a strip differ by less than this factor. No result depends on it.
+_BAND_RATIO = 1.05
 
 
 @dataclass(frozen=True)
 class LineRule:
-    """When two normalised lines are linked.
-
-    A line's SimHash has ``blocks`` blocks of ``block_bits`` bits, and lines are joined on pairs of blocks. Every line
-    is filed under ``blocks / 2`` pairs that do not overlap, so by the pigeonhole principle two lines meet if they
-    differ in fewer bits than that. An edit moves the SimHash of a short line further, so a line of ``n`` bytes is
-    filed under ``key_budget / n`` pairs if that is more. Lines that meet are linked if at most ``max_distance`` bits
-    differ, and if their edit similarity, 1 - distance / longer length, is ``min_similarity`` or more.
-
-    Narrower blocks find more edits. Wider ones mean fewer chance meetings, for a corpus of far more than
-    ``4 ** block_bits`` lines.
-    """
+    """When two normalised lines are linked: their edit similarity, 1 - distance / longer length, reaches this value."""
 
-    blocks: int = 16
-    block_bits: int = 16
-    key_budget: int = 4096
-    max_distance: int = 64
     min_similarity: float = 0.8
 
     def __post_init__(self):
-        if self.blocks < 2 or self.blocks.bit_count() != 1 or not 1 <= self.block_bits <= 32:
-            raise ValueError("A fingerprint needs a power of two of blocks, of 1 to 32 bits each.")
         if not 0 < self.min_similarity <= 1:
             raise ValueError("The similarity must lie in (0, 1].")
 
-    @cached_property
-    def pairs(self) -> np.ndarray:
-        """All pairs of blocks, in rounds that each use every block once."""
-        rounds = ((block, block ^ step) for step in range(1, self.blocks) for block in range(self.blocks))
-        return np.array([(one, other) for one, other in rounds if one < other])
-
-    def pairs_for(self, lengths: np.ndarray) -> np.ndarray:
-        """Under how many of the first :attr:`pairs` lines of these lengths are filed."""
-        return np.clip(self.key_budget // lengths, self.blocks // 2, len(self.pairs))
-
-    @cached_property
-    def votes(self) -> np.ndarray:
-        """The vote, 1 or -1, that each counter of n-grams casts on each bit of a fingerprint."""
-        cells = np.arange(1, _COUNTERS * self.blocks * self.block_bits + 1, dtype=np.uint64)
-        return np.sign(mix(mix(cells)).view(np.int64)).astype(np.float32).reshape(_COUNTERS, -1)
-
 
 def deduplicate_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """Keep one occurrence of each connected group of similar lines: the first, by ``doc_id`` and then by place.
@@ -88,11 +60,11 @@ def deduplicate_lines(documents: DataFrame, rule: LineRule = LineRule()) -> Data
     """
     texts = keyed_texts(documents)
     with workspace(documents.sparkSession, "line-dedup") as work:
-        describe, keys_of, close = (partial(step, rule=rule) for step in (_describe_lines, _block_pairs, _close))
-        lines = RepeatSearch(texts, describe, keys_of, work, close)
-        contents = work.store(excerpts(texts, lines.wanted, work).select("node", "text", "signature"))
-        groups = similar_groups(lines.members, contents, partial(_EditComparison, rule=rule), work)
-        return remove_places(documents, lines.repeats(groups))
+        lines = work.store(map_texts(texts, _describe_lines, f"{UNIT_COLUMNS}, length int", KEY))
+        nodes = work.store(distinct_units(lines))
+        tiles = _tiles(work.store(_strips(texts, nodes, work)), rule)
+        groups = connected_components(tiles.mapInArrow(partial(_link_tiles, rule=rule), "one long, other long"), work)
+        return remove_places(documents, repeated_places(lines, nodes, nodes.join(groups, "node"), work))
 
 
 def normalise_line(line: bytes) -> bytes:
@@ -101,67 +73,49 @@ def normalise_line(line: bytes) -> bytes:
     return _SPACES.sub(b" ", lowered.translate(_FOLDED)).strip()
 
 
-def line_fingerprints(lines: list[bytes], rule: LineRule) -> np.ndarray:
-    """The SimHash of each normalised line over its distinct 5-byte grams, as a row of 64-bit words."""
-    width = rule.blocks * rule.block_bits
-    bits = np.zeros((len(lines), 64 * ceil(width / 64)), bool)
-    for at in range(0, len(lines), _LINES_AT_ONCE):
-        bits[at : at + _LINES_AT_ONCE, :width] = _gram_counters(lines[at : at + _LINES_AT_ONCE]) @ rule.votes > 0
-    return np.packbits(bits, axis=1).view(np.uint64)
-
-
-def _gram_counters(lines: list[bytes]) -> np.ndarray:
-    padded = Texts.of(line.ljust(_GRAM_BYTES) for line in lines)
-    eight_bytes_at = np.ndarray(len(padded.data), "<u8", padded.data + bytes(8), strides=(1,))
-    # The multiplier's low zeros push out the bytes that follow the n-gram.
-    hashes = eight_bytes_at.copy()
-    hashes *= GOLDEN_MULTIPLIER << np.uint64(64 - 8 * _GRAM_BYTES)
-    tagged = np.repeat(np.arange(len(lines), dtype=np.uint32) * _GRAM_HASHES, np.diff(padded.offsets))
-    tagged += hashes.view("<u4")[1::2].copy() // _LINES_AT_ONCE
-    for overhang in range(1, _GRAM_BYTES):
-        tagged[padded.offsets[1:] - overhang] = tagged[padded.offsets[:-1]]
-    tagged.sort()
-    signed_counters = tagged.compress(changes(tagged)) // (_GRAM_HASHES // (2 * _COUNTERS))
-    votes = np.bincount(signed_counters, minlength=2 * _COUNTERS * len(lines)).reshape(len(lines), 2, _COUNTERS)
-    return (votes[:, 0] - votes[:, 1]).astype(np.float32)
-
-
-def _describe_lines(texts: Texts, _: pa.RecordBatch, rule: LineRule):
+def _describe_lines(texts: Texts, _: pa.RecordBatch):
     lines = texts.split(LINES)
     normalised = [normalise_line(line) for line in lines.to_list()]
     chosen = np.flatnonzero([len(line) for line in normalised])
     normalised = [line for line in normalised if line]
-    keys = rule.pairs_for(np.array([len(line) for line in normalised], np.int64))
-    return described(texts, lines, chosen, normalised, line_fingerprints(normalised, rule), keys)
-
-
-def _block_pairs(nodes: pa.RecordBatch, rule: LineRule) -> tuple[np.ndarray, np.ndarray]:
-    bits = np.unpackbits(rows_matrix(nodes["signature"]).view(np.uint8), axis=1, count=rule.blocks * rule.block_bits)
-    values = bits.reshape(-1, rule.blocks, rule.block_bits) @ (1 << np.arange(rule.block_bits, dtype=np.uint32))
-    blocks = mix(mix(values + (np.arange(1, rule.blocks + 1, dtype=np.uint64) << np.uint64(32))))
-    counts = nodes["keys"].to_numpy()
-    sources, turns = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
-    one, other = (blocks.take(sources * rule.blocks + side.take(turns)) for side in rule.pairs.T)
-    return sources, one + other
-
-
-def _close(one: Column, other: Column, rule: LineRule) -> Column:
-    words = range(ceil(rule.blocks * rule.block_bits / 64))
-    return sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in words) <= rule.max_distance
-
-
-class _EditComparison:
-    def __init__(self, lines: list[bytes], fingerprints: list[np.ndarray], rule: LineRule):
-        self._lines = [normalise_line(line).decode() for line in lines]
-        self._fingerprints = np.array(fingerprints).view(np.uint64)
-        self._lengths = np.array([len(line) for line in self._lines])
-        self._edits = np.floor(((1 - rule.min_similarity) * self._lengths).round(6))
-        self._max_distance = rule.max_distance
-
-    def plausible(self, one: int, others: np.ndarray) -> np.ndarray:
-        distances = np.bitwise_count(self._fingerprints[others] ^ self._fingerprints[one]).sum(axis=1)
-        allowed = np.maximum(self._edits[others], self._edits[one])
-        return (distances <= self._max_distance) & (abs(self._lengths[others] - self._lengths[one]) <= allowed)
-
-    def similar(self, one: int, other: int) -> bool:
-        return within_edits(self._lines[one], self._lines[other], int(max(self._edits[one], self._edits[other])))
+    return described(texts, lines, chosen, normalised, length=[len(line.decode()) for line in normalised])
+
+
+def _normalise_lines(lines: Texts, _: pa.RecordBatch):
+    return None, {"line": [normalise_line(line) for line in lines.to_list()]}
+
+
+def _strips(texts: DataFrame, nodes: DataFrame, work: Workspace) -> DataFrame:
+    """A row for each strip, with its ``nodes``, their normalised ``lines`` as one text, and the range of lengths."""
+    banded = nodes.withColumn("band", F.floor(F.log(_BAND_RATIO, "length")))
+    bands = work.store(banded.groupBy("band").agg(F.ceil(F.sum(tile_load(nodes))).alias("shares")))
+    share = F.pmod(F.xxhash64("digest"), "shares").alias("share")
+    wanted = banded.join(F.broadcast(bands), "band").select("band", share, "node", "length", "place.*")
+    lines = map_texts(excerpts(texts, wanted, work), _normalise_lines, "line string", [*_STRIP, "node", "length"])
+    strips = lines.groupBy(*_STRIP).agg(
+        F.min("length").alias("shortest"),
+        F.max("length").alias("longest"),
+        F.collect_set(F.struct("node", "line")).alias("members"),
+    )
+    packed = {"nodes": F.col("members.node"), "lines": F.array_join("members.line", "\n")}
+    return strips.withColumns(packed).drop("members")
+
+
+def _tiles(strips: DataFrame, rule: LineRule) -> DataFrame:
+    """Each pair of strips within reach, once. The stored strips are read repeatedly, so no pair is ever written."""
+    one, other = (F.struct(*(f"{side}.{name}" for name in _STRIP)) for side in ("one", "other"))
+    in_reach = F.col("one.longest") >= F.floor(rule.min_similarity * F.col("other.shortest"))
+    pairs = strips.alias("one").join(strips.alias("other").hint("shuffle_replicate_nl"), (one <= other) & in_reach)
+    return pairs.select(
+        F.concat("one.nodes", "other.nodes").alias("nodes"),
+        F.col("one.lines").alias("ones"),
+        F.when(one != other, F.col("other.lines")).alias("others"),
+    )
+
+
+def _link_tiles(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for nodes, *sides in zip(*batch.columns, strict=True):
+            ones, others = (side.as_py().split("\n") if side.is_valid else None for side in sides)
+            if links := list(edit_links(ones, others, rule.min_similarity)):
+                yield pa.record_batch(list(nodes.values.to_numpy()[np.array(links).T]), names=["one", "other"])

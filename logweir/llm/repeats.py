@@ -1,92 +1,74 @@
 """From the signatures of lines or paragraphs to the places where an earlier one is repeated."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.batches import Kernel, map_texts
-from logweir.llm.buckets import tile_members
 from logweir.llm.collisions import Keying, colliding
 from logweir.llm.documents import KEY, PLACE
-from logweir.llm.kernels.texts import Parts, Texts, owners, rows_array
+from logweir.llm.kernels.texts import Parts, Texts, owners
 from logweir.llm.workspace import Workspace
 
-_UNITS = "start int, end int, digest binary, signature array<long>, keys int"
-
-# Whether two signatures are alike as a whole.
-Closeness = Callable[[Column, Column], Column]
+UNIT_COLUMNS = "start int, end int, digest binary"
 
 
 class RepeatSearch:
-    """The steps before and after the verification of similar *units*, which are lines or paragraphs.
+    """The steps before and after the verification of similar *units*, such as paragraphs.
 
     ``describe`` finds the units of keyed ``texts``. Those with one 128-bit digest are copies and become one node.
-    ``keys_of`` derives a node's ``keys`` from its ``signature``. Nodes that share a key, and are ``close``, are
-    ``members`` of a bucket. ``wanted`` has a place for each of them: only these texts need to be fetched.
+    ``keys_of`` derives a node's ``keys`` from its ``signature``. Nodes that share a key are ``members`` of a bucket.
+    ``wanted`` has a place for each of them: only these texts need to be fetched.
     """
 
-    def __init__(
-        self, texts: DataFrame, describe: Kernel, keys_of: Keying, work: Workspace, close: Closeness | None = None
-    ):
+    def __init__(self, texts: DataFrame, describe: Kernel, keys_of: Keying, work: Workspace):
         self._work = work
-        self._units = work.store(map_texts(texts, describe, _UNITS, KEY))
-        self._nodes, total_keys = work.store_counted(_nodes(self._units), weight="keys")
+        self._units = work.store(map_texts(texts, describe, f"{UNIT_COLUMNS}, signature array<long>, keys int", KEY))
+        self._nodes, total_keys = work.store_counted(distinct_units(self._units), weight="keys")
         members = work.store(colliding(self._nodes.select("node", "signature", "keys"), keys_of, total_keys))
         sizes = work.store(members.groupBy("bucket").agg(F.count("*").alias("members")))
-        carried = ["signature"] if close else []
-        details = self._nodes.select("node", "digest", "place", "size", "copies", *carried)
+        details = self._nodes.select("node", "digest", "place", "size", "copies")
         members = work.store(members.join(sizes, "bucket").join(details, "node"))
-        if close:
-            members = work.store(_with_close_partner(members, close))
-        self._candidates = work.store(members.select("node", "digest", "place", *carried).distinct())
+        self._candidates = work.store(members.select("node", "digest", "place").distinct())
         self.members = members.select("bucket", "members", "node", "size", F.col("copies").alias("pull"))
-        self.wanted = self._candidates.select("node", "place.*", *carried)
+        self.wanted = self._candidates.select("node", "place.*")
 
     def repeats(self, components: DataFrame) -> DataFrame:
         """The places of all units except the first of each group, given the ``components`` of similar nodes."""
-        linked = self._candidates.join(components, "node").select("digest", "place", "component", F.lit(True))
-        copied = self._nodes.where("copies > 1").select("digest", "place", "node", F.lit(False))
-        repeated = linked.union(copied).toDF("digest", "place", "component", "is_linked").groupBy("digest", "place")
-        repeated = self._work.store(repeated.agg(F.max_by("component", "is_linked").alias("component")))
-        firsts = self._work.store(repeated.groupBy("component").agg(F.min("place").alias("first")))
-        occurrences = self._units.join(repeated.join(firsts, "component").select("digest", "first"), "digest")
-        return occurrences.where(F.struct(*PLACE) != F.col("first")).select(*PLACE)
+        return repeated_places(self._units, self._nodes, self._candidates.join(components, "node"), self._work)
 
 
-def described(
-    texts: Texts, lines: Parts, chosen: np.ndarray, normalised: list[bytes], signatures: np.ndarray, keys: np.ndarray
-):
-    """What a kernel returns to a :class:`RepeatSearch` for the ``chosen`` ones of a batch's lines."""
+def described(texts: Texts, lines: Parts, chosen: np.ndarray, normalised: list[bytes], **details: Sequence):
+    """What a kernel returns for the ``chosen`` ones of a batch's lines: the ``UNIT_COLUMNS`` and the ``details``."""
     sources = owners(lines.bounds)[chosen]
     return sources, {
         "start": lines.starts[chosen] - texts.offsets[sources],
         "end": lines.ends[chosen] - texts.offsets[sources],
         "digest": [xxhash.xxh3_128_digest(text) for text in normalised],
-        "signature": rows_array(signatures.view(np.int64)),
-        "keys": keys,
+        **details,
     }
 
 
-def _nodes(units: DataFrame) -> DataFrame:
+def distinct_units(units: DataFrame) -> DataFrame:
+    """A ``node`` for each digest, with its first ``place``, that place's ``size``, its ``copies`` and its details."""
     distinct = units.groupBy("digest").agg(
         F.min(F.struct(*PLACE)).alias("place"),
         F.count("*").alias("copies"),
-        *(F.first(name).alias(name) for name in ("signature", "keys")),
+        *(F.first(name).alias(name) for name in units.drop(*PLACE, "digest").columns),
     )
     size = F.col("place.end") - F.col("place.start")
     return distinct.withColumns({"node": F.monotonically_increasing_id(), "size": size})
 
 
-def _with_close_partner(members: DataFrame, close: Closeness) -> DataFrame:
-    """Drop members that share their bucket by chance. Buckets of more than a tile are not gathered, and stay whole."""
-    alone = F.when(F.col("members") > tile_members(members), F.col("node")).alias("alone")
-    buckets = members.groupBy("bucket", alone).agg(F.collect_list(F.struct(*members.columns)).alias("gathered"))
-
-    def stays(one: Column) -> Column:
-        partner = F.exists("gathered", lambda other: (one.node != other.node) & close(one.signature, other.signature))
-        return F.col("alone").isNotNull() | partner
-
-    return buckets.select(F.inline(F.filter("gathered", stays)))
+def repeated_places(units: DataFrame, nodes: DataFrame, linked: DataFrame, work: Workspace) -> DataFrame:
+    """The places of all units except the first of each group. ``linked`` has the nodes that got a ``component``."""
+    linked = linked.select("digest", "place", "component", F.lit(True))
+    copied = nodes.where("copies > 1").select("digest", "place", "node", F.lit(False))
+    repeated = linked.union(copied).toDF("digest", "place", "component", "is_linked").groupBy("digest", "place")
+    repeated = work.store(repeated.agg(F.max_by("component", "is_linked").alias("component")))
+    firsts = work.store(repeated.groupBy("component").agg(F.min("place").alias("first")))
+    occurrences = units.join(repeated.join(firsts, "component").select("digest", "first"), "digest")
+    return occurrences.where(F.struct(*PLACE) != F.col("first")).select(*PLACE)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from logweir.llm.documents import excerpts, keyed_texts, remove_places
 from logweir.llm.jaccard import jaccard_groups
-from logweir.llm.kernels.texts import LINES, WORDS, Texts, cut, mix, offsets_of, ranges, window_hashes
+from logweir.llm.kernels.texts import LINES, WORDS, Texts, cut, mix, offsets_of, ranges, rows_array, window_hashes
 from logweir.llm.passages import PassageSearch
 from logweir.llm.repeats import RepeatSearch, described
 from logweir.llm.workspace import workspace
@@ -70,7 +70,7 @@ def deduplicate_substrings(
         paragraphs = RepeatSearch(texts, partial(_describe_paragraphs, rule=rule), _bands, work)
         passages = PassageSearch(texts, rule.min_words, work) if verbatim_passages else None
         # One pass over the texts serves both searches.
-        wanted = paragraphs.wanted.drop("signature")
+        wanted = paragraphs.wanted
         if passages:
             wanted = wanted.unionByName(passages.wanted, allowMissingColumns=True)
         fetched = work.store(excerpts(texts, wanted, work))
@@ -92,7 +92,8 @@ def _describe_paragraphs(texts: Texts, _: pa.RecordBatch, rule: ParagraphRule):
     shingles = window_hashes(hashes, rule.shingle_words)[ranges(first, counts)]
     hashed_words = cut(hashes.tobytes(), first * hashes.itemsize, after * hashes.itemsize)
     keys = _band_keys(shingles, offsets_of(counts)[:-1], *rule.banding())
-    return described(texts, lines, chosen, hashed_words, keys, np.full(len(keys), keys.shape[1]))
+    signature = rows_array(keys.view(np.int64))
+    return described(texts, lines, chosen, hashed_words, signature=signature, keys=np.full(len(keys), keys.shape[1]))
 
 
 def _bands(nodes: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,8 @@
 """Line deduplication against a comparison of all pairs of lines. The typos are made up."""
 
+import random
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given
@@ -7,8 +10,9 @@ from hypothesis import strategies as st
 
 from logweir.llm import collisions, queries
 from logweir.llm.kernels.edit_distance import edit_distance, within_edits
+from logweir.llm.kernels.edit_links import edit_links
 from logweir.llm.kernels.texts import mix
-from logweir.llm.line_dedup import LineRule, deduplicate_lines, line_fingerprints, normalise_line
+from logweir.llm.line_dedup import LineRule, deduplicate_lines, normalise_line
 from tests.llm.support import (
     LONG_TEXT,
     ODD_ROWS,
@@ -32,23 +36,22 @@ def textbook_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def with_edits(line: str, edits: int, seed: int) -> str:
+    """The line with made-up insertions, deletions and substitutions."""
+    dice, characters = random.Random(seed), list(line)
+    for place in dice.sample(range(len(line)), edits):
+        characters[place] = dice.choice(["", "x", line[place] + "倉"])
+    return "".join(characters)
+
+
 def by_brute_force(texts: list[str], rule: LineRule) -> list[str]:
     lines = [(number, line) for number, text in enumerate(texts) for line in text.split("\n")]
-    normalised = [normalise_line(line.encode()) for _, line in lines]
-
-    def linked(one, other) -> bool:
-        (first, first_print), (second, second_print) = one, other
-        differing = np.unpackbits((first_print ^ second_print).view(np.uint8), count=rule.blocks * rule.block_bits)
-        intact = ~differing.reshape(rule.blocks, -1).any(axis=1)
-        filed_under = rule.pairs[: rule.pairs_for(max(len(first.encode()), len(second.encode())))]
-        return (
-            intact[filed_under].all(axis=1).any()
-            and differing.sum() <= rule.max_distance
-            and 1 - edit_distance(first, second) / max(len(first), len(second)) >= rule.min_similarity
-        )
-
-    described = zip(map(bytes.decode, normalised), line_fingerprints(normalised, rule), strict=True)
-    kept = [lines[place] for place, first in enumerate(first_linked(list(described), linked)) if place == first]
+    normalised = [normalise_line(line.encode()).decode() for _, line in lines]
+
+    def linked(one: str, other: str) -> bool:
+        return 1 - edit_distance(one, other) / max(len(one), len(other)) >= rule.min_similarity
+
+    kept = [lines[place] for place, first in enumerate(first_linked(normalised, linked)) if place == first]
     return ["\n".join(line for owner, line in kept if owner == number) for number in range(len(texts))]
 
 
@@ -72,13 +75,34 @@ def test_only_the_first_occurrence_stays_and_the_other_lines_are_untouched(spark
     ]
 
 
-def test_most_long_and_short_lines_with_a_typo_are_found_and_unrelated_ones_stay(spark):
+def test_all_long_and_short_lines_with_a_typo_are_found_and_unrelated_ones_stay(spark):
     originals = [prose(seed, 60 if seed < 60 else 12) for seed in range(120)]
     texts = originals + [with_typos(line, 1, seed) for seed, line in enumerate(originals)]
     cleaned = column(deduplicate_lines(numbered(spark, texts)), "text", "doc_id")
     assert cleaned == by_brute_force(texts, LineRule())
     assert cleaned[:120] == originals
-    assert cleaned[120:180].count("") >= 50 and cleaned[180:].count("") >= 30
+    assert cleaned[120:] == [""] * 120
+
+
+def test_lines_with_many_edits_go_exactly_as_their_edit_similarity_says(spark):
+    originals = [prose(seed, words) for seed, words in enumerate([2, 3, 6, 12, 25, 50] * 8 + [110] * 4)]
+    copies = [with_edits(line, len(line) // (4 + seed % 5), seed) for seed, line in enumerate(originals)]
+    expected = by_brute_force(originals + copies, LineRule())
+    assert 35 < expected.count("") < len(copies)
+    assert column(deduplicate_lines(numbered(spark, originals + copies)), "text", "doc_id") == expected
+
+
+@pytest.mark.parametrize("similarity", [0.8, 0.95])
+def test_the_bounds_keep_every_pair_at_the_limit_wherever_its_edits_lie(similarity, monkeypatch):
+    monkeypatch.setattr("logweir.llm.kernels.edit_links._FEW_PAIRS", 0)
+    for length, excess in product([*range(1, 16), 47, 50, 500, 920], range(2)):
+        line = prose(length, length)[:length]
+        edits = min(int((1 - similarity) * length + 1e-9) + excess, length - 1)
+        added, head, tail = "x" * edits, line[: length - edits], line[edits:]
+        for copy in filter(None, [with_edits(line, edits, length), head, tail, added + head, tail + added]):
+            similar = edit_distance(line, copy) <= (1 - similarity) * max(length, len(copy)) + 1e-9
+            for sides in ([line], [copy]), ([copy], [line]), ([line, copy], None):
+                assert list(edit_links(*sides, similarity)) == [(0, 1)] * similar
 
 
 def test_keys_collide_across_batches_and_a_hot_key_loses_no_node(spark, monkeypatch):
@@ -94,8 +118,8 @@ def test_keys_collide_across_batches_and_a_hot_key_loses_no_node(spark, monkeypa
 
 @pytest.mark.usefixtures("crowded")
 def test_crowded_buckets_lose_no_link_and_add_none(spark):
-    """Narrow blocks put strangers into the buckets of a crowd, and a strict similarity leaves it only partly linked."""
-    rule = LineRule(blocks=4, block_bits=2, key_budget=256, max_distance=3, min_similarity=0.975)
+    """A crowd fills many strips, which it shares with strangers, and a strict similarity leaves it partly linked."""
+    rule = LineRule(min_similarity=0.975)
     texts = [f"{with_typos(prose(seed % 2, 12), 1 + seed % 3, seed)}\n{prose(seed + 10, 8)}" for seed in range(70)]
     expected = by_brute_force(texts, rule)
     assert 10 < sum("\n" in text for text in expected) < 60
