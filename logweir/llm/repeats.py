@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.batches import Kernel, map_texts
@@ -64,11 +64,16 @@ def distinct_units(units: DataFrame) -> DataFrame:
 
 
 def repeated_places(units: DataFrame, nodes: DataFrame, linked: DataFrame, work: Workspace) -> DataFrame:
-    """The places of all units except the first of each group. ``linked`` has the nodes that got a ``component``."""
+    """The places of the units that follow the first of their group. The ``linked`` nodes have a ``component``."""
     linked = linked.select("digest", "place", "component", F.lit(True))
     copied = nodes.where("copies > 1").select("digest", "place", "node", F.lit(False))
     repeated = linked.union(copied).toDF("digest", "place", "component", "is_linked").groupBy("digest", "place")
     repeated = work.store(repeated.agg(F.max_by("component", "is_linked").alias("component")))
     firsts = work.store(repeated.groupBy("component").agg(F.min("place").alias("first")))
     occurrences = units.join(repeated.join(firsts, "component").select("digest", "first"), "digest")
-    return occurrences.where(F.struct(*PLACE) != F.col("first")).select(*PLACE)
+    return occurrences.where(follows("first")).select(*PLACE)
+
+
+def follows(place: str) -> Column:
+    """Whether a row's own place comes after the one in the named struct, without overlapping it."""
+    return F.struct(*KEY, "start") >= F.col(place).withField("start", F.col(place)["end"]).dropFields("end")

@@ -7,10 +7,12 @@ from math import ceil, log, log1p
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logweir.llm.documents import excerpts, keyed_texts, remove_places
 from logweir.llm.jaccard import jaccard_groups
-from logweir.llm.kernels.texts import LINES, WORDS, Texts, cut, mix, offsets_of, ranges, rows_array, window_hashes
+from logweir.llm.kernels.texts import WORDS, Texts, cut, mix, offsets_of, ranges, rows_array, window_hashes
+from logweir.llm.line_runs import paragraphs_and_runs, repeated_runs
 from logweir.llm.passages import PassageSearch
 from logweir.llm.repeats import RepeatSearch, described
 from logweir.llm.workspace import workspace
@@ -54,7 +56,10 @@ def deduplicate_substrings(
     Paragraphs are separated by line breaks and words by ASCII white space; the case of A to Z is ignored.
     Paragraphs that collide in a MinHash band are verified by the exact Jaccard index of their shingles.
 
-    A passage that was pasted into the middle of a paragraph, or across several, makes no two paragraphs similar.
+    Consecutive lines of fewer than ``rule.min_words`` words are joined into runs of that many, which are compared
+    with each other and with the paragraphs in the same way; see :mod:`~logweir.llm.line_runs`.
+
+    A passage that was pasted into the middle of a paragraph makes no two paragraphs similar.
     With ``verbatim_passages`` an exact check follows, which also removes every run of ``rule.min_words`` words that
     a document with a smaller id has. Both look at the texts as they were given. Shorter repeats always stay.
 
@@ -75,25 +80,30 @@ def deduplicate_substrings(
             wanted = wanted.unionByName(passages.wanted, allowMissingColumns=True)
         fetched = work.store(excerpts(texts, wanted, work))
 
-        contents = fetched.where("node is not null").select("node", "text")
-        groups = jaccard_groups(paragraphs.members, contents, rule.shingle_words, rule.similarity, work)
-        repeats = paragraphs.repeats(groups)
+        contents = fetched.where("node is not null")
+        group = partial(jaccard_groups, shingle_words=rule.shingle_words, similarity=rule.similarity, work=work)
+        runs, run_count = work.store_counted(contents.where(F.contains("text", F.lit(b"\n"))).select("node").distinct())
+        members, compared = paragraphs.members, contents.select("node", "text")
+        repeats = paragraphs.repeats(group(members.join(runs, "node", "left_anti"), compared))
+        if run_count:
+            buckets = work.store(members.join(runs, "node").select("bucket").distinct())
+            linked = contents.join(group(work.store(members.join(buckets, "bucket")), compared), "node")
+            repeats = repeats.union(repeated_runs(linked, rule.shingle_words, rule.similarity, work))
         if passages:
             repeats = repeats.union(passages.repeats(fetched.where("node is null")))
         return remove_places(documents, repeats)
 
 
 def _describe_paragraphs(texts: Texts, _: pa.RecordBatch, rule: ParagraphRule):
-    lines, words = texts.split(LINES), texts.lower().split(WORDS)
-    first, after = np.searchsorted(words.starts, (lines.starts, lines.ends))
-    chosen = np.flatnonzero(after - first >= rule.min_words)
-    first, after, hashes = first[chosen], after[chosen], words.hashes()
+    words = texts.lower().split(WORDS)
+    units, hashes = paragraphs_and_runs(texts, words, rule.min_words), words.hashes()
+    first, after = np.searchsorted(words.starts, (units.starts, units.ends))
     counts = after - first - rule.shingle_words + 1
     shingles = window_hashes(hashes, rule.shingle_words)[ranges(first, counts)]
     hashed_words = cut(hashes.tobytes(), first * hashes.itemsize, after * hashes.itemsize)
     keys = _band_keys(shingles, offsets_of(counts)[:-1], *rule.banding())
-    signature = rows_array(keys.view(np.int64))
-    return described(texts, lines, chosen, hashed_words, signature=signature, keys=np.full(len(keys), keys.shape[1]))
+    signature, bands = rows_array(keys.view(np.int64)), np.full(len(keys), keys.shape[1])
+    return described(texts, units, np.arange(len(keys)), hashed_words, signature=signature, keys=bands)
 
 
 def _bands(nodes: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

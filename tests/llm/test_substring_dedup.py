@@ -1,6 +1,7 @@
 """Removing repeated paragraphs and passages, against brute force. The copies and their typos are made up."""
 
 import random
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,27 @@ def test_paragraphs_that_only_quote_the_same_passage_are_never_compared(spark, m
     assert compared == set(linked)
 
 
+def wrapped(text: str, width: int) -> str:
+    return "\n".join(map(" ".join, batched(text.split(), width)))
+
+
+def test_an_edited_passage_of_short_lines_goes_and_the_lines_around_it_stay(spark):
+    texts, expected = [], []
+    for seed, (width, copy_width) in enumerate([(45, 45), (9, 9), (1, 1), (90, 45), (45, 90)]):
+        words = prose(seed, 90).split()
+        before, after = prose(seed + 10, 7), prose(seed + 20, 3)
+        original = wrapped(" ".join(words), width)
+        copy = wrapped(" ".join([*words[:44], "changed", *words[45:]]), copy_width)
+        texts += [original, f"{before}\n{copy}\n{after}"]
+        expected += [original, f"{before}\n{after}"]
+    # Overlapping runs connect a known passage with a new one, whose first occurrence has to stay.
+    known, new, short = wrapped(prose(30, 70), 2), wrapped(prose(31, 70), 2), wrapped(prose(32, 49), 7)
+    texts += [known, f"{known}\n{new}", f"{known}\n{with_typos(new, 1, seed=1)}", short, short]
+    expected += [known, new, "", short, short]
+    cleaned = deduplicate_substrings(numbered(spark, texts), verbatim_passages=False)
+    assert column(cleaned, "text", "doc_id") == expected
+
+
 def test_a_passage_is_cut_out_of_paragraphs_and_across_them(spark):
     passage, too_short = prose(1, 50), prose(2, 49)
     broken = passage.replace(" ", "\n", 3)
@@ -102,11 +124,19 @@ def test_a_passage_is_cut_out_of_paragraphs_and_across_them(spark):
 def test_overlapping_passages_go_exactly_as_a_lookup_of_every_window_says(spark):
     dice, source = random.Random(2), prose(1, 400).split() + ["again"] * 40
     pieces = (source[start : start + dice.randrange(5, 40)] for start in dice.choices(range(len(source)), k=120))
-    # With a word to a line there are no paragraphs.
+    # With a word to a line every window is also a run of short lines, which may repeat within its document.
     texts = ["\n".join(next(pieces) + next(pieces) + next(pieces)) for _ in range(40)]
-    seen, expected = set(), []
-    for text in texts:
+    seen, expected, shingled = set(), [], []
+    for number, text in enumerate(texts):
         gone = {start + step for start, run in enumerate(runs(text, 12)) if run in seen for step in range(12)}
+        for start, run in enumerate(runs(text, 12)):
+            shingles = runs(b" ".join(run).decode(), 5)
+            own = set(shingles)
+            for end, other in shingled:
+                if end <= (number, start) and not own.isdisjoint(other) and len(own & other) / len(own | other) >= 0.8:
+                    shared = [start + step for step, shingle in enumerate(shingles) if shingle in other]
+                    gone.update(range(shared[0], shared[-1] + 5))
+            shingled.append(((number, start + 12), own))
         expected.append("\n".join(word for place, word in enumerate(text.split()) if place not in gone))
         seen.update(runs(text, 12))
     cleaned = deduplicate_substrings(numbered(spark, texts), ParagraphRule(min_words=12))
