@@ -6,8 +6,6 @@ and blame is passed on along these links, pooled over all faults, until it rests
 fail first.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from logweir.functions.clock import MINUTE, SECOND, elapsed, shifted, slot
 from logweir.functions.fields import is_error, log_counts
 from logweir.operators.incidents import before_end, with_incidents
 from logweir.operators.sessions import spans, with_session_start
-from logweir.session import materialize
+from logweir.session import materialize, materialize_measured
 
 # The error share that is taken to mark a failing service, as a step from its usual share towards 1.
 _FAILING_STEP = 0.5
@@ -96,21 +94,30 @@ def settled_blame(chains: DataFrame) -> DataFrame:
 
     A service passes what reaches it to those that it blamed, in proportion, and keeps the share of the
     faults in which it was first. Every chain has a first service, so the moving blame dies away. It is followed
-    until it is too small to change the total. That takes hundreds of steps on a table with one count for each
-    link between services, so one task takes them.
+    until it is too small to change the total. That takes hundreds of steps, so the table of where each service's
+    blame has got to is joined with itself, which doubles the steps that it covers.
     """
-
-    def settle(links: pd.DataFrame) -> pd.DataFrame:
-        giver, services = pd.factorize(links["service"])
-        taker = services.get_indexer(links["blamed"])
-        moving = np.bincount(giver, links["count"])
-        share, keeps = links["count"].to_numpy() / moving[giver], taker < 0
-        resting = np.zeros(len(services))
-        while resting.sum() + moving.sum() > resting.sum():
-            flow = moving[giver] * share
-            resting += np.bincount(giver[keeps], flow[keeps], len(services))
-            moving = np.bincount(taker[~keeps], flow[~keeps], len(services))
-        return pd.DataFrame({"service": services, "blame": resting})
-
     links = chains.groupBy("service", "blamed").count()
-    return links.groupBy(F.lit(True)).applyInPandas(settle, "service string, blame double")
+    failures = chains.groupBy("service").agg(F.count("*").alias("failures"))
+    reached = links.join(failures, "service").select(
+        "service",
+        F.coalesce("blamed", "service").alias("holder"),
+        F.col("blamed").isNull().alias("rests"),
+        (F.col("count") / F.col("failures")).alias("share"),
+    )
+    while True:
+        reached, left = materialize_measured(reached, moving=F.sum(F.when(~F.col("rests"), F.col("share"))))
+        if 1 + (left["moving"] or 0) == 1:
+            break
+        reached = _twice_as_far(reached)
+    rested = reached.where("rests").join(failures, "service").select("holder", F.col("share") * F.col("failures"))
+    everyone = rested.union(failures.select("service", F.lit(0.0))).toDF("service", "blame")
+    return everyone.groupBy("service").agg(F.sum("blame").alias("blame"))
+
+
+def _twice_as_far(reached: DataFrame) -> DataFrame:
+    """Send each moving ``share`` on to where its holder's own blame has got."""
+    onward = reached.toDF("holder", "next_holder", "next_rests", "next_share")
+    moved = reached.where(~F.col("rests")).join(onward, "holder")
+    moved = moved.select("service", "next_holder", "next_rests", F.col("share") * F.col("next_share"))
+    return reached.where("rests").union(moved).groupBy("service", "holder", "rests").agg(F.sum("share").alias("share"))

@@ -258,6 +258,13 @@ def test_blame_in_a_cycle_settles_as_solved_by_hand(spark):
     assert column(settled, "blame", "service") == pytest.approx([20 / 13, 84 / 13], rel=1e-13)
 
 
+def test_blame_crosses_a_long_chain_without_being_gathered_in_one_task(spark):
+    links = [("s00", None)] + [(f"s{number + 1:02}", f"s{number:02}") for number in range(39)]
+    settled = settled_blame(local_rows(spark, links, "service string, blamed string"))
+    assert column(settled, "blame", "service") == [40.0] + [0.0] * 39
+    assert "InPandas" not in settled._jdf.queryExecution().executedPlan().toString()
+
+
 def test_blame_shares_fall_with_the_position_and_sum_to_one(spark, tables):
     shares = column(learning.root_cause_ranking(spark, tables), "blame_share", "position")
     assert shares == pytest.approx(sorted(shares, reverse=True))
