@@ -105,6 +105,21 @@ def test_the_bounds_keep_every_pair_at_the_limit_wherever_its_edits_lie(similari
                 assert list(edit_links(*sides, similarity)) == [(0, 1)] * similar
 
 
+def test_strangers_at_the_edge_of_reach_by_length_are_spared_the_exact_distance(monkeypatch):
+    dice, vocabulary, compared = random.Random(1), prose(1, 40).split(), []
+    short, long = ([" ".join(dice.choices(vocabulary, k=200))[:size] for _ in range(21)] for size in (380, 460))
+    short[3] = long[20][:100] + long[20][180:]
+
+    def noting(one, other, limit):
+        compared.append({one, other})
+        return within_edits(one, other, limit)
+
+    monkeypatch.setattr("logweir.llm.kernels.edit_links.within_edits", noting)
+    assert list(edit_links(short, long, 0.8)) == [(3, 41)]
+    assert list(edit_links(long, short, 0.8)) == [(20, 24)]
+    assert compared == [{short[3], long[20]}] * 2
+
+
 def test_keys_collide_across_batches_and_a_hot_key_loses_no_node(spark, monkeypatch):
     monkeypatch.setattr(collisions, "_CELL_KEYS", 100)
 
