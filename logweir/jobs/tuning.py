@@ -114,7 +114,7 @@ def compare_choices(
 ) -> dict[str, Trial]:
     """Count the records of log files in nine ways and time each alone. The job fails if counts that must agree differ.
 
-    * ``spread`` over ``partitions`` by a shuffle, and ``narrowed`` to at most half as many without one.
+    * ``spread`` over ``partitions`` by a shuffle, and ``narrowed`` from those to half as many without a second one.
     * ``memory_first`` while they are taken into memory, and ``memory_second`` from there. What does not fit is
       parsed again, which shows in the time. ``memory_disk_first`` and ``memory_disk_second`` overflow to disk instead.
     * ``lookup_plain`` and ``lookup_copied``: those with a listed status, by shuffling both sides, and by a copy of the
@@ -132,7 +132,8 @@ def compare_choices(
         trials[name] = Trial(count(), time.perf_counter() - start)
 
     run("spread", logs.repartition(partitions).count)
-    run("narrowed", logs.coalesce(max(1, partitions // 2)).count)
+    # Without the shuffle before it, narrowing would leave reading and parsing all the files to those few tasks.
+    run("narrowed", logs.repartition(partitions).coalesce(max(1, partitions // 2)).count)
     for name, level in (("memory", StorageLevel.MEMORY_ONLY), ("memory_disk", StorageLevel.MEMORY_AND_DISK)):
         with cached(logs.select("*"), level) as held:
             run(f"{name}_first", held.count)

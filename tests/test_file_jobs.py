@@ -1,13 +1,16 @@
 """The jobs that start from log files: what they store and report, and how they recover from a stop."""
 
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from logweir.jobs import analysis, end_to_end, ingest, tuning
 from logweir.jobs.resumable_ingest import ResumableIngest
 from logweir.jobs.tuning import compare_choices, run_tuning
-from logweir.sources.json_lines import read_lines
+from logweir.session import settings
+from logweir.sources.json_lines import read_lines, read_logs
 from logweir.sources.parquet import read_partitioned
 from tests.support.faults import corrupt, stop_at
 from tests.support.logs import at, log, series, write_log_file
@@ -77,6 +80,26 @@ def test_each_trial_counts_all_records_and_nothing_stays_held(spark, logs):
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) <= held_before
 
 
+def test_every_trial_reads_the_files_in_as_many_tasks_as_their_size_calls_for(spark, tmp_path, monkeypatch):
+    for number in range(6):
+        write_log_file(tmp_path / f"logs/{number}.json", [log()])
+
+    def noting_tasks(batches):
+        task = TaskContext.get()
+        (tmp_path / f"task-{task.partitionId()}.{task.stageId()}").touch()
+        yield from batches
+
+    def watched_logs(*args):
+        records = read_logs(*args)
+        return records.mapInArrow(noting_tasks, records.schema)
+
+    monkeypatch.setattr(tuning, "read_logs", watched_logs)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        trials = compare_choices(spark, f"{tmp_path}/logs", partitions=4)
+    assert trials["narrowed"].counted == 6
+    assert list(Counter(mark.suffix for mark in tmp_path.glob("task-*")).values()) == [6] * 7
+
+
 def test_only_one_trial_copies_the_lookup_and_a_disagreement_fails_the_job(spark, logs, monkeypatch):
     label_status, copied = tuning.label_status, []
 
