@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from logweir.llm.batches import map_texts
 from logweir.llm.buckets import similar_groups, tile_members
 from logweir.llm.kernels.texts import WORDS, Texts, changes, owners, window_hashes, windows
-from logweir.llm.workspace import Workspace
+from logweir.llm.workspace import Workspace, workspace
 
 # Keeps rounding from excluding a pair that lies right at the threshold.
 _TOLERANCE = 1e-6
@@ -30,12 +30,14 @@ def jaccard_groups(
     """
     is_crowded = F.col("members") > tile_members(members)
     crowded = members.where(is_crowded)
-    if not crowded.isEmpty():
-        texts = contents.join(crowded, "node", "left_semi").distinct()
-        refiled = _by_rare_shingles(texts, shingle_words, similarity, work)
-        members = members.where(~is_crowded).select(*refiled.columns).union(work.store(refiled))
-    comparer = partial(_JaccardComparison, shingle_words=shingle_words, similarity=similarity)
-    return similar_groups(members, contents, comparer, work)
+    with workspace(members.sparkSession, "jaccard") as steps:
+        if not crowded.isEmpty():
+            texts = contents.join(crowded, "node", "left_semi").distinct()
+            with workspace(members.sparkSession, "rare-shingles") as refiling:
+                refiled = steps.store(_by_rare_shingles(texts, shingle_words, similarity, refiling))
+            members = members.where(~is_crowded).select(*refiled.columns).union(refiled)
+        comparer = partial(_JaccardComparison, shingle_words=shingle_words, similarity=similarity)
+        return work.store(similar_groups(members, contents, comparer, steps))
 
 
 def _by_rare_shingles(contents: DataFrame, shingle_words: int, similarity: float, work: Workspace) -> DataFrame:

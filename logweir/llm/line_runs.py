@@ -17,7 +17,7 @@ from logweir.llm.batches import map_texts
 from logweir.llm.documents import KEY, PLACE
 from logweir.llm.kernels.texts import LINES, WORDS, Parts, Texts, changes, owners, window_hashes, windows
 from logweir.llm.repeats import follows
-from logweir.llm.workspace import Workspace
+from logweir.llm.workspace import Workspace, workspace
 
 
 def paragraphs_and_runs(texts: Texts, words: Parts, min_words: int) -> Parts:
@@ -42,16 +42,17 @@ def repeated_runs(linked: DataFrame, shingle_words: int, similarity: float, work
     so whenever one of those is similar to it. Lines at its edges that have no part in these shingles stay.
     """
     kernel = partial(_shingle_lines, width=shingle_words)
-    shingles = work.store(map_texts(linked, kernel, "shingle long, head int, tail int", ["component", *PLACE]))
-    firsts = work.store(shingles.groupBy("component", "shingle").agg(F.min(F.struct(*PLACE)).alias("first")))
-    known = follows("first")
-    members = shingles.join(firsts, ["component", "shingle"]).groupBy(*PLACE)
-    judged = members.agg(
-        F.avg(known.cast("int")).alias("known"),
-        (F.col("start") + F.min(F.when(known, F.col("head")))).alias("head"),
-        (F.col("start") + F.max(F.when(known, F.col("tail")))).alias("tail"),
-    )
-    return judged.where(F.col("known") >= similarity).select(*KEY, "head", "tail").toDF(*PLACE)
+    with workspace(linked.sparkSession, "runs") as steps:
+        shingles = steps.store(map_texts(linked, kernel, "shingle long, head int, tail int", ["component", *PLACE]))
+        firsts = steps.store(shingles.groupBy("component", "shingle").agg(F.min(F.struct(*PLACE)).alias("first")))
+        known = follows("first")
+        members = shingles.join(firsts, ["component", "shingle"]).groupBy(*PLACE)
+        judged = members.agg(
+            F.avg(known.cast("int")).alias("known"),
+            (F.col("start") + F.min(F.when(known, F.col("head")))).alias("head"),
+            (F.col("start") + F.max(F.when(known, F.col("tail")))).alias("tail"),
+        )
+        return work.store(judged.where(F.col("known") >= similarity).select(*KEY, "head", "tail").toDF(*PLACE))
 
 
 def _shingle_lines(texts: Texts, _: pa.RecordBatch, width: int):

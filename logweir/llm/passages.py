@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from logweir.llm.batches import map_texts
 from logweir.llm.documents import KEY, PLACE
 from logweir.llm.kernels.texts import WORDS, Texts, changes, owners, sliding, window_hashes, windows
-from logweir.llm.workspace import Workspace
+from logweir.llm.workspace import Workspace, workspace
 
 _CONTENT = ["anchor", "digest"]
 _HASHED_SPANS = "anchor long, digest long, start int, end int"
@@ -35,18 +35,20 @@ class PassageSearch:
 
     def __init__(self, texts: DataFrame, width: int, work: Workspace):
         self._width, self._work = width, work
-        stretches = work.store(map_texts(texts, partial(_stretches, width=width), _HASHED_SPANS, KEY))
-        anchors = stretches.groupBy("anchor").agg(_differ("doc").alias("shared"), _differ("digest").alias("mixed"))
-        suspects = work.store(stretches.join(work.store(anchors.where("shared").drop("shared")), "anchor"))
-        self._suspects = work.store(_with_is_copy(suspects, work))
+        with workspace(texts.sparkSession, "stretches") as steps:
+            stretches = steps.store(map_texts(texts, partial(_stretches, width=width), _HASHED_SPANS, KEY))
+            anchors = stretches.groupBy("anchor").agg(_differ("doc").alias("shared"), _differ("digest").alias("mixed"))
+            suspects = steps.store(stretches.join(steps.store(anchors.where("shared").drop("shared")), "anchor"))
+            self._suspects = work.store(_with_is_copy(suspects, steps).where("mixed or is_copy"))
         self.wanted = self._suspects.where("mixed and not is_copy").select(*PLACE, "anchor")
 
     def repeats(self, fetched: DataFrame) -> DataFrame:
         """Overlapping places that cover the repeated runs, given the ``wanted`` rows with their ``text``."""
         kernel = partial(_windows, width=self._width)
         spelled = map_texts(fetched, kernel, _HASHED_SPANS, KEY, needs=["anchor", "start"])
-        spelled = _with_is_copy(self._work.store(spelled), self._work)
-        return self._suspects.drop("mixed").unionByName(spelled).where("is_copy").select(*PLACE)
+        with workspace(fetched.sparkSession, "windows") as steps:
+            spans = self._suspects.drop("mixed").unionByName(_with_is_copy(steps.store(spelled), steps))
+            return self._work.store(spans.where("is_copy").select(*PLACE))
 
 
 def _differ(name: str) -> Column:

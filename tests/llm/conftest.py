@@ -1,9 +1,13 @@
 """Corpora and settings that the corpus tests share."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from logweir.llm.buckets import TILE_MEMBERS_SETTING
 from logweir.llm.components import TASK_LINKS_SETTING
+from logweir.llm.workspace import Workspace
 from logweir.session import settings
 from tests.llm.support import ODD_ROWS, frame, with_clashing_columns
 
@@ -25,3 +29,18 @@ def crowded(spark):
     tight = {TILE_MEMBERS_SETTING: 8, TASK_LINKS_SETTING: 40, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings(spark, tight):
         yield
+
+
+@pytest.fixture
+def held_files(monkeypatch) -> list[dict[Path, list[str]]]:
+    """After each stored step, the intermediate files that exist, with their columns."""
+    store, written, moments = Workspace.store, {}, []
+
+    def noting(work, rows):
+        stored = store(work, rows)
+        written.update({Path(urlparse(file).path): stored.columns for file in stored.inputFiles()})
+        moments.append({path: columns for path, columns in written.items() if path.exists()})
+        return stored
+
+    monkeypatch.setattr(Workspace, "store", noting)
+    return moments

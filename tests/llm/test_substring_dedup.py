@@ -105,6 +105,16 @@ def test_an_edited_passage_of_short_lines_goes_and_the_lines_around_it_stay(spar
     assert column(cleaned, "text", "doc_id") == expected
 
 
+def test_each_bulky_table_is_freed_before_the_next_is_written(spark, held_files):
+    passage = wrapped(prose(1, 90), 9)
+    cleaned = deduplicate_substrings(numbered(spark, [passage, with_typos(passage, 1, seed=1)]))
+    assert column(cleaned, "text", "doc_id") == [passage, ""]
+    held = [{name for columns in files.values() for name in columns} for files in held_files]
+    assert {"signature", "anchor", "shingle"} <= set().union(*held)
+    assert all(names.isdisjoint({"anchor", "shingle"}) for names in held if "signature" in names)
+    assert held[-1].isdisjoint({"signature", "shingle", "tiles"})
+
+
 def test_a_passage_is_cut_out_of_paragraphs_and_across_them(spark):
     passage, too_short = prose(1, 50), prose(2, 49)
     broken = passage.replace(" ", "\n", 3)
