@@ -55,6 +55,14 @@ def test_each_stage_removes_its_own_cases_among_odd_rows_and_keeps_the_columns(s
     assert corpus_pipeline.pack(spark, docs, corpus).where("start = 0").count() == len(expected)
 
 
+def test_the_passage_stage_never_holds_signatures_beside_the_fetched_texts(spark, corpus, held_files):
+    kept = corpus_pipeline.remove_repeated_passages(spark, frame(spark, (CLEAN | QUOTING).items()), corpus)
+    assert dict(tuples(kept, "doc_id", "text")) == SURVIVORS
+    held = [{name for columns in files.values() for name in columns} & {"signature", "text"} for files in held_files]
+    assert {"signature"} in held and {"text"} in held
+    assert {"signature", "text"} not in held
+
+
 def test_a_corpus_without_rows_passes_through(spark, no_documents, tmp_path):
     write_table(local_rows(spark, [], "doc_id long, quality int"), tmp_path, "labels")
     assert corpus_pipeline.run(spark, write_table(no_documents, tmp_path, "documents")).isEmpty()
