@@ -1,14 +1,15 @@
 """Line deduplication against a comparison of all pairs of lines. The typos are made up."""
 
 import random
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from logweir.llm import collisions, queries
+from logweir.llm import collisions, line_dedup, queries
+from logweir.llm.kernels import rare_chunks
 from logweir.llm.kernels.edit_distance import edit_distance, within_edits
 from logweir.llm.kernels.edit_links import edit_links
 from logweir.llm.kernels.texts import mix
@@ -120,6 +121,66 @@ def test_strangers_at_the_edge_of_reach_by_length_are_spared_the_exact_distance(
     assert compared == [{short[3], long[20]}] * 2
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.95, 1])
+def test_the_index_keeps_every_pair_at_the_limit_wherever_its_edits_lie(similarity, monkeypatch):
+    monkeypatch.setattr(rare_chunks, "_BLOCK_LINES", 1)
+    monkeypatch.setattr(rare_chunks, "_CROWDED_HITS", 1000)
+    for length, excess in product([1, 4, 5, 9, 15, 50, 300], range(2)):
+        line, stranger = prose(length, length)[:length], "字" * length
+        edits = min(int((1 - similarity) * length + 1e-9) + excess, length - 1)
+        added, head, tail = "x" * edits, line[: length - edits], line[edits:]
+        spoilt = {edit * length // edits for edit in range(edits)}
+        evenly = "".join("x" if place in spoilt else character for place, character in enumerate(line))
+        for copy in filter(None, [with_edits(line, edits, length), evenly, head, tail, added + head, tail + added]):
+            similar = edit_distance(line, copy) <= (1 - similarity) * max(length, len(copy)) + 1e-9
+            for sides in ([stranger, line], [copy]), ([stranger, copy], [line]), ([stranger, line, copy], None):
+                assert list(rare_chunks.screened_links(*sides, similarity)) == [(1, 2)] * similar
+
+
+def test_among_thousands_of_lines_of_one_vocabulary_few_pairs_are_compared(monkeypatch):
+    dice, vocabulary, compared = random.Random(1), prose(1, 500).split(), []
+    lines = [" ".join(dice.choices(vocabulary, k=60))[:120] for _ in range(4000)]
+    planted = [(one, one + 2000) for one in range(0, 2000, 100)]
+    for one, other in planted:
+        lines[other] = with_edits(lines[one], 24, one)
+
+    def noting(ones, others, similarity):
+        compared.append(len(ones) * len(others or ones))
+        return edit_links(ones, others, similarity)
+
+    monkeypatch.setattr(rare_chunks, "edit_links", noting)
+    for sides in (lines[:2000], lines[2000:]), (lines, None):
+        assert sorted(rare_chunks.screened_links(*sides, 0.8)) == planted
+    assert sum(compared) < 2000 * 2000 / 100
+
+
+def test_a_crowd_over_many_blocks_is_linked_once_and_not_to_strangers(monkeypatch):
+    monkeypatch.setattr(rare_chunks, "_BLOCK_LINES", 16)
+    lines = [with_typos(prose(0, 20), 3, seed) if seed % 2 else prose(seed + 1, 20) for seed in range(200)]
+    for sides in (lines[:90], lines[90:]), (lines, None):
+        links = {frozenset(link) for link in rare_chunks.screened_links(*sides, 0.8)}
+        assert len(links) == 99
+        firsts = first_linked(range(200), lambda *pair, links=links: frozenset(pair) in links)
+        assert firsts == [1 if line % 2 else line for line in range(200)]
+
+
+def test_strips_are_cut_by_length_and_the_fetched_lines_are_freed_before_they_meet(spark, monkeypatch, held_files):
+    originals, tiles, strips = [prose(seed, 60)[: 140 + seed % 4] + "a" for seed in range(3000)], line_dedup._tiles, []
+    copies = [with_edits(line, 20, seed) for seed, line in enumerate(originals[:40])]
+
+    def noting(stored, rule):
+        strips.extend(stored.orderBy("band", "share").selectExpr("shortest", "longest", "size(nodes) lines").collect())
+        return tiles(stored, rule)
+
+    monkeypatch.setattr(line_dedup, "_STRIP_LINES", 1600)
+    monkeypatch.setattr(line_dedup, "_tiles", noting)
+    assert column(deduplicate_lines(numbered(spark, originals + copies)), "text", "doc_id") == originals + [""] * 40
+    assert 1400 < max(strip.lines for strip in strips) <= 1600
+    assert all(one.longest <= other.shortest for one, other in pairwise(strips))
+    assert any("line" in columns for files in held_files for columns in files.values())
+    assert not any("line" in columns for columns in held_files[-1].values())
+
+
 def test_keys_collide_across_batches_and_a_hot_key_loses_no_node(spark, monkeypatch):
     monkeypatch.setattr(collisions, "_CELL_KEYS", 100)
 
