@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 from logweir.llm import collisions, line_dedup, queries
 from logweir.llm.kernels import rare_chunks
 from logweir.llm.kernels.edit_distance import edit_distance, within_edits
-from logweir.llm.kernels.edit_links import edit_links
+from logweir.llm.kernels.edit_links import code_points, edit_links
 from logweir.llm.kernels.texts import mix
 from logweir.llm.line_dedup import LineRule, deduplicate_lines, normalise_line
+from logweir.llm.workspace import workspace
 from tests.llm.support import (
     LONG_TEXT,
     ODD_ROWS,
@@ -181,6 +182,63 @@ def test_strips_are_cut_by_length_and_the_fetched_lines_are_freed_before_they_me
     assert not any("line" in columns for columns in held_files[-1].values())
 
 
+def test_a_task_indexes_and_cuts_a_strip_once_however_many_strips_it_meets(spark, monkeypatch):
+    originals = [prose(seed, 60)[:140] + "a" for seed in range(200)]
+    copies = [line[:60] + "x" * 28 + line[88:] for line in originals[:30]]
+    tiles, batches, prepared = line_dedup._tiles, [], []
+
+    def keeping(stored, rule):
+        batches.extend(tiles(stored, rule).toArrow().to_batches())
+        return tiles(stored, rule)
+
+    def noting(lines):
+        prepared.extend(lines)
+        return code_points(lines)
+
+    monkeypatch.setattr(line_dedup, "_STRIP_LINES", 50)
+    monkeypatch.setattr(line_dedup, "_tiles", keeping)
+    assert column(deduplicate_lines(numbered(spark, originals + copies)), "text", "doc_id") == originals + [""] * 30
+    monkeypatch.setattr(rare_chunks, "_BLOCK_LINES", 16)
+    monkeypatch.setattr(rare_chunks, "code_points", noting)
+    assert sum(map(len, batches)) == 15
+    assert sum(map(len, line_dedup._link_tiles(iter(batches), LineRule()))) == 30
+    assert sorted(prepared) == sorted((originals + copies) * 2)
+
+
+def test_chunks_that_were_cut_for_one_list_lose_no_link_to_shorter_or_longer_ones(monkeypatch):
+    monkeypatch.setattr(rare_chunks, "_BLOCK_LINES", 8)
+    monkeypatch.setattr(rare_chunks, "_CROWDED_HITS", 1000)
+    others, cut = [prose(seed, 60)[:100] for seed in range(24)], rare_chunks.Memo()
+    for length in 80, 90, 100, 110, 125:
+        fitted = [line[:length].rjust(length, "倉") for line in others]
+        spare = max(length, 100) // 5 - abs(length - 100)
+        spoilt = [range(length - 1, 0, -4)[: spare + number % 2] for number in range(24)]
+        ones = [
+            "".join("字" if place in places else character for place, character in enumerate(line))
+            for line, places in zip(fitted, spoilt, strict=True)
+        ]
+        links = rare_chunks.screened_links(ones, others, 0.8, (rare_chunks.Memo(), cut))
+        assert sorted(links) == [(number, 24 + number) for number in range(0, 24, 2)]
+
+
+@pytest.mark.parametrize("similarity", [0.6, 0.8, 1])
+def test_strips_within_reach_meet_once_and_distant_ones_are_not_read_together(spark, similarity):
+    rule, lengths = LineRule(similarity), [int(100 * 1.1**band) for band in range(24)]
+    rows = [
+        (band, share, length, length + 4, [band], "line")
+        for band, length in enumerate(lengths)
+        for share in range(1 + band % 3)
+    ]
+    columns = "band long, share long, shortest int, longest int, nodes array<long>, lines string"
+    with workspace(spark, "strips") as work:
+        strips = work.store_by(spark.createDataFrame(rows, columns), "band")
+        met = [(*tile.one, *tile.other) for tile in line_dedup._tiles(strips, rule).collect()]
+        read = sum(ones.count() * others.count() for ones, others in line_dedup._neighbourhoods(strips, rule))
+    pairs = [(one, other) for one, other in product(rows, rows) if one <= other]
+    assert sorted(met) == [one[:2] + other[:2] for one, other in pairs if one[3] >= int(similarity * other[2])]
+    assert read < len(rows) ** 2 / 3
+
+
 def test_keys_collide_across_batches_and_a_hot_key_loses_no_node(spark, monkeypatch):
     monkeypatch.setattr(collisions, "_CELL_KEYS", 100)
 
